@@ -1,0 +1,8 @@
+"""Moments in the shop's history that plans refer to."""
+
+from datetime import UTC, datetime
+
+SECOND_WEEK = datetime(2025, 3, 10, tzinfo=UTC)
+INCIDENT_START = datetime(2025, 3, 6, tzinfo=UTC)
+INCIDENT_END = datetime(2025, 3, 13, tzinfo=UTC)
+TRAINING_END = datetime(2025, 3, 13, tzinfo=UTC)
