@@ -3,8 +3,8 @@
 ``from_json`` alone is too forgiving for message payloads: it turns numbers into strings, ignores text
 after the document and matches names in one case only. Decoding therefore has two routes:
 
-* A *plain* document (known fields in their declared spelling and type, no escapes) is recognised by one
-  regular expression and handed to ``from_json``. Nearly all traffic goes this way.
+* A *plain* document (compact, without escapes, known fields in their declared spelling and type) is
+  recognised by a regular expression and handed to ``from_json``. Nearly all traffic goes this way.
 * Any other document gets a tag put in front of each of its strings and is parsed into a map of texts.
   The tag tells the string ``"12"`` from the number ``12``, and the map keeps repeated names in order.
 
@@ -29,12 +29,13 @@ _TAG = "~"
 _MEMBERS = "map<string,string>"
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_SPACE = r"[ \t\r\n]*+"
-_SHORT_INTEGER = r"-?(?:0|[1-9][0-9]{0,17}+)"
+# Java turns a class of single characters into a bit set, which is faster than a range.
+_CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(0x20))
+_SHORT_INTEGER = r"-?+(?!0\d)\d{1,18}+"
 _PLAIN_SCALARS = {
-    StringType(): r'"[^"\\\x00-\x1f]*+"',
+    StringType(): rf'"[^"\\{_CONTROL_CHARACTERS}]*+"',
     LongType(): _SHORT_INTEGER,
-    DoubleType(): _SHORT_INTEGER + r"(?:\.[0-9]{1,30}+)?+(?:[eE][+-]?[0-9]{1,2}+)?+",
+    DoubleType(): _SHORT_INTEGER + r"(?:\.\d{1,30}+(?:E-?\d{1,2}+)?+)?+",
 }
 
 _STRING_BODY = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -51,19 +52,31 @@ def decode_json(value: Column, schema: StructType) -> Column:
     """
 
     def read(text: Column) -> Column:
-        unusual = let(_document(text), lambda members: F.when(members.isNotNull(), _record(members, schema)))
-        return F.when(_matches(text, _plain(schema)), _read_plain(text, schema)).otherwise(unusual)
+        parsed = F.from_json(text, schema)
+        return (
+            F.when(_matches(text, _complete(schema)), parsed)
+            .when(_matches(text, _plain(schema)), let(parsed, lambda record: zero_filled(record, schema)))
+            .otherwise(_read_unusual(text, schema))
+        )
 
     return let(utf8_text(value), read)
 
 
+def is_decodable_json(value: Column, schema: StructType) -> Column:
+    """Whether :func:`decode_json` gives a record. A plain document need not be parsed to tell."""
+
+    def check(text: Column) -> Column:
+        return F.when(_matches(text, _plain(schema)), True).otherwise(_read_unusual(text, schema).isNotNull())
+
+    return let(utf8_text(value), check)
+
+
 def decode_required_json(value: Column, schema: StructType) -> Column:
     """Reads a record whose fields must all be present under their exact names.
 
     Gives a struct of ``record`` and ``fault``. The fault is "malformed", or names the first field in
     declared order that is absent or of another type. A JSON null counts as present.
     """
-    all_fields = _tokens(r"\{", f"{_SPACE},{_SPACE}".join(_plain_members(schema)), r"\}")
 
     def outcome(record: Column, fault: Column) -> Column:
         return F.struct(F.when(fault.isNull(), record).alias("record"), fault.alias("fault"))
@@ -79,46 +92,48 @@ def decode_required_json(value: Column, schema: StructType) -> Column:
         return let(_fields(members, schema, any_case=False), lambda record: check(members, record))
 
     def read(text: Column) -> Column:
-        plain = outcome(_read_plain(text, schema), F.lit(None).cast("string"))
-        return F.when(_matches(text, all_fields), plain).otherwise(let(_document(text), read_unusual))
+        plain = outcome(F.from_json(text, schema), F.lit(None).cast("string"))
+        return F.when(_matches(text, _complete(schema)), plain).otherwise(let(_document(text), read_unusual))
 
     return let(utf8_text(value), read)
 
 
 def is_blank(text: Column) -> Column:
     """True for text that holds nothing but JSON white space."""
-    return _matches(text, "")
+    return _matches(text, r"[ \t\r\n]*+")
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(_tokens(r"\A", pattern, r"\z"))
-
-
-def _tokens(*patterns: str) -> str:
-    return _SPACE.join(patterns)
+    return text.rlike(rf"\A{pattern}\z")
 
 
 def _plain(kind: DataType) -> str:
     """Pattern for those JSON values of a type that ``from_json`` is sure to read correctly."""
     if isinstance(kind, StructType):
-        return _listed(r"\{", "|".join(_plain_members(kind)), r"\}")
+        members = "|".join(f'{re.escape(field.name)}":(?:{_plain(field.dataType)}|null)' for field in kind)
+        return _listed(r"\{", f'"(?:{members})', r"\}")
     if isinstance(kind, ArrayType):
         return _listed(r"\[", _plain(kind.elementType), r"\]")
     return _PLAIN_SCALARS[kind]
 
 
-def _plain_members(schema: StructType) -> list[str]:
-    return [_tokens(f'"{re.escape(f.name)}"', ":", f"(?:{_plain(f.dataType)}|null)") for f in schema]
+def _complete(kind: DataType) -> str:
+    """Pattern for the plain values that have every field, in declared order, and so need no zero values."""
+    if isinstance(kind, StructType):
+        members = ",".join(f'"{re.escape(field.name)}":{_complete(field.dataType)}' for field in kind)
+        return rf"\{{{members}\}}"
+    if isinstance(kind, ArrayType):
+        return _listed(r"\[", _complete(kind.elementType), r"\]")
+    return _PLAIN_SCALARS[kind]
 
 
 def _listed(opening: str, entry: str, closing: str) -> str:
     """Pattern for a comma-separated list. It is possessive, so a long list needs no stack."""
-    separator = f"(?:,{_SPACE}(?!{closing})|(?={closing}))"
-    return f"{opening}{_SPACE}(?:(?:{entry}){_SPACE}{separator})*+{closing}"
+    return f"{opening}(?:{entry}(?:,(?!{closing})|(?={closing})))*+{closing}"
 
 
-def _read_plain(text: Column, schema: StructType) -> Column:
-    return let(F.from_json(text, schema), lambda record: zero_filled(record, schema))
+def _read_unusual(text: Column, schema: StructType) -> Column:
+    return let(_document(text), lambda members: F.when(members.isNotNull(), _record(members, schema)))
 
 
 def _document(text: Column) -> Column:

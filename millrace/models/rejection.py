@@ -3,57 +3,67 @@
 import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, micros
+from millrace.operators.joins import literal_table
 from millrace.operators.ordered import first_per_key
 from millrace.operators.orders import REJECTED
 from millrace.schemas import TOPIC_ORDER
 
+FEATURES = (
+    "log_total",
+    "log_items",
+    "log_largest_quantity",
+    "is_guest",
+    "daily_sine",
+    "daily_cosine",
+    "half_daily_sine",
+    "half_daily_cosine",
+)
+
 # The ridge penalty counts as much as this many orders, so it steadies small samples and fades in large ones.
 _PENALTY_ORDERS = 10.0
 
 
 def labelled_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """Each order's first message as features, with the time of its first rejection as ``rejected_at``."""
-    described = orders.withColumns(_features()).select("order_id", "total_price", *TOPIC_ORDER, *_features())
-    rejections = events.where(F.col("status") == REJECTED).groupBy("order_id").agg(F.min("created_at").alias("rejected_at"))
-    return first_per_key(described, ["order_id"], TOPIC_ORDER).join(rejections, "order_id", "left")
+    """Each order's first message as :data:`FEATURES`, with the time of its first rejection as ``rejected_at``."""
+    features = [value.alias(name) for name, value in zip(FEATURES, _feature_values(), strict=True)]
+    described = orders.select("order_id", "total_price", *TOPIC_ORDER, *features)
+    rejections = events.where(F.col("status") == REJECTED)
+    first_rejections = rejections.groupBy("order_id").agg(F.min("created_at").alias("rejected_at"))
+    return first_per_key(described, ["order_id"], TOPIC_ORDER).join(first_rejections, "order_id", "left")
 
 
-def train(labelled: DataFrame, until: datetime) -> PipelineModel:
+def train(labelled: DataFrame, until: datetime) -> LogisticRegressionModel:
     """Fits the model to what was known before ``until``; a later rejection does not leak into it."""
     rejected = F.coalesce(F.col("rejected_at") < until, F.lit(False))
-    examples = labelled.where(F.col("created_at") < until).select(*_features(), rejected.cast("double").alias("label"))
+    examples = labelled.where(F.col("created_at") < until).select(rejected.cast("double").alias("label"), *FEATURES)
+    count, *averages = examples.agg(F.count("*"), *map(F.avg, FEATURES)).fillna(0).first()
     # Laplace smoothing: an average order of each label keeps the fit finite when a label never occurs.
-    average = examples.agg(*[F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in _features()])
-    smoothed = examples.unionByName(average.withColumn("label", F.explode(F.lit([0.0, 1.0]))))
-    regression = LogisticRegression(regParam=_PENALTY_ORDERS / max(examples.count(), 1), tol=1e-4)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(_features()), outputCol="features"), regression]).fit(smoothed)
+    prior = literal_table(labelled.sparkSession, [(label, *averages) for label in (0.0, 1.0)], examples.schema)
+    regression = LogisticRegression(regParam=_PENALTY_ORDERS / max(count, 1), tol=1e-4)
+    return regression.fit(_with_vector(examples.unionByName(prior)))
 
 
-def score(orders: DataFrame, model: PipelineModel) -> DataFrame:
+def score(orders: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Adds ``risk``, the probability of rejection, to rows of :func:`labelled_orders`."""
-    return model.transform(orders).select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    risk = vector_to_array(F.col("probability"))[1]
+    return model.transform(_with_vector(orders)).select(*orders.columns, risk.alias("risk"))
+
 
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
-def _features() -> dict[str, Column]:
-    def damped(amount: Column) -> Column:
-        return F.log1p(F.greatest(amount.cast("double"), F.lit(0.0)))
 
+def _feature_values() -> list[Column]:
+    amounts = [F.col("total_price"), F.array_size("items"), F.array_max("items.quantity")]
     time_of_day = F.pmod(F.unix_micros("created_at"), F.lit(micros(DAY))) * (2 * math.pi / micros(DAY))
-    return {
-        "log_total": damped(F.col("total_price")),
-        "log_items": damped(F.array_size("items")),
-        "log_largest_quantity": damped(F.array_max("items.quantity")),
-        "is_guest": (F.col("user_id") == "").cast("double"),
-        "daily_sine": F.sin(time_of_day),
-        "daily_cosine": F.cos(time_of_day),
-        "half_daily_sine": F.sin(2 * time_of_day),
-        "half_daily_cosine": F.cos(2 * time_of_day),
-    }
+    return [
+        *[F.log1p(F.greatest(amount.cast("double"), F.lit(0.0))) for amount in amounts],
+        (F.col("user_id") == "").cast("double"),
+        *[wave(cycles * time_of_day) for cycles in (1, 2) for wave in (F.sin, F.cos)],
+    ]

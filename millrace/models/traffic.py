@@ -117,9 +117,8 @@ def _with_expected_rate(hours: DataFrame, half_life_days: float) -> DataFrame:
 
 
 def _metric(name: str, observed: Column, expected: Column, score: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("metric"), observed.cast("double").alias("observed"), expected.alias("expected"), score.alias("score")
-    )
+    figures = {"observed": observed, "expected": expected, "score": score}
+    return F.struct(F.lit(name).alias("metric"), *[value.cast("double").alias(key) for key, value in figures.items()])
 
 
 def _count_score(count: Column, expected: Column) -> Column:
@@ -140,7 +139,8 @@ def _size_metric() -> Column:
     """Sizes are compared as logarithms, so that a single huge message does not flag its hour."""
     observed, usual = F.try_divide("size_sum", "messages"), _per_message("size_sum")
     variance = F.greatest(_per_message("size_squares") - usual * usual, F.lit(1e-6))
-    return _metric("typical_bytes", F.expm1(observed), F.expm1(usual), (observed - usual) * F.sqrt(F.col("messages") / variance))
+    score = (observed - usual) * F.sqrt(F.col("messages") / variance)
+    return _metric("typical_bytes", F.expm1(observed), F.expm1(usual), score)
 
 
 def _fault_metric() -> Column:

@@ -99,7 +99,8 @@ def _serve_in_turn(claims: DataFrame) -> DataFrame:
                     left.update(after)
             yield batch.filter(pa.array(is_filled, pa.bool_()))
 
-    orders = claims.groupBy("order_seq").agg(F.collect_list(F.struct("product_id", "units", "stock_units")).alias("needs"))
+    need = F.struct("product_id", "units", "stock_units")
+    orders = claims.groupBy("order_seq").agg(F.collect_list(need).alias("needs"))
     in_turn = orders.repartition(1).sortWithinPartitions("order_seq")
     return in_turn.mapInArrow(serve, orders.schema).select("order_seq", F.inline("needs")).select(*_CLAIM)
 

@@ -47,8 +47,8 @@ def repair_legacy_orders(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def _rewritten(decoded: DataFrame, value: Column, topic: str) -> DataFrame:
-    changes = {"topic": F.lit(topic), "msg_value": value}
-    is_good = F.col("fault").isNull()
-    return decoded.withColumns({name: F.when(is_good, new).otherwise(F.col(name)) for name, new in changes.items()}).drop(
-        "record"
-    )
+    def unless_faulty(new: Column, name: str) -> Column:
+        return F.when(F.col("fault").isNull(), new).otherwise(F.col(name))
+
+    changes = {"topic": unless_faulty(F.lit(topic), "topic"), "msg_value": unless_faulty(value, "msg_value")}
+    return decoded.withColumns(changes).drop("record")

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import avro, schemas
-from millrace.errors import SettingsError
+from millrace.errors import SchemaError, SettingsError
 from millrace.functions.avro_decode import decode_avro
 from millrace.functions.avro_schema import AvroType
 from millrace.functions.common import among
 from millrace.functions.envelope import position_label
 from millrace.functions.framing import FRAME_BYTES, frame_body, frame_schema_id
-from millrace.functions.json_decode import decode_json, decode_required_json
+from millrace.functions.json_decode import decode_json, decode_required_json, is_decodable_json
 from millrace.operators.joins import lookup
+from millrace.operators.sizing import spread
 from millrace.sources.registry import SchemaRegistry
 
 BAD_JSON = "bad_json"
@@ -37,7 +38,7 @@ ErrorPolicy = Literal["fail", "skip", "quarantine"]
 
 def decode_json_values(messages: DataFrame, schema: StructType, value: str = "msg_value") -> DataFrame:
     """Decodes JSON records whose fields are all optional, such as orders and order events."""
-    decoded = _computed_once(messages, "record", _json_record(schema, value))
+    decoded = _computed_once(spread(messages), "record", _json_record(schema, value))
     return decoded.withColumn("fault", F.when(F.col(value).isNotNull() & F.col("record").isNull(), BAD_JSON))
 
 
@@ -51,7 +52,7 @@ def decode_bare_avro(messages: DataFrame, writer: AvroType, reader: AvroType | N
     """Decodes Avro bodies that were all written under one schema, optionally into another's shape."""
     reader = reader or writer
     if not reader.reads(writer):
-        raise SettingsError(f"{reader.full_name} cannot read what {writer.full_name} writes")
+        raise SchemaError(f"{reader.full_name} cannot read what {writer.full_name} writes")
     decoded = _computed_once(messages, "record", decode_avro(F.col("msg_value"), F.lit(0), {0: writer}, reader))
     return decoded.withColumn("fault", F.when(F.col("msg_value").isNotNull() & F.col("record").isNull(), BAD_BODY))
 
@@ -76,8 +77,8 @@ def check_formats(log: DataFrame, topic_configs: DataFrame, registry: SchemaRegi
 
     bare_user = decode_avro(value_if("user_bare"), F.lit(0), {0: avro.USER}, avro.USER)
     faults = {
-        "order_json": F.when(_json_record(schemas.ORDER, "msg_value").isNull(), BAD_JSON),
-        "event_json": F.when(_json_record(schemas.ORDER_EVENT, "msg_value").isNull(), BAD_JSON),
+        "order_json": _json_fault(schemas.ORDER),
+        "event_json": _json_fault(schemas.ORDER_EVENT),
         "user_json": F.when(_json_user()["fault"].isNotNull(), BAD_JSON),
         "user_bare": F.when(bare_user.isNull(), BAD_BODY),
         "user_framed": framed_fault("user_framed", avro.USER),
@@ -86,7 +87,7 @@ def check_formats(log: DataFrame, topic_configs: DataFrame, registry: SchemaRegi
     fault = F.when(F.col("msg_value").isNull(), F.lit(None))
     for name, found in faults.items():
         fault = fault.when(value_format == name, found)
-    formatted = lookup(log, topic_configs.select("topic", "value_format"), ["topic"], "left")
+    formatted = lookup(spread(log), topic_configs.select("topic", "value_format"), ["topic"], "left")
     tagged = formatted.withColumn("schema_id", frame_schema_id(F.col("msg_value")))
     return _computed_once(tagged, "fault", fault).select(*log.columns, "fault")
 
@@ -129,6 +130,11 @@ def _json_record(schema: StructType, value: str) -> Column:
     return decode_json(F.col(value), schema)
 
 
+@cache
+def _json_fault(schema: StructType) -> Column:
+    return F.when(~is_decodable_json(F.col("msg_value"), schema), BAD_JSON)
+
+
 @cache
 def _json_user() -> Column:
     return decode_required_json(F.col("msg_value"), schemas.USER)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.common import is_filled
 from millrace.functions.envelope import headers_of, message_bytes, message_id, with_message_id
-from millrace.operators.joins import lookup
+from millrace.operators.joins import salted_join
 from millrace.operators.ordered import first_per_key
 from millrace.schemas import HEADERS
 
@@ -40,7 +40,7 @@ def reconcile(outbox: DataFrame, log: DataFrame) -> DataFrame:
     copies = log.groupBy("topic", message_id().alias("message_id")).agg(
         F.count("*").alias("copies"), F.min(F.struct("partition_no", "msg_offset")).alias("first_copy")
     )
-    found = lookup(outbox.select("outbox_seq", *_SEND).distinct(), copies, _SEND, "left").fillna(0, "copies")
+    found = salted_join(outbox.select("outbox_seq", *_SEND).distinct(), copies, _SEND, "left").fillna(0, "copies")
     status = F.when(F.col("copies") == 0, "missing").when(F.col("copies") == 1, "delivered").otherwise("duplicated")
     return found.select("outbox_seq", "message_id", "topic", status.alias("status"), "copies", "first_copy.*")
 
@@ -54,21 +54,18 @@ def undelivered(outbox: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def duplicates(log: DataFrame) -> DataFrame:
-    """Message ids that a topic holds more than once. Only a digest of each copy's content is shuffled."""
-    sizes = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in ("msg_key", "msg_value")]
-    content = [F.coalesce(name, F.lit(b"")) for name in ("msg_key", "msg_value")]
-    digest = F.unhex(F.sha2(F.concat(F.concat_ws(":", *sizes, F.lit("")).cast("binary"), *content), 256))
-    sends = log.select(
-        "topic", message_id().alias("message_id"), "partition_no", digest.alias("digest"), message_bytes().alias("size")
-    )
+    """Message ids that a topic holds more than once. Contents are compared by 128 bits of hash, never shuffled."""
+    content = [F.col("msg_key"), F.col("msg_value")]
+    # Spark's hashes pass over nulls, so where they are is hashed too.
+    hashes = [F.xxhash64(F.lit(seed), *map(F.isnull, content), *content) for seed in (1, 2)]
+    agree = [F.min(half) == F.max(half) for half in hashes]
     return (
-        sends.where(is_filled("message_id"))
-        .groupBy(*_SEND)
+        log.groupBy("topic", message_id().alias("message_id"))
         .agg(
             F.count("*").alias("copies"),
-            F.array_size(F.collect_set("partition_no")).alias("partitions_used"),
-            (F.min("digest") == F.max("digest")).alias("same_content"),
-            (F.sum("size") - F.max("size")).alias("extra_bytes"),
+            F.count_distinct("partition_no").cast("int").alias("partitions_used"),
+            (agree[0] & agree[1]).alias("same_content"),
+            (F.sum(message_bytes()) - F.max(message_bytes())).alias("extra_bytes"),
         )
-        .where(F.col("copies") > 1)
+        .where(is_filled("message_id") & (F.col("copies") > 1))
     )

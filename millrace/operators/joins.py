@@ -9,11 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, StructType
 
 from millrace.functions.common import among
-from millrace.limits import BROADCAST_BYTES, BROADCAST_ROWS, SPLIT_ROWS, shuffle_width
+from millrace.limits import SPLIT_ROWS, shuffle_width
+from millrace.operators.sizing import estimated_bytes, if_small
 
 # Any key beyond this many holds less than a thousandth of the rows, which an ordinary shuffle copes with.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_BYTES_PER_SMALL_ROW = 16
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
@@ -22,24 +24,32 @@ _SALT = "_salt"
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Joins ``rows`` to a ``table`` that has few rows per key. ``how`` is inner, left, semi or anti.
 
-    The table is broadcast if it is measured to be small. Otherwise the join shuffles, with the rows of
-    each hot key salted over many tasks.
+    The table is broadcast if it is measured to be small; beyond that this is a :func:`salted_join`.
     """
     small = if_small(table)
-    if small is not None:
-        return rows.join(F.broadcast(small), list(on), how)
-    hot_keys = [] if rows.isStreaming else _hot_key_hashes(rows, on)
-    return _salted_join(rows, table, on, how, hot_keys) if hot_keys else rows.join(table, list(on), how)
+    return salted_join(rows, table, on, how) if small is None else rows.join(F.broadcast(small), list(on), how)
 
 
-def if_small(table: DataFrame) -> DataFrame | None:
-    """``table``, computed once and held in the plan, if it is within the broadcast limits; else None."""
-    spark = table.sparkSession
-    limit = BROADCAST_ROWS.of(spark)
-    head = table.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > BROADCAST_BYTES.of(spark):
-        return None
-    return spark.createDataFrame(head, table.schema)
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join for a ``table`` of any size, in which the rows of each hot key are spread over many tasks.
+
+    The salt is a hash of the row and not a random number, so a retried task sends a row the same way.
+    """
+    hot_keys = _hot_key_hashes(rows, on)
+    if not hot_keys:
+        return rows.join(table, list(on), how)
+    salts = 4 * shuffle_width(rows.sparkSession)
+    is_hot = among(_KEY_HASH, hot_keys)
+    row_hash = F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
+    salted = rows.withColumn(_KEY_HASH, F.xxhash64(*on)).withColumn(
+        _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0)
+    )
+    # A hash depends on the type, so the table's keys are hashed in the types that the rows have.
+    table_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    copies = table.withColumn(_KEY_HASH, table_hash).withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    )
+    return salted.drop(_KEY_HASH).join(copies.drop(_KEY_HASH), [*on, _SALT], how).drop(_SALT)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -49,22 +59,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """Found from a sample. A key that the sample misjudges costs time, and never changes the result."""
     hot_rows = SPLIT_ROWS.of(rows.sparkSession)
+    if rows.isStreaming or estimated_bytes(rows) <= hot_rows * _BYTES_PER_SMALL_ROW:
+        return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(F.xxhash64(*on).alias(_KEY_HASH)).sample(fraction, seed=0).groupBy(_KEY_HASH).count()
     hottest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     return [row[_KEY_HASH] for row in hottest]
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot_keys: list[int]) -> DataFrame:
-    """The salt is a hash of the row and not a random number, so a retried task sends it the same way."""
-    salts = 4 * shuffle_width(rows.sparkSession)
-    is_hot = among(_KEY_HASH, hot_keys)
-    row_hash = F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
-    salted = rows.withColumn(_KEY_HASH, F.xxhash64(*on)).withColumn(
-        _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0)
-    )
-    copies = table.withColumn(_KEY_HASH, F.xxhash64(*on)).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    )
-    return salted.drop(_KEY_HASH).join(copies.drop(_KEY_HASH), [*on, _SALT], how).drop(_SALT)

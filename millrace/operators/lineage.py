@@ -1,66 +1,89 @@
-"""Tracing messages back through their ``cause-id`` headers."""
+"""Tracing messages back through their ``cause-id`` headers.
+
+Each message has a *walk*: the furthest ancestor reached so far, the steps to it, and that ancestor's cause
+as ``next_id``. A pass appends the walk of ``next_id`` to every open walk, so distances at least double
+and a chain of length n takes log n passes. While any open walk can end, the shortest such walk ends in
+the next pass. When none does, those that remain lie on or behind a circle.
+"""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.functions.common import is_filled
 from millrace.functions.envelope import header_text, message_id
-from millrace.operators.joins import lookup
+from millrace.operators.joins import salted_join
 from millrace.operators.ordered import first_per_key
+from millrace.operators.sizing import if_small
 from millrace.schemas import POSITION
 from millrace.sources.storage import materialize
 
+# Appending from a broadcast table needs no shuffle, so a pass can afford to do it several times.
+_BROADCAST_HOPS = 7
+
 
 def trace_roots(log: DataFrame) -> DataFrame:
     """For every message id, the message that started its chain and the number of steps to it.
 
     ``chain_state`` is whole, broken (the root names a cause that is gone) or circular.
-
-    Each walk knows the furthest ancestor it has reached and that ancestor's cause, ``next_id``. A pass
-    appends the walk of ``next_id`` to it, so distances double and a chain of length n takes log n passes.
-    While any walk can still end, the shortest such walk ends in each pass; the rest are on or behind circles.
     """
     walks, _, still_open = _store(_first_steps(log))
-    finished = [walks.where(F.col("chain_state").isNotNull())]
-    ended = True
-    while still_open and ended:
-        unfinished = walks.where(F.col("chain_state").isNull())
-        walks, ended, still_open = _store(_extend(unfinished, reduce(DataFrame.unionByName, finished, unfinished)))
-        finished.append(walks.where(F.col("chain_state").isNotNull()))
-
-    circular = walks.where(F.col("chain_state").isNull()).select("message_id", F.lit("circular").alias("chain_state"))
+    finished = [walks.where(~_is_open())]
+    candidates = walks
+    while still_open:
+        unfinished = walks.where(_is_open())
+        # A walk that no open one points to now will never be pointed to again.
+        wanted = unfinished.select(F.col("next_id").alias("message_id")).distinct()
+        onward = materialize(candidates.join(wanted, "message_id"))
+        walks, ended, still_open = _store(_extended(unfinished, onward))
+        if not ended:
+            break
+        finished.append(walks.where(~_is_open()))
+        candidates = walks.unionByName(onward.where(~_is_open()))
+
+    circular = walks.where(_is_open()).select("message_id", F.lit("circular").alias("chain_state"))
     return reduce(DataFrame.unionByName, finished).drop("next_id").unionByName(circular, allowMissingColumns=True)
 
 
+def _is_open() -> Column:
+    return F.col("chain_state").isNull()
+
+
 def _first_steps(log: DataFrame) -> DataFrame:
-    named = log.select(message_id().alias("message_id"), header_text("cause-id").alias("cause"), "created_at", *POSITION)
-    return first_per_key(named.where(is_filled("message_id")), ["message_id"], ["created_at", *POSITION]).select(
+    ids = [message_id().alias("message_id"), header_text("cause-id").alias("cause")]
+    named = log.select(*ids, "created_at", *POSITION).where(is_filled("message_id"))
+    return first_per_key(named, ["message_id"], ["created_at", *POSITION]).select(
         "message_id",
         F.col("message_id").alias("root_id"),
         F.col("topic").alias("root_topic"),
         F.lit(0).cast("long").alias("depth"),
         F.when(~is_filled("cause"), "whole").alias("chain_state"),
-        F.col("cause").alias("next_id"),
+        F.nullif("cause", F.lit("")).alias("next_id"),
     )
 
 
-def _extend(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
-    onward = walks.select(F.col("message_id").alias("next_id"), F.struct(*walks.drop("message_id").columns).alias("rest"))
-    needed = onward.join(unfinished.select("next_id").distinct(), "next_id")
-    return lookup(unfinished, needed, ["next_id"], "left").select(
+def _extended(walks: DataFrame, onward: DataFrame) -> DataFrame:
+    rests = onward.select(F.col("message_id").alias("next_id"), F.struct("*").alias("rest"))
+    cause_is_gone = F.when(F.col("rest").isNull(), "broken")
+    appended = [
         "message_id",
         F.coalesce("rest.root_id", "root_id").alias("root_id"),
         F.coalesce("rest.root_topic", "root_topic").alias("root_topic"),
         (F.col("depth") + F.coalesce(F.col("rest.depth") + 1, F.lit(0))).alias("depth"),
-        F.when(F.col("rest").isNull(), "broken").otherwise(F.col("rest.chain_state")).alias("chain_state"),
+        F.coalesce("chain_state", "rest.chain_state", cause_is_gone).alias("chain_state"),
         F.col("rest.next_id").alias("next_id"),
-    )
+    ]
+    small = if_small(rests)
+    if small is None:
+        return salted_join(walks, rests, ["next_id"], "left").select(*appended)
+    for _ in range(_BROADCAST_HOPS):
+        walks = walks.join(F.broadcast(small), "next_id", "left").select(*appended)
+    return walks
 
 
 def _store(walks: DataFrame) -> tuple[DataFrame, int, int]:
     """Materializes the walks, counting on the way how many have ended and how many are open."""
     counts = Observation()
-    stored = materialize(walks.observe(counts, F.count("chain_state").alias("ended"), F.count("*").alias("all")))
-    return stored, counts.get["ended"], counts.get["all"] - counts.get["ended"]
+    observed = walks.observe(counts, F.count("chain_state").alias("ended"), F.count_if(_is_open()).alias("open"))
+    return materialize(observed), counts.get["ended"], counts.get["open"]

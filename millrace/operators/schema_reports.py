@@ -7,7 +7,7 @@ from millrace.functions.avro_schema import fingerprint, full_name
 from millrace.functions.framing import frame_schema_id
 from millrace.operators.joins import literal_table, lookup
 from millrace.schemas import BOOLEAN, INT, LONG, STRING, struct_of
-from millrace.sources.registry import SchemaRegistry
+from millrace.sources.registry import SchemaRegistry, SchemaVersion
 
 FRAMED_FORMATS = ("user_framed", "order_framed")
 
@@ -18,8 +18,8 @@ _VERDICTS = struct_of(subject=STRING, schema_id=LONG, reader_version=INT, writer
 def usage(log: DataFrame, topic_configs: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """Messages per framed topic and schema id, with the schema's name and fingerprint if it is registered."""
     identities = [
-        (entry.schema_id, entry.subject, entry.schema_version, full_name(entry.schema_json), fingerprint(entry.schema_json))
-        for entry in registry.versions
+        (schema_id, subject, version, full_name(schema_json), fingerprint(schema_json))
+        for schema_id, subject, version, schema_json in registry.versions
     ]
     framed_topics = topic_configs.where(F.col("value_format").isin(*FRAMED_FORMATS)).select("topic")
     counts = _frame_counts(lookup(log, framed_topics, ["topic"], "semi"))
@@ -31,13 +31,13 @@ def change_impact(log: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """For each reader and writer version of a subject, how many stored messages the reader cannot read."""
     parsed = registry.supported()
 
-    def reads(reader_id: int, writer_id: int) -> bool:
-        if reader_id in parsed and writer_id in parsed:
-            return parsed[reader_id].reads(parsed[writer_id])
-        return reader_id == writer_id
+    def reads(reader: SchemaVersion, writer: SchemaVersion) -> bool:
+        if reader.schema_id in parsed and writer.schema_id in parsed:
+            return parsed[reader.schema_id].reads(parsed[writer.schema_id])
+        return reader == writer
 
     verdicts = [
-        (subject, writer.schema_id, reader.schema_version, writer.schema_version, reads(reader.schema_id, writer.schema_id))
+        (subject, writer.schema_id, reader.schema_version, writer.schema_version, reads(reader, writer))
         for subject, versions in registry.by_subject().items()
         for reader in versions
         for writer in versions
@@ -57,5 +57,9 @@ def _frame_counts(log: DataFrame) -> DataFrame:
         log.select("topic", "created_at", frame_schema_id(F.col("msg_value")).alias("schema_id"))
         .where(F.col("schema_id").isNotNull())
         .groupBy("topic", "schema_id")
-        .agg(F.count("*").alias("messages"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+        )
     )

@@ -11,7 +11,7 @@ from millrace.functions.json_encode import sorted_json
 from millrace.functions.orders import order_summary
 from millrace.operators import routing
 from millrace.operators.decoding import decode_framed_avro, decode_json_values
-from millrace.plans.calendar import SECOND_WEEK
+from millrace.plans.moments import SECOND_WEEK
 from millrace.schemas import ORDER, POSITION, USER
 from millrace.sources.batch_table import store
 from millrace.sources.registry import SchemaRegistry
@@ -99,11 +99,10 @@ def stream_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headers_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists each message's headers as text, where the last of a repeated name wins."""
-    entries = Tables(spark, data_dir).log().select(
-        *POSITION, F.col("headers.header_key").alias("names"), F.explode(header_map()).alias("header_key", "header_text")
-    )
-    occurrences = F.array_size("names") - F.array_size(F.array_remove("names", F.col("header_key")))
-    return entries.withColumn("occurrences", occurrences).drop("names")
+    entries = Tables(spark, data_dir).log().select("*", F.explode(header_map()).alias("header_key", "header_text"))
+    names = F.col("headers.header_key")
+    occurrences = F.array_size(names) - F.array_size(F.array_remove(names, F.col("header_key")))
+    return entries.select(*POSITION, "header_key", "header_text", occurrences.alias("occurrences"))
 
 
 def message_display(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from millrace.functions.avro_encode import encode_avro
 from millrace.functions.json_encode import sorted_json
 from millrace.functions.orders import submitted_order
 from millrace.operators import conversions, schema_reports
+from millrace.operators.copies import renumber
 from millrace.operators.decoding import (
     PASSED,
     apply_error_policy,
@@ -18,7 +19,6 @@ from millrace.operators.decoding import (
     decode_json_values,
     decode_status,
 )
-from millrace.operators.copies import renumber
 from millrace.operators.orders import item_rows
 from millrace.schemas import ITEM, MESSAGE, ORDER, POSITION, USER
 from millrace.sources.batch_table import store
@@ -34,7 +34,7 @@ _ITEM_ROW = ("order_id", "user_id", "total_price", *ITEM.names)
 
 def orders_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes each web order as Order JSON, with all fields in declared order."""
-    return Tables(spark, data_dir).read("web_orders").select("order_seq", F.to_json(submitted_order()).alias("order_json"))
+    return _order_records(Tables(spark, data_dir)).select("order_seq", F.to_json("record").alias("order_json"))
 
 
 def orders_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,9 @@ def decode_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     checked = check_formats(tables.log(), tables.read("topic_configs"), tables.registry())
     quarantined = store_with_quarantine(checked, work_folder(spark, "checked-log")).quarantined
-    return quarantined.select(*POSITION, "fault", F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex"))
+    return quarantined.select(
+        *POSITION, "fault", F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")
+    )
 
 
 def users_json_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:

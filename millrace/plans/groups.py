@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import consumer_groups
 from millrace.operators.offsets import offsets_for_days
 from millrace.operators.sketches import quantile_report
-from millrace.plans.calendar import INCIDENT_END, INCIDENT_START
+from millrace.plans.moments import INCIDENT_END, INCIDENT_START
 from millrace.schemas import GROUP_PARTITION
 from millrace.sources.batch_table import store
 from millrace.sources.storage import work_folder

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.orders import order_summary
 from millrace.operators.order_lines import LINE, read_until_fatal
 from millrace.operators.orders import item_rows
-from millrace.plans.calendar import SECOND_WEEK
+from millrace.plans.moments import SECOND_WEEK
 from millrace.producers import backfill_orders
 from millrace.schemas import ORDER
 from millrace.sources.order_files import OrderFileLog
@@ -26,7 +26,7 @@ def order_file_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads order files as typed orders. A bad line is reported and ends its file; other files go on."""
-    return read_until_fatal(Tables(spark, data_dir).read("order_file_lines"))
+    return read_until_fatal(Tables(spark, data_dir).read_or_empty("order_file_lines"))
 
 
 def order_file_resume(spark: SparkSession, data_dir: str) -> DataFrame:

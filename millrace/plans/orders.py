@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +11,12 @@ from millrace.functions.times import HOUR
 from millrace.models import rejection
 from millrace.operators import orders
 from millrace.operators.baskets import frequent_pairs
+from millrace.operators.consumer_groups import positions
 from millrace.operators.conversions import repair_legacy_orders
 from millrace.operators.order_building import nest_orders, random_orders
 from millrace.operators.sketches import frequent_products
+from millrace.plans.moments import TRAINING_END
 from millrace.schemas import ITEM, POSITION
-from millrace.plans.calendar import TRAINING_END
 from millrace.sources.batch_table import store
 from millrace.sources.quarantine import store_with_quarantine
 from millrace.sources.storage import materialize, work_folder
@@ -24,7 +25,6 @@ from millrace.streaming.job import SnapshotJob
 from millrace.streaming.order_views import DailyEventCounts, OrderNotices, OrderStore, OrderTimeouts
 from millrace.streaming.replay import Replay
 from millrace.streaming.sales import RevenueWindows
-from millrace.operators.consumer_groups import positions
 
 
 def orders_nest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,8 @@ def order_rejection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = materialize(rejection.labelled_orders(*_orders_and_events(Tables(spark, data_dir))))
     model_path = work_folder(spark, "rejection-model").path
     rejection.train(labelled, until=TRAINING_END).save(model_path)
-    scored = rejection.score(labelled.where(F.col("created_at") >= TRAINING_END), PipelineModel.load(model_path))
+    new_orders = labelled.where(F.col("created_at") >= TRAINING_END)
+    scored = rejection.score(new_orders, LogisticRegressionModel.load(model_path))
     return scored.select("order_id", "total_price", F.col("rejected_at").isNotNull().alias("rejected"), "risk")
 
 
@@ -142,7 +143,8 @@ def _orders_and_events(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def _replay_values(spark: SparkSession, data_dir: str, *topics: str) -> Replay:
-    return Replay.in_order_of(Tables(spark, data_dir).log(*topics).select(*POSITION, "msg_value", "created_at"), "created_at")
+    values = Tables(spark, data_dir).log(*topics).select(*POSITION, "msg_value", "created_at")
+    return Replay.in_order_of(values, "created_at")
 
 
 def _order_and_event_streams(replay: Replay) -> tuple[DataFrame, DataFrame]:

@@ -82,8 +82,8 @@ def outbox_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sends again, once each, the outbox messages that never reached the log."""
     tables, home = Tables(spark, data_dir), work_folder(spark, "republisher")
     log = TopicLog.create(home / "log", partition_counts(tables.read("topic_configs")), after=tables.log())
-    published = republish_outbox(tables.read("producer_outbox"), tables.log(), log, home / "missing")
-    return published.deliveries.select(F.col("send_seq").alias("outbox_seq"), message_id().alias("message_id"), *POSITION)
+    deliveries = republish_outbox(tables.read("producer_outbox"), tables.log(), log, home / "missing").deliveries
+    return deliveries.select(F.col("send_seq").alias("outbox_seq"), message_id().alias("message_id"), *POSITION)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

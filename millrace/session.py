@@ -1,5 +1,7 @@
 """Spark sessions with settings that suit this library. Every job also runs in a session of your own."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -12,6 +14,19 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# One JVM that plans and runs many short jobs: a throughput collector, room for generated classes, and cheap
+# process starts, because Hadoop runs chmod for every local file unless its native library is installed.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:NewSize=512m",
+    "-XX:MaxNewSize=1g",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 def session_builder(app_name: str = "millrace") -> SparkSession.Builder:
     """A builder that leaves the master and all sizes to ``spark-submit``."""
@@ -20,5 +35,10 @@ def session_builder(app_name: str = "millrace") -> SparkSession.Builder:
 
 def local_session_builder(cores: int, app_name: str = "millrace", memory: str = "4g") -> SparkSession.Builder:
     """A builder for one machine, with one shuffle partition per core."""
-    sizes = {"spark.sql.shuffle.partitions": cores, "spark.driver.memory": memory}
-    return session_builder(app_name).master(f"local[{cores}]").config(map=sizes)
+    settings = {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+    }
+    return session_builder(app_name).master(f"local[{cores}]").config(map=settings)

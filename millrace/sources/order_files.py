@@ -22,22 +22,21 @@ class OrderFileLog(BatchFolder):
 
     def read(self) -> DataFrame:
         """All orders. A missing log is empty, and a line that is not an order fails the job."""
-        paths = [self.folder.path] if self.folder.exists() else []
-        return self.folder.spark.read.schema(ORDER).options(**_READ_OPTIONS).json(paths)
+        return self.folder.spark.read.schema(ORDER).options(**_READ_OPTIONS).json(self.folder.if_present())
 
     def stream(self) -> DataFrame:
         return self.folder.spark.readStream.schema(ORDER).options(**_READ_OPTIONS).json(self.folder.create().path)
 
 
 def read_lines(folder: Folder) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of all text files in a folder, which may be missing.
+    """``file_name``, ``line_no`` and ``line_text`` of all text files under a folder, which may be missing.
 
     Long files are read in parallel splits. A line's number follows from its split's byte position and
     its place within the split.
     """
-    text = folder.spark.read.option("lineSep", "\n").text([folder.path] if folder.exists() else [])
+    text = folder.spark.read.text(folder.if_present(), lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
-        F.col("_metadata.file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),

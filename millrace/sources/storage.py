@@ -24,12 +24,16 @@ class Folder:
 
     def named(self, name: str) -> "Folder":
         """The subfolder for a name that comes from outside and may hold any characters."""
-        return self / re.sub(r"[^A-Za-z0-9-]", lambda found: f"+{ord(found[0]):x}+", name)
+        return self / (re.sub(r"[^A-Za-z0-9-]", lambda found: f"+{ord(found[0]):x}+", name) or "+")
 
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def if_present(self) -> list[str]:
+        """Paths for a reader that is to take a missing folder as an empty table."""
+        return [self.path] if self.exists() else []
+
     def is_local(self) -> bool:
         return self._resolve()[0].getUri().getScheme() == "file"
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.schemas import TABLES
 from millrace.sources.registry import SchemaRegistry
+from millrace.sources.storage import Folder
 
 
 class Tables:
@@ -18,6 +19,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """Like :meth:`read`, for a table that need not have been written yet."""
+        return self.spark.read.schema(TABLES[name]).parquet(*Folder(self.spark, self.path(name)).if_present())
+
     def stream(self, name: str) -> DataFrame:
         # A file stream accepts a single file only if it is named by a glob.
         return self.spark.readStream.schema(TABLES[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")

@@ -94,20 +94,25 @@ class TopicLog:
         """
 
         def write(staged: Folder) -> None:
-            ends = self._ends()
-            unknown_topic = F.raise_error(F.concat(F.lit("no such topic: "), "topic"))
-            partition = choose_partition(
-                F.col("msg_key"), F.col("send_seq"), F.coalesce("partition_count", unknown_topic), keyed, keyless
-            )
-            routed = lookup(messages, self.topics(), ["topic"], "left").withColumn("partition_no", partition)
-            placed = assign_offsets(routed, ["send_seq"], literal_table(self.folder.spark, ends, _ENDS))
+            spark, ends = self.folder.spark, self._ends()
+            partition = choose_partition(F.col("msg_key"), F.col("send_seq"), F.col("partition_count"), keyed, keyless)
+            routed = self._checked(messages).withColumn("partition_no", partition)
+            placed = assign_offsets(routed, ["send_seq"], literal_table(spark, ends, _ENDS))
             placed.to(STORED_MESSAGE).write.parquet(staged.path)
-            moved = _load_ends(self.folder.spark.read.schema(MESSAGE).parquet(f"{staged.path}/part-*"))
+            moved = _load_ends(spark.read.schema(MESSAGE).parquet(f"{staged.path}/part-*"))
             newest = {tuple(end[:2]): end for end in [*ends, *moved]}
             staged.write_text(_ENDS_FILE, json.dumps(list(newest.values())))
 
         return self._messages.read([self._messages.commit(write, batch_id)])
 
+    def _checked(self, messages: DataFrame) -> DataFrame:
+        """Adds ``partition_count``. A message without a sequence number or a known topic fails the job."""
+        no_seq = F.raise_error("a message has no send_seq")
+        no_topic = F.raise_error(F.concat_ws(" ", F.lit("no such topic:"), "topic"))
+        ordered = messages.withColumn("topic", F.when(F.col("send_seq").isNull(), no_seq).otherwise(F.col("topic")))
+        configured = lookup(ordered, self.topics(), ["topic"], "left")
+        return configured.withColumn("partition_count", F.coalesce("partition_count", no_topic))
+
     def _catalog(self) -> _Catalog:
         for newest in self._catalogs.batch_ids()[-1:]:
             return _Catalog(**json.loads(self._catalogs.batch_folder(newest).read_text(_CATALOG_FILE)))

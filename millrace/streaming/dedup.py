@@ -1,5 +1,7 @@
 """Removing repeats from streams, however late they come. State holds one row per id and never expires."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,23 @@ def drop_resends(messages: DataFrame) -> DataFrame:
     return thinned.dropDuplicates(["topic", "dedup_id"]).select(*messages.columns)
 
 
-def first_arrivals(orders: DataFrame) -> DataFrame:
-    """The first submission of each order id, from a stream in ``order_seq`` order. Needs update mode.
+def first_per_order(rows: DataFrame, order: Sequence[str] = ("order_seq",)) -> DataFrame:
+    """Passes a row on when it is the first of its ``order_id`` so far. Needs update mode.
+
+    If the stream arrives in ``order``, that is exactly one row per id; otherwise a late row that belongs
+    first is passed on as well. Rows without an id are dropped.
 
-    ``dropDuplicates`` would keep any one of a batch's submissions. An aggregate keeps the lowest instead,
-    stamped with its batch's time, and the row is passed on only in the batch that it arrived in.
+    ``dropDuplicates`` would keep any one of a batch's rows. An aggregate keeps the first instead, stamped
+    with its batch's time, so that it is passed on only in the batch that it arrived in.
     """
-    others = [name for name in orders.columns if name not in ("order_id", "order_seq")]
-    stamped = F.struct("order_seq", *others, "batch_at")
+    stamped = F.struct(*[name for name in rows.columns if name != "order_id"], "batch_at")
     # Spark 4.1 cannot cache a batch that was grouped by an unchanged source column, hence the coalesce.
-    keyed = orders.withColumn("order_id", F.coalesce("order_id", F.lit(""))).where(F.col("order_id") != "")
+    keyed = rows.withColumn("order_id", F.coalesce("order_id", F.lit(""))).where(F.col("order_id") != "")
     return (
         keyed.withColumn("batch_at", F.current_timestamp())
         .groupBy("order_id")
-        .agg(F.min_by(stamped, "order_seq").alias("first"))
+        .agg(F.min_by(stamped, F.struct(*order)).alias("first"))
         .where(F.col("first.batch_at") == F.current_timestamp())
         .select("order_id", "first.*")
-        .select(*orders.columns)
+        .select(*rows.columns)
     )

@@ -21,11 +21,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-
-# On a plain file system, the default checkpoint manager starts several processes for every rename.
-_PLAIN_FILE_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-}
+_PLAIN_CHECKPOINT_MANAGER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 class StreamJob(ABC):
@@ -44,14 +40,24 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Starts or resumes the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self._writer().option("checkpointLocation", (self.home / "checkpoint").path)
-        defaults = _STATE_DEFAULTS | (_PLAIN_FILE_DEFAULTS if self.home.is_local() else {})
-        with _session_defaults(self.stream.sparkSession, defaults):
+        with _session_defaults(self.stream.sparkSession, self._default_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Processes everything that has arrived, then stops."""
         self.start(availableNow=True).awaitTermination()
 
+    def _default_settings(self) -> dict[str, str]:
+        settings = dict(_STATE_DEFAULTS)
+        if self.home.is_local():
+            # On a plain file system, the default manager starts several processes for every rename.
+            settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_MANAGER
+        context = self.home.spark.sparkContext
+        if context.master.startswith("local"):
+            # State partitions are never coalesced, and the default of 200 is sized for a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        return settings
+
 
 class AppendJob(StreamJob):
     """Appends the stream's rows to a Parquet table, with a subfolder per value of ``partition_by``."""
@@ -62,8 +68,8 @@ class AppendJob(StreamJob):
         self._partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
-        paths = [self._output.path] if self._output.exists() else []
-        return self.home.spark.read.schema(self.stream.schema).parquet(*paths).select(*self.stream.columns)
+        stored = self.home.spark.read.schema(self.stream.schema).parquet(*self._output.if_present())
+        return stored.select(*self.stream.columns)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.format("parquet").option("path", self._output.path)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import micros, micros_between, utc_date
 from millrace.operators.decoding import decode_json_values
-from millrace.operators.joins import lookup
-from millrace.operators.ordered import as_of, first_per_key, lowest
+from millrace.operators.joins import lookup, salted_join
+from millrace.operators.ordered import as_of, lowest
 from millrace.operators.orders import COMPLETED, REJECTED, STAGES, stage_no, valid_events, valid_orders
 from millrace.operators.users import preferred_contacts, with_contact
 from millrace.schemas import (
@@ -27,7 +27,8 @@ from millrace.schemas import (
     struct_of,
 )
 from millrace.sources.batch_table import BatchTable, KeyedTable
-from millrace.sources.storage import Folder
+from millrace.sources.storage import Folder, materialize
+from millrace.streaming.dedup import first_per_order
 from millrace.streaming.job import BatchwiseJob
 
 _SKIPPED = struct_of(MESSAGE[: len(POSITION)], fault=STRING)
@@ -63,7 +64,7 @@ class OrderStore(BatchwiseJob):
     def read(self) -> DataFrame:
         status = F.lit(list(STAGES))[F.col("stage")].alias("status")
         known = self._table.read().where(F.col("version").isNotNull())
-        return known.select("order_id", "version.user_id", "version.total_price", "version.item_count", "messages", status)
+        return known.select("order_id", "version.*", "messages", status).drop(*TOPIC_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.skipped.append(batch.where(F.col("fault").isNotNull()), batch_id)
@@ -73,23 +74,24 @@ class OrderStore(BatchwiseJob):
 class OrderNotices(BatchwiseJob):
     """One notice per completed order, for its earliest "completed" event.
 
-    Notices are keyed by order, so an earlier event that turns up late corrects the notice and adds none.
+    A repeated announcement writes nothing. Notices are keyed by order, so an earlier event that turns up late
+    corrects the notice and adds none. Contacts are read once, when the job is made.
     """
 
     output_mode = "update"
 
     def __init__(self, event_messages: DataFrame, user_contacts: DataFrame, home: Folder):
         completions = valid_events(event_messages).where(F.col("status") == COMPLETED)
-        earliest = first_per_key(completions.select("order_id", "user_id", *TOPIC_ORDER), ["order_id"], TOPIC_ORDER)
+        earliest = first_per_order(completions.select("order_id", "user_id", *TOPIC_ORDER), TOPIC_ORDER)
         super().__init__(earliest.select("order_id", "user_id", F.col("created_at").alias("completed_at")), home)
-        self._contacts = preferred_contacts(user_contacts)
-        self._notices = KeyedTable(home / "notices", _NOTICES, ["order_id"])
+        self._contacts = materialize(preferred_contacts(user_contacts))
+        self.notices = KeyedTable(home / "notices", _NOTICES, ["order_id"])
 
     def read(self) -> DataFrame:
-        return self._notices.read()
+        return self.notices.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._notices.merge(with_contact(batch, self._contacts), batch_id)
+        self.notices.merge(with_contact(batch, self._contacts), batch_id)
 
 
 class OrderTimeouts(BatchwiseJob):
@@ -141,7 +143,7 @@ class OrderTimeouts(BatchwiseJob):
         bounds = batch.agg(F.min(moment) - reach, F.max(moment) + reach).first()
         start, end = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
         nearby = earlier.where(F.col("created_at").between(start, end))
-        return lookup(nearby, batch.select("order_id").distinct(), ["order_id"], "semi")
+        return salted_join(nearby, batch.select("order_id").distinct(), ["order_id"], "semi")
 
 
 class DailyEventCounts(BatchwiseJob):

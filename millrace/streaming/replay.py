@@ -2,12 +2,13 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from millrace.functions.common import midpoint
 from millrace.operators.offsets import mark_older_half
+from millrace.operators.sizing import spread
 from millrace.sources.batch_table import BatchTable
 from millrace.sources.storage import work_folder
 
@@ -26,18 +27,15 @@ class Replay:
     def __init__(self, rows: DataFrame):
         self._inbox = BatchTable(work_folder(rows.sparkSession, "replay"), rows.drop(_INSTALLMENT).schema)
         self._staged = self._inbox.folder.staging()
-        rows.write.partitionBy(_INSTALLMENT).parquet(self._staged.path)
-
-    @classmethod
-    def in_two(cls, rows: DataFrame, comes_first: Column) -> "Replay":
-        return cls(rows.withColumn(_INSTALLMENT, F.when(comes_first, 0).otherwise(1)))
+        spread(rows).write.partitionBy(_INSTALLMENT).parquet(self._staged.path)
 
     @classmethod
     def in_order_of(cls, rows: DataFrame, column: str) -> "Replay":
-        """Two installments, divided at the middle of the range of a number or time column."""
+        """Two installments, divided at the middle of the range of a number or time column without nulls."""
         is_time = isinstance(rows.schema[column].dataType, TimestampType)
         value = F.unix_micros(column) if is_time else F.col(column)
-        return cls.in_two(rows, value <= rows.agg(midpoint(F.min(value), F.max(value))).scalar())
+        middle = rows.agg(midpoint(F.min(value), F.max(value))).scalar()
+        return cls(rows.withColumn(_INSTALLMENT, (value > middle).cast("int")))
 
     @classmethod
     def in_offset_order(cls, log: DataFrame) -> "Replay":

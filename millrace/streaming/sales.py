@@ -11,7 +11,7 @@ from millrace.operators.stock import order_claims, selling_out
 from millrace.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from millrace.sources.batch_table import BatchTable, KeyedTable
 from millrace.sources.storage import Folder
-from millrace.streaming.dedup import first_arrivals
+from millrace.streaming.dedup import first_per_order
 from millrace.streaming.job import BatchwiseJob, cached
 
 _WINDOWS = struct_of(window_start=TIMESTAMP, orders=LONG, revenue=DOUBLE, largest_total=DOUBLE, guest_orders=LONG)
@@ -31,7 +31,7 @@ class RevenueWindows(BatchwiseJob):
     output_mode = "update"
 
     def __init__(self, web_orders: DataFrame, home: Folder, length: timedelta, step: timedelta):
-        super().__init__(first_arrivals(web_orders.drop("order_items")), home)
+        super().__init__(first_per_order(web_orders.drop("order_items")), home)
         self._window = F.window("placed_at", interval(length), interval(step))
         combine = {"orders": F.sum, "revenue": F.sum, "largest_total": F.max, "guest_orders": F.sum}
         self._windows = KeyedTable(home / "windows", _WINDOWS, ["window_start"], combine)
@@ -57,7 +57,7 @@ class SoldOutAlerts(BatchwiseJob):
     output_mode = "update"
 
     def __init__(self, web_orders: DataFrame, stock: DataFrame, home: Folder):
-        super().__init__(first_arrivals(web_orders.select("order_id", "order_seq", "placed_at", "order_items")), home)
+        super().__init__(first_per_order(web_orders.select("order_id", "order_seq", "placed_at", "order_items")), home)
         self._stock = stock
         self._claimed = claimed_units_table(home / "claimed")
         self._alerts = BatchTable(home / "alerts", _ALERTS)

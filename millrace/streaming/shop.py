@@ -18,7 +18,7 @@ from millrace.schemas import LONG, ORDER, STRING, TIMESTAMP, struct_of
 from millrace.sources.batch_table import BatchTable, KeyedTable
 from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
-from millrace.streaming.dedup import first_arrivals
+from millrace.streaming.dedup import first_per_order
 from millrace.streaming.job import AppendJob, BatchwiseJob, cached, catch_up_together
 from millrace.streaming.sales import claimed_units_table
 
@@ -51,8 +51,8 @@ class OrderDesk(BatchwiseJob):
 
     def __init__(self, incoming: TopicLog, outgoing: TopicLog, stock: DataFrame, home: Folder):
         decoded = apply_error_policy(decode_json_values(incoming.subscribe(ORDERS_TOPIC), ORDER), "fail")
-        orders = decoded.select("record.*", F.col("send_seq").alias("order_seq"), F.col("created_at").alias("placed_at"))
-        super().__init__(first_arrivals(orders), home)
+        arrival = [F.col("send_seq").alias("order_seq"), F.col("created_at").alias("placed_at")]
+        super().__init__(first_per_order(decoded.select("record.*", *arrival)), home)
         self._outgoing = outgoing
         self._stock = stock
         self._claimed = claimed_units_table(home / "claimed")
@@ -100,7 +100,8 @@ class Shop:
 
     def __init__(self, web_orders: DataFrame, stock: DataFrame, home: Folder, partitions: int = 6):
         incoming = TopicLog.create(home / "incoming-log", {ORDERS_TOPIC: partitions})
-        outgoing = TopicLog.create(home / "outgoing-log", {ITEMS_ORDERED_TOPIC: partitions, COMPLETED_TOPIC: partitions})
+        announcements = dict.fromkeys([ITEMS_ORDERED_TOPIC, COMPLETED_TOPIC], partitions)
+        outgoing = TopicLog.create(home / "outgoing-log", announcements)
         self.intake = OrderIntake(web_orders, incoming, home / "intake")
         self.desk = OrderDesk(incoming, outgoing, stock, home / "desk")
         self.inventory = Inventory(outgoing, stock, home / "inventory")
@@ -115,10 +116,11 @@ class Shop:
         """One row per order, with its status and number of notices, and one per product, with its units left."""
         notices = self.notifier.read().groupBy("order_id").agg(F.count("*").alias("amount"))
         orders = self.desk.read().join(notices, "order_id", "left").fillna(0, "amount")
-        order_rows = orders.select(F.lit("order").alias("kind"), F.col("order_id").alias("entity_id"), "status", "amount")
-        return order_rows.union(self.inventory.read().select(F.lit("product"), "product_id", F.lit(None), "stock_units"))
+        order_rows = orders.select(F.lit("order"), "order_id", "status", "amount")
+        product_rows = self.inventory.read().select(F.lit("product"), "product_id", F.lit(None), "stock_units")
+        return order_rows.union(product_rows).toDF("kind", "entity_id", "status", "amount")
 
 
 def _events(orders: DataFrame, topic: str, status: str, *details: str) -> DataFrame:
-    event = F.struct("order_id", "user_id", F.lit(status).alias("status"), *details)
-    return envelopes(orders, topic, key=F.col("order_id"), value=encode_json(event), seq="order_seq", created_at="placed_at")
+    event = encode_json(F.struct("order_id", "user_id", F.lit(status).alias("status"), *details))
+    return envelopes(orders, topic, key=F.col("order_id"), value=event, seq="order_seq", created_at="placed_at")

@@ -36,7 +36,7 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def tiny_limits(spark) -> Iterator[None]:
     """Makes small inputs take the plans meant for large ones: sliced scans, salted joins, several passes."""
-    tiny = {limits.SPLIT_ROWS: 20, limits.BROADCAST_ROWS: 3, limits.SERIAL_CLAIMS: 6}
+    tiny = {limits.SPLIT_ROWS: 20, limits.BROADCAST_ROWS: 3, limits.BROADCAST_BYTES: 500, limits.SERIAL_CLAIMS: 6}
     for limit, value in tiny.items():
         spark.conf.set(limit.setting, value)
     yield

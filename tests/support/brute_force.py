@@ -45,7 +45,8 @@ def summary(order: dict) -> tuple:
 
 def item_rows(order: dict | None) -> list[tuple]:
     head = summary(order)[:3] if order else (None,) * 3
-    rows = [(n, *head, i["product_id"], i["quantity"], i["price"]) for n, i in enumerate(order["items"] if order else [], 1)]
+    items = order["items"] if order else []
+    rows = [(n, *head, item["product_id"], item["quantity"], item["price"]) for n, item in enumerate(items, 1)]
     return rows or [(0, *head, None, None, None)]
 
 
@@ -111,7 +112,8 @@ def profile_changes(data) -> dict[bytes, list[tuple]]:
 
 def file_lines(data) -> list[tuple]:
     lines = sorted(data.table("order_file_lines"), key=lambda line: (line.file_name, line.line_no))
-    return [(line, read_json(line.line_text.encode(), ORDER_SHAPE)) for line in lines if line.line_text.strip(" \t\r\n")]
+    filled = [line for line in lines if line.line_text.strip(" \t\r\n")]
+    return [(line, read_json(line.line_text.encode(), ORDER_SHAPE)) for line in filled]
 
 
 def keys_of_topics(data) -> dict:
@@ -135,9 +137,11 @@ def avro_encode(data):
 @model
 def avro_evolve(data):
     for m, user, fault in data.framed("users", codecs.PROFILE_AVRO):
-        if m.msg_value is not None:
-            extras = (user["email"], len(user["tags"]), ",".join(user["tags"]), user["subscribed"]) if user else (None,) * 4
-            yield *place(m), *user_columns(user), *extras, fault
+        if user:
+            extras = user["email"], len(user["tags"]), ",".join(user["tags"]), user["subscribed"]
+            yield *place(m), *user_columns(user), *extras, None
+        elif fault:
+            yield *place(m), *[None] * 7, fault
 
 
 @model
@@ -298,8 +302,8 @@ def orders_json_to_avro(data):
 def orders_with_user_asof(data):
     changes = profile_changes(data)
     for row in data.table("web_orders"):
-        known = (change for change in reversed(changes[(row.user_id or "").encode()]) if change[0].created_at <= row.placed_at)
-        m, user = next(known, (None, None))
+        newest_first = reversed(changes[(row.user_id or "").encode()])
+        m, user = next((change for change in newest_first if change[0].created_at <= row.placed_at), (None, None))
         state = "found" if user else "deleted" if m else "none"
         yield row.order_seq, row.user_id, state, m and m.created_at, *user_columns(user)
 
@@ -331,7 +335,8 @@ def partition_murmur2(data):
 
 @model
 def product_sales(data):
-    items = [(order_id, item) for order_id, versions in data.identified("orders").items() for item in wanted(versions[-1][1])]
+    latest = [versions[-1][1] for versions in data.identified("orders").values()]
+    items = [(order["order_id"], item) for order in latest for item in wanted(order)]
     for product, sales in grouped(items, lambda sale: sale[1]["product_id"]).items():
         revenue = sum(item["price"] * item["quantity"] for _, item in sales)
         yield product, len(dict(sales)), sum(item["quantity"] for _, item in sales), revenue
@@ -352,8 +357,9 @@ def registry_decode_orders(data):
 
 @model
 def registry_encode(data):
+    schema_id = data.first_schema_id("orders_avro-value")
     for row in data.table("web_orders"):
-        yield row.order_seq, hex_of(frame(data.first_schema_id("orders_avro-value"), write_avro(as_order(row), ORDER_AVRO)))
+        yield row.order_seq, hex_of(frame(schema_id, write_avro(as_order(row), ORDER_AVRO)))
 
 
 def words_match(pattern: list[str], words: list[str]) -> bool:
@@ -373,7 +379,8 @@ def route_by_pattern(data):
             return False
 
     rules = [rule for rule in data.table("queue_bindings") if rule.is_pattern]
-    hits = Counter((r.queue_name, *position(m)) for r in rules for m in data.log(r.topic) if matches(r.binding_key, m.msg_key))
+    offers = [(rule, m) for rule in rules for m in data.log(rule.topic)]
+    hits = Counter((rule.queue_name, *position(m)) for rule, m in offers if matches(rule.binding_key, m.msg_key))
     for copy, bindings in hits.items():
         yield *copy, bindings
 
@@ -411,7 +418,8 @@ def stream_schema_refresh(data):
 def stream_order_timeouts(data):
     events = data.identified("order_events")
     for order_id, versions in data.identified("orders").items():
-        answers = sorted((m.created_at, e["status"]) for m, e in events[order_id] if e["status"] in ("completed", "rejected"))
+        statuses = sorted((m.created_at, event["status"]) for m, event in events[order_id])
+        answers = [answer for answer in statuses if answer[1] in ("completed", "rejected")]
         for m, _ in versions:
             in_time = (answer for answer in answers if m.created_at <= answer[0] <= m.created_at + timedelta(hours=1))
             answered_at, outcome = next(in_time, (None, "timed_out"))
@@ -431,7 +439,8 @@ def topic_publish(data):
         if entry.topic not in data.configs:
             yield entry.outbox_seq, entry.topic, "refused", None, None, None
     for entry, *landed in appended(data, outbox_entries(data), {}):
-        yield entry.outbox_seq, entry.topic, "delivered", *landed, None if entry.msg_value is None else len(entry.msg_value)
+        value_bytes = None if entry.msg_value is None else len(entry.msg_value)
+        yield entry.outbox_seq, entry.topic, "delivered", *landed, value_bytes
 
 
 @model

@@ -13,7 +13,16 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.schemas import TABLES
-from tests.support.codecs import ORDER_AVRO, PROFILE_AVRO, USER_AVRO, array_schema, frame, record_schema, varint, write_avro
+from tests.support.codecs import (
+    ORDER_AVRO,
+    PROFILE_AVRO,
+    USER_AVRO,
+    array_schema,
+    frame,
+    record_schema,
+    varint,
+    write_avro,
+)
 
 START = datetime(2025, 3, 8, tzinfo=UTC)
 
@@ -179,8 +188,8 @@ class OddShop:
 
     def moment(self) -> datetime:
         """Times on a coarse grid, so that they tie and fall exactly on and beside window edges."""
-        minutes = self.pick([0, 0, 10, 15, 30, 60, 70, 1439])
-        return START + timedelta(self.pick([0, 1, 1, 2, 5, 8]), minutes=minutes, microseconds=self.pick([0, 0, 0, 1, -1]))
+        minutes, days = self.pick([0, 0, 10, 15, 30, 60, 70, 1439]), self.pick([0, 1, 1, 2, 5, 8])
+        return START + timedelta(days, minutes=minutes, microseconds=self.pick([0, 0, 0, 1, -1]))
 
     def sequence(self, count: int) -> list[int]:
         """Distinct numbers that are dense in one place, far apart elsewhere and partly negative."""
@@ -188,7 +197,11 @@ class OddShop:
 
     def order(self) -> dict:
         items = [
-            {"product_id": self.pick(_PRODUCTS) or "", "quantity": self.pick([-1, 0, 1, 2, 3, 7]), "price": self.pick([0, 0.1, 2.5, 1e7])}
+            {
+                "product_id": self.pick(_PRODUCTS) or "",
+                "quantity": self.pick([-1, 0, 1, 2, 3, 7]),
+                "price": self.pick([0, 0.1, 2.5, 1e7]),
+            }
             for _ in range(self.random.randrange(5))
         ]
         total = sum(item["price"] * item["quantity"] for item in items) + self.pick([0, 0, 0.004, 0.006])
@@ -208,7 +221,8 @@ class OddShop:
 
     def framed(self, record: dict, schema_ids: list[int]) -> bytes | None:
         schema_id = self.pick(schema_ids)
-        extras = {"email": self.pick([None, "e"]), "tags": self.pick([[], ["a", "", "b"]]), "subscribed": True, "coupon": "c"}
+        email, tags = self.pick([None, "e"]), self.pick([[], ["a", "", "b"]])
+        extras = {"email": email, "tags": tags, "subscribed": True, "coupon": "c"}
         retyped = {"favorite_number": "1"} if schema_id == 15 else {}
         body = write_avro(record | extras | retyped, SCHEMAS[schema_id][2]) if schema_id in SCHEMAS else b""
         return self.damaged(frame(schema_id, body))
@@ -279,8 +293,12 @@ class OddShop:
     def order_file_lines(self, log: list[tuple]) -> list[tuple]:
         in_topic = [row[4].decode(errors="replace").replace("\n", " ") for row in log if row[0] == "orders" and row[4]]
         fresh = [json.dumps(self.order() | {"order_id": f"f{n % 15}"}) + self.pick(["", "\r"]) for n in range(30)]
-        files = {"a.jsonl": fresh + ["", " \t\r"] + in_topic[:40], "B.jsonl": in_topic[20:], "ä.jsonl": ["\x0c", fresh[0]]}
-        files["c.jsonl"] = [json.dumps(self.order()) for _ in range(10)]
+        files = {
+            "a.jsonl": [*fresh, "", " \t\r", *in_topic[:40]],
+            "B.jsonl": in_topic[20:],
+            "ä.jsonl": ["\x0c", fresh[0]],
+            "c.jsonl": [json.dumps(self.order()) for _ in range(10)],
+        }
         return [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, start=1)]
 
     def user_inputs(self) -> list[tuple]:
@@ -298,12 +316,14 @@ class OddShop:
         for seq in self.sequence(120):
             topic = self.pick(["orders", "users", "users", "tasks", "refunds", "Orders", ""])
             message_id = self.pick(["", "m0", "m0", *[f"m{self.random.randrange(300)}"] * 6])
-            rows.append((seq, message_id, topic, self.key(topic), self.pick([None, b"", b"v"]), self.headers(), self.moment()))
+            content = self.key(topic), self.pick([None, b"", b"v"]), self.headers(), self.moment()
+            rows.append((seq, message_id, topic, *content))
         return rows + rows[:15]
 
     def group_reads(self, log: list[tuple]) -> list[tuple]:
         followed = [row[:3] for row in log if row[0] in ("users", "tasks", "")] + [("gone", 0, 5), ("users", 0, 7)]
-        rows = [(self.pick(["a", "a", "A", ""]), self.pick([None, "m"]), *self.pick(followed), self.moment()) for _ in range(300)]
+        groups, members = ["a", "a", "A", ""], [None, "m"]
+        rows = [(self.pick(groups), self.pick(members), *self.pick(followed), self.moment()) for _ in range(300)]
         return rows + rows[:20]
 
     def offset_commits(self, log: list[tuple]) -> list[tuple]:
@@ -312,20 +332,22 @@ class OddShop:
         for seq in self.sequence(150):
             topic, partition, offset = self.pick(places)
             position = self.pick([None, 0, -1, offset + 2, *[offset, offset + 1] * 4])
-            rows.append((seq, self.pick(["warehouse", "warehouse", "b", ""]), topic, partition, position, self.moment()))
+            group = self.pick(["warehouse", "warehouse", "b", ""])
+            rows.append((seq, group, topic, partition, position, self.moment()))
         return rows
 
     def user_contacts(self) -> list[tuple]:
         emails, phones = [None, "", "a@example.com", "B@EXAMPLE.COM"], [None, "", "+1-555-0100"]
         users = ["00077", "00001", "00002", "ü", ""]
-        return [(self.pick(users), self.pick(emails), self.pick(phones), self.pick([None, START, self.moment()])) for _ in range(14)]
+        return [
+            (self.pick(users), self.pick(emails), self.pick(phones), self.pick([None, START, self.moment()]))
+            for _ in range(14)
+        ]
 
     def flat_orders(self) -> dict[str, list[tuple]]:
         quantities = [None, float("nan"), float("-inf"), 2.0**63, -2.9, 1.0, 2.5, 7.0]
-        lines = [
-            (self.pick([1] * 6 + [-3, 5, 123456, 404]), self.pick([None, -7, 1, 2, 3, 4, 1234]), self.pick([None, 1, 2]), self.pick(quantities))
-            for _ in range(90)
-        ]
+        choices = [1] * 6 + [-3, 5, 123456, 404], [None, -7, 1, 2, 3, 4, 1234], [None, 1, 2], quantities
+        lines = [tuple(map(self.pick, choices)) for _ in range(90)]
         return {
             "orders": [(1, 7), (-3, -12), (5, None), (123456, 1234567), (9, 0)],
             "lineitem": lines,

@@ -8,6 +8,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from statistics import fmean
 
 from pyspark.sql import SparkSession
 
@@ -50,7 +51,8 @@ def java_schema(schema_json: str):
 
 
 def java_fingerprint(schema_json: str) -> str:
-    number = SparkSession.active()._jvm.org.apache.avro.SchemaNormalization.parsingFingerprint64(java_schema(schema_json))
+    normalization = SparkSession.active()._jvm.org.apache.avro.SchemaNormalization
+    number = normalization.parsingFingerprint64(java_schema(schema_json))
     return number.to_bytes(8, "little", signed=True).hex().upper()
 
 
@@ -112,7 +114,8 @@ def message_display(rows, data):
     orders = [(m, codecs.read_json(m.msg_value, codecs.ORDER_SHAPE)) for m in data.log("orders")]
     decoded = [(m, order, None if order or m.msg_value is None else "bad_json") for m, order in orders]
     expected = {position(m): (label(m), *outcome) for m, *outcome in decoded + data.framed("users", codecs.USER_AVRO)}
-    assert {key: (shown, text and json.loads(text), fault) for key, (shown, text, fault) in keyed(rows, 3).items()} == expected
+    parsed = {key: (shown, text and json.loads(text), fault) for key, (shown, text, fault) in keyed(rows, 3).items()}
+    assert parsed == expected
 
 
 @check
@@ -133,8 +136,9 @@ def order_rejection_model(rows, data):
 
 @check
 def order_topic_produce(rows, data):
-    expected = {row.order_seq: (*summary(as_order(row))[:4], "header values are binary") for row in data.table("web_orders")}
-    assert {seq: row[2:] for seq, row in keyed(rows).items()} == expected
+    expected = {row.order_seq: summary(as_order(row))[:4] for row in data.table("web_orders")}
+    assert {seq: row[2:-1] for seq, row in keyed(rows).items()} == expected
+    assert all(row[-1] == "header values are binary" for row in rows)
     count = data.configs["orders"].partition_count
     partitions = grouped(sorted(rows), lambda row: row[1])
     assert partitions.keys() <= set(range(count))
@@ -151,7 +155,8 @@ def orders_generate(rows, data):
         order = codecs.read_json(text.encode(), codecs.ORDER_SHAPE)
         assert summary(order)[:4] == (order_id, user_id, total, item_count)
         assert len(user_id) == 5 and 1 <= item_count <= 5
-        assert all(len(i["product_id"]) == 3 and 1 <= i["quantity"] <= 10 and 0 <= i["price"] < 1000 for i in order["items"])
+        for item in order["items"]:
+            assert len(item["product_id"]) == 3 and 1 <= item["quantity"] <= 10 and 0 <= item["price"] < 1000
         assert math.isclose(total, sum(item["price"] * item["quantity"] for item in order["items"]))
 
 
@@ -174,11 +179,10 @@ def partition_keyless(rows, data):
 def schema_usage(rows, data):
     framed = {config.topic for config in data.configs.values() if config.value_format.endswith("_framed")}
     tagged = (m for m in data.log() if m.topic in framed and codecs.frame_id(m.msg_value) is not None)
-    identities = {
-        row.schema_id: (row.subject, row.schema_version, java_schema(row.schema_json).getFullName(), java_fingerprint(row.schema_json))
-        for row in data.table("schema_versions")
-    }
-    expected = {}
+    identities, expected = {}, {}
+    for row in data.table("schema_versions"):
+        name = java_schema(row.schema_json).getFullName()
+        identities[row.schema_id] = row.subject, row.schema_version, name, java_fingerprint(row.schema_json)
     for key, messages in grouped(tagged, lambda m: (m.topic, codecs.frame_id(m.msg_value))).items():
         times = [m.created_at for m in messages]
         expected[key] = (len(times), min(times), max(times), *identities.get(key[1], [None] * 4))
@@ -213,7 +217,7 @@ def traffic_forecast(rows, data):
     for topic, hour_start, actual, baseline, predicted in rows:
         assert topic in topics and hour_start.date() == test_day
         assert actual == counts[topic, test_day, hour_start.hour]
-        assert math.isclose(baseline, sum(counts[topic, day, hour_start.hour] for day in training_days) / len(training_days))
+        assert math.isclose(baseline, fmean(counts[topic, day, hour_start.hour] for day in training_days))
         assert 0 <= predicted < math.inf
     if sum(row[2] for row in rows) >= 500:
         assert sum(abs(row[4] - row[2]) for row in rows) <= 1.15 * sum(abs(row[3] - row[2]) for row in rows)

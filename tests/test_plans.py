@@ -22,6 +22,13 @@ def odd(tmp_path_factory) -> ShopData:
     return ShopData(write_tables(tmp_path_factory.mktemp("odd"), OddShop(seed=1).tables()))
 
 
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> ShopData:
+    tables = OddShop(seed=1).tables()
+    settings = {name: tables[name] for name in ("topic_configs", "schema_versions")}
+    return ShopData(write_tables(tmp_path_factory.mktemp("empty"), settings))
+
+
 def test_each_plan_is_checked_in_exactly_one_way():
     assert sorted([*plans.equivalent_sql(), *MODELS, *CHECKS]) == PLAN_NAMES
 
@@ -34,3 +41,8 @@ def test_on_sample_tables(spark, sample, name):
 @pytest.mark.parametrize("name", PLAN_NAMES)
 def test_on_odd_rows_with_the_large_data_plans(spark, odd, tiny_limits, name):
     verify_plan(spark, name, odd)
+
+
+@pytest.mark.parametrize("name", PLAN_NAMES)
+def test_on_a_shop_without_traffic(spark, empty, name):
+    verify_plan(spark, name, empty)
