@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from millrace.producers import produce_orders
 from millrace.schemas import TABLES
 from millrace.session import session_builder
 from millrace.sources.order_files import read_lines
+from millrace.sources.registry import register_schema, subject_of
+from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
 from millrace.streaming.consumers import OrderConsumer
@@ -47,6 +50,13 @@ def _create_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return TopicLog.create(Folder(spark, args.log), {args.topic: args.partitions}).topics()
 
 
+def _register_schema(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Register an Avro schema file for a topic's values, creating the registry if need be."""
+    schema_json = Path(args.schema_file).read_text(encoding="utf-8")
+    version = register_schema(Folder(spark, args.registry), subject_of(args.topic), schema_json)
+    return literal_table(spark, [version], TABLES["schema_versions"]).drop("schema_json")
+
+
 def _produce_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish a web_orders table as JSON messages."""
     orders = spark.read.schema(TABLES["web_orders"]).parquet(args.input)
@@ -92,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=sorted(plans.catalog()), metavar="plan", help="one of %(choices)s")
     run.add_argument("data_dir")
     add("create-topic", _create_topic, "log", "topic").add_argument("partitions", type=int)
+    add("register-schema", _register_schema, "registry", "topic", "schema_file")
     add("produce-orders", _produce_orders, "log", "topic", "input")
     consume = add("consume-orders", _consume_orders, "log", "group")
     consume.add_argument("topics", nargs="+")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.avro_schema import AvroType
-from millrace.functions.common import let
+from millrace.functions.common import let, little_endian_bytes
 
 _ALL_BYTES = bytes(range(256))
 
@@ -82,13 +82,10 @@ def _ieee_bytes(number: Column, exponent_bits: int, fraction_bits: int) -> Colum
     def floor_exponent(nearest: Column) -> Column:
         return F.greatest(nearest - (size < F.pow(2.0, nearest)).cast("long"), F.lit(1 - bias))
 
-    def little_endian(bits: Column) -> Column:
-        return F.concat(*[_byte(F.shiftright(bits, shift).bitwiseAND(0xFF)) for shift in range(0, sign_bit, 8)])
-
     magnitude = (
         F.when(F.isnan(number), infinity | 1 << (fraction_bits - 1))
         .when(size == float("inf"), infinity)
         .otherwise(let(let(F.rint(F.log2(size)).cast("long"), floor_exponent), finite))
     )
     negative = F.when(number == 0, F.pow(number, -1.0)).otherwise(number) < 0
-    return let(magnitude.bitwiseOR(F.shiftleft(negative.cast("long"), sign_bit)), little_endian)
+    return little_endian_bytes(magnitude.bitwiseOR(F.shiftleft(negative.cast("long"), sign_bit)), (sign_bit + 1) // 8)

@@ -35,3 +35,19 @@ def among(name: str, numbers: Iterable[int]) -> Column:
     """``isin`` for thousands of integers, built in one call instead of one call each."""
     listed = ",".join(str(int(number)) for number in numbers)
     return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+
+
+def little_endian_bytes(number: Column, width: int) -> Column:
+    """The ``width`` bytes of a long that has no higher bits set, lowest byte first."""
+    return F.unhex(F.rpad(F.reverse(F.hex(let(number, _swap_nibbles))), 2 * width, "0"))
+
+
+def little_endian_number(data: Column) -> Column:
+    """Up to seven bytes as an unsigned long, lowest byte first."""
+    return let(F.conv(F.reverse(F.hex(data)), 16, 10).cast("long"), _swap_nibbles)
+
+
+def _swap_nibbles(number: Column) -> Column:
+    """Reversing hex text reverses the bytes but also the two digits of each, which this undoes."""
+    low = 0x0F0F0F0F0F0F0F0F
+    return F.shiftleft(number.bitwiseAND(low), 4).bitwiseOR(F.shiftright(number, 4).bitwiseAND(low))

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.common import is_filled, let
+from millrace.functions.common import is_filled, let, little_endian_number
 
 Partitioner = Callable[[Column, Column], Column]
 
@@ -60,7 +60,7 @@ def murmur2(key: Column) -> Column:
     size = F.octet_length(key)
 
     def absorb(state: Column, start: Column) -> Column:
-        word = _little_endian(F.substring(key, start + 1, 4))
+        word = little_endian_number(F.substring(key, start + 1, 4))
         mixed = let(_scramble(word), lambda k: _scramble(_xor_shift(k, 24)))
         return (
             F.when(start + 4 <= size, _scramble(state).bitwiseXOR(mixed))
@@ -82,9 +82,3 @@ def _scramble(value: Column) -> Column:
 
 def _xor_shift(value: Column, bits: int) -> Column:
     return value.bitwiseXOR(F.shiftright(value, bits))
-
-
-def _little_endian(chunk: Column) -> Column:
-    """Up to four bytes as an unsigned number, lowest byte first."""
-    swapped = F.regexp_replace(F.rpad(F.hex(chunk), 8, "0"), "(..)(..)(..)(..)", "$4$3$2$1")
-    return F.conv(swapped, 16, 10).cast("long")

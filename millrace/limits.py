@@ -21,8 +21,8 @@ class Limit:
 SPLIT_ROWS = Limit("spark.millrace.splitRows", 50_000)
 
 # A table is broadcast only after it has been measured to lie within both of these.
-BROADCAST_ROWS = Limit("spark.millrace.broadcastRows", 50_000)
-BROADCAST_BYTES = Limit("spark.millrace.broadcastBytes", 16 << 20)
+BROADCAST_ROWS = Limit("spark.millrace.broadcastRows", 200_000)
+BROADCAST_BYTES = Limit("spark.millrace.broadcastBytes", 32 << 20)
 
 # The most stock claims that allocation serves one by one in a single task.
 SERIAL_CLAIMS = Limit("spark.millrace.serialClaims", 1_000_000)

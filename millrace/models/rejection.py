@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, micros
-from millrace.operators.joins import literal_table
 from millrace.operators.ordered import first_per_key
 from millrace.operators.orders import REJECTED
 from millrace.schemas import TOPIC_ORDER
+from millrace.sources.settings_tables import literal_table
 
 FEATURES = (
     "log_total",

@@ -3,6 +3,8 @@
 Each converter adds a ``fault``. A message that has one keeps its old topic and value, ready for quarantine.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -21,20 +23,21 @@ _LEGACY_ITEM = struct_of(productId=STRING, quantity=LONG, price=DOUBLE)
 _LEGACY_ORDER = struct_of(orderId=STRING, userId=STRING, items=ArrayType(_LEGACY_ITEM), totalPrice=DOUBLE)
 
 
-def tagged_avro(record: Column, version: SchemaVersion) -> Column:
-    """A record as a framed Avro value under a registered schema."""
-    return framed(encode_avro(record, version.schema), version.schema_id)
+@cache
+def tagged_avro(version: SchemaVersion) -> Column:
+    """The ``record`` column as a framed Avro value under a registered schema."""
+    return framed(encode_avro(F.col("record"), version.schema), version.schema_id)
 
 
 def json_users_to_avro(messages: DataFrame, version: SchemaVersion, topic: str) -> DataFrame:
     """Delete markers stay delete markers."""
-    return _rewritten(decode_json_users(messages), tagged_avro(F.col("record"), version), topic)
+    return _rewritten(decode_json_users(messages), tagged_avro(version), topic)
 
 
 def json_orders_to_avro(messages: DataFrame, version: SchemaVersion, topic: str) -> DataFrame:
     """Delete markers are dropped. Adds ``source_bytes``, the length of the old value."""
     values = messages.where(F.col("msg_value").isNotNull()).withColumn("source_bytes", F.octet_length("msg_value"))
-    return _rewritten(decode_json_values(values, ORDER), tagged_avro(F.col("record"), version), topic)
+    return _rewritten(decode_json_values(values, ORDER), tagged_avro(version), topic)
 
 
 def repair_legacy_orders(messages: DataFrame, topic: str) -> DataFrame:

@@ -24,14 +24,16 @@ def envelopes(
     key: Column | None = None,
     headers: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
-    """Wraps each row as a message ready to publish. ``seq`` and ``created_at`` name columns of ``rows``."""
-    return rows.select(
-        F.col(seq).alias("send_seq"),
-        F.lit(topic).alias("topic"),
-        F.lit(key).cast("binary").alias("msg_key"),
-        value.cast("binary").alias("msg_value"),
-        (headers_of(headers) if headers else F.lit(None).cast(HEADERS)).alias("headers"),
-        F.col(created_at).alias("created_at"),
+    """Adds the columns that make each row a message to publish. ``seq`` and ``created_at`` name columns."""
+    return rows.withColumns(
+        {
+            "send_seq": F.col(seq),
+            "topic": F.lit(topic),
+            "msg_key": F.lit(key).cast("binary"),
+            "msg_value": value.cast("binary"),
+            "headers": headers_of(headers) if headers else F.lit(None).cast(HEADERS),
+            "created_at": F.col(created_at),
+        }
     )
 
 

@@ -1,12 +1,10 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType
 
 from millrace.functions.common import among
 from millrace.limits import SPLIT_ROWS, shuffle_width
@@ -52,12 +50,6 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return salted.drop(_KEY_HASH).join(copies.drop(_KEY_HASH), [*on, _SALT], how).drop(_SALT)
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A table of settings. Arrow puts it into the plan, where a list would go through Python workers."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Found from a sample. A key that the sample misjudges costs time, and never changes the result."""
     hot_rows = SPLIT_ROWS.of(rows.sparkSession)

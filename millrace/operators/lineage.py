@@ -20,7 +20,7 @@ from millrace.schemas import POSITION
 from millrace.sources.storage import materialize
 
 # Appending from a broadcast table needs no shuffle, so a pass can afford to do it several times.
-_BROADCAST_HOPS = 7
+_BROADCAST_HOPS = 5
 
 
 def trace_roots(log: DataFrame) -> DataFrame:

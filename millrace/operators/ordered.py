@@ -10,6 +10,7 @@ of tasks. :func:`running` computes the same result as that window in parallel:
 
 The bounds are constants in the plan, so a row's slice is the same on every attempt of a task. The input
 is read up to four times, three of them for a few columns only; materialize one that is costly to compute.
+An input that is counted to be small is a single slice, and gets a plain window.
 """
 
 import math
@@ -28,6 +29,7 @@ MAX_SLICES = 1 << 15
 _SAMPLE_KEYS = 1 << 20
 _SAMPLE_KEYS_PER_SLICE = 200
 _ROWS_PER_LARGE_SLICE = 4_000_000
+_SMALL_SLICES_PER_SPLIT = 8
 
 _KEY = "_sort_key"
 _GROUP = "_group"
@@ -152,10 +154,12 @@ def _earlier_rows(by: Sequence[str], order: Sequence[str], descending: bool = Fa
 
 
 def _slice_count(rows: DataFrame, row_count: int) -> int:
-    spark = rows.sparkSession
-    useful = math.ceil(row_count / SPLIT_ROWS.of(spark))
-    wanted = max(shuffle_width(spark), math.ceil(row_count / _ROWS_PER_LARGE_SLICE))
-    return max(1, min(useful, wanted, MAX_SLICES))
+    """1 for an input that one task can take whole; otherwise enough to use the width of a shuffle."""
+    split_rows = SPLIT_ROWS.of(rows.sparkSession)
+    if row_count <= split_rows:
+        return 1
+    wanted = max(shuffle_width(rows.sparkSession), math.ceil(row_count / _ROWS_PER_LARGE_SLICE))
+    return min(wanted, _SMALL_SLICES_PER_SPLIT * row_count // split_rows, MAX_SLICES)
 
 
 def _sample_bounds(keyed: DataFrame, row_count: int, slices: int, descending: bool) -> tuple[Column, list[int]]:

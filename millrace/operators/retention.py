@@ -42,10 +42,17 @@ def is_expired(retention_ms: Column, log: DataFrame) -> Column:
     return F.coalesce(age > F.try_multiply(retention_ms.cast("long"), F.lit(1000)), F.lit(False))
 
 
-def retain_by_time(log: DataFrame, retention_ms: int) -> DataFrame:
-    """Drops messages more than ``retention_ms`` older than the newest. The cutoff reaches the scan."""
-    cutoff = F.timestamp_micros(F.unix_micros(F.max("created_at")) - retention_ms * 1000)
-    return log.where(F.col("created_at") >= log.agg(cutoff).scalar())
+def retain_by_time(log: DataFrame, retention_ms: int, now: Column | None = None) -> DataFrame:
+    """Drops messages more than ``retention_ms`` older than ``now``. The cutoff reaches the scan.
+
+    ``now`` is by default the time of the newest message; a stream has none and must be given one.
+    """
+
+    def cutoff(present: Column) -> Column:
+        return F.timestamp_micros(F.unix_micros(present) - retention_ms * 1000)
+
+    oldest_kept = log.agg(cutoff(F.max("created_at"))).scalar() if now is None else cutoff(now)
+    return log.where(F.col("created_at") >= oldest_kept)
 
 
 def retain_by_size(log: DataFrame, budgets: DataFrame) -> DataFrame:

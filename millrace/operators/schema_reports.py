@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.avro_schema import fingerprint, full_name
 from millrace.functions.framing import frame_schema_id
-from millrace.operators.joins import literal_table, lookup
+from millrace.operators.joins import lookup
 from millrace.schemas import BOOLEAN, INT, LONG, STRING, struct_of
 from millrace.sources.registry import SchemaRegistry, SchemaVersion
+from millrace.sources.settings_tables import literal_table
 
 FRAMED_FORMATS = ("user_framed", "order_framed")
 

@@ -1,11 +1,19 @@
 """Measuring inputs, so that a plan can suit their size."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from millrace.functions.common import byte_count
 from millrace.limits import BROADCAST_BYTES, BROADCAST_ROWS
 
 # The planner's estimate is of compressed files, so it is trusted only with this much room to spare.
 _ESTIMATE_MARGIN = 100
+
+# Rows held in a plan slow down every step of planning it, so only this many ever are.
+_STAND_IN_ROWS = 2000
+
 _SPREAD_FROM_BYTES = 1 << 18
 _SPREAD_UP_TO_BYTES_PER_CORE = 32 << 20
 
@@ -18,17 +26,22 @@ def estimated_bytes(rows: DataFrame) -> int:
 def if_small(table: DataFrame) -> DataFrame | None:
     """``table``, ready to broadcast, if it is within the broadcast limits; else None.
 
-    Unless its files are tiny it is measured, by fetching at most one row more than the limit. Those rows
-    then stand in for it, so that it is not computed again.
+    Unless its files are tiny, a job measures it, reading at most one row more than the limit. If that finds
+    only a few rows they stand in for the table, so that a costly aggregate is not computed again.
     """
     spark = table.sparkSession
     max_rows, max_bytes = BROADCAST_ROWS.of(spark), BROADCAST_BYTES.of(spark)
     if estimated_bytes(table) * _ESTIMATE_MARGIN <= max_bytes:
         return table
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > max_bytes:
+    early_row = F.when(F.monotonically_increasing_id() < _STAND_IN_ROWS, F.struct("*"))
+    head = table.limit(max_rows + 1).select(sum(map(_width, table.schema)).alias("width"), early_row.alias("row"))
+    measured = head.agg(F.count("*"), F.coalesce(F.sum("width"), F.lit(0)), F.collect_list("row")).toArrow()
+    count, size, rows = (column[0] for column in measured.columns)
+    if count.as_py() > max_rows or size.as_py() > max_bytes:
         return None
-    return spark.createDataFrame(head, table.schema)
+    if count.as_py() > len(rows):
+        return table
+    return spark.createDataFrame(pa.Table.from_struct_array(rows.values), table.schema)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -41,3 +54,10 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_modest = _SPREAD_FROM_BYTES <= estimated_bytes(rows) <= cores * _SPREAD_UP_TO_BYTES_PER_CORE
     return rows.repartition(cores) if is_modest else rows
+
+
+def _width(field: StructField) -> Column:
+    """About how many bytes a value takes in memory."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        return byte_count(field.name) + 8
+    return F.lit(8) if isinstance(field.dataType, AtomicType) else byte_count(F.to_json(field.name)) + 8

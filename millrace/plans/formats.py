@@ -86,8 +86,7 @@ def avro_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes each web order as a value for the Avro orders topic, tagged with that topic's schema id."""
     tables = Tables(spark, data_dir)
-    version = tables.registry().for_topic("orders_avro")
-    value = conversions.tagged_avro(F.col("record"), version)
+    value = conversions.tagged_avro(tables.registry().for_topic("orders_avro"))
     return _order_records(tables).select("order_seq", F.hex(value).alias("value_hex"))
 
 

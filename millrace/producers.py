@@ -15,7 +15,6 @@ from millrace.operators.conversions import tagged_avro
 from millrace.operators.delivery import envelopes, undelivered
 from millrace.operators.joins import lookup
 from millrace.operators.order_lines import BACKFILLED, LINE, decode_lines, reconcile_with_topic
-from millrace.operators.ordered import numbered
 from millrace.operators.orders import valid_orders
 from millrace.operators.users import ACCEPTED, validate_inputs
 from millrace.schemas import MESSAGE
@@ -82,7 +81,7 @@ def produce_users(
         judged.where("accepted"),
         topic,
         key=F.lit(key),
-        value=tagged_avro(F.col("record"), version),
+        value=tagged_avro(version),
         headers=USER_HEADERS,
         seq="input_seq",
         created_at="entered_at",
@@ -112,12 +111,11 @@ def backfill_orders(lines: DataFrame, history: DataFrame, log: TopicLog, topic:
 
     in_topic = valid_orders(of_topics(_continued(history, log), topic))
     reconciled = materialize(reconcile_with_topic(good_lines, in_topic))
-    missing = reconciled.where(F.col("outcome") == BACKFILLED).withColumn("topic", F.lit(topic))
-    queued = materialize(numbered(missing, ["topic"], LINE, "seq").withColumn("sent_at", F.current_timestamp()))
+    missing = reconciled.where(F.col("outcome") == BACKFILLED).withColumn("sent_at", F.current_timestamp())
     messages = envelopes(
-        queued, topic, key=F.col("order_id"), value=encode_json(F.col("record")), seq="seq", created_at="sent_at"
+        missing, topic, key=F.col("order_id"), value=encode_json(F.col("record")), seq="line_no", created_at="sent_at"
     )
-    return Backfill(reconciled, log.publish(messages), bad_lines)
+    return Backfill(reconciled, log.publish(messages, order=LINE), bad_lines)
 
 
 def _continued(history: DataFrame, log: TopicLog) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.schemas import LONG, struct_of
+from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder
 
 BATCH = "batch"
@@ -64,9 +65,9 @@ class BatchTable(BatchFolder):
     def read_with_batch(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         schema = struct_of(self.schema, **{BATCH: LONG})
         paths = [self.batch_folder(i).path for i in (self.batch_ids() if batch_ids is None else batch_ids)]
-        reader = self.folder.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", self.folder.path)
+        if not paths:
+            return literal_table(self.folder.spark, [], schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*schema.names)
 
     def latest(self, before: int | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.records import zero_filled
 from millrace.operators.ordered import numbered
-from millrace.schemas import ORDER
+from millrace.schemas import ORDER, TABLES
 from millrace.sources.batch_table import BatchFolder
+from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder, materialize
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
@@ -22,7 +23,9 @@ class OrderFileLog(BatchFolder):
 
     def read(self) -> DataFrame:
         """All orders. A missing log is empty, and a line that is not an order fails the job."""
-        return self.folder.spark.read.schema(ORDER).options(**_READ_OPTIONS).json(self.folder.if_present())
+        if not self.folder.exists():
+            return literal_table(self.folder.spark, [], ORDER)
+        return self.folder.spark.read.schema(ORDER).options(**_READ_OPTIONS).json(self.folder.path)
 
     def stream(self) -> DataFrame:
         return self.folder.spark.readStream.schema(ORDER).options(**_READ_OPTIONS).json(self.folder.create().path)
@@ -34,7 +37,9 @@ def read_lines(folder: Folder) -> DataFrame:
     Long files are read in parallel splits. A line's number follows from its split's byte position and
     its place within the split.
     """
-    text = folder.spark.read.text(folder.if_present(), lineSep="\n", recursiveFileLookup=True)
+    if not folder.exists():
+        return literal_table(folder.spark, [], TABLES["order_file_lines"])
+    text = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -7,11 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from millrace.errors import SchemaError
-from millrace.functions.avro_schema import AvroType, parse_schema
-from millrace.sources.settings_tables import load_settings_rows
+from millrace.functions.avro_schema import AvroType, canonical_form, parse_schema
+from millrace.schemas import TABLES
+from millrace.sources.settings_tables import literal_table, load_settings_rows
+from millrace.sources.storage import Folder
 
 logger = logging.getLogger(__name__)
 
+_TABLE = TABLES["schema_versions"]
+
 
 class SchemaVersion(NamedTuple):
     schema_id: int
@@ -35,9 +39,14 @@ class SchemaRegistry:
         rows = load_settings_rows(schema_versions.select(*SchemaVersion._fields), "schemas")
         return cls(SchemaVersion(*row) for row in rows)
 
+    @classmethod
+    def from_path(cls, table: Folder) -> "SchemaRegistry":
+        """Loads a stored ``schema_versions`` table; one that has not been written yet is empty."""
+        return cls.from_table(table.read_parquet(_TABLE))
+
     def for_topic(self, topic: str, version: int = 1) -> SchemaVersion:
         """The schema that values of ``topic`` are written under."""
-        subject = f"{topic}-value"
+        subject = subject_of(topic)
         for entry in self.versions:
             if (entry.subject, entry.schema_version) == (subject, version):
                 return entry
@@ -61,3 +70,27 @@ class SchemaRegistry:
 
     def readable_by(self, reader: AvroType) -> dict[int, AvroType]:
         return {schema_id: writer for schema_id, writer in self.supported().items() if reader.reads(writer)}
+
+
+def subject_of(topic: str) -> str:
+    """The subject under which the schemas of a topic's values are registered."""
+    return f"{topic}-value"
+
+
+def register_schema(table: Folder, subject: str, schema_json: str) -> SchemaVersion:
+    """Adds a schema to a stored registry as the next version of ``subject``, unless it is one already.
+
+    A new version must be able to read what the one before it wrote. A registry has one writer at a time.
+    """
+    registry = SchemaRegistry.from_path(table)
+    earlier = sorted(registry.by_subject().get(subject, []), key=lambda entry: entry.schema_version)
+    for entry in earlier:
+        if canonical_form(entry.schema_json) == canonical_form(schema_json):
+            return entry
+    schema = parse_schema(schema_json)
+    if earlier and not schema.reads(earlier[-1].schema):
+        raise SchemaError(f"the new schema cannot read version {earlier[-1].schema_version} of {subject!r}")
+    schema_id = max((entry.schema_id for entry in registry.versions), default=0) + 1
+    added = SchemaVersion(schema_id, subject, earlier[-1].schema_version + 1 if earlier else 1, schema_json)
+    literal_table(table.spark, [added], _TABLE).write.mode("append").parquet(table.path)
+    return added

@@ -1,6 +1,11 @@
-"""Loading of tables that hold settings rather than data, such as topic configs and schemas."""
+"""Small tables that hold settings rather than data, such as topic configs and schemas."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millrace.errors import SettingsError
 
@@ -13,3 +18,9 @@ def load_settings_rows(table: DataFrame, what: str) -> list[Row]:
     if len(rows) > MAX_SETTINGS_ROWS:
         raise SettingsError(f"more than {MAX_SETTINGS_ROWS} {what}; pass only those that the job needs")
     return rows
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A table of settings. Arrow puts it into the plan, where a list would go through Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

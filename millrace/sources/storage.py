@@ -5,8 +5,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millrace.errors import CommitError, SettingsError
+from millrace.sources.settings_tables import literal_table
 
 
 class Folder:
@@ -30,10 +32,6 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def if_present(self) -> list[str]:
-        """Paths for a reader that is to take a missing folder as an empty table."""
-        return [self.path] if self.exists() else []
-
     def is_local(self) -> bool:
         return self._resolve()[0].getUri().getScheme() == "file"
 
@@ -49,16 +47,25 @@ class Folder:
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
     def staging(self) -> "Folder":
-        """A new subfolder that Spark's readers pass over, to be published with :meth:`publish_as`."""
-        return self / f"_staging-{uuid.uuid4().hex}"
+        """A new folder that readers of this one pass over, to be published with :meth:`publish_as`."""
+        return self / "_staging" / uuid.uuid4().hex
 
     def publish_as(self, target: "Folder") -> None:
         """Makes this folder appear at ``target`` in one atomic step. Fails if ``target`` is taken."""
         file_system, path = self._resolve()
-        moved = not target.exists() and file_system.rename(path, target._resolve()[1])
-        # Renaming onto a folder that another writer has just created nests the source inside it.
-        if not moved or (target / path.getName()).exists():
-            raise CommitError(f"could not publish {target.path}; is another writer active?")
+        if not target.exists() and file_system.rename(path, target._resolve()[1]):
+            # Renaming onto a folder that another writer has just created nests the source inside it.
+            nested = target / path.getName()
+            if not nested.exists():
+                return
+            file_system.rename(nested._resolve()[1], path)
+        raise CommitError(f"could not publish {target.path}; is another writer active?")
+
+    def read_parquet(self, schema: StructType) -> DataFrame:
+        """The Parquet table in this folder, which is empty if the folder has not been written yet."""
+        if not self.exists():
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def write_text(self, name: str, text: str) -> None:
         file_system, path = (self / name)._resolve()
@@ -103,4 +110,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder.path)
     file_system, path = folder._resolve()
     file_system.deleteOnExit(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.read_parquet(rows.schema)

@@ -21,7 +21,7 @@ class Tables:
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`read`, for a table that need not have been written yet."""
-        return self.spark.read.schema(TABLES[name]).parquet(*Folder(self.spark, self.path(name)).if_present())
+        return Folder(self.spark, self.path(name)).read_parquet(TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
         # A file stream accepts a single file only if it is named by a glob.

@@ -1,7 +1,7 @@
 """A partitioned message log kept as a Parquet table, for producers to publish to and streams to follow."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from millrace.errors import TopicError
 from millrace.functions.partitioners import Partitioner, choose_partition, crc32_partition, cyclic_partition
-from millrace.operators.joins import literal_table, lookup
+from millrace.operators.joins import lookup
 from millrace.operators.offsets import assign_offsets, end_offsets
 from millrace.schemas import INT, LONG, MESSAGE, STRING, struct_of
 from millrace.sources.batch_table import BatchFolder, BatchTable
-from millrace.sources.settings_tables import load_settings_rows
+from millrace.sources.settings_tables import literal_table, load_settings_rows
 from millrace.sources.storage import Folder
 from millrace.sources.tables import of_topics
 
@@ -85,21 +85,22 @@ class TopicLog:
         batch_id: int | None = None,
         keyed: Partitioner = crc32_partition,
         keyless: Partitioner = cyclic_partition,
+        order: Sequence[str] = ("send_seq",),
     ) -> DataFrame:
         """Appends messages and returns them as stored, with their partitions and offsets.
 
-        ``messages`` has ``topic``, the content columns and a unique ``send_seq`` that orders them. The
-        append is atomic, and fails as a whole if a topic does not exist. Repeating a ``batch_id`` stores
-        nothing and returns the earlier deliveries.
+        ``messages`` has ``topic``, ``send_seq`` and the content columns; offsets follow the columns in
+        ``order``, which must tell all messages apart. The append is atomic, and fails as a whole if a topic
+        does not exist. Repeating a ``batch_id`` stores nothing and returns the earlier deliveries.
         """
 
         def write(staged: Folder) -> None:
             spark, ends = self.folder.spark, self._ends()
             partition = choose_partition(F.col("msg_key"), F.col("send_seq"), F.col("partition_count"), keyed, keyless)
             routed = self._checked(messages).withColumn("partition_no", partition)
-            placed = assign_offsets(routed, ["send_seq"], literal_table(spark, ends, _ENDS))
+            placed = assign_offsets(routed, order, literal_table(spark, ends, _ENDS))
             placed.to(STORED_MESSAGE).write.parquet(staged.path)
-            moved = _load_ends(spark.read.schema(MESSAGE).parquet(f"{staged.path}/part-*"))
+            moved = _load_ends(staged.read_parquet(MESSAGE))
             newest = {tuple(end[:2]): end for end in [*ends, *moved]}
             staged.write_text(_ENDS_FILE, json.dumps(list(newest.values())))
 

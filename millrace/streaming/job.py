@@ -68,8 +68,7 @@ class AppendJob(StreamJob):
         self._partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
-        stored = self.home.spark.read.schema(self.stream.schema).parquet(*self._output.if_present())
-        return stored.select(*self.stream.columns)
+        return self._output.read_parquet(self.stream.schema)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.format("parquet").option("path", self._output.path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.errors import SettingsError
 from millrace.operators.partitions import configured_partitions
 from millrace.producers import produce_users
-from millrace.schemas import PARTITION, TABLES
+from millrace.schemas import PARTITION
 from millrace.sources.registry import SchemaRegistry
 from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
@@ -55,7 +55,9 @@ def run_user_app(
         raise SettingsError(f"unknown mode {mode!r}; use {' or '.join(MODES)}")
     settings = Settings.load(spark, settings_path)
     log = TopicLog(Folder(spark, settings.log))
-    registry = SchemaRegistry.from_table(spark.read.schema(TABLES["schema_versions"]).parquet(settings.registry))
+    registry = SchemaRegistry.from_path(Folder(spark, settings.registry))
+    if not registry.versions:
+        raise SettingsError(f"there is no schema registry at {settings.registry}")
     if mode == "consumer":
         return _consume(log, settings, registry)
     if inputs is None:

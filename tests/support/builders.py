@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from millrace.operators.joins import literal_table
 from millrace.schemas import MESSAGE, TABLES, struct_of
+from millrace.sources.settings_tables import literal_table
 from tests.support.compare import rows_of
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)

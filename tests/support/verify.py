@@ -1,6 +1,6 @@
 """Running a plan and checking it by whichever independent statement of its result exists."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace import plans
 from tests.support.brute_force import MODELS
@@ -10,7 +10,10 @@ from tests.support.shop_data import ShopData
 
 
 def verify_plan(spark: SparkSession, name: str, data: ShopData) -> None:
-    result = plans.catalog()[name](spark, data.folder)
+    verify_result(name, plans.catalog()[name](spark, data.folder), data)
+
+
+def verify_result(name: str, result: DataFrame, data: ShopData) -> None:
     if name in CHECKS:
         CHECKS[name](rows_of(result), data)
     elif name in MODELS:

@@ -14,7 +14,7 @@ from millrace.functions.avro_encode import encode_avro
 from millrace.functions.avro_schema import fingerprint, full_name, parse_schema
 from millrace.operators.decoding import decode_bare_avro, decode_framed_avro
 from millrace.schemas import BINARY, DOUBLE, LONG, USER
-from millrace.sources.registry import SchemaRegistry, SchemaVersion
+from millrace.sources.registry import SchemaRegistry, SchemaVersion, register_schema
 from tests.support import codecs
 from tests.support.builders import evaluate, messages
 from tests.support.codecs import array_schema, frame, record_schema, write_avro
@@ -131,6 +131,16 @@ def test_a_reader_that_cannot_read_the_writer_is_refused(spark):
         decode_bare_avro(messages([]), avro.ORDER, avro.USER)
 
 
+def test_only_new_and_backward_compatible_schemas_are_registered(folder):
+    table = folder / "registry"
+    texts = [avro.schema_text("user"), json.dumps(codecs.USER_AVRO), avro.schema_text("user_profile")]
+    assert [register_schema(table, "users-value", text).schema_version for text in texts] == [1, 1, 2]
+    with pytest.raises(SchemaError, match="cannot read version 2"):
+        register_schema(table, "users-value", avro.schema_text("order"))
+    register_schema(table, "orders-value", avro.schema_text("order"))
+    assert SchemaRegistry.from_path(table).for_topic("orders").schema_id == 3
+
+
 def test_compatibility_agrees_with_apache_avro(spark):
     fields = ["int", "long", "float", "string", "bytes", ["null", "int"], ["long", "null"], array_schema("int")]
     schemas = [schema for _, _, schema in SCHEMAS.values()] + [record_schema("R", x=kind) for kind in fields]

@@ -10,7 +10,8 @@ from tests.support.compare import assert_same_rows
 
 @pytest.fixture
 def settings_file(spark, tmp_path):
-    frame_of("schema_versions", [(1, "users-value", 1, avro.schema_text("user"))]).write.parquet(f"{tmp_path}/registry")
+    (tmp_path / "user.avsc").write_text(avro.schema_text("user"))
+    assert main(["register-schema", f"{tmp_path}/registry", "users", f"{tmp_path}/user.avsc"]) == 0
     path = tmp_path / "app.toml"
     path.write_text(f"log = '{tmp_path}/log'\nregistry = '{tmp_path}/registry'\ntopic = 'users'\n")
     return path

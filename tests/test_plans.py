@@ -10,6 +10,7 @@ from tests.support.shop_data import ShopData
 from tests.support.verify import verify_plan
 
 PLAN_NAMES = sorted(plans.catalog())
+ESTIMATES = [name for name in PLAN_NAMES if name.startswith(("approx_", "traffic_")) or name.endswith("_model")]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,13 @@ def test_each_plan_is_checked_in_exactly_one_way():
     assert sorted([*plans.equivalent_sql(), *MODELS, *CHECKS]) == PLAN_NAMES
 
 
-@pytest.mark.parametrize("name", PLAN_NAMES)
+@pytest.mark.parametrize("name", ESTIMATES)
+def test_estimates_keep_their_bounds_on_sample_tables(spark, sample, name):
+    verify_plan(spark, name, sample)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", [name for name in PLAN_NAMES if name not in ESTIMATES])
 def test_on_sample_tables(spark, sample, name):
     verify_plan(spark, name, sample)
 
@@ -43,6 +50,7 @@ def test_on_odd_rows_with_the_large_data_plans(spark, odd, tiny_limits, name):
     verify_plan(spark, name, odd)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", PLAN_NAMES)
 def test_on_a_shop_without_traffic(spark, empty, name):
     verify_plan(spark, name, empty)

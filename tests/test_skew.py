@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millrace.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from millrace.operators import baskets
 from millrace.operators.allocation import allocate
 from millrace.operators.joins import lookup
@@ -83,8 +84,10 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, skewed, tiny_limits, unaide
 
 def test_only_measured_tables_are_broadcast(spark):
     assert if_small(spark.range(10**6).groupBy(F.col("id") % 10).count()).count() == 10
-    assert if_small(spark.range(10**6)) is None
-    assert if_small(spark.range(30_000).select(F.repeat(F.col("id").cast("string"), 200))) is None
+    assert if_small(spark.range(BROADCAST_ROWS.default)) is not None
+    assert if_small(spark.range(BROADCAST_ROWS.default + 1)) is None
+    wide_value = F.lpad(F.col("id").cast("string"), BROADCAST_BYTES.default // 100_000 + 1, "0")
+    assert if_small(spark.range(100_000).select(wide_value.alias("value"))) is None
 
 
 def test_allocation_follows_a_chain_in_which_each_order_decides_the_next(spark, tiny_limits):
