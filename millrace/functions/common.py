@@ -11,6 +11,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that Catalyst cannot copy into the filters and joins that use it.
+
+    It is a generator, so it must be a whole column of a ``select`` or ``withColumn``.
+    """
+    return F.explode(F.array(value))
+
+
 def is_filled(value: Column | str) -> Column:
     """True for text or bytes that are neither null nor empty. Never null."""
     return byte_count(value) > 0

@@ -18,6 +18,8 @@ _LEVEL_HALF_LIFE_DAYS = 3.0
 # Imagined messages that pull the weekend factor of a quiet topic towards 1.
 _WEEKEND_PRIOR = 20.0
 
+_MESSAGES_TO_JUDGE_SIZE = 20
+
 # The median absolute value of a standard normal variable.
 _NORMAL_MAD = 0.6745
 
@@ -136,11 +138,12 @@ def _rate_metric() -> Column:
 
 
 def _size_metric() -> Column:
-    """Sizes are compared as logarithms, so that a single huge message does not flag its hour."""
+    """Sizes are compared as logarithms and only in busy hours, to mute the odd huge or empty message."""
     observed, usual = F.try_divide("size_sum", "messages"), _per_message("size_sum")
     variance = F.greatest(_per_message("size_squares") - usual * usual, F.lit(1e-6))
+    is_busy = F.col("messages") >= _MESSAGES_TO_JUDGE_SIZE
     score = (observed - usual) * F.sqrt(F.col("messages") / variance)
-    return _metric("typical_bytes", F.expm1(observed), F.expm1(usual), score)
+    return _metric("typical_bytes", F.expm1(observed), F.expm1(usual), F.when(is_busy, score))
 
 
 def _fault_metric() -> Column:

@@ -15,7 +15,7 @@ from millrace import avro, schemas
 from millrace.errors import SchemaError, SettingsError
 from millrace.functions.avro_decode import decode_avro
 from millrace.functions.avro_schema import AvroType
-from millrace.functions.common import among
+from millrace.functions.common import among, computed_once
 from millrace.functions.envelope import position_label
 from millrace.functions.framing import FRAME_BYTES, frame_body, frame_schema_id
 from millrace.functions.json_decode import decode_json, decode_required_json, is_decodable_json
@@ -38,7 +38,7 @@ ErrorPolicy = Literal["fail", "skip", "quarantine"]
 
 def decode_json_values(messages: DataFrame, schema: StructType, value: str = "msg_value") -> DataFrame:
     """Decodes JSON records whose fields are all optional, such as orders and order events."""
-    decoded = _computed_once(spread(messages), "record", _json_record(schema, value))
+    decoded = spread(messages).withColumn("record", computed_once(_json_record(schema, value)))
     return decoded.withColumn("fault", F.when(F.col(value).isNotNull() & F.col("record").isNull(), BAD_JSON))
 
 
@@ -53,14 +53,14 @@ def decode_bare_avro(messages: DataFrame, writer: AvroType, reader: AvroType | N
     reader = reader or writer
     if not reader.reads(writer):
         raise SchemaError(f"{reader.full_name} cannot read what {writer.full_name} writes")
-    decoded = _computed_once(messages, "record", decode_avro(F.col("msg_value"), F.lit(0), {0: writer}, reader))
+    decoded = messages.withColumn("record", computed_once(_bare_record(F.col("msg_value"), writer, reader)))
     return decoded.withColumn("fault", F.when(F.col("msg_value").isNotNull() & F.col("record").isNull(), BAD_BODY))
 
 
 def decode_framed_avro(messages: DataFrame, registry: SchemaRegistry, reader: AvroType) -> DataFrame:
     """Decodes values that each name their writer's schema, in one scan. Also adds ``schema_id``."""
     tagged = messages.withColumn("schema_id", frame_schema_id(F.col("msg_value")))
-    decoded = _computed_once(tagged, "record", _framed_record(F.col("msg_value"), registry, reader))
+    decoded = tagged.withColumn("record", computed_once(_framed_record(F.col("msg_value"), registry, reader)))
     return decoded.withColumn("fault", _frame_fault(F.col("record"), registry, reader))
 
 
@@ -75,12 +75,11 @@ def check_formats(log: DataFrame, topic_configs: DataFrame, registry: SchemaRegi
     def framed_fault(name: str, reader: AvroType) -> Column:
         return _frame_fault(_framed_record(value_if(name), registry, reader), registry, reader)
 
-    bare_user = decode_avro(value_if("user_bare"), F.lit(0), {0: avro.USER}, avro.USER)
     faults = {
         "order_json": _json_fault(schemas.ORDER),
         "event_json": _json_fault(schemas.ORDER_EVENT),
         "user_json": F.when(_json_user()["fault"].isNotNull(), BAD_JSON),
-        "user_bare": F.when(bare_user.isNull(), BAD_BODY),
+        "user_bare": F.when(_bare_record(value_if("user_bare"), avro.USER, avro.USER).isNull(), BAD_BODY),
         "user_framed": framed_fault("user_framed", avro.USER),
         "order_framed": framed_fault("order_framed", avro.ORDER),
     }
@@ -89,7 +88,7 @@ def check_formats(log: DataFrame, topic_configs: DataFrame, registry: SchemaRegi
         fault = fault.when(value_format == name, found)
     formatted = lookup(spread(log), topic_configs.select("topic", "value_format"), ["topic"], "left")
     tagged = formatted.withColumn("schema_id", frame_schema_id(F.col("msg_value")))
-    return _computed_once(tagged, "fault", fault).select(*log.columns, "fault")
+    return tagged.withColumn("fault", computed_once(fault)).select(*log.columns, "fault")
 
 
 def apply_error_policy(decoded: DataFrame, policy: ErrorPolicy) -> DataFrame:
@@ -120,11 +119,6 @@ def identified_orders(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("record.order_id") != "").select(*schemas.POSITION, "created_at", "record.*")
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but Catalyst cannot copy a generator into every filter on its result."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 @cache
 def _json_record(schema: StructType, value: str) -> Column:
     return decode_json(F.col(value), schema)
@@ -140,6 +134,10 @@ def _json_user() -> Column:
     return decode_required_json(F.col("msg_value"), schemas.USER)
 
 
+def _bare_record(value: Column, writer: AvroType, reader: AvroType) -> Column:
+    return decode_avro(value, F.lit(0), {0: writer}, reader)
+
+
 def _framed_record(value: Column, registry: SchemaRegistry, reader: AvroType) -> Column:
     return decode_avro(frame_body(value), F.col("schema_id"), registry.readable_by(reader), reader)
 

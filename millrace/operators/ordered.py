@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.functions.common import among
+from millrace.functions.common import among, computed_once
 from millrace.limits import SPLIT_ROWS, shuffle_width
+from millrace.schemas import STRING, struct_of
+from millrace.sources.settings_tables import literal_table
 
 # These bound the sample (about a million keys) and the broadcast carries. Past MAX_SLICES, slices grow.
 MAX_SLICES = 1 << 15
@@ -181,7 +183,9 @@ def _sample_bounds(keyed: DataFrame, row_count: int, slices: int, descending: bo
         .select("text", F.array_distinct(F.transform(parse(F.col("text")), group_hash)))
         .first()
     )
-    return parse(F.lit(text)), groups
+    # A literal would be spelled out wherever the plan is described: hundreds of megabytes at MAX_SLICES.
+    holder = literal_table(keyed.sparkSession, [(text,)], struct_of(text=STRING))
+    return holder.select(parse(F.col("text"))).scalar(), groups
 
 
 def _with_slice(keyed: DataFrame, bounds: Column, slices: int, descending: bool) -> DataFrame:
@@ -191,7 +195,7 @@ def _with_slice(keyed: DataFrame, bounds: Column, slices: int, descending: bool)
         bound = F.get(bounds, F.col(_SLICE) + ((1 << bit) - 1))
         passed = bound >= F.col(_KEY) if descending else bound <= F.col(_KEY)
         searched = searched.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, 1 << bit).otherwise(0))
-    return searched
+    return searched.withColumn(_SLICE, computed_once(F.col(_SLICE)))
 
 
 def _carries(sliced: DataFrame, folds: dict[str, Fold], descending: bool) -> DataFrame:

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.operators.sizing import estimated_bytes
 from millrace.schemas import LONG, struct_of
 from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder
 
 BATCH = "batch"
 
+_CHANGE_SHARE_WORTH_A_SNAPSHOT = 0.1
+
 
 class BatchFolder:
     """The numbered batches in one folder, whatever their file format."""
@@ -35,13 +38,20 @@ class BatchFolder:
         return self.folder / f"{BATCH}={batch_id}"
 
     def commit(self, write: Callable[[Folder], None], batch_id: int | None = None) -> int:
-        """Publishes what ``write`` puts into the folder it is given, unless the batch is already there."""
+        """Publishes what ``write`` puts into the folder it is given, unless the batch is already there.
+
+        A batch may build on those before it, so a new id must be higher than all committed ones.
+        """
+        committed = self.batch_ids()
         if batch_id is None:
-            batch_id = max(self.batch_ids(), default=-1) + 1
-        if not self.batch_folder(batch_id).exists():
-            staged = self.folder.staging()
-            write(staged)
-            staged.publish_as(self.batch_folder(batch_id))
+            batch_id = max(committed, default=-1) + 1
+        if batch_id in committed:
+            return batch_id
+        if committed and batch_id < committed[-1]:
+            raise CommitError(f"batch {batch_id} cannot follow batch {committed[-1]} in {self.folder.path}")
+        staged = self.folder.staging()
+        write(staged)
+        staged.publish_as(self.batch_folder(batch_id))
         return batch_id
 
 
@@ -83,9 +93,12 @@ class BatchTable(BatchFolder):
 class KeyedTable:
     """A table with one row per key, kept up to date by merging batches of changes into it.
 
-    A merge writes only the changed keys, and reading combines the changes. Every ``snapshot_every``
-    batches the combined table is stored, which bounds the work of a read. ``combine`` maps columns to
-    associative aggregates such as ``F.sum``; without it the newest row of a key replaces the older ones.
+    ``combine`` maps columns to associative aggregates such as ``F.sum``; without it the newest row of a key
+    replaces the older ones.
+
+    A merge writes only the changed keys, and reading combines the changes. Every ``snapshot_every`` batches
+    the combined table is stored, which bounds the work of a read, unless the changes are still so small
+    beside the table that rewriting it would cost more than it saves.
     """
 
     def __init__(
@@ -105,7 +118,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Applies a batch once. Ids must rise, and without ``combine`` a batch holds each key once."""
         self.changes.append(self._one_per_key(rows) if self._combine else rows, batch_id)
-        if len(self._parts(batch_id + 1)[1]) >= self._snapshot_every:
+        if self._snapshot_is_due(*self._parts(batch_id + 1)):
             self._snapshots.append(self.read(batch_id + 1), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -123,6 +136,12 @@ class KeyedTable:
         snapshot = self._snapshots.batch_ids(before)[-1:]
         return snapshot, [i for i in self.changes.batch_ids(before) if not snapshot or i > snapshot[0]]
 
+    def _snapshot_is_due(self, snapshot: list[int], later: list[int]) -> bool:
+        if not later or len(later) % self._snapshot_every:
+            return False
+        table_bytes = estimated_bytes(self._snapshots.read(snapshot))
+        return estimated_bytes(self.changes.read(later)) >= _CHANGE_SHARE_WORTH_A_SNAPSHOT * table_bytes
+
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         grouped = rows.groupBy(*self._keys)
         if self._combine:

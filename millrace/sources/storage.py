@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,22 +30,25 @@ class Folder:
         return self / (re.sub(r"[^A-Za-z0-9-]", lambda found: f"+{ord(found[0]):x}+", name) or "+")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         return file_system.exists(path)
 
     def is_local(self) -> bool:
-        return self._resolve()[0].getUri().getScheme() == "file"
+        return self._hadoop[0].getUri().getScheme() == "file"
 
     def create(self) -> "Folder":
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         file_system.mkdirs(path)
         return self
 
     def names(self) -> list[str]:
-        file_system, path = self._resolve()
+        file_system, path = self._hadoop
         if not file_system.exists(path):
             return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
+        # Joining the paths in the JVM takes one call from Python, however many entries there are.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
     def staging(self) -> "Folder":
         """A new folder that readers of this one pass over, to be published with :meth:`publish_as`."""
@@ -52,13 +56,13 @@ class Folder:
 
     def publish_as(self, target: "Folder") -> None:
         """Makes this folder appear at ``target`` in one atomic step. Fails if ``target`` is taken."""
-        file_system, path = self._resolve()
-        if not target.exists() and file_system.rename(path, target._resolve()[1]):
+        file_system, path = self._hadoop
+        if not target.exists() and file_system.rename(path, target._hadoop[1]):
             # Renaming onto a folder that another writer has just created nests the source inside it.
             nested = target / path.getName()
             if not nested.exists():
                 return
-            file_system.rename(nested._resolve()[1], path)
+            file_system.rename(nested._hadoop[1], path)
         raise CommitError(f"could not publish {target.path}; is another writer active?")
 
     def read_parquet(self, schema: StructType) -> DataFrame:
@@ -68,7 +72,7 @@ class Folder:
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def write_text(self, name: str, text: str) -> None:
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name)._hadoop
         stream = file_system.create(path, False)
         try:
             stream.write(text.encode())
@@ -76,15 +80,20 @@ class Folder:
             stream.close()
 
     def read_text(self, name: str) -> str:
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name)._hadoop
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+    @cached_property
+    def _hadoop(self):
+        """The Hadoop file system and path."""
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
@@ -108,6 +117,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = work_folder(rows.sparkSession, "interim")
     rows.write.parquet(folder.path)
-    file_system, path = folder._resolve()
+    file_system, path = folder._hadoop
     file_system.deleteOnExit(path)
     return folder.read_parquet(rows.schema)

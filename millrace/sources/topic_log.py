@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,14 +116,11 @@ class TopicLog:
         return configured.withColumn("partition_count", F.coalesce("partition_count", no_topic))
 
     def _catalog(self) -> _Catalog:
-        for newest in self._catalogs.batch_ids()[-1:]:
-            return _Catalog(**json.loads(self._catalogs.batch_folder(newest).read_text(_CATALOG_FILE)))
-        return _Catalog({}, [])
+        stored = _newest_json(self._catalogs, _CATALOG_FILE)
+        return _Catalog(**stored) if stored else _Catalog({}, [])
 
     def _ends(self) -> list[tuple[str, int, int]]:
-        for newest in self._messages.batch_ids()[-1:]:
-            return json.loads(self._messages.batch_folder(newest).read_text(_ENDS_FILE))
-        return self._catalog().start_offsets
+        return _newest_json(self._messages, _ENDS_FILE) or self._catalog().start_offsets
 
 
 def partition_counts(topic_configs: DataFrame) -> dict[str, int]:
@@ -130,5 +128,11 @@ def partition_counts(topic_configs: DataFrame) -> dict[str, int]:
     return dict(load_settings_rows(topic_configs.select(*_TOPICS.names), "topics"))
 
 
+def _newest_json(batches: BatchFolder, file_name: str) -> Any:
+    """The content of a file of the newest batch, or None if there is no batch yet."""
+    batch_ids = batches.batch_ids()
+    return json.loads(batches.batch_folder(batch_ids[-1]).read_text(file_name)) if batch_ids else None
+
+
 def _load_ends(log: DataFrame) -> list[tuple[str, int, int]]:
     return [tuple(row) for row in load_settings_rows(end_offsets(log), "log partitions")]

@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -34,11 +34,25 @@ def folder(spark, tmp_path) -> Folder:
 
 
 @pytest.fixture
-def tiny_limits(spark) -> Iterator[None]:
+def session_settings(spark) -> Iterator[Callable[[dict], None]]:
+    """A function that changes Spark settings until the end of the test."""
+    originals = {}
+
+    def change(settings: dict) -> None:
+        for key, value in settings.items():
+            originals.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def tiny_limits(session_settings) -> None:
     """Makes small inputs take the plans meant for large ones: sliced scans, salted joins, several passes."""
     tiny = {limits.SPLIT_ROWS: 20, limits.BROADCAST_ROWS: 3, limits.BROADCAST_BYTES: 500, limits.SERIAL_CLAIMS: 6}
-    for limit, value in tiny.items():
-        spark.conf.set(limit.setting, value)
-    yield
-    for limit in tiny:
-        spark.conf.unset(limit.setting)
+    session_settings({limit.setting: value for limit, value in tiny.items()})

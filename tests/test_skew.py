@@ -13,7 +13,7 @@ from millrace.operators import baskets
 from millrace.operators.allocation import allocate
 from millrace.operators.joins import lookup
 from millrace.operators.lineage import trace_roots
-from millrace.operators.ordered import as_of, highest, lowest, numbered, previous, running, total
+from millrace.operators.ordered import MAX_SLICES, as_of, highest, lowest, numbered, previous, running, total
 from millrace.operators.sizing import if_small
 from millrace.operators.stock import order_claims
 from millrace.schemas import MESSAGE
@@ -33,14 +33,9 @@ def skewed(spark):
 
 
 @pytest.fixture
-def unaided_shuffles(spark):
+def unaided_shuffles(session_settings):
     """Leaves the tasks as the operator laid them out."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    session_settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -57,6 +52,12 @@ def test_a_hot_group_is_numbered_by_all_tasks(skewed, tiny_limits):
     assert largest_task_share(numbered(skewed, ["key"], ["at"], "n").where("n >= 0")) < 0.35
 
 
+def test_the_plan_stays_small_with_the_most_slices(spark, tiny_limits, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": MAX_SLICES})
+    plan = physical_plan(numbered(spark.range(200_000).withColumn("key", F.col("id") % 3), ["key"], ["id"], "n"))
+    assert f", {MAX_SLICES})" in plan and len(plan) < 100_000
+
+
 @pytest.mark.parametrize(
     ("inclusive", "descending", "expected"),
     [(True, False, 11), (False, False, 1), (True, True, 110), (False, True, 100)],

@@ -37,6 +37,13 @@ def test_a_repeated_batch_is_stored_once(folder):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_a_batch_cannot_be_slipped_in_before_a_committed_one(folder):
+    table = BatchTable(folder, COUNTS)
+    table.append(frame_of(COUNTS, []), batch_id=5)
+    with pytest.raises(CommitError, match="cannot follow batch 5"):
+        table.append(frame_of(COUNTS, []), batch_id=4)
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, folder):
     table = BatchTable(folder, COUNTS)
 
@@ -100,15 +107,11 @@ class TestOrderFiles:
             '{"order_id":"o0","user_id":"","items":[{"product_id":"035","quantity":7,"price":1.0}],"total_price":7.0}'
         ]
 
-    def test_lines_are_numbered_across_splits(self, spark, folder, tiny_limits):
+    def test_lines_are_numbered_across_splits(self, folder, tiny_limits, session_settings):
         lines = [f"line {n}\r" if n % 9 else "" for n in range(1, 400)]
         Path(folder.path, "long.jsonl").write_bytes("\n".join(lines).encode())
-        spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
-        try:
-            numbered = read_lines(folder)
-        finally:
-            spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        assert_same_rows(numbered.select("line_no", "line_text"), enumerate(lines, 1))
+        session_settings({"spark.sql.files.maxPartitionBytes": 500})
+        assert_same_rows(read_lines(folder).select("line_no", "line_text"), enumerate(lines, 1))
 
     def test_a_bad_line_ends_only_its_own_file(self, folder):
         for day, text in {"monday": "{}\n\n{bad\n{}\n", "tuesday": "{}\n{}\n"}.items():
