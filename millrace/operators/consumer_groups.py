@@ -113,10 +113,8 @@ def audit_reads(log: DataFrame, reads: DataFrame) -> DataFrame:
     """Per group and partition: messages read twice, steps backwards, and messages skipped."""
     distinct_reads = materialize(reads.distinct().select(*GROUP_PARTITION, "msg_offset", "read_at"))
     stepped = running(distinct_reads, GROUP_PARTITION, ["read_at", "msg_offset"], before=previous("msg_offset"))
-    # Groups are few, so partitioning by message serves both this aggregate and the join with the log.
     per_offset = (
-        stepped.repartition(*POSITION)
-        .groupBy("group_id", *POSITION)
+        stepped.groupBy("group_id", *POSITION)
         .agg(F.count("*").alias("times"), F.count_if(F.col("msg_offset") < F.col("before")).alias("backward"))
         .join(log.select(*POSITION, F.lit(True).alias("stored")), list(POSITION), "left")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from millrace.functions.common import among
-from millrace.limits import SPLIT_ROWS, shuffle_width
+from millrace.limits import BROADCAST_BYTES, SPLIT_ROWS, shuffle_width
 from millrace.operators.sizing import estimated_bytes, if_small
 
 # Any key beyond this many holds less than a thousandth of the rows, which an ordinary shuffle copes with.
@@ -50,6 +50,17 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return salted.drop(_KEY_HASH).join(copies.drop(_KEY_HASH), [*on, _SALT], how).drop(_SALT)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``table``, or only its keys that occur in ``rows`` if that is worth a job.
+
+    It lets a small batch meet a large table at the cost of scanning that table, and not of shuffling it.
+    """
+    if estimated_bytes(table) <= max(estimated_bytes(rows), BROADCAST_BYTES.of(rows.sparkSession)):
+        return table
+    keys = if_small(rows.select(*on).distinct())
+    return table if keys is None else table.join(F.broadcast(keys), list(on), "semi")
+
+
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Found from a sample. A key that the sample misjudges costs time, and never changes the result."""
     hot_rows = SPLIT_ROWS.of(rows.sparkSession)

@@ -9,6 +9,7 @@ from millrace.operators.joins import lookup
 from millrace.operators.offsets import offset_block
 from millrace.operators.ordered import last_per_key, running, total
 from millrace.schemas import PARTITION
+from millrace.sources.settings_tables import has_topic_of
 from millrace.sources.storage import materialize
 
 _SIZE_BLOCK_BITS = 12
@@ -25,8 +26,8 @@ def compact(log: DataFrame) -> DataFrame:
     return latest_per_key(log).where(F.col("msg_value").isNotNull())
 
 
-def compacted_topics(topic_configs: DataFrame) -> DataFrame:
-    return topic_configs.where(F.col("cleanup_policy") == "compact").select("topic")
+def has_compacted_topic(topic_configs: DataFrame) -> Column:
+    return has_topic_of(topic_configs.where(F.col("cleanup_policy") == "compact"))
 
 
 def retention_limits(topic_configs: DataFrame) -> DataFrame:
@@ -76,7 +77,9 @@ def retain_by_size(log: DataFrame, budgets: DataFrame) -> DataFrame:
     )
     newest_first = Window.partitionBy(*block).orderBy(F.desc("msg_offset"))
     return (
-        lookup(sized, live_blocks, block)
+        lookup(sized, live_blocks.groupBy(*PARTITION).agg(F.min("block").alias("oldest_block")), PARTITION)
+        .where(F.col("block") >= F.col("oldest_block"))
+        .join(live_blocks, block)
         .withColumn("tail_bytes", F.col("newer_bytes") + F.sum("message_bytes").over(newest_first))
         .where(fits("tail_bytes"))
         .select(*log.columns, "message_bytes", "tail_bytes")
@@ -88,19 +91,18 @@ def clean_up(log: DataFrame, topic_configs: DataFrame) -> DataFrame:
 
     Only compacted topics shuffle their values; the others are filtered against one offset per partition.
     """
-    compacted = compact(lookup(log, compacted_topics(topic_configs), ["topic"], "semi"))
-
+    is_compacted = has_compacted_topic(topic_configs)
     limits = retention_limits(topic_configs)
     budgets = limits.where(F.col("retention_bytes").isNotNull())
-    fitting = retain_by_size(lookup(log, budgets, ["topic"], "semi"), budgets)
+    fitting = retain_by_size(log.where(has_topic_of(budgets)), budgets)
     floors = fitting.groupBy(*PARTITION).agg(F.min("msg_offset").alias("lowest_fitting"))
-    others = lookup(lookup(log, compacted_topics(topic_configs), ["topic"], "anti"), limits, ["topic"], "left")
+    others = lookup(log.where(~is_compacted), limits, ["topic"], "left")
     retained = (
         lookup(others, floors, PARTITION, "left")
         .where(F.col("retention_bytes").isNull() | (F.col("msg_offset") >= F.col("lowest_fitting")))
         .where(~is_expired(F.col("retention_ms"), log))
     )
-    return retained.select(*log.columns).unionByName(compacted.select(*log.columns))
+    return retained.select(*log.columns).unionByName(compact(log.where(is_compacted)).select(*log.columns))
 
 
 def cleanup_report(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.avro_schema import fingerprint, full_name
 from millrace.functions.framing import frame_schema_id
-from millrace.operators.joins import lookup
 from millrace.schemas import BOOLEAN, INT, LONG, STRING, struct_of
-from millrace.sources.registry import SchemaRegistry, SchemaVersion
-from millrace.sources.settings_tables import literal_table
+from millrace.sources.registry import VALUE_SUFFIX, SchemaRegistry, SchemaVersion
+from millrace.sources.settings_tables import has_topic_of, literal_table
 
 FRAMED_FORMATS = ("user_framed", "order_framed")
 
@@ -22,8 +21,8 @@ def usage(log: DataFrame, topic_configs: DataFrame, registry: SchemaRegistry) ->
         (schema_id, subject, version, full_name(schema_json), fingerprint(schema_json))
         for schema_id, subject, version, schema_json in registry.versions
     ]
-    framed_topics = topic_configs.where(F.col("value_format").isin(*FRAMED_FORMATS)).select("topic")
-    counts = _frame_counts(lookup(log, framed_topics, ["topic"], "semi"))
+    framed_topics = topic_configs.where(F.col("value_format").isin(*FRAMED_FORMATS))
+    counts = _frame_counts(log.where(has_topic_of(framed_topics)))
     described = counts.join(literal_table(log.sparkSession, identities, _IDENTITIES), "schema_id", "left")
     return described.select(*counts.columns, *_IDENTITIES.names[1:])
 
@@ -43,7 +42,8 @@ def change_impact(log: DataFrame, registry: SchemaRegistry) -> DataFrame:
         for reader in versions
         for writer in versions
     ]
-    counts = _frame_counts(log).withColumn("subject", F.concat("topic", F.lit("-value")))
+    registered = log.where(F.col("topic").isin([name.removesuffix(VALUE_SUFFIX) for name in registry.by_subject()]))
+    counts = _frame_counts(registered).withColumn("subject", F.concat("topic", F.lit(VALUE_SUFFIX)))
     return (
         literal_table(log.sparkSession, verdicts, _VERDICTS)
         .join(counts, ["subject", "schema_id"], "left")

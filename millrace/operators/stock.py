@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.orders import wanted_items
+from millrace.operators.joins import narrowed
 from millrace.operators.ordered import first_per_key, running, total
 from millrace.operators.orders import ORDERED
 from millrace.schemas import TOPIC_ORDER
@@ -38,9 +39,8 @@ def with_stock_position(claims: DataFrame, stock: DataFrame, earlier: DataFrame
     ``earlier`` holds the ``units`` per product that were claimed before any of ``claims``. Stock and earlier
     claims enter each product's sequence as its first rows, so a hot product is never a join key.
     """
-    entries = claims.unionByName(stock, allowMissingColumns=True)
-    if earlier is not None:
-        entries = entries.unionByName(earlier, allowMissingColumns=True)
+    openings = stock if earlier is None else stock.unionByName(earlier, allowMissingColumns=True)
+    entries = claims.unionByName(narrowed(openings, claims, ["product_id"]), allowMissingColumns=True)
     ledger = running(entries, ["product_id"], ["order_seq"], stocked=total("stock_units"), claimed=total("units"))
     return ledger.where(F.col("order_seq").isNotNull()).select(
         *claims.columns,

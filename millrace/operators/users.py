@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.common import is_filled
 from millrace.functions.text import decimal_long, single_word
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, narrowed
 from millrace.operators.ordered import as_of, highest, previous, running, total
 from millrace.schemas import TOPIC_ORDER, USER
 from millrace.sources.storage import materialize
@@ -90,5 +90,5 @@ def preferred_contacts(user_contacts: DataFrame) -> DataFrame:
 
 def with_contact(rows: DataFrame, contacts: DataFrame) -> DataFrame:
     """Adds ``channel`` and ``address`` from :func:`preferred_contacts`; the channel is "none" without one."""
-    addressed = lookup(rows, contacts, ["user_id"], "left").fillna("none", "channel")
+    addressed = lookup(rows, narrowed(contacts, rows, ["user_id"]), ["user_id"], "left").fillna("none", "channel")
     return addressed.select(*rows.columns, "channel", "address")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from millrace.functions.envelope import header_count, message_bytes
 from millrace.operators import copies, retention
 from millrace.operators.consumer_groups import positions
-from millrace.operators.joins import lookup
 from millrace.operators.offsets import mark_older_half
 from millrace.schemas import PARTITION, POSITION
 from millrace.sources.archive import Archive
@@ -33,7 +32,7 @@ def compact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps the latest message of each key of the compacted topics as they stream in, deletes included."""
     tables = Tables(spark, data_dir)
-    log = lookup(tables.log(), retention.compacted_topics(tables.read("topic_configs")), ["topic"], "semi")
+    log = tables.log().where(retention.has_compacted_topic(tables.read("topic_configs")))
     replay = Replay.in_order_of(log.drop("headers"), "created_at")
     latest = retention.latest_per_key(replay.stream().drop("created_at"))
     return replay.feed(UpsertJob(latest, work_folder(spark, "compactor"), [*PARTITION, "msg_key"])).select(

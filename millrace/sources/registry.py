@@ -14,6 +14,8 @@ from millrace.sources.storage import Folder
 
 logger = logging.getLogger(__name__)
 
+VALUE_SUFFIX = "-value"
+
 _TABLE = TABLES["schema_versions"]
 
 
@@ -74,7 +76,7 @@ class SchemaRegistry:
 
 def subject_of(topic: str) -> str:
     """The subject under which the schemas of a topic's values are registered."""
-    return f"{topic}-value"
+    return topic + VALUE_SUFFIX
 
 
 def register_schema(table: Folder, subject: str, schema_json: str) -> SchemaVersion:

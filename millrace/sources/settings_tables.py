@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,3 +25,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     """A table of settings. Arrow puts it into the plan, where a list would go through Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def has_topic_of(topic_configs: DataFrame) -> Column:
+    """Whether a message's topic is among the configured ones. Unlike a join, this filter reaches the scan."""
+    return F.col("topic").isin([row.topic for row in load_settings_rows(topic_configs.select("topic"), "topics")])

@@ -47,7 +47,7 @@ class Folder:
             return []
         # Joining the paths in the JVM takes one call from Python, however many entries there are.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
     def staging(self) -> "Folder":

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from millrace.operators import baskets
 from millrace.operators.allocation import allocate
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, narrowed
 from millrace.operators.lineage import trace_roots
 from millrace.operators.ordered import MAX_SLICES, as_of, highest, lowest, numbered, previous, running, total
 from millrace.operators.sizing import if_small
@@ -83,6 +83,12 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, skewed, tiny_limits, unaide
     assert largest_task_share(lookup(skewed, table, ["key"])) < 0.5
 
 
+def test_a_large_table_is_narrowed_to_the_keys_of_a_small_batch(spark):
+    batch = spark.range(3)
+    assert_same_rows(narrowed(spark.range(10**7), batch, ["id"]), [(0,), (1,), (2,)])
+    assert narrowed(spark.range(100), batch, ["id"]).count() == 100
+
+
 def test_only_measured_tables_are_broadcast(spark):
     assert if_small(spark.range(10**6).groupBy(F.col("id") % 10).count()).count() == 10
     assert if_small(spark.range(BROADCAST_ROWS.default)) is not None

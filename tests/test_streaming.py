@@ -6,13 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.consumer_groups import group_view
+from millrace.operators.order_building import random_orders
+from millrace.operators.retention import retain_by_time
+from millrace.sources.order_files import OrderFileLog
 from millrace.sources.registry import SchemaRegistry, SchemaVersion
 from millrace.streaming.consumers import OrderConsumer, ParkingUserConsumer, UserConsumer
 from millrace.streaming.job import AppendJob, StreamJob
+from millrace.streaming.order_files import OrderFileWriter
 from millrace.streaming.order_views import OrderNotices, OrderStore
 from millrace.streaming.replay import Replay
 from millrace.streaming.users import UserTable
-from tests.support.builders import frame_of, messages
+from tests.support.builders import NOON, frame_of, messages
 from tests.support.codecs import USER_AVRO, frame
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_tables import OddShop, write_tables
@@ -103,6 +108,25 @@ def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, folder):
     assert spark.conf.getAll == settings
 
 
+def test_batch_operators_give_the_same_rows_on_a_stream(folder):
+    log = messages([b"v"] * 6).withColumn("created_at", F.timestamp_seconds("msg_offset"))
+    commits = frame_of("offset_commits", [(1, "ahead", "t", 0, 5, NOON), (2, "unset", "t", 0, None, NOON)])
+
+    def unread_and_retained(rows):
+        retained = retain_by_time(rows, retention_ms=2000, now=F.timestamp_seconds(F.lit(6)))
+        return group_view(retained, commits).where("unread").select("group_id", "msg_offset")
+
+    replay = in_installments(log, 5)
+    for result in (unread_and_retained(log), replay.feed(AppendJob(unread_and_retained(replay.stream()), folder))):
+        assert_same_rows(result, [("ahead", 5), ("unset", 4), ("unset", 5)])
+
+
+def test_a_stream_of_random_orders_is_appended_to_the_file_log_once(spark, folder, crashes):
+    replay = Replay(spark.range(6).withColumn("installment", F.col("id") % 2))
+    writer = OrderFileWriter(random_orders(replay.stream(), seed=0), OrderFileLog(folder / "log"), folder / "writer")
+    assert sorted(replay.feed(writer).collect()) == random_orders(spark.range(6), seed=0).collect()
+
+
 def test_groups_read_independently_and_report_what_they_skip(folder):
     replay = in_installments(messages([b"{}", b"{bad", None, b"{}"]), 2)
     first, second = (OrderConsumer(replay.stream(), folder, group, ["t"]) for group in ("a", "b"))
