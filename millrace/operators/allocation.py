@@ -55,7 +55,7 @@ def allocate(claims: DataFrame, stock: DataFrame) -> Allocation:
             "order_id",
             "order_seq",
             F.when(F.col("taken").isNull(), REJECTED).otherwise(CONFIRMED).alias("status"),
-            F.coalesce("taken", F.lit(0)).alias("units_taken"),
+            F.coalesce("taken", F.lit(0)).cast("long").alias("units_taken"),
         )
     )
     return Allocation(orders, stock)
@@ -101,10 +101,11 @@ def _serve_in_turn(claims: DataFrame) -> DataFrame:
 
     need = F.struct("product_id", "units", "stock_units")
     orders = claims.groupBy("order_seq").agg(F.collect_list(need).alias("needs"))
+    # One task is enough: _split_off_earliest has bounded the claims by SERIAL_CLAIMS.
     in_turn = orders.repartition(1).sortWithinPartitions("order_seq")
     return in_turn.mapInArrow(serve, orders.schema).select("order_seq", F.inline("needs")).select(*_CLAIM)
 
 
 def _without(stock: DataFrame, claims: DataFrame) -> DataFrame:
-    taken = claims.where(F.col("units") > 0).select("product_id", (-F.col("units")).alias("stock_units"))
+    taken = claims.where(F.col("units") > 0).select("product_id", (-F.col("units")).cast("long").alias("stock_units"))
     return stock.unionByName(taken).groupBy("product_id").agg(F.sum("stock_units").alias("stock_units"))

@@ -6,6 +6,7 @@ with ``order_id``, ``order_seq``, ``product_id`` and ``units``.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from millrace.functions.orders import wanted_items
 from millrace.operators.joins import narrowed
@@ -16,6 +17,9 @@ from millrace.schemas import TOPIC_ORDER
 CONFIRMED = "confirmed"
 BACKORDERED = "backordered"
 
+# Quantities are unchecked customer input. Summing them in 64 bits would let one absurd order stop the shop.
+CLAIM_UNITS = DecimalType(38, 0)
+
 
 def opening_stock(stock_lots: DataFrame) -> DataFrame:
     """Each product's units over all its lots, write-offs included."""
@@ -30,7 +34,8 @@ def order_claims(orders: DataFrame, items: str = "order_items") -> DataFrame:
     """
     kept = [name for name in orders.columns if name != items]
     listed = orders.select(*kept, F.inline_outer(wanted_items(items)))
-    return listed.groupBy(*kept, "product_id").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+    units = F.sum(F.coalesce("quantity", F.lit(0)).cast(CLAIM_UNITS))
+    return listed.groupBy(*kept, "product_id").agg(units.alias("units"))
 
 
 def with_stock_position(claims: DataFrame, stock: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -62,11 +67,12 @@ def check_orders(claims: DataFrame, stock: DataFrame, earlier: DataFrame | None
 
 
 def selling_out(claims: DataFrame, stock: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """For each product, the claim at which all claims so far first reach its stock."""
+    """For each product, the claim at which ``claimed_units`` first reaches its stock. Past 64 bits that is null."""
     claimed_before = F.col("claimed_units") - F.col("units")
     was_open = (claimed_before == 0) | (claimed_before < F.col("stock_units"))
     positioned = with_stock_position(claims.where(F.col("units") > 0), stock, earlier)
-    return positioned.where(was_open & (F.col("claimed_units") >= F.col("stock_units")))
+    crossing = positioned.where(was_open & (F.col("claimed_units") >= F.col("stock_units")))
+    return crossing.withColumn("claimed_units", F.col("claimed_units").try_cast("long"))
 
 
 def remaining_stock(events: DataFrame, stock: DataFrame) -> DataFrame:

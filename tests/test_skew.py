@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from millrace.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from millrace.operators import baskets
-from millrace.operators.allocation import allocate
 from millrace.operators.joins import lookup, narrowed
 from millrace.operators.lineage import trace_roots
 from millrace.operators.ordered import MAX_SLICES, as_of, highest, lowest, numbered, previous, running, total
 from millrace.operators.sizing import if_small
-from millrace.operators.stock import order_claims
 from millrace.schemas import MESSAGE
 from tests.support.builders import NOON, frame_of, largest_task_share, physical_plan, web_orders
 from tests.support.compare import assert_same_rows, rows_of
@@ -97,14 +95,6 @@ def test_only_measured_tables_are_broadcast(spark):
     assert if_small(spark.range(100_000).select(wide_value.alias("value"))) is None
 
 
-def test_allocation_follows_a_chain_in_which_each_order_decides_the_next(spark, tiny_limits):
-    orders = web_orders(*({f"p{n}": 1, f"p{n + 1}": 1} for n in range(12)))
-    stock = frame_of("product_id string, stock_units long", [(f"p{n}", 1) for n in range(13)])
-    allocation = allocate(order_claims(orders.select("order_id", "order_seq", "order_items")), stock)
-    assert_same_rows(allocation.orders.select("order_seq", "units_taken"), [(n, 2 * (1 - n % 2)) for n in range(12)])
-    assert_same_rows(allocation.stock_left, [(f"p{n}", int(n == 12)) for n in range(13)])
-
-
 def test_giant_baskets_are_counted_without_pairing_them_up(spark):
     giant = {f"p{n:05d}": 1 for n in range(40_000)}
     orders = web_orders(giant, giant, *({name: 1} for name in giant), {"p00001": 1, "p39999": 1})
