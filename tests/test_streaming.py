@@ -1,6 +1,7 @@
 """Streaming jobs under crashes and in any arrival order."""
 
 import json
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -86,6 +87,12 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch, crashes,
     verify_plan(spark, name, ShopData(write_tables(tmp_path, OddShop(seed=4).tables())))
 
 
+@pytest.mark.parametrize("name", ["order_notifications", "stream_consumer_sessions", "stream_sold_out_alerts"])
+def test_a_stateful_batch_can_be_recomputed_when_its_cache_is_lost(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("millrace.streaming.job.cached", nullcontext)
+    verify_plan(spark, name, ShopData(write_tables(tmp_path, OddShop(seed=5).tables())))
+
+
 def test_a_replay_shows_one_installment_at_a_time(folder):
     replay = in_installments(messages([b"v"] * 5), 2)
     job, counts = AppendJob(replay.stream(), folder), []
