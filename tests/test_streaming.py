@@ -12,6 +12,7 @@ from millrace.operators.order_building import random_orders
 from millrace.operators.retention import retain_by_time
 from millrace.sources.order_files import OrderFileLog
 from millrace.sources.registry import SchemaRegistry, SchemaVersion
+from millrace.sources.tables import Tables
 from millrace.streaming.consumers import OrderConsumer, ParkingUserConsumer, UserConsumer
 from millrace.streaming.job import AppendJob, StreamJob
 from millrace.streaming.order_files import OrderFileWriter
@@ -102,6 +103,14 @@ def test_a_replay_shows_one_installment_at_a_time(folder):
     assert counts == [2, 4, 5]
 
 
+def test_a_table_that_is_a_folder_of_files_can_be_streamed(spark, folder):
+    tables = Tables(spark, folder.path)
+    messages([b"v"] * 4).union(messages([b"v"], topic="other")).write.parquet(tables.path("topic_log"))
+    job = AppendJob(tables.subscribe("t"), folder / "job")
+    job.catch_up()
+    assert job.read().count() == 4
+
+
 def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, folder):
     replay = in_installments(messages([b"v"] * 4), 2)
     job, settings = AppendJob(replay.stream(), folder), spark.conf.getAll
