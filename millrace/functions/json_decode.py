@@ -12,6 +12,7 @@ On both routes a value that cannot be read is null, while a missing one is its t
 """
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -44,19 +45,25 @@ _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 _UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
 
 
-def decode_json(value: Column, schema: StructType) -> Column:
+def decode_json(value: Column, schema: StructType, keep: Sequence[str] = ()) -> Column:
     """Reads a record whose fields are all optional; the result is null if the value is bad.
 
     Names match whatever their ASCII case, the last of a repeated name counts, and unknown names are
     ignored. No type is converted. Fields may be strings, longs, doubles and arrays of such records.
+
+    Naming the fields to ``keep`` saves building the others. Those are still checked.
     """
+    kept = StructType([schema[name] for name in keep or schema.names])
+
+    def pruned(record: Column) -> Column:
+        return F.when(record.isNotNull(), F.struct(*[record[name].alias(name) for name in kept.names]))
 
     def read(text: Column) -> Column:
-        parsed = F.from_json(text, schema)
+        parsed = F.from_json(text, kept)
         return (
             F.when(_matches(text, _complete(schema)), parsed)
-            .when(_matches(text, _plain(schema)), let(parsed, lambda record: zero_filled(record, schema)))
-            .otherwise(_read_unusual(text, schema))
+            .when(_matches(text, _plain(schema)), let(parsed, lambda record: zero_filled(record, kept)))
+            .otherwise(let(_read_unusual(text, schema), pruned))
         )
 
     return let(utf8_text(value), read)

@@ -4,6 +4,7 @@ Every decoder keeps its input's columns and adds two: ``record``, and ``fault``
 is no record. A null value is a delete marker and has neither. All decoders work on streams.
 """
 
+from collections.abc import Sequence
 from functools import cache
 from typing import Literal
 
@@ -36,9 +37,11 @@ QUARANTINED = "quarantined"
 ErrorPolicy = Literal["fail", "skip", "quarantine"]
 
 
-def decode_json_values(messages: DataFrame, schema: StructType, value: str = "msg_value") -> DataFrame:
-    """Decodes JSON records whose fields are all optional, such as orders and order events."""
-    decoded = spread(messages).withColumn("record", computed_once(_json_record(schema, value)))
+def decode_json_values(
+    messages: DataFrame, schema: StructType, value: str = "msg_value", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Decodes JSON records whose fields are all optional, such as orders, or only the fields to ``keep``."""
+    decoded = spread(messages).withColumn("record", computed_once(_json_record(schema, value, tuple(keep))))
     return decoded.withColumn("fault", F.when(F.col(value).isNotNull() & F.col("record").isNull(), BAD_JSON))
 
 
@@ -120,8 +123,8 @@ def identified_orders(decoded: DataFrame) -> DataFrame:
 
 
 @cache
-def _json_record(schema: StructType, value: str) -> Column:
-    return decode_json(F.col(value), schema)
+def _json_record(schema: StructType, value: str, keep: tuple[str, ...]) -> Column:
+    return decode_json(F.col(value), schema, keep)
 
 
 @cache

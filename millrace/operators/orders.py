@@ -1,5 +1,7 @@
 """Orders as tables: flattening, totals, sales and outcomes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +20,18 @@ COMPLETED = "completed"
 # An order's progress, from having no event to the furthest event it can have.
 STAGES = ("new", ORDERED, REJECTED, COMPLETED)
 
+# The fields of an event that most jobs need.
+STATUS_FIELDS = ("order_id", "user_id", "status")
+
 
-def valid_orders(messages: DataFrame) -> DataFrame:
-    """The messages that are valid Order JSON with an order id, as flat rows."""
-    return identified_orders(decode_json_values(messages, ORDER))
+def valid_orders(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The messages that are valid Order JSON with an order id, as flat rows of all fields or those to ``keep``."""
+    return identified_orders(decode_json_values(messages, ORDER, keep=keep))
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
+def valid_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`valid_orders`, for order events, which also have a ``status``."""
-    return identified_orders(decode_json_values(messages, ORDER_EVENT))
+    return identified_orders(decode_json_values(messages, ORDER_EVENT, keep=keep))
 
 
 def stage_no(status: Column) -> Column:

@@ -40,5 +40,5 @@ def catalog() -> dict[str, Plan]:
 
 def equivalent_sql() -> dict[str, str]:
     """For the plans whose result SQL can state, a DuckDB query over the input tables that gives it."""
-    statements = files(__name__).joinpath("sql").iterdir()
+    statements = [path for path in files(__name__).joinpath("sql").iterdir() if path.name.endswith(".sql")]
     return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in statements}

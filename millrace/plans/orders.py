@@ -139,7 +139,8 @@ def stream_backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orders_and_events(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return orders.valid_orders(tables.log("orders")), orders.valid_events(tables.log("order_events"))
+    events = orders.valid_events(tables.log("order_events"), orders.STATUS_FIELDS)
+    return orders.valid_orders(tables.log("orders")), events
 
 
 def _replay_values(spark: SparkSession, data_dir: str, *topics: str) -> Replay:

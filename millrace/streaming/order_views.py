@@ -9,7 +9,7 @@ from millrace.functions.times import micros, micros_between, utc_date
 from millrace.operators.decoding import decode_json_values
 from millrace.operators.joins import lookup, salted_join
 from millrace.operators.ordered import as_of, lowest
-from millrace.operators.orders import COMPLETED, REJECTED, STAGES, stage_no, valid_events, valid_orders
+from millrace.operators.orders import COMPLETED, REJECTED, STAGES, STATUS_FIELDS, stage_no, valid_events, valid_orders
 from millrace.operators.users import preferred_contacts, with_contact
 from millrace.schemas import (
     DATE,
@@ -53,7 +53,7 @@ class OrderStore(BatchwiseJob):
         orders = decode_json_values(order_messages, ORDER).select(
             *common, version.alias("version"), F.lit(1).alias("messages"), F.lit(0).alias("stage")
         )
-        events = decode_json_values(event_messages, ORDER_EVENT).select(
+        events = decode_json_values(event_messages, ORDER_EVENT, keep=STATUS_FIELDS).select(
             *common, stage_no(F.col("record.status")).alias("stage")
         )
         super().__init__(orders.unionByName(events, allowMissingColumns=True), home)
@@ -81,7 +81,7 @@ class OrderNotices(BatchwiseJob):
     output_mode = "update"
 
     def __init__(self, event_messages: DataFrame, user_contacts: DataFrame, home: Folder):
-        completions = valid_events(event_messages).where(F.col("status") == COMPLETED)
+        completions = valid_events(event_messages, STATUS_FIELDS).where(F.col("status") == COMPLETED)
         earliest = first_per_order(completions.select("order_id", "user_id", *TOPIC_ORDER), TOPIC_ORDER)
         super().__init__(earliest.select("order_id", "user_id", F.col("created_at").alias("completed_at")), home)
         self._contacts = materialize(preferred_contacts(user_contacts))
@@ -103,8 +103,8 @@ class OrderTimeouts(BatchwiseJob):
     """
 
     def __init__(self, order_messages: DataFrame, event_messages: DataFrame, home: Folder, patience: timedelta):
-        placements = valid_orders(order_messages).select(*_PLACEMENT.names)
-        finals = valid_events(event_messages).where(F.col("status").isin(COMPLETED, REJECTED))
+        placements = valid_orders(order_messages, ["order_id"]).select(*_PLACEMENT.names)
+        finals = valid_events(event_messages, STATUS_FIELDS).where(F.col("status").isin(COMPLETED, REJECTED))
         # "completed" sorts before "rejected", so it wins a tie in time.
         answers = finals.select("order_id", "created_at", F.struct("created_at", "status").alias("answer"))
         super().__init__(placements.unionByName(answers, allowMissingColumns=True), home)
@@ -172,7 +172,7 @@ class DailyEventCounts(BatchwiseJob):
     def _tallies(self, messages: DataFrame, streamed: bool) -> DataFrame:
         is_streamed = F.col("committed").isNull() | (F.col("msg_offset") >= F.col("committed"))
         in_phase = lookup(messages, self._handover, PARTITION, "left").where(is_streamed == streamed)
-        valid = decode_json_values(in_phase, ORDER_EVENT).where(F.col("record").isNotNull())
+        valid = decode_json_values(in_phase, ORDER_EVENT, keep=STATUS_FIELDS).where(F.col("record").isNotNull())
         return valid.select(
             utc_date("created_at").alias("event_date"),
             "record.status",

@@ -11,7 +11,7 @@ from millrace.functions.json_encode import encode_json
 from millrace.functions.orders import wanted_items
 from millrace.operators.decoding import apply_error_policy, decode_json_values
 from millrace.operators.delivery import envelopes
-from millrace.operators.orders import COMPLETED, ORDERED, valid_events
+from millrace.operators.orders import COMPLETED, ORDERED, STATUS_FIELDS, valid_events
 from millrace.operators.stock import CONFIRMED, check_orders, order_claims
 from millrace.producers import produce_orders
 from millrace.schemas import LONG, ORDER, STRING, TIMESTAMP, struct_of
@@ -91,7 +91,7 @@ class Notifier(AppendJob):
     """Writes a notice for each completed order that has a user to tell."""
 
     def __init__(self, log: TopicLog, home: Folder):
-        completed = valid_events(log.subscribe(COMPLETED_TOPIC)).where(F.col("user_id") != "")
+        completed = valid_events(log.subscribe(COMPLETED_TOPIC), STATUS_FIELDS).where(F.col("user_id") != "")
         super().__init__(completed.select("order_id", "user_id", "created_at"), home)
 
 

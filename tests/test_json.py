@@ -52,6 +52,8 @@ def test_damaged_orders_decode_as_in_plain_python(spark):
     assert decode_orders(values) == expected
     verdicts = evaluate(lambda value: is_decodable_json(value, ORDER), BINARY, values)
     assert verdicts == [order is not None for order in expected]
+    users_only = evaluate(lambda value: decode_json(value, ORDER, keep=["user_id"]), BINARY, values)
+    assert users_only == [order and {"user_id": order["user_id"]} for order in expected]
 
 
 def test_damaged_users_decode_as_in_plain_python(spark):
