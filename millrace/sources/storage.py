@@ -33,6 +33,11 @@ class Folder:
         file_system, path = self._hadoop
         return file_system.exists(path)
 
+    def uri(self) -> str:
+        """The path with its scheme, for the parts of Spark that would take a bare one for a local file."""
+        file_system, path = self._hadoop
+        return file_system.makeQualified(path).toUri().toString()
+
     def is_local(self) -> bool:
         return self._hadoop[0].getUri().getScheme() == "file"
 
@@ -72,10 +77,13 @@ class Folder:
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, data: bytes) -> None:
         file_system, path = (self / name)._hadoop
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
