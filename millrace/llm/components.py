@@ -1,0 +1,77 @@
+"""Connected components of a graph of any size."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.operators.joins import salted_join
+from millrace.sources.storage import materialize
+
+LINKS = "id long, root long"
+
+_LINKS_PER_CONTRACTION = 1 << 19
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links between ``id`` and ``root``: one row per node that reaches a smaller one, with the smallest as root.
+
+    Large-star and small-star steps alternate (Kiveris et al., 2014), and after each pair every task contracts the
+    links that it holds. A chain of n nodes takes about log n passes, each of which is written to the shared folder.
+    """
+    links = _contracted(links)
+    while not _are_stars(links):
+        links = _contracted(_small_star(_large_star(links)))
+    return links.distinct()
+
+
+def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for links in memory: the nodes that reach a smaller one, and the smallest that each reaches."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_leaf = roots != np.arange(len(nodes))
+    return nodes[is_leaf], nodes[roots[is_leaf]]
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < _LINKS_PER_CONTRACTION and (batch := next(batches, None)) is not None:
+                held.append(batch)
+            ends = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+            yield pa.record_batch(list(stars(*ends)), ["id", "root"])
+
+    return materialize(links.select("id", "root").distinct().mapInArrow(contract, LINKS))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (("id", "root"), ("root", "id"))]
+    return links.select(F.inline(F.array(*ways)))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    spans = _both_ways(links).groupBy("node").agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("most"))
+    return spans.where((F.col("least") < F.col("node")) & (F.col("least") != F.col("most"))).count() == 0
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Each node hands its larger neighbours on to its smallest one. A large component's root is a hot key."""
+    least = links.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("least"))
+    return salted_join(links, least, ["root"], "left").select("id", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Each node joins its smaller neighbours, at most one per contraction, to the smallest of them."""
+    with_least = links.withColumn("least", F.min("root").over(Window.partitionBy("id")))
+    moved = F.when(F.col("root") == F.col("least"), F.col("id")).otherwise(F.col("root"))
+    return with_least.select(moved.alias("id"), F.col("least").alias("root"))

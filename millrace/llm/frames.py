@@ -33,7 +33,7 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Ragged]:
         start = stop
 
 
-def wrapped(rows: DataFrame, keep: Sequence[str] = ("*",), /, **columns: Column) -> DataFrame:
+def wrapped(rows: DataFrame, keep: Sequence[Column | str] = ("*",), /, **columns: Column) -> DataFrame:
     """``columns``, beside the input columns to ``keep`` as one struct, where their names cannot clash with others."""
     return rows.select(F.struct(*keep).alias(_ROW), *[column.alias(name) for name, column in columns.items()])
 

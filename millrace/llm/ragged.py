@@ -22,6 +22,10 @@ class Ragged:
         offsets = offsets_of(np.fromiter(map(len, rows), np.int64, len(rows)))
         return cls(np.fromiter(chain.from_iterable(rows), dtype, offsets[-1]), offsets)
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def from_arrow(cls, column: pa.Array | pa.ChunkedArray) -> "Ragged":
         """A column of lists or of bytes, which must hold no nulls."""
