@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe_codec import build_lexicon, decode, encode
+from millrace.llm.embedding_duplicates import embedding_duplicate_groups
 from millrace.llm.inputs import default_vocabulary, read_documents, read_table
 from millrace.llm.language_id import identify_languages, train_language_profiles
+from millrace.llm.lm_scoring import score_documents, train_language_model
 from millrace.llm.mixing import plan_mix
+from millrace.llm.near_duplicates import near_duplicate_groups
 from millrace.llm.quality import score_quality, train_quality_model
 from millrace.llm.token_counts import count_tokens
 
@@ -34,6 +37,16 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan_mix(read_documents(spark, sf_dir), **MIX).shares()
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under word counts and under the neural model. A seventh is held out."""
+    docs, held_out = read_documents(spark, sf_dir).select("doc_id", "text"), _in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's main language and its spans. A quarter is held out, for measuring accuracy."""
     docs, held_out = read_documents(spark, sf_dir), _in_fold(2, of=4)
@@ -41,6 +54,11 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 over five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, sf_dir), threshold=0.85)
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     docs, vocabulary = read_documents(spark, sf_dir), default_vocabulary()
@@ -53,5 +71,10 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's number of links and its group, at a cosine of 0.9."""
+    return embedding_duplicate_groups(read_table(spark, sf_dir, "embeddings"), threshold=0.9)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
