@@ -40,18 +40,17 @@ def band_keys(sketches: np.ndarray, width: int) -> np.ndarray:
     Short texts would agree in their empty buckets. Each of those therefore borrows from the first filled one
     in an order of its own that all sketches share (Shrivastava, 2017).
     """
-    cells = np.arange(BUCKETS, dtype=np.uint64)
-    values = sketches | cells << 16
-    rows, empty = np.nonzero(sketches == 0)
-    attempt = 0
-    while len(rows):
-        attempt += 1
-        lenders = (scrambled(cells + attempt * BUCKETS) >> _REST_BITS).astype(np.intp)[empty]
-        found = sketches[rows, lenders] != 0
-        values[rows[found], empty[found]] = values[rows[found], lenders[found]]
-        rows, empty = rows[~found], empty[~found]
+    flat = sketches.ravel()
+    is_filled, sources = flat != 0, np.arange(flat.size)
+    empty = np.flatnonzero(~is_filled)
+    for step in np.argsort(scrambled(np.arange(BUCKETS, dtype=np.uint64))).tolist():
+        found = is_filled.take(empty ^ step)
+        sources[empty.compress(found)] ^= step
+        empty = empty.compress(~found)
+    # A value says which bucket it is for, which bucket it came from, and that bucket's register.
+    values = ((sources & (BUCKETS - 1)) << 16 | flat.take(sources)).reshape(sketches.shape) | np.arange(BUCKETS) << 32
     bands = BUCKETS // width
-    return scrambled(values | cells << 32)[:, : bands * width].reshape(len(sketches), bands, width).sum(axis=2)
+    return scrambled(values.view(np.uint64))[:, : bands * width].reshape(len(sketches), bands, width).sum(axis=2)
 
 
 def jaccard_estimates(
