@@ -26,16 +26,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 def if_small(table: DataFrame) -> DataFrame | None:
     """``table``, ready to broadcast, if it is within the broadcast limits; else None.
 
-    Unless its files are tiny, a job measures it, reading at most one row more than the limit. If that finds
-    only a few rows they stand in for the table, so that a costly aggregate is not computed again.
+    Unless its files are tiny, a job measures it, in which each task sends on only its totals. The first task
+    adds its first rows. If those are all there are they stand in for the table, so that a costly aggregate is not
+    computed again.
     """
     spark = table.sparkSession
     max_rows, max_bytes = BROADCAST_ROWS.of(spark), BROADCAST_BYTES.of(spark)
     if estimated_bytes(table) * _ESTIMATE_MARGIN <= max_bytes:
         return table
     early_row = F.when(F.monotonically_increasing_id() < _STAND_IN_ROWS, F.struct("*"))
-    head = table.limit(max_rows + 1).select(sum(map(_width, table.schema)).alias("width"), early_row.alias("row"))
-    measured = head.agg(F.count("*"), F.coalesce(F.sum("width"), F.lit(0)), F.collect_list("row")).toArrow()
+    sized = table.select(sum(map(_width, table.schema)).alias("width"), early_row.alias("row"))
+    measured = sized.agg(F.count("*"), F.coalesce(F.sum("width"), F.lit(0)), F.collect_list("row")).toArrow()
     count, size, rows = (column[0] for column in measured.columns)
     if count.as_py() > max_rows or size.as_py() > max_bytes:
         return None
