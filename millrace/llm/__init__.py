@@ -8,10 +8,3 @@ The operators share these rules, and each states its own where they go further:
 * An empty table gives an empty result with the usual columns.
 * Nothing depends on how the input is partitioned, so a rerun or a retried task gives the same rows.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from millrace.errors import SettingsError
-from millrace.llm.components import connected_components, stars
 from millrace.llm.frames import bounded_sample, with_computed
 from millrace.llm.ragged import Ragged, overlaps
 from millrace.llm.tiles import NO_CLIQUE, compare_in_tiles
+from millrace.operators.components import connected_components, stars
 from millrace.operators.joins import salted_join
 from millrace.sources.storage import materialize
 
