@@ -4,18 +4,16 @@ The corpus's frequent words are compiled with their ids into a :class:`Transduce
 memory. Any other word is merged exactly, so the choice of words decides the speed and never the ids.
 """
 
-import struct
 import uuid
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from millrace.llm.byte_pairs import Vocabulary, WordMemo, pretokenize
+from millrace.llm.byte_pairs import BulkMerger, Vocabulary, pretokenize
 from millrace.llm.frames import CHUNK_BYTES, most_frequent, utf8, with_computed, word_counts
 from millrace.llm.ragged import Ragged
 from millrace.llm.transducer import Transducer
@@ -38,8 +36,10 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", m
     special_tokens = list(vocabulary.special_ids)
     counts = word_counts(docs, text, lambda texts: pretokenize(texts, special_tokens)[0])
     eligible = counts.where((F.col("count") > 1) & (F.length("word") <= _LONGEST_LEXICON_WORD))
-    words = most_frequent(materialize(eligible), max_words)["word"].to_pylist()
-    transducer = Transducer.compile({word: _merged_ids(vocabulary, word) for word in words})
+    words = most_frequent(materialize(eligible), max_words)["word"]
+    ids = BulkMerger(vocabulary).ids(Ragged.from_arrow(words)).to_lists().to_pylist()
+    entries = dict(zip(words.to_pylist(), map(tuple, ids), strict=True))
+    transducer = Transducer.compile(entries | {token: (number,) for token, number in vocabulary.special_ids.items()})
 
     folder, file_name = work_folder(docs.sparkSession, "lexicon"), f"lexicon-{uuid.uuid4().hex}.bin"
     folder.write_bytes(file_name, transducer.to_bytes())
@@ -54,18 +54,16 @@ def encode(docs: DataFrame, lexicon: Lexicon, text: str = "text", packed: bool =
     token in a text gets its own id, and none is added. Null and empty texts have no ids. Of pairs that tie in
     rank the leftmost merges first. Repeated rows are each encoded.
     """
-    vocabulary = lexicon.vocabulary
-    special_tokens = list(vocabulary.special_ids)
-    merged = WordMemo(lambda word: _pack(_merged_ids(vocabulary, word)))
+    special_tokens, merger = list(lexicon.vocabulary.special_ids), BulkMerger(lexicon.vocabulary)
 
     def encoded(texts: Ragged) -> list:
         words, per_text = pretokenize(texts, special_tokens)
         coded = words.to_bytes().dictionary_encode()
         transducer = Transducer.memory_mapped(SparkFiles.get(lexicon.file_name))
-        is_known, known_ids = transducer.translate(Ragged.from_arrow(coded.dictionary))
+        distinct = Ragged.from_arrow(coded.dictionary)
+        is_known, known_ids = transducer.translate(distinct)
+        unseen_ids = merger.ids(distinct.take(np.flatnonzero(~is_known)))
 
-        unseen = coded.dictionary.filter(~is_known).to_numpy(zero_copy_only=False)
-        unseen_ids = Ragged.from_arrow(pa.array(map(merged.__getitem__, unseen), pa.binary())).view(_PACKED_ID)
         rows = np.where(is_known, np.arange(len(is_known)), len(is_known) + np.cumsum(~is_known) - 1)
         per_word = known_ids.followed_by(unseen_ids).take(rows[coded.indices.to_numpy()])
         ids = Ragged(per_word.values.astype(_PACKED_ID), per_word.offsets[per_text])
@@ -95,13 +93,3 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
         return with_computed(rows, F.coalesce(token_ids, F.lit(b"")), "decoded string", decoded)
     listed = F.coalesce(F.array_compact(token_ids), F.array())
     return with_computed(rows, listed, "decoded string", decoded, CHUNK_BYTES // 4)
-
-
-def _merged_ids(vocabulary: Vocabulary, word: bytes) -> tuple[int, ...]:
-    if word in vocabulary.special_ids:
-        return (vocabulary.special_ids[word],)
-    return tuple([symbol for symbol in vocabulary.merge(word)[0] if symbol >= 0])
-
-
-def _pack(ids: tuple[int, ...]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

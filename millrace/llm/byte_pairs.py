@@ -18,6 +18,7 @@ from millrace.llm.texts import code_points, per_character
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NO_SYMBOL = -1
+_WIDEST_MATRIX = 32
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,58 @@ class Vocabulary:
         return symbols, made
 
 
+class BulkMerger:
+    """Gives the ids of :meth:`Vocabulary.merge` for many words at once.
+
+    Words with equally many symbols form a matrix, in which each makes its best merge and so moves on to the next
+    narrower one. That takes quadratic time per word, so the rare long words go through the heap.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._no_rank = len(vocabulary.merges)
+        self._pairs, self._ranks = np.array(sorted([*vocabulary.ranks.items(), (1 << 62, self._no_rank)])).T.copy()
+        self._merged_ids = np.array([merged for _, _, merged in vocabulary.merges], np.int64)
+        self._byte_ids = np.array(vocabulary.byte_ids)
+
+    def ids(self, words: Ragged) -> Ragged:
+        lengths = words.lengths
+        long_words = np.flatnonzero(lengths > _WIDEST_MATRIX)
+        by_heap = [self._vocabulary.merge(word)[0] for word in words.take(long_words).to_bytes().to_pylist()]
+        ids = Ragged.of(by_heap, np.int64)
+        ids, finished = ids.where(ids.values != _NO_SYMBOL), [long_words]
+
+        widest = lengths.max(initial=0, where=lengths <= _WIDEST_MATRIX)
+        rows, symbols, ranks = (np.empty(shape, np.int64) for shape in (0, (0, widest + 2), (0, widest + 1)))
+        for width in range(widest, 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            fresh = np.full((len(joining), width + 2), _NO_SYMBOL)
+            fresh[:, 1:-1] = self._byte_ids[words.take(joining).values].reshape(-1, width)
+            rows, symbols = np.append(rows, joining), np.vstack([symbols, fresh])
+            ranks = np.vstack([ranks, self._rank_of(fresh[:, :-1], fresh[:, 1:])])
+
+            is_done = ranks.min(axis=1) == self._no_rank
+            finished.append(rows[is_done])
+            ids = ids.followed_by(Ragged.from_matrix(symbols[is_done, 1:-1]))
+            rows, (symbols, ranks) = rows[~is_done], self._merge_best(symbols[~is_done], ranks[~is_done])
+        return ids.take(np.argsort(np.concatenate(finished)))
+
+    def _merge_best(self, symbols: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, places = np.arange(len(ranks)), ranks.argmin(axis=1)
+        merged, stays = self._merged_ids[ranks[rows, places]], np.arange(ranks.shape[1]) <= places[:, None]
+        symbols = np.where(stays, symbols[:, :-1], symbols[:, 1:])
+        ranks = np.where(stays[:, :-1], ranks[:, :-1], ranks[:, 1:])
+        symbols[rows, places] = merged
+        ranks[rows, places - 1] = self._rank_of(symbols[rows, places - 1], merged)
+        ranks[rows, places] = self._rank_of(merged, symbols[rows, places + 1])
+        return symbols, ranks
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._ranks[places], self._no_rank)
+
+
 def load_vocabulary(path: str | Path) -> Vocabulary:
     """Reads a ``tokenizer.json`` file of plain byte-level BPE. Any other kind of tokenizer is refused."""
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -143,19 +196,3 @@ def _kinds_of(characters: str) -> list[int]:
     for kind, all_others in ((_LETTER, r"\P{L}"), (_NUMBER, r"\P{N}"), (_SPACE, r"\S")):
         kinds |= dict.fromkeys(normalizers.Replace(Regex(all_others), "").normalize_str(characters), kind)
     return [kinds.get(character, _OTHER) for character in characters]
-
-
-class WordMemo(dict):
-    """Remembers what ``compute`` gives for each word. It starts afresh when it has taken about ``budget`` bytes."""
-
-    def __init__(self, compute, budget: int = 48 << 20):
-        super().__init__()
-        self.compute, self.budget, self.spent = compute, budget, 0
-
-    def __missing__(self, word: bytes):
-        if self.spent > self.budget:
-            self.clear()
-            self.spent = 0
-        self.spent += 100 + 4 * len(word)
-        result = self[word] = self.compute(word)
-        return result

@@ -1,9 +1,11 @@
 """Counting BPE tokens without producing them."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 
-from millrace.llm.byte_pairs import Vocabulary, WordMemo, pretokenize
+from millrace.llm.byte_pairs import Vocabulary, pretokenize
 from millrace.llm.frames import utf8, with_computed
 from millrace.llm.ragged import Ragged
 
@@ -16,7 +18,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     the leftmost merges first. Repeated rows are each counted.
     """
     special_tokens = list(vocabulary.special_ids)
-    counts = WordMemo(lambda word: 1 if word in vocabulary.special_ids else len(word) - vocabulary.merge(word)[1])
+    counts = _Memo(lambda word: 1 if word in vocabulary.special_ids else len(word) - vocabulary.merge(word)[1])
 
     def count(texts: Ragged) -> list[np.ndarray]:
         words, per_text = pretokenize(texts, special_tokens)
@@ -26,3 +28,19 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
         return [texts.lengths, Ragged(per_word[coded.indices.to_numpy()], per_text).sums(np.int64)]
 
     return with_computed(docs, utf8(text), "n_bytes long, n_tokens long", count)
+
+
+class _Memo(dict):
+    """Remembers what ``compute`` gives for each word. It starts afresh when it has taken about ``budget`` bytes."""
+
+    def __init__(self, compute: Callable[[bytes], int], budget: int = 48 << 20):
+        super().__init__()
+        self.compute, self.budget, self.spent = compute, budget, 0
+
+    def __missing__(self, word: bytes) -> int:
+        if self.spent > self.budget:
+            self.clear()
+            self.spent = 0
+        self.spent += 100 + len(word)
+        result = self[word] = self.compute(word)
+        return result
