@@ -17,6 +17,14 @@ from millrace.llm.ragged import Ragged
 CHUNK_BYTES = 1 << 20
 
 _ROW = "_row"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Sets the session's Arrow batch size unless it has one. At Spark's 64 MB, batches fill a task's memory."""
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, 4_000_000)
+    return rows
 
 
 def utf8(text: str) -> Column:
@@ -66,7 +74,7 @@ def with_computed(
     result = F.arrow_udf(computed, schema).asNondeterministic()(source)
     holder = f"computed_{uuid.uuid4().hex}"
     results = {name: F.col(holder)[name] for name in schema.names}
-    return rows.withColumn(holder, result).drop(*results).withColumns(results).drop(holder)
+    return in_small_batches(rows).withColumn(holder, result).drop(*results).withColumns(results).drop(holder)
 
 
 def word_counts(docs: DataFrame, text: str, split: Callable[[Ragged], Ragged]) -> DataFrame:
@@ -77,7 +85,7 @@ def word_counts(docs: DataFrame, text: str, split: Callable[[Ragged], Ragged]) -
             for texts in chunks(batch[0]):
                 yield pa.record_batch(split(texts).to_bytes().value_counts().flatten(), ["word", "count"])
 
-    per_chunk = docs.select(utf8(text).alias("text")).mapInArrow(counted, "word binary, count long")
+    per_chunk = in_small_batches(docs).select(utf8(text).alias("text")).mapInArrow(counted, "word binary, count long")
     return per_chunk.groupBy("word").agg(F.sum("count").alias("count"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
-from millrace.llm.frames import CHUNK_BYTES, chunks, utf8, with_computed
+from millrace.llm.frames import CHUNK_BYTES, chunks, in_small_batches, utf8, with_computed
 from millrace.llm.ragged import Ragged
 from millrace.llm.texts import code_points, per_character
 from millrace.llm.viterbi import best_runs
@@ -103,7 +103,8 @@ def train_language_profiles(
         cells = np.flatnonzero(totals)
         yield pa.record_batch([cells, totals.ravel()[cells]], ["cell", "count"])
 
-    summed = labelled.mapInArrow(counted, "cell long, count long").groupBy("cell").agg(F.sum("count")).toArrow()
+    per_task = in_small_batches(labelled).mapInArrow(counted, "cell long, count long")
+    summed = per_task.groupBy("cell").agg(F.sum("count")).toArrow()
     counts = np.zeros((len(languages), _CELLS))
     counts.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
     trigrams, letters = counts[:, :_TRIGRAMS], counts[:, _TRIGRAMS:]
