@@ -125,7 +125,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, text: str = "text") -
 
     fields = "n_tokens long, per_count double, common_logs double, n_common long, rare array<binary>"
     # The text's place is held by a constant, because a row without any column could not be stored.
-    emptied = [F.lit(0).alias(name) if name == text else docs[place] for place, name in enumerate(docs.columns)]
+    emptied = [F.lit(0).alias(name) if name == text else F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
     rows = with_computed(wrapped(docs, emptied, text=F.col(text)), utf8("text"), fields, measured, 4 * CHUNK_BYTES)
     rows = materialize(rows.drop("text").withColumn("row_no", F.monotonically_increasing_id()))
 
