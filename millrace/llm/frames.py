@@ -16,7 +16,7 @@ from millrace.llm.ragged import Ragged
 # Array code takes some dozens of bytes per byte of text, so an Arrow batch is worked off in smaller chunks.
 CHUNK_BYTES = 1 << 20
 
-_ROW = "_row"
+_ROW = "_input"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

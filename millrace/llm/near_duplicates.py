@@ -79,11 +79,12 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of ``docs`` for each of the :func:`near_duplicate_groups`. Of a repeated id the longest text stays."""
-    kept = near_duplicate_groups(docs, threshold, shingle_words, doc_id, text).where("kept")
+    groups = near_duplicate_groups(docs, threshold, shingle_words, doc_id, text).withColumnRenamed(doc_id, "id")
     rows = wrapped(docs, id=F.col(doc_id).cast("long"), length=F.octet_length(text), draw=F.xxhash64(text))
-    row_counts = materialize(rows.groupBy("id").count().join(kept.select(F.col(doc_id).alias("id")), "id", "semi"))
-    single, repeated = (row_counts.where(test).select("id") for test in ("count = 1", "count > 1"))
-    survivors = lookup(rows, single, ["id"], "semi")
+    # Most documents simply stay, so only the others are looked up.
+    exceptions = materialize(rows.groupBy("id").count().join(groups, "id").where("NOT kept OR count > 1"))
+    survivors = lookup(rows.dropna(subset="id"), exceptions.select("id"), ["id"], "anti")
+    repeated = exceptions.where("kept").select("id")
     if not repeated.isEmpty():
         longest = last_per_key(lookup(rows, repeated, ["id"], "semi"), ["id"], ["length", "draw"])
         survivors = survivors.unionByName(longest)
