@@ -3,14 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.common import floor_div
 from millrace.functions.orders import items_total
 from millrace.functions.text import zero_padded
-from millrace.limits import SPLIT_ROWS
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import numbered
-from millrace.schemas import ORDER
-from millrace.sources.storage import materialize
 
 # Least number of digits in each kind of id.
 ORDER_ID_WIDTH, USER_ID_WIDTH, PRODUCT_ID_WIDTH = 4, 5, 3
@@ -22,21 +17,17 @@ _LINE_ORDER = ("l_linenumber", "l_partkey", "quantity")
 
 
 def nest_orders(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """One Order row per row of ``orders``, with its lines as a sorted item list.
-
-    An order with more lines than one row should hold (see :data:`millrace.limits.SPLIT_ROWS`) continues in
-    further rows. ``items_before`` counts the items in its earlier rows, and is 0 for every other order.
-    """
+    """One Order row per row of ``orders``, with all its lines as one sorted item list."""
     heads = orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey")
-    lines = _priced_lines(lineitem, part)
-    row_limit = SPLIT_ROWS.of(orders.sparkSession)
-    oversized = lineitem.groupBy("l_orderkey").count().where(F.col("count") > row_limit).drop("count")
-    if oversized.isEmpty():
-        return _nest_whole(heads, lines)
-    oversized = materialize(oversized)
-    ordinary = [lookup(rows, oversized, ["l_orderkey"], "anti") for rows in (heads, lines)]
-    large = [lookup(rows, oversized, ["l_orderkey"], "semi") for rows in (heads, lines)]
-    return _nest_whole(*ordinary).unionByName(_nest_in_pieces(*large, row_limit))
+    # Joining first leaves the rows partitioned by order, so the lists are built once and never shuffled.
+    lines = heads.join(_priced_lines(lineitem, part), "l_orderkey", "left").repartition("l_orderkey")
+    nested = lines.groupBy(*heads.columns).agg(_item_list().alias("items"))
+    return nested.select(
+        zero_padded(F.col("l_orderkey"), ORDER_ID_WIDTH).alias("order_id"),
+        zero_padded(F.col("o_custkey"), USER_ID_WIDTH).alias("user_id"),
+        "items",
+        items_total(F.col("items")).alias("total_price"),
+    )
 
 
 def random_orders(numbers: DataFrame, seed: int) -> DataFrame:
@@ -75,23 +66,6 @@ def _priced_lines(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     )
 
 
-def _nest_whole(heads: DataFrame, lines: DataFrame) -> DataFrame:
-    # Joining first leaves the rows partitioned by order, so the lists are built once and never shuffled.
-    grouped = heads.join(lines, "l_orderkey", "left").repartition("l_orderkey").groupBy(*heads.columns)
-    nested = grouped.agg(_item_list().alias("items"))
-    return _with_ids(nested.withColumns({"total_price": items_total(F.col("items")), "items_before": F.lit(0)}))
-
-
-def _nest_in_pieces(heads: DataFrame, lines: DataFrame, row_limit: int) -> DataFrame:
-    totals = lines.groupBy("l_orderkey").agg(F.sum(F.col("price") * F.col("quantity")).alias("total_price"))
-    pieces = (
-        numbered(lines, ["l_orderkey"], _LINE_ORDER, "place")
-        .groupBy("l_orderkey", (floor_div(F.col("place"), row_limit) * row_limit).alias("items_before"))
-        .agg(_item_list().alias("items"))
-    )
-    return _with_ids(lookup(pieces, heads.join(totals, "l_orderkey"), ["l_orderkey"]))
-
-
 def _item_list() -> Column:
     def item(line: Column) -> Column:
         product_id = zero_padded(line["l_partkey"], PRODUCT_ID_WIDTH).alias("product_id")
@@ -99,11 +73,3 @@ def _item_list() -> Column:
 
     lines = F.collect_list(F.when(F.col("quantity").isNotNull(), F.struct(*_LINE_ORDER, "price")))
     return F.transform(F.sort_array(lines), item)
-
-
-def _with_ids(nested: DataFrame) -> DataFrame:
-    ids = {
-        "order_id": zero_padded(F.col("l_orderkey"), ORDER_ID_WIDTH),
-        "user_id": zero_padded(F.col("o_custkey"), USER_ID_WIDTH),
-    }
-    return nested.withColumns(ids).select(*ORDER.names, F.col("items_before").cast("long"))

@@ -32,8 +32,7 @@ def orders_nest(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     nested = nest_orders(tables.read("orders"), tables.read("lineitem"), tables.read("part"))
     items = orders.item_rows(store(nested, work_folder(spark, "nested-orders")))
-    item_no = (F.col("items_before") + F.col("item_no")).cast("int").alias("item_no")
-    return items.select("order_id", item_no, "user_id", "total_price", *ITEM.names)
+    return items.select("order_id", "item_no", "user_id", "total_price", *ITEM.names)
 
 
 def orders_generate(spark: SparkSession, data_dir: str) -> DataFrame:
