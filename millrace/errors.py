@@ -14,7 +14,7 @@ class TopicError(MillraceError):
 
 
 class SchemaError(MillraceError):
-    """A schema is not registered or uses an unsupported Avro type."""
+    """A schema is invalid, is not registered, or does not suit its use."""
 
 
 class CommitError(MillraceError):

@@ -3,25 +3,26 @@
 Where a field starts depends on the fields before it, which column expressions cannot follow through
 arrays. An Arrow UDF walks the schema instead and moves the cursors of a whole batch of bodies at once
 with NumPy, so the interpreter works per field and not per row.
+
+Writers may use every Avro type. Readers are built from records, arrays, primitives and nullable types.
 """
 
-import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from millrace.functions import avro_schema
-from millrace.functions.avro_schema import AvroType
+from millrace.errors import SchemaError
+from millrace.functions.avro_schema import AvroField, AvroType
 
-# The UDF carries its code with it, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(avro_schema)
+# One step of the whole batch costs as much as walking over this many items one by one.
+_LISTS_WORTH_A_STEP = 64
 
+_WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 _ARROW_PRIMITIVES = {
     "null": pa.null(),
     "boolean": pa.bool_(),
@@ -72,6 +73,8 @@ class _Bodies:
     def read(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
         """The next value of each row, written as ``writer``, in the type of ``reader``."""
         reader = reader.non_null
+        if not len(rows):
+            return pa.nulls(0, _arrow_type(reader))
         match writer.kind:
             case "record":
                 return self._records(rows, writer, reader)
@@ -95,6 +98,28 @@ class _Bodies:
                     self._reject(rows[values != values.astype(np.int32)])
         return pa.array(values.astype(_arrow_type(reader).to_pandas_dtype()))
 
+    def skip(self, rows: np.ndarray, writer: AvroType) -> None:
+        """Steps over the next value of each row, which is checked as if it were read."""
+        if not len(rows := rows[~self.bad[rows]]):
+            return
+        match writer.kind:
+            case "record":
+                for field in writer.fields:
+                    self.skip(rows, field.type)
+            case "array" | "map":
+                for bodies, item_rows, _ in self._items(rows, _entry_type(writer)):
+                    bodies.skip(item_rows, _entry_type(writer))
+            case "union":
+                chosen = self._choices(rows, len(writer.branches))
+                for index, branch in enumerate(writer.branches):
+                    self.skip(rows[chosen == index], branch)
+            case "enum":
+                self._choices(rows, len(writer.symbols))
+            case "fixed":
+                self._advance(rows, writer.size)
+            case _:
+                self.read(rows, writer, writer)
+
     def _reject(self, rows: np.ndarray) -> None:
         self.bad[rows] = True
 
@@ -143,16 +168,38 @@ class _Bodies:
         return pa.concat_arrays([self._as_text(rows[half], blobs[half]) for half in halves])
 
     def _records(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
-        wanted = {field.name: field.type for field in reader.fields}
-        columns = {f.name: self.read(rows, f.type, wanted.get(f.name, f.type)) for f in writer.fields}
-        for field in reader.fields:
-            if field.name not in columns:
-                columns[field.name] = pa.repeat(pa.scalar(field.default, _arrow_type(field.type)), len(rows))
-        return pa.Array.from_buffers(_arrow_type(reader), len(rows), [None], children=[columns[n] for n in wanted])
+        wanted = {source.name: field for field in reader.fields if (source := field.source_in(writer))}
+        columns = {}
+        for written in writer.fields:
+            if field := wanted.get(written.name):
+                columns[field.name] = self.read(rows, written.type, field.type)
+            else:
+                self._skip_nested(rows, written.type)
+        children = [
+            columns[f.name] if f.name in columns else pa.repeat(pa.scalar(f.default, _arrow_type(f.type)), len(rows))
+            for f in reader.fields
+        ]
+        return pa.Array.from_buffers(_arrow_type(reader), len(rows), [None], children=children)
+
+    def _skip_nested(self, rows: np.ndarray, writer: AvroType) -> None:
+        """A recursive value that is nested deeper than the interpreter's stack is found by halving, and rejected."""
+        starts = self.position[rows]
+        try:
+            self.skip(rows, writer)
+        except RecursionError:
+            self.position[rows] = starts
+            if len(rows) == 1:
+                self._reject(rows)
+            for half in np.array_split(rows[~self.bad[rows]], 2):
+                self._skip_nested(half, writer)
 
-    def _branches(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
+    def _choices(self, rows: np.ndarray, options: int) -> np.ndarray:
         chosen = self._varints(rows)
-        self._reject(rows[(chosen < 0) | (chosen >= len(writer.branches))])
+        self._reject(rows[(chosen < 0) | (chosen >= options)])
+        return chosen
+
+    def _branches(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
+        chosen = self._choices(rows, len(writer.branches))
         parts = []
         for index, branch in enumerate(writer.branches):
             places = np.flatnonzero(chosen == index)
@@ -160,20 +207,43 @@ class _Bodies:
         return _interleave(parts, self.bad[rows], _arrow_type(reader))
 
     def _lists(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
-        """Reads the first item of every list, then the second of those that have one, and so on."""
-        left_in_block = np.zeros(len(rows), np.int64)
-        unfinished = np.arange(len(rows))
-        owners, items = [], []
-        while len(unfinished) or not items:
+        parts = [(lists, bodies.read(items, writer, reader)) for bodies, items, lists in self._items(rows, writer)]
+        owners = np.concatenate([lists for lists, _ in parts])
+        in_list_order = pa.concat_arrays([values for _, values in parts]).take(np.argsort(owners, kind="stable"))
+        return pa.ListArray.from_arrays(_offsets(np.bincount(owners, minlength=len(rows))), in_list_order)
+
+    def _items(self, rows: np.ndarray, item: AvroType) -> Iterator[tuple["_Bodies", np.ndarray, np.ndarray]]:
+        """Yields cursors that stand at list items, which the caller must move past, and the list of each.
+
+        First comes the first item of every list, then the second, and so on. When few lists are left, the starts
+        of all their remaining items are found in one cheap walk, and those items are yielded together.
+        """
+        left_in_block = self._block_counts(rows)
+        unfinished = np.flatnonzero((left_in_block > 0) & ~self.bad[rows])
+        while len(unfinished) >= _LISTS_WORTH_A_STEP:
+            yield self, rows[unfinished], unfinished
+            left_in_block[unfinished] -= 1
             between_blocks = unfinished[left_in_block[unfinished] == 0]
             left_in_block[between_blocks] = self._block_counts(rows[between_blocks])
             unfinished = unfinished[(left_in_block[unfinished] > 0) & ~self.bad[rows[unfinished]]]
-            left_in_block[unfinished] -= 1
-            owners.append(unfinished)
-            items.append(self.read(rows[unfinished], writer, reader))
-        owner = np.concatenate(owners)
-        in_list_order = pa.concat_arrays(items).take(np.argsort(owner, kind="stable"))
-        return pa.ListArray.from_arrays(_offsets(np.bincount(owner, minlength=len(rows))), in_list_order)
+
+        starts = [self._item_starts(rows[place], item, int(left_in_block[place])) for place in unfinished]
+        owners = np.repeat(unfinished, [len(found) for found in starts])
+        items = copy(self)
+        items.position = np.array([start for found in starts for start in found], np.int64)
+        items.end, items.bad = self.end[rows[owners]], np.zeros(len(owners), bool)
+        yield items, np.arange(len(owners)), owners
+        self._reject(rows[owners[items.bad]])
+
+    def _item_starts(self, row: int, item: AvroType, left_in_block: int) -> list[int]:
+        walk = _Walk(memoryview(self.data)[: self.end[row]], int(self.position[row]))
+        try:
+            starts = walk.item_starts(item, left_in_block)
+        except (IndexError, RecursionError):
+            self.bad[row] = True
+            return []
+        self.position[row] = walk.position
+        return starts
 
     def _block_counts(self, rows: np.ndarray) -> np.ndarray:
         """A negative count is followed by the block's size in bytes. An item takes at least one byte."""
@@ -185,6 +255,69 @@ class _Bodies:
         return counts
 
 
+class _Walk:
+    """One cursor that only finds where values end. It raises IndexError where it cannot go on."""
+
+    def __init__(self, data: memoryview, position: int):
+        self.data, self.position = data, position
+
+    def item_starts(self, item: AvroType, left_in_block: int = 0) -> list[int]:
+        starts = []
+        while count := left_in_block or self._block_count():
+            for _ in range(count):
+                starts.append(self.position)
+                self._step_over(item)
+            left_in_block = 0
+        return starts
+
+    def _step_over(self, schema: AvroType) -> None:
+        match schema.kind:
+            case "record":
+                for field in schema.fields_by_name.values():
+                    self._step_over(field.type)
+            case "string" | "bytes":
+                size = self._natural()
+                self.position += size
+            case "int" | "long" | "enum":
+                self._number()
+            case "union":
+                self._step_over(schema.branches[self._natural()])
+            case "array" | "map":
+                self.item_starts(_entry_type(schema))
+            case kind:
+                self.position += _WIDTHS.get(kind, schema.size)
+
+    def _number(self) -> int:
+        zigzag = 0
+        for shift in range(0, 64, 7):
+            byte = self.data[self.position]
+            self.position += 1
+            zigzag |= (byte & 0x7F) << shift
+            if byte < 0x80 and not zigzag >> 64:
+                return (zigzag >> 1) ^ -(zigzag & 1)
+        raise IndexError("a number has more than 64 bits")
+
+    def _natural(self) -> int:
+        if (number := self._number()) < 0:
+            raise IndexError("a length or branch is negative")
+        return number
+
+    def _block_count(self) -> int:
+        if (count := self._number()) < 0:
+            self._natural()
+        if abs(count) > len(self.data) - self.position:
+            raise IndexError("a block has more items than there are bytes")
+        return abs(count)
+
+
+def _entry_type(collection: AvroType) -> AvroType:
+    """A map is written like an array of key and value."""
+    if collection.kind == "array":
+        return collection.items
+    fields = AvroField("key", AvroType("string")), AvroField("value", collection.items)
+    return AvroType("record", fields_by_name={field.name: field for field in fields})
+
+
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
 
@@ -206,4 +339,6 @@ def _arrow_type(schema: AvroType) -> pa.DataType:
         return pa.struct([(field.name, _arrow_type(field.type)) for field in schema.fields])
     if schema.kind == "array":
         return pa.list_(_arrow_type(schema.items))
+    if schema.kind not in _ARROW_PRIMITIVES:
+        raise SchemaError(f"a reader cannot return the Avro type {schema.kind}")
     return _ARROW_PRIMITIVES[schema.kind]

@@ -1,16 +1,15 @@
-"""Avro schemas: their identity, and which of them can read which.
-
-Records, arrays, primitives and unions of null with one type are supported.
-"""
+"""Avro schemas: their validity, their identity, and which of them can read which."""
 
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 from typing import Any
 
 from millrace.errors import SchemaError
 
+_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
 # From the Avro specification: the types that a written type may be read as, the attributes that the
@@ -32,66 +31,134 @@ class AvroField:
     type: AvroType
     has_default: bool = False
     default: Any = None
+    aliases: tuple[str, ...] = ()
 
+    def source_in(self, writer: AvroType) -> AvroField | None:
+        """The field of a writer's record that this field of a reader is read from."""
+        return next((writer.fields_by_name[n] for n in (self.name, *self.aliases) if n in writer.fields_by_name), None)
 
-@dataclass(frozen=True)
+
+@dataclass(eq=False, repr=False)
 class AvroType:
-    """One node of a schema. ``kind`` is a primitive's name, "record", "array" or "union"."""
+    """One node of a schema. ``items`` is also a map's value type. A record may contain itself."""
 
     kind: str
     full_name: str = ""
-    fields: tuple[AvroField, ...] = ()
+    aliases: tuple[str, ...] = ()
+    fields_by_name: dict[str, AvroField] | None = None
     items: AvroType | None = None
     branches: tuple[AvroType, ...] = ()
+    symbols: tuple[str, ...] = ()
+    default_symbol: str | None = None
+    size: int = 0
+
+    @property
+    def fields(self) -> tuple[AvroField, ...]:
+        return tuple((self.fields_by_name or {}).values())
 
     @property
     def non_null(self) -> AvroType:
         """For a nullable union the type it makes nullable; any other type itself."""
-        return next((branch for branch in self.branches if branch.kind != "null"), self)
+        others = [branch for branch in self.branches if branch.kind != "null"]
+        return others[0] if len(others) == 1 else self
+
+    def reads(self, writer: AvroType, assumed: frozenset = frozenset()) -> bool:
+        """Whether schema resolution lets this reader read everything that ``writer`` can write.
 
-    def reads(self, writer: AvroType) -> bool:
-        """Whether schema resolution lets this reader read everything that ``writer`` can write."""
+        ``assumed`` holds the pairs of records that are being compared already, which ends a recursion.
+        """
         if writer.kind == "union":
-            return all(self.reads(branch) for branch in writer.branches)
+            return all(self.reads(branch, assumed) for branch in writer.branches)
         if self.kind == "union":
-            return any(branch.reads(writer) for branch in self.branches)
+            return any(branch.reads(writer, assumed) for branch in self.branches)
         if self.kind != writer.kind:
             return self.kind in _PROMOTIONS.get(writer.kind, ())
-        if self.kind == "array":
-            return self.items.reads(writer.items)
-        written = {field.name: field.type for field in writer.fields}
-        same_name = self.full_name.rpartition(".")[2] == writer.full_name.rpartition(".")[2]
-        return same_name and all(
-            field.type.reads(written[field.name]) if field.name in written else field.has_default
-            for field in self.fields
+        if self.kind in ("array", "map"):
+            return self.items.reads(writer.items, assumed)
+        if _short_name(writer.full_name) not in map(_short_name, (self.full_name, *self.aliases)):
+            return False
+        if self.kind == "enum":
+            return self.default_symbol is not None or set(writer.symbols) <= set(self.symbols)
+        if self.kind != "record" or (self, writer) in assumed:
+            return self.size == writer.size
+        sources, assumed = [field.source_in(writer) for field in self.fields], assumed | {(self, writer)}
+        return all(
+            field.type.reads(source.type, assumed) if source else field.has_default
+            for field, source in zip(self.fields, sources, strict=True)
         )
 
+    def admits(self, value: Any) -> bool:
+        """Whether a JSON value can be a default of this type."""
+        match self.kind, value:
+            case "union", _:
+                return any(branch.admits(value) for branch in self.branches)
+            case _, None | bool():
+                return self.kind == ("null" if value is None else "boolean")
+            case "int" | "long", int():
+                return max(value, ~value).bit_length() < (32 if self.kind == "int" else 64)
+            case ("float" | "double", int() | float()) | ("string", str()):
+                return True
+            case "bytes" | "fixed", str():
+                return max(value, default="") <= "\xff" and (self.kind == "bytes" or len(value) == self.size)
+            case "enum", str():
+                return value in self.symbols
+            case ("array", list()) | ("map", dict()):
+                return all(map(self.items.admits, value.values() if self.kind == "map" else value))
+            case "record", dict():
+                return all(f.type.admits(value[f.name]) if f.name in value else f.has_default for f in self.fields)
+        return False
+
 
 def parse_schema(schema_json: str) -> AvroType:
-    """Raises :class:`SchemaError` for maps, enums, fixed types, wider unions and recursive records."""
-    records: dict[str, AvroType] = {}
+    """Raises :class:`SchemaError` for a text that is not a valid schema."""
+    named: dict[str, AvroType] = {}
+
+    def declare(node: dict, namespace: str, **details) -> AvroType:
+        name = _declared_name(node, namespace)[0]
+        _require(name not in named, f"type {name} is defined twice")
+        named[name] = AvroType(node["type"], name, tuple(node.get("aliases", ())), **details)
+        return named[name]
+
+    def parse_field(node: Any, namespace: str) -> AvroField:
+        match node:
+            case {"name": str(name), "type": kind} if _NAME.fullmatch(name):
+                aliases = tuple(node.get("aliases", ()))
+                return AvroField(name, parse(kind, namespace), "default" in node, node.get("default"), aliases)
+        raise SchemaError(f"not a valid field: {json.dumps(node)}")
 
     def parse(node: Any, namespace: str) -> AvroType:
         match node:
             case str() if node in _PRIMITIVES:
                 return AvroType(node)
-            case str() if _qualified(node, namespace) in records:
-                return records[_qualified(node, namespace)]
-            case [_] | [_, _] if sum(branch not in ("null", {"type": "null"}) for branch in node) == 1:
-                return AvroType("union", branches=tuple(parse(branch, namespace) for branch in node))
-            case {"type": "array", "items": items}:
-                return AvroType("array", items=parse(items, namespace))
-            case {"type": "record", "fields": fields}:
-                name, inner = _declared_name(node, namespace)
-                parsed = (
-                    AvroField(f["name"], parse(f["type"], inner), "default" in f, f.get("default")) for f in fields
-                )
-                return records.setdefault(name, AvroType("record", name, tuple(parsed)))
+            case str() if _qualified(node, namespace) in named:
+                return named[_qualified(node, namespace)]
+            case list():
+                branches = tuple(parse(branch, namespace) for branch in node)
+                kinds = {(branch.kind, branch.full_name) for branch in branches if branch.kind != "union"}
+                _require(len(kinds) == len(branches), "a union holds a type twice, or another union")
+                return AvroType("union", branches=branches)
+            case {"type": "array", "items": items} | {"type": "map", "values": items}:
+                return AvroType(node["type"], items=parse(items, namespace))
+            case {"type": "enum", "name": str(), "symbols": list(symbols)}:
+                return declare(node, namespace, symbols=tuple(map(str, symbols)), default_symbol=node.get("default"))
+            case {"type": "fixed", "name": str(), "size": int(size)} if size >= 0:
+                return declare(node, namespace, size=size)
+            case {"type": "record", "name": str(), "fields": list(fields)}:
+                record, inner = declare(node, namespace), _declared_name(node, namespace)[1]
+                record.fields_by_name = {field.name: field for field in (parse_field(f, inner) for f in fields)}
+                _require(len(record.fields) == len(fields), f"record {record.full_name} has a field name twice")
+                return record
             case {"type": wrapped}:
                 return parse(wrapped, namespace)
-        raise SchemaError(f"unsupported Avro type: {json.dumps(node)}")
+        raise SchemaError(f"not a valid type: {json.dumps(node)}")
 
-    return parse(json.loads(schema_json), "")
+    try:
+        schema = parse(json.loads(schema_json, parse_constant=lambda word: _require(False, f"{word} is not JSON")), "")
+    except (ValueError, TypeError, RecursionError) as error:
+        raise SchemaError(f"not a valid schema: {error}") from error
+    for field in (field for record in named.values() for field in record.fields if field.has_default):
+        _require(field.type.admits(field.default), f"the default of field {field.name} does not fit its type")
+    return schema
 
 
 def canonical_form(schema_json: str) -> str:
@@ -130,6 +197,15 @@ def full_name(schema_json: str) -> str | None:
     return _declared_name(node, "")[0] if isinstance(node, dict) and "name" in node else None
 
 
+def _require(condition: bool, complaint: str) -> None:
+    if not condition:
+        raise SchemaError(f"not a valid schema: {complaint}")
+
+
+def _short_name(name: str) -> str:
+    return name.rpartition(".")[2]
+
+
 def _qualified(name: str, namespace: str | None) -> str:
     return name if "." in name or not namespace else f"{namespace}.{name}"
 

@@ -20,9 +20,9 @@ from millrace.functions.common import among, computed_once
 from millrace.functions.envelope import position_label
 from millrace.functions.framing import FRAME_BYTES, frame_body, frame_schema_id
 from millrace.functions.json_decode import decode_json, decode_required_json, is_decodable_json
-from millrace.operators.joins import lookup
 from millrace.operators.sizing import spread
 from millrace.sources.registry import SchemaRegistry
+from millrace.sources.settings_tables import load_settings_rows
 
 BAD_JSON = "bad_json"
 SHORT_FRAME = "short_frame"
@@ -68,30 +68,40 @@ def decode_framed_avro(messages: DataFrame, registry: SchemaRegistry, reader: Av
 
 
 def check_formats(log: DataFrame, topic_configs: DataFrame, registry: SchemaRegistry) -> DataFrame:
-    """Adds each message's ``fault`` under its topic's value format. Other formats and topics pass."""
-    value_format = F.col("value_format")
+    """Adds each message's ``fault`` under its topic's value format. Other formats and topics pass.
+
+    The Avro topics are scanned apart from all others, so that only their messages go through Python.
+    """
+    configs = load_settings_rows(topic_configs.select("topic", "value_format"), "topics")
+
+    def has_format(*names: str) -> Column:
+        return F.col("topic").isin([topic for topic, value_format in configs if value_format in names])
 
     def value_if(name: str) -> Column:
         # Python UDFs run for every row, so only the values that they have to read are sent to them.
-        return F.when(value_format == name, F.col("msg_value"))
+        return F.when(has_format(name), F.col("msg_value"))
 
     def framed_fault(name: str, reader: AvroType) -> Column:
         return _frame_fault(_framed_record(value_if(name), registry, reader), registry, reader)
 
-    faults = {
-        "order_json": _json_fault(schemas.ORDER),
-        "event_json": _json_fault(schemas.ORDER_EVENT),
-        "user_json": F.when(_json_user()["fault"].isNotNull(), BAD_JSON),
+    def checked(messages: DataFrame, faults: dict[str, Column]) -> DataFrame:
+        fault = F.when(F.col("msg_value").isNull(), F.lit(None))
+        for name, found in faults.items():
+            fault = fault.when(has_format(name), found)
+        return messages.withColumn("fault", computed_once(fault)).select(*log.columns, "fault")
+
+    avro_faults = {
         "user_bare": F.when(_bare_record(value_if("user_bare"), avro.USER, avro.USER).isNull(), BAD_BODY),
         "user_framed": framed_fault("user_framed", avro.USER),
         "order_framed": framed_fault("order_framed", avro.ORDER),
     }
-    fault = F.when(F.col("msg_value").isNull(), F.lit(None))
-    for name, found in faults.items():
-        fault = fault.when(value_format == name, found)
-    formatted = lookup(spread(log), topic_configs.select("topic", "value_format"), ["topic"], "left")
-    tagged = formatted.withColumn("schema_id", frame_schema_id(F.col("msg_value")))
-    return tagged.withColumn("fault", computed_once(fault)).select(*log.columns, "fault")
+    json_faults = {
+        "order_json": _json_fault(schemas.ORDER),
+        "event_json": _json_fault(schemas.ORDER_EVENT),
+        "user_json": F.when(_json_user()["fault"].isNotNull(), BAD_JSON),
+    }
+    in_avro = log.where(has_format(*avro_faults)).withColumn("schema_id", frame_schema_id(F.col("msg_value")))
+    return checked(in_avro, avro_faults).unionByName(checked(spread(log.where(~has_format(*avro_faults))), json_faults))
 
 
 def apply_error_policy(decoded: DataFrame, policy: ErrorPolicy) -> DataFrame:

@@ -29,12 +29,11 @@ def usage(log: DataFrame, topic_configs: DataFrame, registry: SchemaRegistry) ->
 
 def change_impact(log: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """For each reader and writer version of a subject, how many stored messages the reader cannot read."""
-    parsed = registry.supported()
+    parsed = registry.schemas
 
     def reads(reader: SchemaVersion, writer: SchemaVersion) -> bool:
-        if reader.schema_id in parsed and writer.schema_id in parsed:
-            return parsed[reader.schema_id].reads(parsed[writer.schema_id])
-        return reader == writer
+        are_valid = reader.schema_id in parsed and writer.schema_id in parsed
+        return are_valid and parsed[reader.schema_id].reads(parsed[writer.schema_id])
 
     verdicts = [
         (subject, writer.schema_id, reader.schema_version, writer.schema_version, reads(reader, writer))

@@ -1,7 +1,8 @@
 """The schema registry: which schema each id stands for, and the versions of each subject."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -46,13 +47,17 @@ class SchemaRegistry:
         """Loads a stored ``schema_versions`` table; one that has not been written yet is empty."""
         return cls.from_table(table.read_parquet(_TABLE))
 
-    def for_topic(self, topic: str, version: int = 1) -> SchemaVersion:
-        """The schema that values of ``topic`` are written under."""
+    def for_topic(self, topic: str, version: int | None = None) -> SchemaVersion:
+        """A version of the schema for the values of ``topic``; by default the current one, which is the highest."""
         subject = subject_of(topic)
-        for entry in self.versions:
-            if (entry.subject, entry.schema_version) == (subject, version):
-                return entry
-        raise SchemaError(f"version {version} of subject {subject!r} is not registered")
+        found = [entry for entry in self.by_subject().get(subject, []) if version in (None, entry.schema_version)]
+        if not found:
+            raise SchemaError(f"version {version or 1} of subject {subject!r} is not registered")
+        return max(found, key=lambda entry: entry.schema_version)
+
+    def only(self, is_known: Callable[[SchemaVersion], bool]) -> "SchemaRegistry":
+        """The registry as one sees it who knows only some of its versions."""
+        return SchemaRegistry(filter(is_known, self.versions))
 
     def by_subject(self) -> dict[str, list[SchemaVersion]]:
         subjects: dict[str, list[SchemaVersion]] = {}
@@ -60,8 +65,9 @@ class SchemaRegistry:
             subjects.setdefault(entry.subject, []).append(entry)
         return subjects
 
-    def supported(self) -> dict[int, AvroType]:
-        """Parsed schemas by id. One that uses an unsupported type is left out and harms no other."""
+    @cached_property
+    def schemas(self) -> dict[int, AvroType]:
+        """Parsed schemas by id. A text that is not a valid schema is left out and harms no other."""
         schemas = {}
         for entry in self.versions:
             try:
@@ -71,7 +77,7 @@ class SchemaRegistry:
         return schemas
 
     def readable_by(self, reader: AvroType) -> dict[int, AvroType]:
-        return {schema_id: writer for schema_id, writer in self.supported().items() if reader.reads(writer)}
+        return {schema_id: writer for schema_id, writer in self.schemas.items() if reader.reads(writer)}
 
 
 def subject_of(topic: str) -> str:
