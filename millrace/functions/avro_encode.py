@@ -1,9 +1,13 @@
 """Avro binary encoding as column expressions built from the schema. No row leaves the JVM."""
 
+import struct
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.avro_schema import AvroType
+from millrace.errors import SchemaError
+from millrace.functions.avro_schema import AvroField, AvroType
 from millrace.functions.common import let, little_endian_bytes
 
 _ALL_BYTES = bytes(range(256))
@@ -12,31 +16,83 @@ _ALL_BYTES = bytes(range(256))
 _FLOAT_LAYOUTS = {"float": (8, 23), "double": (11, 52)}
 
 
-def encode_avro(value: Column, schema: AvroType) -> Column:
-    """The Avro body of ``value``. It is null if a field that the schema requires is null."""
-    match schema.kind:
-        case "null":
-            return F.lit(b"")
-        case "boolean":
+def encode_avro(value: Column, schema: AvroType, given: AvroType | None = None) -> Column:
+    """The Avro body of ``value``, or null if it cannot be written under ``schema``.
+
+    A value that has the shape of another schema, ``given``, fills the fields by name, and the others take their
+    defaults. The result is null if a required field is null or stays unfilled, or if a value does not fit its type.
+    A union takes its first branch that fits.
+    """
+    given = (given or schema).non_null
+    if given.kind in ("union", "map", "fixed"):
+        raise SchemaError(f"a column cannot hold the Avro type {given.kind}")
+    match schema.kind, given.kind:
+        case "union", _:
+            branches = enumerate(schema.branches)
+            return F.coalesce(*[F.concat(F.lit(_number(n)), encode_avro(value, kind, given)) for n, kind in branches])
+        case "null", _:
+            return F.when(value.isNull(), F.lit(b""))
+        case "boolean", "boolean":
             return _byte(value.cast("int"))
-        case "int" | "long":
-            return _varint(value.cast("long"))
-        case "float" | "double":
+        case "int" | "long", "int" | "long":
+            return _varint(value.try_cast(schema.kind).cast("long"))
+        case "float" | "double", "int" | "long" | "float" | "double":
             return _ieee_bytes(value.cast(schema.kind).cast("double"), *_FLOAT_LAYOUTS[schema.kind])
-        case "string" | "bytes":
+        case ("string", "string" | "enum") | ("bytes", "string" | "bytes"):
             return F.concat(_varint(F.octet_length(value).cast("long")), value.cast("binary"))
-        case "array":
-            items = _joined(F.transform(value, lambda item: encode_avro(item, schema.items)))
+        case "enum", "string" | "enum":
+            return _varint(F.nullifzero(F.array_position(F.lit(list(schema.symbols)), value)) - 1)
+        case "array", "array":
+            items = _joined(F.transform(value, lambda item: encode_avro(item, schema.items, given.items)))
             block = F.concat(_varint(F.array_size(value).cast("long")), items)
             return F.concat(F.when(F.array_size(value) == 0, F.lit(b"")).otherwise(block), F.lit(b"\0"))
+        case "record", "record":
+            return F.concat(F.lit(b""), *[_field(value, field, given) for field in schema.fields])
+    return F.lit(None).cast("binary")
+
+
+def _field(record: Column, field: AvroField, given: AvroType) -> Column:
+    if source := given.fields_by_name.get(field.name):
+        return encode_avro(record[field.name], field.type, source.type)
+    return F.lit(_constant(field.default, field.type) if field.has_default else None).cast("binary")
+
+
+def _constant(value: Any, schema: AvroType) -> bytes:
+    """The bytes of a default, which its schema gives as JSON."""
+    match schema.kind:
         case "union":
-            return F.coalesce(*[_branch(value, *numbered) for numbered in enumerate(schema.branches)])
-    return F.concat(F.lit(b""), *[encode_avro(value[field.name], field.type) for field in schema.fields])
+            index = next(n for n, branch in enumerate(schema.branches) if branch.admits(value))
+            return _number(index) + _constant(value, schema.branches[index])
+        case "record":
+            return b"".join(_constant(value.get(field.name, field.default), field.type) for field in schema.fields)
+        case "array" if value:
+            return _number(len(value)) + b"".join(_constant(item, schema.items) for item in value) + b"\0"
+        case "map" if value:
+            entries = (_sized(key.encode()) + _constant(item, schema.items) for key, item in value.items())
+            return _number(len(value)) + b"".join(entries) + b"\0"
+        case "array" | "map":
+            return b"\0"
+        case "string" | "bytes":
+            return _sized(value.encode("utf-8" if schema.kind == "string" else "latin-1"))
+        case "fixed":
+            return value.encode("latin-1")
+        case "enum":
+            return _number(schema.symbols.index(value))
+        case "int" | "long":
+            return _number(value)
+        case "null":
+            return b""
+    return struct.pack({"boolean": "?", "float": "<f", "double": "<d"}[schema.kind], value)
+
+
+def _number(value: int) -> bytes:
+    zigzag = (value << 1) ^ (value >> 63)
+    groups = [zigzag >> shift & 0x7F for shift in range(0, max(zigzag.bit_length(), 1), 7)]
+    return bytes([*(group | 0x80 for group in groups[:-1]), groups[-1]])
 
 
-def _branch(value: Column, index: int, branch: AvroType) -> Column:
-    applies = value.isNull() if branch.kind == "null" else value.isNotNull()
-    return F.when(applies, F.concat(F.lit(bytes([2 * index])), encode_avro(value, branch)))
+def _sized(data: bytes) -> bytes:
+    return _number(len(data)) + data
 
 
 def _byte(number: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from millrace.functions.avro_encode import encode_avro
+from millrace.functions.avro_schema import AvroType
 from millrace.functions.framing import framed
 from millrace.functions.json_encode import encode_json
 from millrace.operators.decoding import decode_json_users, decode_json_values
@@ -24,9 +25,9 @@ _LEGACY_ORDER = struct_of(orderId=STRING, userId=STRING, items=ArrayType(_LEGACY
 
 
 @cache
-def tagged_avro(version: SchemaVersion) -> Column:
-    """The ``record`` column as a framed Avro value under a registered schema."""
-    return framed(encode_avro(F.col("record"), version.schema), version.schema_id)
+def tagged_avro(version: SchemaVersion, given: AvroType | None = None) -> Column:
+    """The ``record`` column, in the shape of ``given`` if need be, as a framed value under a registered schema."""
+    return framed(encode_avro(F.col("record"), version.schema, given), version.schema_id)
 
 
 def json_users_to_avro(messages: DataFrame, version: SchemaVersion, topic: str) -> DataFrame:

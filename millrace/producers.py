@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace import avro
 from millrace.functions.json_encode import encode_json
 from millrace.functions.orders import submitted_order
 from millrace.functions.partitioners import scattered_partition
@@ -30,6 +31,8 @@ ORDER_HEADERS = {"myTestHeader": "header values are binary"}
 USER_HEADERS = {"Course": "messaging"}
 USER_KEY = "53"
 
+UNFIT = "does not fit the schema"
+
 
 class Published(NamedTuple):
     deliveries: DataFrame
@@ -61,8 +64,7 @@ def produce_orders(
 
 def ingest_users(user_inputs: DataFrame, folder: Folder) -> DataFrame:
     """Validates typed-in users and stores the accepted and the refused rows in separate subfolders."""
-    judged = validate_inputs(user_inputs).withColumn("accepted", F.col("outcome") == ACCEPTED)
-    return store(judged, folder, ["accepted"])
+    return _store_judged(validate_inputs(user_inputs), folder)
 
 
 def produce_users(
@@ -72,21 +74,28 @@ def produce_users(
     registry: SchemaRegistry,
     reports: Folder,
     key: Column | str = USER_KEY,
+    schema_version: int | None = None,
 ) -> Published:
-    """Publishes the well-formed rows as Avro under the topic's schema. ``key`` may refer to ``record``."""
+    """Publishes the well-formed rows as Avro. ``key`` may refer to ``record``.
+
+    They are written under ``schema_version`` of the topic's schema, or else under the current one. Fields that a
+    user lacks take their defaults, and a row that the schema cannot hold is refused.
+    """
     log.require(topic)
-    version = registry.for_topic(topic)
-    judged = ingest_users(user_inputs, reports)
+    value = tagged_avro(registry.for_topic(topic, schema_version), avro.USER)
+    is_unfit = (F.col("outcome") == ACCEPTED) & F.col("encoded").isNull()
+    encoded = validate_inputs(user_inputs).withColumn("encoded", value)
+    judged = _store_judged(encoded.withColumn("outcome", F.when(is_unfit, UNFIT).otherwise(F.col("outcome"))), reports)
     messages = envelopes(
         judged.where("accepted"),
         topic,
         key=F.lit(key),
-        value=tagged_avro(version),
+        value=F.col("encoded"),
         headers=USER_HEADERS,
         seq="input_seq",
         created_at="entered_at",
     )
-    return Published(log.publish(messages), judged.where("NOT accepted"))
+    return Published(log.publish(messages), judged.where("NOT accepted").drop("encoded"))
 
 
 def screen_by_topic(messages: DataFrame, log: TopicLog, reports: Folder) -> tuple[DataFrame, DataFrame]:
@@ -118,5 +127,9 @@ def backfill_orders(lines: DataFrame, history: DataFrame, log: TopicLog, topic:
     return Backfill(reconciled, log.publish(messages, order=LINE), bad_lines)
 
 
+def _store_judged(judged: DataFrame, folder: Folder) -> DataFrame:
+    return store(judged.withColumn("accepted", F.col("outcome") == ACCEPTED), folder, ["accepted"])
+
+
 def _continued(history: DataFrame, log: TopicLog) -> DataFrame:
     return history.select(*MESSAGE.names).unionByName(log.read().select(*MESSAGE.names))
