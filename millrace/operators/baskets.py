@@ -6,7 +6,7 @@ to be paired up. The few baskets set aside are then looked up for the pairs foun
 million products thus costs a million rows, unless most of its products are in larger ones still.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.common import floor_div
@@ -26,7 +26,7 @@ def frequent_pairs(orders: DataFrame, min_baskets: int) -> DataFrame:
     products = materialize(_frequent_products(members, min_baskets))
 
     active = lookup(members, products, ["product"]).where(~F.array_contains("set_aside", F.col("basket")))
-    pairs = materialize(_count_pairs(active))
+    pairs = materialize(_count_pairs(active).where(F.col("at_most") >= min_baskets).drop("at_most"))
     for side in ("a", "b"):
         pairs = lookup(pairs, products.toDF(*[f"{name}_{side}" for name in products.columns]), [f"product_{side}"])
 
@@ -66,15 +66,26 @@ def _frequent_products(members: DataFrame, min_baskets: int) -> DataFrame:
         .groupBy("product")
         .agg(F.collect_list("basket").alias("set_aside"))
     )
-    counts = members.groupBy("product").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    tallies = F.count("*").alias("baskets"), F.count_if(F.col("size") > BLOCK_PRODUCTS).alias("big_baskets")
+    counts = members.groupBy("product").agg(*tallies).where(F.col("baskets") >= min_baskets)
     return counts.join(set_aside, "product", "left").withColumn("set_aside", F.coalesce("set_aside", F.array()))
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
-    """Each product meets its basket's later products one block at a time, so no task gets a whole basket."""
+    """How often two products were ``paired``, and how many baskets they share ``at_most``.
+
+    Each product meets its basket's later products one block at a time, so no task gets a whole basket. A basket
+    that was not paired up can only be a big one of both products that one of them has set aside.
+    """
+
+    def side(name: str, block: Column) -> DataFrame:
+        facts = {"product": F.col("product"), "big": F.col("big_baskets"), "aside": F.array_size("set_aside")}
+        named = [fact.alias(f"{label}_{name}") for label, fact in facts.items()]
+        return members.select("basket", "size", block.alias("block"), *named)
+
     own_block = floor_div(F.col("place"), BLOCK_PRODUCTS)
     later_blocks = F.explode(F.sequence(own_block, floor_div(F.col("size") - 1, BLOCK_PRODUCTS)))
-    firsts = members.select("basket", later_blocks.alias("block"), F.col("product").alias("product_a"))
-    seconds = members.select("basket", own_block.alias("block"), F.col("product").alias("product_b"))
-    met = firsts.join(seconds, ["basket", "block"]).where(F.col("product_a") < F.col("product_b"))
-    return met.groupBy(*_PAIR).agg(F.count("*").alias("paired"))
+    met = side("a", later_blocks).join(side("b", own_block), ["basket", "size", "block"]).where("product_a < product_b")
+    big_left = F.max(F.least("big_a", "big_b")) - F.count_if(F.col("size") > BLOCK_PRODUCTS)
+    unpaired = F.least(big_left, F.max(F.col("aside_a") + F.col("aside_b")))
+    return met.groupBy(*_PAIR).agg(F.count("*").alias("paired"), (F.count("*") + unpaired).alias("at_most"))
