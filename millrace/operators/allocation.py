@@ -6,10 +6,13 @@ Each decision can depend on all earlier ones, but for most orders it does not. T
 * An order is certain to be rejected if it needs more than the filled orders have left.
 
 An order of the first kind leaves room for all before it, so its units can be taken off the stock out of
-turn. What remains are the orders near the point where one of their products runs out. A bounded number of
-the earliest is served one by one, and the rules are applied again until no order is left.
+turn. What remains are the orders near the point where one of their products runs out. They affect each other
+only through the *scarce* products, which they could use up. So they fall into independent queues, one per
+connected group of scarce products. The queues are served side by side, each for a bounded number of claims, and
+the rules are applied again until no order is left.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -18,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.limits import SERIAL_CLAIMS
+from millrace.limits import SERIAL_CLAIMS, shuffle_width
+from millrace.operators.components import connected_components
 from millrace.operators.joins import lookup
 from millrace.operators.ordered import numbered
 from millrace.operators.orders import REJECTED
@@ -26,6 +30,7 @@ from millrace.operators.stock import CONFIRMED, with_stock_position
 from millrace.sources.storage import materialize
 
 _CLAIM = ("order_seq", "product_id", "units")
+_SHRINKAGE_WORTH_A_PASS = 0.8
 
 
 class Allocation(NamedTuple):
@@ -38,13 +43,21 @@ def allocate(claims: DataFrame, stock: DataFrame) -> Allocation:
     claims = materialize(claims)
     undecided: DataFrame | None = claims.select(*_CLAIM)
     filled = []
+    limit, claims_before = SERIAL_CLAIMS.of(claims.sparkSession), math.inf
     while undecided is not None:
         certain, doubtful = _split_off_certain(undecided, stock)
+        filled.append(certain)
         stock = materialize(_without(stock, certain))
-        earliest, undecided = _split_off_earliest(materialize(_still_possible(doubtful, stock)))
-        served = materialize(_serve_in_turn(earliest))
-        stock = _without(stock, served)
-        filled += [certain, served]
+        possible = materialize(_still_possible(doubtful, stock))
+        claims_left = possible.count()
+        if limit < claims_left <= _SHRINKAGE_WORTH_A_PASS * claims_before:
+            undecided = possible.select(*_CLAIM)
+        else:
+            queues = queued(possible)
+            earliest, undecided = _split_off_earliest(queues, limit) if claims_left > limit else (queues, None)
+            filled.append(materialize(serve_queues(earliest)))
+            stock = _without(stock, filled[-1])
+        claims_before = claims_left
 
     taken = reduce(DataFrame.unionByName, filled).withColumnRenamed("units", "taken")
     orders = (
@@ -61,51 +74,61 @@ def allocate(claims: DataFrame, stock: DataFrame) -> Allocation:
     return Allocation(orders, stock)
 
 
-def _split_off_certain(claims: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame]:
-    fits = F.bool_and(F.col("claimed_units") <= F.col("stock_units")).over(Window.partitionBy("order_seq"))
-    judged = materialize(with_stock_position(claims, stock).select(*_CLAIM, fits.alias("fits")))
-    return judged.where("fits").drop("fits"), judged.where("NOT fits").drop("fits")
-
-
-def _still_possible(claims: DataFrame, stock: DataFrame) -> DataFrame:
-    """Claims of the orders that the stock could fill if they came first, with their ``stock_units``."""
-    stocked = lookup(claims, stock, ["product_id"], "left").fillna(0, "stock_units")
-    possible = F.bool_and(F.col("units") <= F.col("stock_units")).over(Window.partitionBy("order_seq"))
-    return stocked.withColumn("possible", possible).where("possible").drop("possible")
+def queued(claims: DataFrame) -> DataFrame:
+    """Adds ``queue`` to claims that have their ``stock_units``. An order without scarce products has its own."""
+    demand = claims.groupBy("product_id").agg((F.sum("units") > F.max("stock_units")).alias("is_scarce"))
+    scarce = demand.where("is_scarce").select("product_id", F.xxhash64("product_id").alias("scarce"))
+    first_scarce = F.min("scarce").over(Window.partitionBy("order_seq"))
+    marked = materialize(lookup(claims, scarce, ["product_id"], "left").withColumn("id", first_scarce))
+    groups = connected_components(marked.where("scarce != id").select("id", F.col("scarce").alias("root")))
+    queue = F.coalesce("root", "id", F.xxhash64("order_seq"))
+    return lookup(marked, groups, ["id"], "left").select(*claims.columns, queue.alias("queue"))
 
 
-def _split_off_earliest(claims: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """As many whole orders as one task may serve, and the later ones if there may be any."""
-    limit = SERIAL_CLAIMS.of(claims.sparkSession)
-    if claims.count() <= limit:
-        return claims, None
-    queue = numbered(claims.select("order_seq", F.lit(0).alias("queue")), ["queue"], ["order_seq"], "place")
-    last_seq = queue.where(F.col("place") < limit).agg(F.max("order_seq")).first()[0]
-    is_early = F.col("order_seq") <= last_seq
-    return claims.where(is_early), claims.where(~is_early).select(*_CLAIM)
-
-
-def _serve_in_turn(claims: DataFrame) -> DataFrame:
-    """The claims of those orders that are filled when they are served one after the other."""
+def serve_queues(claims: DataFrame) -> DataFrame:
+    """The claims of those orders that are filled when each queue's orders are served one after the other."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left: dict[str, int] = {}
+        current, left = None, {}
         for batch in batches:
             is_filled = []
-            for needs in batch["needs"].to_pylist():
+            for queue, needs in zip(batch["queue"].to_pylist(), batch["needs"].to_pylist(), strict=True):
+                if queue != current:
+                    current, left = queue, {}
                 after = {n["product_id"]: left.get(n["product_id"], n["stock_units"]) - n["units"] for n in needs}
                 is_filled.append(min(after.values()) >= 0)
                 if is_filled[-1]:
                     left.update(after)
             yield batch.filter(pa.array(is_filled, pa.bool_()))
 
-    need = F.struct("product_id", "units", "stock_units")
-    orders = claims.groupBy("order_seq").agg(F.collect_list(need).alias("needs"))
-    # One task is enough: _split_off_earliest has bounded the claims by SERIAL_CLAIMS.
-    in_turn = orders.repartition(1).sortWithinPartitions("order_seq")
+    needs = F.collect_list(F.struct("product_id", "units", "stock_units")).alias("needs")
+    orders = claims.repartition(shuffle_width(claims.sparkSession), "queue").groupBy("queue", "order_seq").agg(needs)
+    in_turn = orders.sortWithinPartitions("queue", "order_seq")
     return in_turn.mapInArrow(serve, orders.schema).select("order_seq", F.inline("needs")).select(*_CLAIM)
 
 
+def _split_off_certain(claims: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame]:
+    fits = F.bool_and(F.col("claimed_units") <= F.col("stock_units")).over(Window.partitionBy("order_seq"))
+    judged = materialize(with_stock_position(claims, stock).select(*_CLAIM, fits.alias("fits")))
+    return judged.where("fits").drop("fits"), judged.where("NOT fits").drop("fits")
+
+
+def _still_possible(claims: DataFrame, stock: DataFrame) -> DataFrame:
+    """Claims of the orders that the stock could fill if they came first, with their ``stock_units``."""
+    stocked = lookup(claims, stock, ["product_id"], "left").fillna(0, "stock_units")
+    possible = F.bool_and(F.col("units") <= F.col("stock_units")).over(Window.partitionBy("order_seq"))
+    return stocked.withColumn("possible", possible).where("possible").drop("possible")
+
+
+def _split_off_earliest(claims: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Of each queue the whole orders that begin within ``limit`` claims, and the later ones if there are any."""
+    places = materialize(numbered(materialize(claims), ["queue"], ["order_seq"], "place"))
+    is_early = F.min("place").over(Window.partitionBy("order_seq")) < limit
+    marked = materialize(places.withColumn("is_early", is_early))
+    later = marked.where("NOT is_early").select(*_CLAIM)
+    return marked.where("is_early"), None if later.isEmpty() else later
+
+
 def _without(stock: DataFrame, claims: DataFrame) -> DataFrame:
     taken = claims.where(F.col("units") > 0).select("product_id", (-F.col("units")).cast("long").alias("stock_units"))
     return stock.unionByName(taken).groupBy("product_id").agg(F.sum("stock_units").alias("stock_units"))
