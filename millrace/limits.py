@@ -24,9 +24,12 @@ SPLIT_ROWS = Limit("spark.millrace.splitRows", 50_000)
 BROADCAST_ROWS = Limit("spark.millrace.broadcastRows", 200_000)
 BROADCAST_BYTES = Limit("spark.millrace.broadcastBytes", 32 << 20)
 
-# The most stock claims that allocation serves one by one in a single task.
+# The most claims on one group of scarce products that allocation serves one by one in a pass.
 SERIAL_CLAIMS = Limit("spark.millrace.serialClaims", 1_000_000)
 
+# A stream takes files of at most this size in one batch, though always one file. The others wait their turn.
+TRIGGER_BYTES = Limit("spark.millrace.triggerBytes", 64 << 30)
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks that a shuffle is spread over."""

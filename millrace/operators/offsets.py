@@ -31,12 +31,14 @@ def end_offsets(log: DataFrame) -> DataFrame:
 
 
 def assign_offsets(messages: DataFrame, order: Sequence[str], ends: DataFrame | None = None) -> DataFrame:
-    """Numbers each partition's messages consecutively in ``order``, from its end offset or else from 0."""
-    counted = numbered(messages, PARTITION, order, "msg_offset")
+    """Numbers each partition's messages consecutively in ``order``, from its end offset or else from 0.
+
+    Each partition's rows come out in that order, within a task and from one task to the next.
+    """
     if ends is None:
-        return counted
-    offset = F.col("msg_offset") + F.coalesce("end_offset", F.lit(0))
-    return lookup(counted, ends, PARTITION, "left").withColumn("msg_offset", offset).drop("end_offset")
+        return numbered(messages, PARTITION, order, "msg_offset")
+    counted = numbered(lookup(messages, ends, PARTITION, "left"), PARTITION, order, "msg_offset")
+    return counted.withColumn("msg_offset", F.col("msg_offset") + F.zeroifnull("end_offset")).drop("end_offset")
 
 
 def mark_older_half(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ or not at all, and a repeated id is recognised. This needs one writer per table
 atomic folder renames.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from millrace.errors import CommitError
 from millrace.operators.sizing import estimated_bytes
 from millrace.schemas import LONG, struct_of
 from millrace.sources.settings_tables import literal_table
-from millrace.sources.storage import Folder
+from millrace.sources.storage import Folder, stream_reader
 
 BATCH = "batch"
 
@@ -64,32 +64,44 @@ class BatchTable(BatchFolder):
         self.schema = schema
         self.partition_by = list(partition_by)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Stores one batch, the next by default, and returns it as stored."""
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Stores one batch, the next by default, and returns its id."""
         writer = rows.to(self.schema).write.partitionBy(self.partition_by)
-        return self.read([self.commit(lambda staged: writer.parquet(staged.path), batch_id)])
+        return self.commit(lambda staged: writer.parquet(staged.path), batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Like :meth:`write`, but returns the batch as stored."""
+        return self.read([self.write(rows, batch_id)])
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are committed now."""
         return self.read_with_batch(batch_ids).drop(BATCH)
 
     def read_with_batch(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        schema = struct_of(self.schema, **{BATCH: LONG})
-        paths = [self.batch_folder(i).path for i in (self.batch_ids() if batch_ids is None else batch_ids)]
-        if not paths:
-            return literal_table(self.folder.spark, [], schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._scan([self.batch_folder(i) for i in (self.batch_ids() if batch_ids is None else batch_ids)])
+
+    def read_parts(self, numbers: Iterable[int], before: int | None = None) -> DataFrame:
+        """The rows that have one of ``numbers`` in the first column of ``partition_by``. No other file is listed."""
+        wanted = {f"{self.partition_by[0]}={number}" for number in numbers}
+        batches = map(self.batch_folder, self.batch_ids(before))
+        return self._scan([batch / name for batch in batches for name in batch.names() if name in wanted]).drop(BATCH)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest batch alone, for tables in which each batch replaces the one before."""
         return self.read(self.batch_ids(before)[-1:])
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_files: int | None = None) -> DataFrame:
         """Follows a table that is not divided into subfolders, from its first batch."""
-        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        reader = stream_reader(self.folder.spark, max_files).schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.folder.create().path)
 
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        schema = struct_of(self.schema, **{BATCH: LONG})
+        if not folders:
+            return literal_table(self.folder.spark, [], schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*[folder.path for folder in folders]).select(*schema.names)
+
 
 class KeyedTable:
     """A table with one row per key, kept up to date by merging batches of changes into it.
@@ -118,9 +130,9 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Applies a batch once. Ids must rise, and without ``combine`` a batch holds each key once."""
-        self.changes.append(self._one_per_key(rows) if self._combine else rows, batch_id)
+        self.changes.write(self._one_per_key(rows) if self._combine else rows, batch_id)
         if self._snapshot_is_due(*self._parts(batch_id + 1)):
-            self._snapshots.append(self.read(batch_id + 1), batch_id)
+            self._snapshots.write(self.read(batch_id + 1), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch ``before``."""

@@ -2,13 +2,16 @@
 
 import re
 import tempfile
+import time
 import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.errors import CommitError, SettingsError
+from millrace.limits import TRIGGER_BYTES
 from millrace.sources.settings_tables import literal_table
 
 
@@ -70,6 +73,19 @@ class Folder:
             file_system.rename(nested._hadoop[1], path)
         raise CommitError(f"could not publish {target.path}; is another writer active?")
 
+    def date_in_written_order(self) -> None:
+        """Gives the files of one write rising times in the order of their rows, since streams take files by age."""
+
+        def place(name: str) -> tuple[int, int]:
+            task, sequel = re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\..*", name).groups()
+            return int(task), int(sequel)
+
+        for name in sorted((name for name in self.names() if name.startswith("part-")), key=place):
+            file_system, path = (self / name)._hadoop
+            file_system.setTimes(path, time.time_ns() // 1_000_000, -1)
+            # File times have milliseconds, and no two may tie.
+            time.sleep(0.001)
+
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The Parquet table in this folder, which is empty if the folder has not been written yet."""
         if not self.exists():
@@ -105,6 +121,12 @@ class Folder:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """Reads files oldest first, ``max_files`` per batch or else up to ``TRIGGER_BYTES``. None is too old to count."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": TRIGGER_BYTES.of(spark)}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> Folder:
     """A fresh folder under ``spark.checkpoint.dir``, which all executors can reach."""
     context = spark.sparkContext

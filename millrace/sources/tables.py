@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.schemas import TABLES
 from millrace.sources.registry import SchemaRegistry
-from millrace.sources.storage import Folder
+from millrace.sources.storage import Folder, stream_reader
 
 
 class Tables:
@@ -25,14 +25,14 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         # A file stream accepts a single file only if it is named by a glob.
-        return self.spark.readStream.schema(TABLES[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return stream_reader(self.spark).schema(TABLES[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     def log(self, *topics: str) -> DataFrame:
         """The stored messages of ``topics``, or of all topics if none is named."""
         return of_topics(self.read("topic_log"), *topics)
 
     def subscribe(self, *topics: str) -> DataFrame:
-        """Like :meth:`log`, as a stream from the earliest offsets."""
+        """Like :meth:`log`, as a stream of all messages in no particular order. ``streaming.backlog`` keeps order."""
         return of_topics(self.stream("topic_log"), *topics)
 
     def registry(self) -> SchemaRegistry:

@@ -2,8 +2,6 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from millrace.errors import TopicError
 from millrace.functions.partitioners import Partitioner, choose_partition, crc32_partition, cyclic_partition
 from millrace.operators.joins import lookup
 from millrace.operators.offsets import assign_offsets, end_offsets
-from millrace.schemas import INT, LONG, MESSAGE, STRING, struct_of
+from millrace.schemas import INT, LONG, MESSAGE, PARTITION, POSITION, STRING, struct_of
 from millrace.sources.batch_table import BatchFolder, BatchTable
 from millrace.sources.settings_tables import literal_table, load_settings_rows
 from millrace.sources.storage import Folder
@@ -24,13 +22,9 @@ STORED_MESSAGE = struct_of(MESSAGE, send_seq=LONG)
 _TOPICS = struct_of(topic=STRING, partition_count=INT)
 _ENDS = struct_of(topic=STRING, partition_no=INT, end_offset=LONG)
 _CATALOG_FILE = "catalog.json"
-_ENDS_FILE = "_end_offsets.json"
 
-
-@dataclass
-class _Catalog:
-    partition_counts: dict[str, int]
-    start_offsets: list[tuple[str, int, int]]
+# Readers of a batch pass over names that begin with an underscore.
+_ENDS_TABLE = "_ends/table"
 
 
 class TopicLog:
@@ -52,23 +46,26 @@ class TopicLog:
         A log that continues an older one, ``after``, starts each partition at that log's end.
         """
         log = cls(folder)
-        catalog = log._catalog()
+        counts = log._partition_counts()
         for topic, count in topics.items():
-            if count < 1 or catalog.partition_counts.get(topic, count) != count:
+            if count < 1 or counts.get(topic, count) != count:
                 raise TopicError(f"topic {topic!r} cannot have {count} partitions")
-        if after is not None and not catalog.partition_counts:
-            catalog.start_offsets = _load_ends(after)
-        if topics.keys() - catalog.partition_counts.keys():
-            catalog.partition_counts.update(topics)
-            log._catalogs.commit(lambda staged: staged.write_text(_CATALOG_FILE, json.dumps(asdict(catalog))))
+
+        def write(staged: Folder) -> None:
+            staged.write_text(_CATALOG_FILE, json.dumps({**counts, **topics}))
+            if after is not None and not counts:
+                end_offsets(after).write.parquet((staged / _ENDS_TABLE).path)
+
+        if topics.keys() - counts.keys():
+            log._catalogs.commit(write)
         return log
 
     def topics(self) -> DataFrame:
         """``topic`` and ``partition_count`` of every topic."""
-        return literal_table(self.folder.spark, self._catalog().partition_counts.items(), _TOPICS)
+        return literal_table(self.folder.spark, self._partition_counts().items(), _TOPICS)
 
     def require(self, *topics: str) -> None:
-        missing = sorted(set(topics) - self._catalog().partition_counts.keys())
+        missing = sorted(set(topics) - self._partition_counts().keys())
         if missing:
             raise TopicError(f"no such topic in {self.folder.path}: {', '.join(missing)}")
 
@@ -76,7 +73,7 @@ class TopicLog:
         return of_topics(self._messages.read(), *topics)
 
     def subscribe(self, *topics: str) -> DataFrame:
-        """A stream of the messages of ``topics``, from the earliest offsets."""
+        """A stream of the messages of ``topics``, from the earliest offsets and each partition in order."""
         self.require(*topics)
         return of_topics(self._messages.stream(), *topics)
 
@@ -96,14 +93,14 @@ class TopicLog:
         """
 
         def write(staged: Folder) -> None:
-            spark, ends = self.folder.spark, self._ends()
+            ends = self._ends()
             partition = choose_partition(F.col("msg_key"), F.col("send_seq"), F.col("partition_count"), keyed, keyless)
             routed = self._checked(messages).withColumn("partition_no", partition)
-            placed = assign_offsets(routed, order, literal_table(spark, ends, _ENDS))
-            placed.to(STORED_MESSAGE).write.parquet(staged.path)
-            moved = _load_ends(staged.read_parquet(MESSAGE))
-            newest = {tuple(end[:2]): end for end in [*ends, *moved]}
-            staged.write_text(_ENDS_FILE, json.dumps(list(newest.values())))
+            assign_offsets(routed, order, ends).to(STORED_MESSAGE).write.parquet(staged.path)
+            staged.date_in_written_order()
+            last_before = ends.select(*PARTITION, (F.col("end_offset") - 1).alias("msg_offset"))
+            positions = staged.read_parquet(MESSAGE).select(*POSITION).unionByName(last_before)
+            end_offsets(positions).write.parquet((staged / _ENDS_TABLE).path)
 
         return self._messages.read([self._messages.commit(write, batch_id)])
 
@@ -115,24 +112,17 @@ class TopicLog:
         configured = lookup(ordered, self.topics(), ["topic"], "left")
         return configured.withColumn("partition_count", F.coalesce("partition_count", no_topic))
 
-    def _catalog(self) -> _Catalog:
-        stored = _newest_json(self._catalogs, _CATALOG_FILE)
-        return _Catalog(**stored) if stored else _Catalog({}, [])
+    def _partition_counts(self) -> dict[str, int]:
+        versions = self._catalogs.batch_ids()
+        return json.loads(self._catalogs.batch_folder(versions[-1]).read_text(_CATALOG_FILE)) if versions else {}
 
-    def _ends(self) -> list[tuple[str, int, int]]:
-        return _newest_json(self._messages, _ENDS_FILE) or self._catalog().start_offsets
+    def _ends(self) -> DataFrame:
+        """As the newest append left them, or else as the log was created."""
+        appends = self._messages.batch_ids()
+        holder = self._messages.batch_folder(appends[-1]) if appends else self._catalogs.batch_folder(0)
+        return (holder / _ENDS_TABLE).read_parquet(_ENDS)
 
 
 def partition_counts(topic_configs: DataFrame) -> dict[str, int]:
     """The ``topics`` argument of :meth:`TopicLog.create`, from a table of topic configs."""
     return dict(load_settings_rows(topic_configs.select(*_TOPICS.names), "topics"))
-
-
-def _newest_json(batches: BatchFolder, file_name: str) -> Any:
-    """The content of a file of the newest batch, or None if there is no batch yet."""
-    batch_ids = batches.batch_ids()
-    return json.loads(batches.batch_folder(batch_ids[-1]).read_text(file_name)) if batch_ids else None
-
-
-def _load_ends(log: DataFrame) -> list[tuple[str, int, int]]:
-    return [tuple(row) for row in load_settings_rows(end_offsets(log), "log partitions")]

@@ -104,15 +104,19 @@ class BatchwiseJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handles one batch. It may be called again with the same batch after a failure at any point."""
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """What :meth:`process` gets of a batch, and all that is cached for it."""
+        return batch
+
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process_cached)
 
     def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(self.reduce(batch)) as reduced:
             if self.output_mode != "append":
                 # State advances only if the batch is computed, even when every write is skipped as a repeat.
-                batch.count()
-            self.process(batch, batch_id)
+                reduced.count()
+            self.process(reduced, batch_id)
 
 
 class SnapshotJob(BatchwiseJob):
@@ -128,7 +132,7 @@ class SnapshotJob(BatchwiseJob):
         return self._snapshots.latest()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._snapshots.append(batch, batch_id)
+        self._snapshots.write(batch, batch_id)
 
 
 def catch_up_together(*jobs: StreamJob) -> None:

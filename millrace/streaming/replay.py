@@ -1,18 +1,21 @@
 """Feeding stored history to streaming jobs in installments, with a stop and a restart between them."""
 
+import math
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from millrace.functions.common import midpoint
-from millrace.operators.offsets import mark_older_half
-from millrace.operators.sizing import spread
+from millrace.limits import TRIGGER_BYTES
+from millrace.operators.joins import lookup
+from millrace.operators.sizing import estimated_bytes, spread
+from millrace.schemas import PARTITION
 from millrace.sources.batch_table import BatchTable
 from millrace.sources.storage import work_folder
 
 _INSTALLMENT = "installment"
+_ANY_NUMBER_OF_FILES = 2**31 - 1
 
 
 class Resumable(Protocol):
@@ -31,21 +34,21 @@ class Replay:
 
     @classmethod
     def in_order_of(cls, rows: DataFrame, column: str) -> "Replay":
-        """Two installments, divided at the middle of the range of a number or time column without nulls."""
+        """Installments that divide the range of a number or time column without nulls into equal parts."""
         is_time = isinstance(rows.schema[column].dataType, TimestampType)
         value = F.unix_micros(column) if is_time else F.col(column)
-        middle = rows.agg(midpoint(F.min(value), F.max(value))).scalar()
-        return cls(rows.withColumn(_INSTALLMENT, (value > middle).cast("int")))
+        return cls(rows.withColumn(_INSTALLMENT, _part_of_range(value, rows.agg(_range_of(value)).scalar(), rows)))
 
     @classmethod
     def in_offset_order(cls, log: DataFrame) -> "Replay":
-        """Two installments: the older half of every partition, then the newer."""
-        marked = mark_older_half(log)
-        return cls(marked.select(*log.columns, (~F.col("in_older_half")).cast("int").alias(_INSTALLMENT)))
+        """Installments that divide the offset range of every partition into equal parts."""
+        offset = F.col("msg_offset")
+        ranged = lookup(log, log.groupBy(*PARTITION).agg(_range_of(offset).alias("range")), PARTITION)
+        return cls(ranged.select(*log.columns, _part_of_range(offset, F.col("range"), log).alias(_INSTALLMENT)))
 
     def stream(self) -> DataFrame:
-        """The installments released so far, and then each further one."""
-        return self._inbox.stream()
+        """The installments released so far, and then each further one. No batch takes part of an installment."""
+        return self._inbox.stream(_ANY_NUMBER_OF_FILES)
 
     def release(self) -> bool:
         """Makes the next installment visible. False if none is left."""
@@ -60,3 +63,14 @@ class Replay:
         while self.release():
             job.catch_up()
         return job.read()
+
+
+def _range_of(value: Column) -> Column:
+    low = F.min(value).cast("decimal(20, 0)")
+    return F.struct(low.alias("low"), (F.max(value) - low + 1).alias("width"))
+
+
+def _part_of_range(value: Column, bounds: Column, rows: DataFrame) -> Column:
+    """There are two parts, or as many as it takes for ``rows`` to have ``TRIGGER_BYTES`` in each on average."""
+    parts = max(2, math.ceil(estimated_bytes(rows) / TRIGGER_BYTES.of(rows.sparkSession)))
+    return F.call_function("div", (value - bounds["low"]) * parts, bounds["width"])
