@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from millrace.functions.orders import wanted_items
-from millrace.operators.joins import narrowed
 from millrace.operators.ordered import first_per_key, running, total
 from millrace.operators.orders import ORDERED
 from millrace.schemas import TOPIC_ORDER
@@ -38,14 +37,13 @@ def order_claims(orders: DataFrame, items: str = "order_items") -> DataFrame:
     return listed.groupBy(*kept, "product_id").agg(units.alias("units"))
 
 
-def with_stock_position(claims: DataFrame, stock: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_stock_position(claims: DataFrame, stock: DataFrame) -> DataFrame:
     """Adds the product's ``stock_units``, and ``claimed_units``: all claims on it up to and including this one.
 
-    ``earlier`` holds the ``units`` per product that were claimed before any of ``claims``. Stock and earlier
-    claims enter each product's sequence as its first rows, so a hot product is never a join key.
+    ``stock`` may also hold the ``units`` that were claimed before any of ``claims``. It enters each product's
+    sequence as its first row, so a hot product is never a join key.
     """
-    openings = stock if earlier is None else stock.unionByName(earlier, allowMissingColumns=True)
-    entries = claims.unionByName(narrowed(openings, claims, ["product_id"]), allowMissingColumns=True)
+    entries = claims.unionByName(stock, allowMissingColumns=True)
     ledger = running(entries, ["product_id"], ["order_seq"], stocked=total("stock_units"), claimed=total("units"))
     return ledger.where(F.col("order_seq").isNotNull()).select(
         *claims.columns,
@@ -54,23 +52,23 @@ def with_stock_position(claims: DataFrame, stock: DataFrame, earlier: DataFrame
     )
 
 
-def check_orders(claims: DataFrame, stock: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def check_orders(claims: DataFrame, stock: DataFrame) -> DataFrame:
     """Per order, its ``short_products`` and ``status``. A backordered order keeps its place in the queue."""
     order_columns = claims.drop("product_id", "units").columns
     short = F.count_if(F.col("claimed_units") > F.col("stock_units"))
     return (
-        with_stock_position(claims, stock, earlier)
+        with_stock_position(claims, stock)
         .groupBy(*order_columns)
         .agg(short.cast("int").alias("short_products"))
         .withColumn("status", F.when(F.col("short_products") == 0, CONFIRMED).otherwise(BACKORDERED))
     )
 
 
-def selling_out(claims: DataFrame, stock: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def selling_out(claims: DataFrame, stock: DataFrame) -> DataFrame:
     """For each product, the claim at which ``claimed_units`` first reaches its stock. Past 64 bits that is null."""
     claimed_before = F.col("claimed_units") - F.col("units")
     was_open = (claimed_before == 0) | (claimed_before < F.col("stock_units"))
-    positioned = with_stock_position(claims.where(F.col("units") > 0), stock, earlier)
+    positioned = with_stock_position(claims.where(F.col("units") > 0), stock)
     crossing = positioned.where(was_open & (F.col("claimed_units") >= F.col("stock_units")))
     return crossing.withColumn("claimed_units", F.col("claimed_units").try_cast("long"))
 

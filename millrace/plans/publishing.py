@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import avro
 from millrace.functions.common import is_filled, midpoint
 from millrace.functions.envelope import header_map, header_text, message_id
 from millrace.functions.json_encode import encode_json
 from millrace.functions.orders import order_summary, submitted_order
 from millrace.functions.partitioners import choose_partition, cyclic_partition, scattered_partition
 from millrace.operators import delivery
-from millrace.operators.decoding import decode_json_values
+from millrace.operators.decoding import decode_framed_avro, decode_json_values
 from millrace.operators.joins import lookup
 from millrace.operators.offsets import assign_offsets, end_offsets
+from millrace.plans.moments import SECOND_WEEK
 from millrace.producers import ingest_users, produce_orders, produce_users, republish_outbox, screen_by_topic
 from millrace.schemas import ORDER, POSITION
 from millrace.sources.storage import materialize, work_folder
 from millrace.sources.tables import Tables
 from millrace.sources.topic_log import TopicLog, partition_counts
-from millrace.streaming.dedup import dedup_id, drop_resends
-from millrace.streaming.job import AppendJob
+from millrace.streaming.dedup import ResendFilter, dedup_id
 from millrace.streaming.replay import Replay
 
 
@@ -45,7 +46,8 @@ def user_avro_produce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the well-formed typed-in users as keyed, schema-tagged Avro after the stored ones."""
     tables, home = Tables(spark, data_dir), work_folder(spark, "user-producer")
     log = TopicLog.create(home / "log", {"users": 3}, after=tables.log("users"))
-    published = produce_users(tables.read("user_inputs"), log, "users", tables.registry(), home / "inputs")
+    inputs = tables.read("user_inputs")
+    published = produce_users(inputs, log, "users", tables.registry(), home / "inputs", schema_version=1)
     return published.deliveries.select(
         F.col("send_seq").alias("input_seq"),
         "partition_no",
@@ -56,6 +58,19 @@ def user_avro_produce(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_schema_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes users before and after newer schemas are registered, and reads the mixed topic back as Users."""
+    tables, home = Tables(spark, data_dir), work_folder(spark, "rollout")
+    log, registry = TopicLog.create(home / "log", {"users": 3}), tables.registry()
+    before_rollout = registry.only(lambda entry: entry.schema_version == 1)
+    in_first_week = F.col("entered_at") < SECOND_WEEK
+    for entered, known in ((in_first_week, before_rollout), (~in_first_week, registry)):
+        produce_users(tables.read("user_inputs").where(entered), log, "users", known, home / "inputs")
+    value_hex = F.hex("msg_value").alias("value_hex")
+    read_back = decode_framed_avro(log.read("users"), registry, avro.USER)
+    return read_back.select(F.col("send_seq").alias("input_seq"), "msg_offset", "schema_id", value_hex, "record.*")
+
+
 def users_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates typed-in users in bulk: accepted rows go to a typed table, the rest aside with a reason."""
     judged = ingest_users(Tables(spark, data_dir).read("user_inputs"), work_folder(spark, "user-inputs"))
@@ -100,7 +115,7 @@ def duplicate_sends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes each sent message on once although producers resend, also across a restart."""
     replay = Replay.in_order_of(Tables(spark, data_dir).log(), "created_at")
-    passed = replay.feed(AppendJob(drop_resends(replay.stream()), work_folder(spark, "dedup")))
+    passed = replay.feed(ResendFilter(replay.stream(), work_folder(spark, "dedup")))
     return passed.select("topic", dedup_id().alias("dedup_id"), "partition_no", "msg_offset")
 
 

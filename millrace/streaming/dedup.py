@@ -1,4 +1,4 @@
-"""Removing repeats from streams, however late they come. State holds one row per id and never expires."""
+"""Removing repeats from streams, however late they come. State holds a count per id and never expires."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.envelope import message_id
-
-# The copies of one id are first thinned out in up to this many tasks. Changing it needs a new checkpoint.
-_DEDUP_SALTS = 256
+from millrace.sources.batch_table import BatchTable
+from millrace.sources.storage import Folder
+from millrace.streaming.job import BatchwiseJob
 
 
 def dedup_id() -> Column:
@@ -17,35 +17,53 @@ def dedup_id() -> Column:
     return F.coalesce(F.concat(F.lit("id:"), F.nullif(message_id(), F.lit(""))), by_position)
 
 
-def drop_resends(messages: DataFrame) -> DataFrame:
-    """Passes one message per topic and :func:`dedup_id`.
+class FirstArrivalJob(BatchwiseJob):
+    """A job that processes one row per id: the first in ``order`` of the batch in which the id first turns up.
+
+    ``dropDuplicates`` would keep any one of that batch's rows, and would send all copies of an id to one task. Here
+    the state is a count per id. An id is new if the batch holds all its arrivals, and one aggregate, which combines
+    rows before its shuffle, tells that and picks the row. So payloads move once and never enter the state.
 
-    ``dropDuplicates`` does not combine rows before its shuffle, so a producer stuck in a resend loop would
-    flood one task. A salted pass in front of it lets only a bounded number of copies through.
+    With ``corrections``, a later row is processed too if it precedes all before it in ``order``. It is not ``is_new``.
     """
-    salt = F.pmod(F.hash("partition_no", "msg_offset"), F.lit(_DEDUP_SALTS))
-    tagged = messages.withColumns({"dedup_id": dedup_id(), "salt": salt})
-    thinned = tagged.dropDuplicates(["topic", "dedup_id", "salt"])
-    return thinned.dropDuplicates(["topic", "dedup_id"]).select(*messages.columns)
 
+    output_mode = "update"
 
-def first_per_order(rows: DataFrame, order: Sequence[str] = ("order_seq",)) -> DataFrame:
-    """Passes a row on when it is the first of its ``order_id`` so far. Needs update mode.
+    def __init__(
+        self, rows: DataFrame, home: Folder, ids: Sequence[str], order: Sequence[str], corrections: bool = False
+    ):
+        earliest = F.min(F.struct(*order)) if corrections else F.lit(None)
+        tallies = rows.groupBy(*ids).agg(F.count("*").alias("arrivals"), earliest.alias("earliest"))
+        super().__init__(rows.unionByName(tallies, allowMissingColumns=True), home)
+        self._ids, self._order = ids, order
+        self._payload = [name for name in rows.columns if name not in ids]
 
-    If the stream arrives in ``order``, that is exactly one row per id; otherwise a late row that belongs
-    first is passed on as well. Rows without an id are dropped.
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        place = F.when(F.col("arrivals").isNull(), F.struct(*self._order))
+        per_id = batch.groupBy(*self._ids).agg(
+            F.min_by(F.struct(*self._payload), place).alias("first"),
+            (F.count(place) == F.max("arrivals")).alias("is_new"),
+            (F.min(place) == F.min("earliest")).alias("is_earliest"),
+        )
+        return per_id.where("is_new OR is_earliest").select(*self._ids, "first.*", "is_new")
 
-    ``dropDuplicates`` would keep any one of a batch's rows. An aggregate keeps the first instead, stamped
-    with its batch's time, so that it is passed on only in the batch that it arrived in.
-    """
-    stamped = F.struct(*[name for name in rows.columns if name != "order_id"], "batch_at")
-    # Spark 4.1 cannot cache a batch that was grouped by an unchanged source column, hence the coalesce.
-    keyed = rows.withColumn("order_id", F.coalesce("order_id", F.lit(""))).where(F.col("order_id") != "")
-    return (
-        keyed.withColumn("batch_at", F.current_timestamp())
-        .groupBy("order_id")
-        .agg(F.min_by(stamped, F.struct(*order)).alias("first"))
-        .where(F.col("first.batch_at") == F.current_timestamp())
-        .select("order_id", "first.*")
-        .select(*rows.columns)
-    )
+
+class NewOrderJob(FirstArrivalJob):
+    """A job that processes the first submission of each order id. Orders must arrive in ``order_seq`` order."""
+
+    def __init__(self, orders: DataFrame, home: Folder):
+        super().__init__(orders.where(F.col("order_id") != ""), home, ["order_id"], ["order_seq"])
+
+
+class ResendFilter(FirstArrivalJob):
+    """Stores one message per topic and :func:`dedup_id`, unchanged."""
+
+    def __init__(self, messages: DataFrame, home: Folder):
+        super().__init__(messages.withColumn("id", dedup_id()), home, ["topic", "id"], ["partition_no", "msg_offset"])
+        self._passed = BatchTable(home / "output", messages.schema)
+
+    def read(self) -> DataFrame:
+        return self._passed.read()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._passed.write(batch, batch_id)

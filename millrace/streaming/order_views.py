@@ -1,17 +1,20 @@
 """Tables kept from the ``orders`` and ``order_events`` topics. Arrival order never matters to them."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import micros, micros_between, utc_date
+from millrace.functions.times import HOUR, micros, micros_between, period_no, utc_date
+from millrace.limits import shuffle_width
 from millrace.operators.decoding import decode_json_values
 from millrace.operators.joins import lookup, salted_join
 from millrace.operators.ordered import as_of, lowest
 from millrace.operators.orders import COMPLETED, REJECTED, STAGES, STATUS_FIELDS, stage_no, valid_events, valid_orders
 from millrace.operators.users import preferred_contacts, with_contact
 from millrace.schemas import (
+    BOOLEAN,
     DATE,
     DOUBLE,
     INT,
@@ -27,8 +30,9 @@ from millrace.schemas import (
     struct_of,
 )
 from millrace.sources.batch_table import BatchTable, KeyedTable
+from millrace.sources.settings_tables import load_settings_rows
 from millrace.sources.storage import Folder, materialize
-from millrace.streaming.dedup import first_per_order
+from millrace.streaming.dedup import FirstArrivalJob
 from millrace.streaming.job import BatchwiseJob
 
 _SKIPPED = struct_of(MESSAGE[: len(POSITION)], fault=STRING)
@@ -67,39 +71,40 @@ class OrderStore(BatchwiseJob):
         return known.select("order_id", "version.*", "messages", status).drop(*TOPIC_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.skipped.append(batch.where(F.col("fault").isNotNull()), batch_id)
+        self.skipped.write(batch.where(F.col("fault").isNotNull()), batch_id)
         self._table.merge(batch.where(F.col("order_id") != ""), batch_id)
 
 
-class OrderNotices(BatchwiseJob):
+class OrderNotices(FirstArrivalJob):
     """One notice per completed order, for its earliest "completed" event.
 
-    A repeated announcement writes nothing. Notices are keyed by order, so an earlier event that turns up late
-    corrects the notice and adds none. Contacts are read once, when the job is made.
+    A sender follows ``outbox``, which gets one row per order and never a second. An earlier event that turns up late
+    corrects only the record that :meth:`read` returns. Contacts are read once, when the job is made.
     """
 
-    output_mode = "update"
-
     def __init__(self, event_messages: DataFrame, user_contacts: DataFrame, home: Folder):
         completions = valid_events(event_messages, STATUS_FIELDS).where(F.col("status") == COMPLETED)
-        earliest = first_per_order(completions.select("order_id", "user_id", *TOPIC_ORDER), TOPIC_ORDER)
-        super().__init__(earliest.select("order_id", "user_id", F.col("created_at").alias("completed_at")), home)
+        rows = completions.select("order_id", "user_id", *TOPIC_ORDER)
+        super().__init__(rows, home, ["order_id"], TOPIC_ORDER, corrections=True)
         self._contacts = materialize(preferred_contacts(user_contacts))
-        self.notices = KeyedTable(home / "notices", _NOTICES, ["order_id"])
+        self.outbox = BatchTable(home / "outbox", _NOTICES)
+        self.notices = KeyedTable(home / "notices", struct_of(_NOTICES, is_new=BOOLEAN), ["order_id"])
 
     def read(self) -> DataFrame:
-        return self.notices.read()
+        return self.notices.read().drop("is_new")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.notices.merge(with_contact(batch, self._contacts), batch_id)
+        addressed = with_contact(batch.withColumnRenamed("created_at", "completed_at"), self._contacts)
+        self.notices.merge(addressed, batch_id)
+        self.outbox.write(self.notices.changes.read([batch_id]).where("is_new"), batch_id)
 
 
 class OrderTimeouts(BatchwiseJob):
     """Each order message's first final answer, or "timed_out" if none came within ``patience``.
 
     A stream-stream join would pair every message of an order id with every answer, and would need a
-    watermark that drops late rows. Here both sides are kept in a table, and a batch is matched by an as-of
-    scan with the stored rows that have its ids and lie near it in time.
+    watermark that drops late rows. Here both sides are kept in a table with a folder per hour, and a batch is
+    matched by an as-of scan with the stored rows that have its ids, from the hours that it touches or borders on.
     """
 
     def __init__(self, order_messages: DataFrame, event_messages: DataFrame, home: Folder, patience: timedelta):
@@ -107,9 +112,10 @@ class OrderTimeouts(BatchwiseJob):
         finals = valid_events(event_messages, STATUS_FIELDS).where(F.col("status").isin(COMPLETED, REJECTED))
         # "completed" sorts before "rejected", so it wins a tie in time.
         answers = finals.select("order_id", "created_at", F.struct("created_at", "status").alias("answer"))
-        super().__init__(placements.unionByName(answers, allowMissingColumns=True), home)
+        both = placements.unionByName(answers, allowMissingColumns=True)
+        super().__init__(both.withColumn("hour", period_no("created_at", HOUR)), home)
         self._patience = patience
-        self._seen = BatchTable(home / "seen", self.stream.schema)
+        self._seen = BatchTable(home / "seen", self.stream.schema, ["hour"])
         self._outcomes = KeyedTable(home / "outcomes", _ANSWERS, _PLACEMENT.names, {"first_answer": F.min})
 
     def read(self) -> DataFrame:
@@ -124,9 +130,10 @@ class OrderTimeouts(BatchwiseJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self._seen.append(batch, batch_id)
-        if earlier_batches := self._seen.batch_ids(before=batch_id):
-            rows = rows.unionByName(self._related(self._seen.read(earlier_batches), rows))
+        # Ranges put an ordinary hour into one file, and divide a crowded one among tasks.
+        by_hour = batch.repartitionByRange(shuffle_width(batch.sparkSession), "hour", F.hash(*batch.columns))
+        self._seen.write(by_hour, batch_id)
+        rows = batch.unionByName(self.related(batch, batch_id)) if self._seen.batch_ids(before=batch_id) else batch
         is_answer = F.col("answer").isNotNull()
         matched = as_of(
             rows.where(~is_answer).drop("answer"),
@@ -138,11 +145,12 @@ class OrderTimeouts(BatchwiseJob):
         )
         self._outcomes.merge(matched, batch_id)
 
-    def _related(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
-        moment, reach = F.unix_micros("created_at"), micros(self._patience)
-        bounds = batch.agg(F.min(moment) - reach, F.max(moment) + reach).first()
-        start, end = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-        nearby = earlier.where(F.col("created_at").between(start, end))
+    def related(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier rows that could match the batch. Its hours are few, since they follow the calendar."""
+        reach = math.ceil(self._patience / HOUR)
+        touched = load_settings_rows(batch.select("hour").distinct(), "hours in one batch")
+        hours = {row.hour + step for row in touched for step in range(-reach, reach + 1)}
+        nearby = self._seen.read_parts(hours, before=batch_id)
         return salted_join(nearby, batch.select("order_id").distinct(), ["order_id"], "semi")
 
 

@@ -1,5 +1,7 @@
 """Live sales figures from the web server's orders, which must arrive in ``order_seq`` order."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,31 +9,43 @@ from pyspark.sql import functions as F
 
 from millrace.functions.common import is_filled
 from millrace.functions.times import interval
-from millrace.operators.stock import order_claims, selling_out
+from millrace.operators.joins import narrowed
+from millrace.operators.stock import CLAIM_UNITS, order_claims, selling_out
 from millrace.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from millrace.sources.batch_table import BatchTable, KeyedTable
 from millrace.sources.storage import Folder
-from millrace.streaming.dedup import first_per_order
-from millrace.streaming.job import BatchwiseJob, cached
+from millrace.streaming.dedup import NewOrderJob
+from millrace.streaming.job import cached
 
+_CLAIMED = struct_of(product_id=STRING, units=CLAIM_UNITS)
 _WINDOWS = struct_of(window_start=TIMESTAMP, orders=LONG, revenue=DOUBLE, largest_total=DOUBLE, guest_orders=LONG)
 _ALERTS = struct_of(
     product_id=STRING, stock_units=LONG, claimed_units=LONG, order_seq=LONG, order_id=STRING, placed_at=TIMESTAMP
 )
 
 
-def claimed_units_table(folder: Folder) -> KeyedTable:
-    """The ``units`` of each product that the orders of all batches so far have claimed."""
-    return KeyedTable(folder, struct_of(product_id=STRING, units=LONG), ["product_id"], {"units": F.sum})
+class ClaimLedger:
+    """The opening ``stock`` of each product, and the ``units`` that the orders of all batches so far have claimed."""
 
+    def __init__(self, folder: Folder, stock: DataFrame):
+        self._stock = stock
+        self._claimed = KeyedTable(folder, _CLAIMED, ["product_id"], {"units": F.sum})
+
+    @contextmanager
+    def entering(self, orders: DataFrame, batch_id: int, items: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Gives a batch's claims and the balances of their products before it, computed once; then adds the claims."""
+        with cached(order_claims(orders, items)) as claims:
+            entries = self._stock.unionByName(self._claimed.read(before=batch_id), allowMissingColumns=True)
+            with cached(narrowed(entries, claims, ["product_id"])) as balances:
+                yield claims, balances
+            self._claimed.merge(claims, batch_id)
 
-class RevenueWindows(BatchwiseJob):
-    """Orders and revenue in sliding windows over ``placed_at``. An order counts once, however late it is."""
 
-    output_mode = "update"
+class RevenueWindows(NewOrderJob):
+    """Orders and revenue in sliding windows over ``placed_at``. An order counts once, however late it is."""
 
     def __init__(self, web_orders: DataFrame, home: Folder, length: timedelta, step: timedelta):
-        super().__init__(first_per_order(web_orders.drop("order_items")), home)
+        super().__init__(web_orders.drop("order_items"), home)
         self._window = F.window("placed_at", interval(length), interval(step))
         combine = {"orders": F.sum, "revenue": F.sum, "largest_total": F.max, "guest_orders": F.sum}
         self._windows = KeyedTable(home / "windows", _WINDOWS, ["window_start"], combine)
@@ -51,21 +65,17 @@ class RevenueWindows(BatchwiseJob):
         self._windows.merge(contributions, batch_id)
 
 
-class SoldOutAlerts(BatchwiseJob):
+class SoldOutAlerts(NewOrderJob):
     """One alert per product, at the order whose claim uses up its ``stock``."""
 
-    output_mode = "update"
-
     def __init__(self, web_orders: DataFrame, stock: DataFrame, home: Folder):
-        super().__init__(first_per_order(web_orders.select("order_id", "order_seq", "placed_at", "order_items")), home)
-        self._stock = stock
-        self._claimed = claimed_units_table(home / "claimed")
+        super().__init__(web_orders.select("order_id", "order_seq", "placed_at", "order_items"), home)
+        self._ledger = ClaimLedger(home / "claimed", stock)
         self._alerts = BatchTable(home / "alerts", _ALERTS)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(order_claims(batch)) as claims:
-            self._alerts.append(selling_out(claims, self._stock, self._claimed.read(before=batch_id)), batch_id)
-            self._claimed.merge(claims, batch_id)
+        with self._ledger.entering(batch, batch_id, "order_items") as (claims, balances):
+            self._alerts.write(selling_out(claims, balances), batch_id)

@@ -12,15 +12,15 @@ from millrace.functions.orders import wanted_items
 from millrace.operators.decoding import apply_error_policy, decode_json_values
 from millrace.operators.delivery import envelopes
 from millrace.operators.orders import COMPLETED, ORDERED, STATUS_FIELDS, valid_events
-from millrace.operators.stock import CONFIRMED, check_orders, order_claims
+from millrace.operators.stock import CONFIRMED, check_orders
 from millrace.producers import produce_orders
 from millrace.schemas import LONG, ORDER, STRING, TIMESTAMP, struct_of
 from millrace.sources.batch_table import BatchTable, KeyedTable
 from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
-from millrace.streaming.dedup import first_per_order
-from millrace.streaming.job import AppendJob, BatchwiseJob, cached, catch_up_together
-from millrace.streaming.sales import claimed_units_table
+from millrace.streaming.dedup import NewOrderJob
+from millrace.streaming.job import AppendJob, BatchwiseJob, catch_up_together
+from millrace.streaming.sales import ClaimLedger
 
 ORDERS_TOPIC = "orders"
 ITEMS_ORDERED_TOPIC = "items_ordered"
@@ -44,28 +44,23 @@ class OrderIntake(BatchwiseJob):
         produce_orders(batch, self._log, ORDERS_TOPIC, key=F.col("order_id"), batch_id=batch_id)
 
 
-class OrderDesk(BatchwiseJob):
+class OrderDesk(NewOrderJob):
     """Checks new orders against stock, stores them with their status, and announces the confirmed ones."""
 
-    output_mode = "update"
-
     def __init__(self, incoming: TopicLog, outgoing: TopicLog, stock: DataFrame, home: Folder):
         decoded = apply_error_policy(decode_json_values(incoming.subscribe(ORDERS_TOPIC), ORDER), "fail")
         arrival = [F.col("send_seq").alias("order_seq"), F.col("created_at").alias("placed_at")]
-        super().__init__(first_per_order(decoded.select("record.*", *arrival)), home)
+        super().__init__(decoded.select("record.*", *arrival), home)
         self._outgoing = outgoing
-        self._stock = stock
-        self._claimed = claimed_units_table(home / "claimed")
+        self._ledger = ClaimLedger(home / "claimed", stock)
         self._orders = BatchTable(home / "orders", _STORED_ORDERS)
 
     def read(self) -> DataFrame:
         return self._orders.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(order_claims(batch.select("order_seq", "items"), "items")) as claims:
-            statuses = check_orders(claims, self._stock, self._claimed.read(before=batch_id))
-            stored = self._orders.append(batch.join(statuses, "order_seq"), batch_id)
-            self._claimed.merge(claims, batch_id)
+        with self._ledger.entering(batch.select("order_seq", "items"), batch_id, "items") as (claims, balances):
+            stored = self._orders.append(batch.join(check_orders(claims, balances), "order_seq"), batch_id)
         confirmed = stored.where(F.col("status") == CONFIRMED)
         items_ordered = _events(confirmed, ITEMS_ORDERED_TOPIC, ORDERED, "items")
         self._outgoing.publish(items_ordered.unionByName(_events(confirmed, COMPLETED_TOPIC, COMPLETED)), batch_id)
