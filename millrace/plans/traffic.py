@@ -13,7 +13,7 @@ from millrace.operators.sketches import distinct_keys_by_day, quantile_report
 from millrace.schemas import POSITION
 from millrace.sources.storage import work_folder
 from millrace.sources.tables import Tables
-from millrace.streaming.monitoring import HourlyThroughput, LateMessages
+from millrace.streaming.monitoring import HourlyThroughput, LateMessages, message_sizes
 from millrace.streaming.replay import Replay
 
 
@@ -58,7 +58,7 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps hourly message and byte counts per topic over the streaming log, across a restart."""
-    replay = Replay.in_order_of(Tables(spark, data_dir).log().drop("headers"), "created_at")
+    replay = Replay.in_order_of(message_sizes(Tables(spark, data_dir).log()), "created_at")
     return replay.feed(HourlyThroughput(replay.stream(), work_folder(spark, "throughput")))
 
 

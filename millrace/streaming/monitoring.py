@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.common import is_filled
 from millrace.functions.envelope import message_bytes
 from millrace.functions.times import HOUR, micros, micros_between, millis_between, period_no, period_start
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, narrowed
 from millrace.operators.ordered import highest, running
 from millrace.schemas import GROUP_PARTITION, INT, LONG, PARTITION, POSITION, STRING, TIMESTAMP, struct_of
 from millrace.sources.batch_table import BatchTable, KeyedTable
@@ -29,17 +29,28 @@ _SESSIONS = struct_of(
 )
 
 
+def message_sizes(messages: DataFrame) -> DataFrame:
+    """All that :class:`HourlyThroughput` needs to know of each message."""
+    return messages.select(
+        "topic",
+        "created_at",
+        message_bytes().alias("size"),
+        is_filled("msg_key").alias("has_key"),
+        F.col("msg_value").isNull().alias("is_delete"),
+    )
+
+
 class HourlyThroughput(UpsertJob):
-    """Messages and bytes per topic and hour. There is no watermark, so a late message always counts."""
+    """Messages and bytes per topic and hour, from :func:`message_sizes`. A message counts however late it is."""
 
-    def __init__(self, messages: DataFrame, home: Folder):
+    def __init__(self, sizes: DataFrame, home: Folder):
         hour = period_start(period_no("created_at", HOUR), HOUR)
-        hours = messages.groupBy("topic", hour.alias("window_start")).agg(
+        hours = sizes.groupBy("topic", hour.alias("window_start")).agg(
             F.count("*").alias("messages"),
-            F.sum(message_bytes()).alias("total_bytes"),
-            F.max(message_bytes()).alias("max_bytes"),
-            F.count_if(~is_filled("msg_key")).alias("keyless"),
-            F.count_if(F.col("msg_value").isNull()).alias("delete_markers"),
+            F.sum("size").alias("total_bytes"),
+            F.max("size").alias("max_bytes"),
+            F.count_if(~F.col("has_key")).alias("keyless"),
+            F.count_if("is_delete").alias("delete_markers"),
         )
         super().__init__(hours, home, ["topic", "window_start"])
 
@@ -68,45 +79,50 @@ class LateMessages(BatchwiseJob):
             .where(micros_between("created_at", "seen_until") > micros(self._tolerance))
             .withColumn("late_ms", millis_between("created_at", "seen_until"))
         )
-        self._late.append(late, batch_id)
+        self._late.write(late, batch_id)
         self._clocks.merge(batch.withColumnRenamed("created_at", "clock"), batch_id)
 
 
 class ReadingSessions(BatchwiseJob):
     """Stretches in which a group read a partition without pausing for longer than ``gap``.
 
-    Reads within one clock period of length ``gap`` always share a session, so the stream's state is one
-    row per period. Sessions are chained from those, which lets a late read join two of them.
+    Reads within one clock period of length ``gap`` always share a session, so a batch shrinks to one row per period.
+    Those are chained with the stored sessions, which lets a late read join two of them. Only the sessions that
+    change are written; one that is absorbed by another gets a row without ``trace_rows``.
     """
 
-    output_mode = "complete"
-
     def __init__(self, reads: DataFrame, home: Folder, gap: timedelta):
-        periods = reads.groupBy(*GROUP_PARTITION, period_no("read_at", gap).alias("period")).agg(
+        super().__init__(reads.select(*GROUP_PARTITION, "msg_offset", "read_at"), home)
+        self._gap = gap
+        self.sessions = KeyedTable(home / "sessions", _SESSIONS, [*GROUP_PARTITION, "session_start"])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.sessions.read(before).where(F.col("trace_rows").isNotNull())
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*GROUP_PARTITION, period_no("read_at", self._gap).alias("period")).agg(
             F.min("read_at").alias("session_start"),
             F.max("read_at").alias("session_end"),
             F.count("*").alias("trace_rows"),
             F.min("msg_offset").alias("min_offset"),
             F.max("msg_offset").alias("max_offset"),
         )
-        super().__init__(periods, home)
-        self._gap = gap
-        self._sessions = BatchTable(home / "sessions", _SESSIONS)
-
-    def read(self) -> DataFrame:
-        return self._sessions.latest()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        in_time = Window.partitionBy(*GROUP_PARTITION).orderBy("period")
-        pause = micros_between(F.lag("session_end").over(in_time), "session_start")
-        sessions = (
-            batch.withColumn("resumes", pause > micros(self._gap))
-            .withColumn("session_no", F.count_if("resumes").over(in_time))
-            .groupBy(*GROUP_PARTITION, "session_no")
-            .agg(
-                *[F.min(name).alias(name) for name in ("session_start", "min_offset")],
-                *[F.max(name).alias(name) for name in ("session_end", "max_offset")],
-                F.sum("trace_rows").alias("trace_rows"),
-            )
+        parts = batch.unionByName(narrowed(self.read(batch_id), batch, GROUP_PARTITION), allowMissingColumns=True)
+        in_time = Window.partitionBy(*GROUP_PARTITION).orderBy("session_start", "period")
+        busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(micros_between(busy_until, "session_start") > micros(self._gap), F.lit(True))
+        chained = parts.withColumn("opens", opens).withColumn("session_no", F.count_if("opens").over(in_time))
+
+        combine = {"session_end": F.max, "trace_rows": F.sum, "min_offset": F.min, "max_offset": F.max}
+        sessions = chained.groupBy(*GROUP_PARTITION, "session_no").agg(
+            F.min("session_start").alias("start"),
+            F.collect_list(F.when(F.col("period").isNull(), F.col("session_start"))).alias("stored_starts"),
+            F.count("period").alias("new_parts"),
+            *[aggregate(name).alias(name) for name, aggregate in combine.items()],
         )
-        self._sessions.append(sessions, batch_id)
+        starts = F.explode(F.array_union("stored_starts", F.array("start")))
+        changes = sessions.where(F.col("new_parts") > 0).withColumn("session_start", starts)
+        is_live = F.col("session_start") == F.col("start")
+        self.sessions.merge(changes.withColumn("trace_rows", F.when(is_live, F.col("trace_rows"))), batch_id)
