@@ -1,6 +1,7 @@
 """Reading topics: subscribing, consuming as a group, and routing to queues."""
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,17 @@ from millrace.functions.json_encode import sorted_json
 from millrace.functions.orders import order_summary
 from millrace.operators import routing
 from millrace.operators.decoding import decode_framed_avro, decode_json_values
+from millrace.operators.joins import lookup
+from millrace.operators.offsets import mark_older_half
 from millrace.plans.moments import SECOND_WEEK
 from millrace.schemas import ORDER, POSITION, USER
 from millrace.sources.batch_table import store
-from millrace.sources.registry import SchemaRegistry
+from millrace.sources.registry import subject_of
 from millrace.sources.storage import work_folder
 from millrace.sources.tables import Tables
 from millrace.sources.topic_log import TopicLog
-from millrace.streaming.consumers import OrderConsumer, ParkingUserConsumer, UserConsumer
+from millrace.streaming.backlog import BacklogConsumer
+from millrace.streaming.consumers import FATAL, OrderConsumer, ParkingUserConsumer, UserConsumer
 from millrace.streaming.job import AppendJob
 from millrace.streaming.replay import Replay
 from millrace.user_app import run_user_app
@@ -69,11 +73,44 @@ def user_avro_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def halted_partition_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs one group three times: with a schema missing, with the registry repaired, and skipping what is still bad.
+
+    Tells for each message which run got past it, and how many runs had halted there.
+    """
+    tables, groups = Tables(spark, data_dir), work_folder(spark, "groups")
+    repaired = tables.registry()
+    incomplete = repaired.only(lambda entry: (entry.subject, entry.schema_version) != (subject_of("users"), 3))
+    replay = Replay.in_offset_order(tables.log("users").select(*POSITION, "msg_value", "headers"))
+    replay.feed(UserConsumer(replay.stream(), groups, "1", incomplete))
+    UserConsumer(replay.stream(), groups, "1", repaired).catch_up()
+    skipping = UserConsumer(replay.stream(), groups, "1", repaired, skip_bad=True)
+    skipping.catch_up()
+
+    reached, is_halt = skipping.read(), F.col("status") == FATAL
+    halts = reached.where(is_halt).groupBy(*POSITION).agg(F.count("*").cast("int").alias("halts"))
+    passed, per_run = lookup(reached.where(~is_halt), halts, POSITION, "left"), ["partition_no", "run_no"]
+    ends = reached.where(~is_halt).groupBy(*per_run).agg((F.max("msg_offset") + 1).alias("committed"))
+    columns = ["partition_no", "msg_offset", "run_no", "halts", "status", "fault", "record.*", "committed"]
+    return lookup(passed, ends, per_run).fillna(0, "halts").select(*columns)
+
+
+def backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works off the whole log in steps of at most a tenth of it, with a restart halfway, and lists each delivery."""
+    log, groups = Tables(spark, data_dir).log(), work_folder(spark, "groups")
+    limit = max(1, math.ceil(log.count() / 10))
+    BacklogConsumer(groups, "catching-up", limit).catch_up(mark_older_half(log).where("in_older_half"))
+    restarted = BacklogConsumer(groups, "catching-up", limit)
+    restarted.catch_up(log)
+    return restarted.read().select(*POSITION, F.octet_length("msg_value").alias("value_bytes"), "step_no", "committed")
+
+
 def user_app_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the user application's producer and consumer in turns, twice, through a new topic."""
     tables, home = Tables(spark, data_dir), work_folder(spark, "user-app")
     log = TopicLog.create(home / "log", {"users": 3})
     settings = {"log": log.folder.path, "registry": tables.path("schema_versions"), "topic": "users"}
+    settings["schema_version"] = 1
     home.write_text("app.toml", "".join(f"{key} = {json.dumps(value)}\n" for key, value in settings.items()))
     settings_path = (home / "app.toml").path
 
@@ -90,7 +127,7 @@ def stream_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumes users while knowing only the first two schema versions, then retries the parked ones with all."""
     tables, home = Tables(spark, data_dir), work_folder(spark, "parking-consumer")
     current = tables.registry()
-    outdated = SchemaRegistry(entry for entry in current.versions if entry.schema_version <= 2)
+    outdated = current.only(lambda entry: entry.schema_version <= 2)
     ParkingUserConsumer(tables.subscribe("users"), home, outdated, run_no=1).catch_up()
     refreshed = ParkingUserConsumer(tables.subscribe("users"), home, current, run_no=2)
     refreshed.catch_up()

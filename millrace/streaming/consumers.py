@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import MapType
 
 from millrace import avro
-from millrace.functions.envelope import header_map
+from millrace.functions.envelope import header_map, position_label
 from millrace.operators.decoding import (
     PASSED,
     QUARANTINED,
@@ -17,8 +18,21 @@ from millrace.operators.decoding import (
     decode_status,
 )
 from millrace.operators.joins import lookup
-from millrace.schemas import INT, LONG, MESSAGE, ORDER, PARTITION, POSITION, STRING, USER, struct_of
-from millrace.sources.batch_table import BatchTable, KeyedTable
+from millrace.schemas import (
+    BINARY,
+    BOOLEAN,
+    HEADERS,
+    INT,
+    LONG,
+    MESSAGE,
+    ORDER,
+    PARTITION,
+    POSITION,
+    STRING,
+    USER,
+    struct_of,
+)
+from millrace.sources.batch_table import BatchFolder, BatchTable, KeyedTable
 from millrace.sources.registry import SchemaRegistry
 from millrace.sources.storage import Folder
 from millrace.sources.tables import of_topics
@@ -26,12 +40,16 @@ from millrace.streaming.job import AppendJob, BatchwiseJob, cached
 
 PARKED = "parked"
 FATAL = "fatal"
+SKIPPED = "skipped"
 
 _PARTITION = struct_of(topic=STRING, partition_no=INT)
-_POSITIONS = struct_of(_PARTITION, committed=LONG, halted_at=LONG)
-_CONSUMED_USERS = struct_of(
-    _PARTITION, msg_offset=LONG, status=STRING, record=USER, headers=MapType(STRING, STRING), fault=STRING
-)
+_POSITIONS = struct_of(_PARTITION, committed=LONG, halted_at=LONG, started_at=LONG)
+_REPORT = struct_of(status=STRING, record=USER, headers=MapType(STRING, STRING), fault=STRING, run_no=INT)
+_UNREAD = struct_of(msg_value=BINARY, headers=HEADERS)
+_STEP_ROWS = struct_of(_PARTITION, msg_offset=LONG, report=_REPORT, unread=_UNREAD, waiting=BOOLEAN)
+
+# A batch's step is numbered so as to leave room after it for the retries of this many runs.
+_STEPS_PER_BATCH = 1_000_000
 
 
 class OrderConsumer(AppendJob):
@@ -53,8 +71,10 @@ class OrderConsumer(AppendJob):
 class UserConsumer(BatchwiseJob):
     """Reads schema-tagged users as the group ``group_id``. A bad value halts its partition, and no other.
 
-    Each partition must arrive in offset order. Once the cause of a halt is fixed, go on with a new group
-    whose ``start_at`` is this one's :meth:`positions`.
+    Each new instance is the group's next *run*. The messages from a halting one onwards wait in the group's folder,
+    and a run begins by trying them again with its own ``registry``. With ``skip_bad``, bad values are reported and
+    passed instead. Each partition must arrive in offset order: a message from behind its position fails the job,
+    unless it lies before the positions that the group was told to ``start_at``.
     """
 
     def __init__(
@@ -64,44 +84,85 @@ class UserConsumer(BatchwiseJob):
         group_id: str,
         registry: SchemaRegistry,
         start_at: DataFrame | None = None,
+        skip_bad: bool = False,
     ):
-        super().__init__(messages.select(*POSITION, "msg_value", "headers"), groups.named(group_id))
+        super().__init__(messages.select(*POSITION, *_UNREAD.names), groups.named(group_id))
         self._registry = registry
-        self.output = BatchTable(self.home / "users", _CONSUMED_USERS)
-        self._positions = KeyedTable(
-            self.home / "positions", _POSITIONS, PARTITION, {"committed": F.max, "halted_at": F.max}
-        )
+        self._bad_status = SKIPPED if skip_bad else FATAL
+        self._runs = BatchFolder(self.home / "runs")
+        self.run_no = max(self._runs.batch_ids(), default=0) + 1
+        self._steps = BatchTable(self.home / "users", _STEP_ROWS, ["waiting"])
+        combine = dict.fromkeys(_POSITIONS.names[len(PARTITION) :], F.max)
+        self._positions = KeyedTable(self.home / "positions", _POSITIONS, PARTITION, combine)
         if start_at is not None:
-            self._positions.merge(start_at.withColumn("halted_at", F.lit(None).cast("long")), -1)
+            starts = {"halted_at": F.lit(None).cast("long"), "started_at": F.col("committed")}
+            self._positions.merge(start_at.withColumns(starts), -1)
+
+    def start(self, **trigger) -> StreamingQuery:
+        if self.run_no not in self._runs.batch_ids():
+            self._runs.commit(Folder.create, self.run_no)
+            self._retry_waiting()
+        return super().start(**trigger)
 
     def read(self) -> DataFrame:
-        """Every message reached, with the status "read", "deleted" or "fatal"."""
-        return self.output.read()
+        """Every message passed, as "read", "deleted" or "skipped", and a "fatal" row for each run's halts."""
+        return self._steps.read().where("NOT waiting").select(*POSITION, "report.*")
 
     def positions(self) -> DataFrame:
-        """Per partition, the next offset to read and the offset of a fatal message, if any."""
-        return self._positions.read()
+        """Per partition, the next offset to read and, while it is halted, the offset of the fatal message."""
+        is_halted = F.col("halted_at") >= F.zeroifnull("committed")
+        return self._positions.read().withColumn("halted_at", F.when(is_halted, F.col("halted_at"))).drop("started_at")
 
     def with_committed(self, rows: DataFrame) -> DataFrame:
         """Adds the ``committed`` position of each row's partition, null if it is unset."""
         return lookup(rows, self.positions().drop("halted_at"), PARTITION, "left")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        step, offset = batch_id * _STEPS_PER_BATCH, F.col("msg_offset")
+        is_behind = offset < F.greatest("committed", "halted_at")
+        out_of_order = F.raise_error(F.concat(position_label(), F.lit(" arrived after later offsets")))
+        is_wanted = F.when(offset < F.col("started_at"), False).when(is_behind, out_of_order).otherwise(True)
+        wanted = lookup(batch, self._positions.read(before=step), PARTITION, "left").where(is_wanted)
+        self._take_step(wanted, step, are_stored=False)
+
+    def _retry_waiting(self) -> None:
+        if not (steps := self._steps.batch_ids()):
+            return
+        # The last run may have died between a step's output and its commit.
+        self._commit(steps[-1])
+        halted = self.positions().where(F.col("halted_at").isNotNull())
+        if not halted.isEmpty():
+            waiting = self._steps.read().where("waiting").select(*POSITION, "unread.*")
+            unread = lookup(waiting, halted, PARTITION).where(F.col("msg_offset") >= F.col("halted_at"))
+            self._take_step(unread.withColumn("halted_at", F.lit(None).cast("long")), steps[-1] + 1, are_stored=True)
+
+    def _take_step(self, messages: DataFrame, step: int, are_stored: bool) -> None:
+        """Stores the messages reached and those that must wait in one write, and then commits."""
         offset = F.col("msg_offset")
-        placed = lookup(batch, self._positions.read(before=batch_id), PARTITION, "left")
-        unread = placed.where(F.col("halted_at").isNull() & (offset >= F.coalesce("committed", F.lit(0))))
-        with cached(self._decode(unread)) as decoded:
-            halts = decoded.where(F.col("status") == FATAL).groupBy(*PARTITION).agg(F.min(offset).alias("halt"))
-            reached = lookup(decoded, halts, PARTITION, "left").where(offset <= F.coalesce("halt", offset))
-            written = self.output.append(reached, batch_id)
-        is_fatal = F.col("status") == FATAL
-        progress = {"committed": F.when(~is_fatal, offset + 1), "halted_at": F.when(is_fatal, offset)}
-        self._positions.merge(written.withColumns(progress), batch_id)
-
-    def _decode(self, messages: DataFrame) -> DataFrame:
-        status = decode_status(valid="read", bad=FATAL)
-        decoded = decode_framed_avro(messages, self._registry, avro.USER)
-        return decoded.withColumns({"status": status, "headers": header_map()}).select(*_CONSUMED_USERS.names)
+        # The values of a halted partition are set aside without being decoded.
+        readable = F.when(F.col("halted_at").isNull(), F.col("msg_value"))
+        prepared = messages.withColumns({"unread": F.struct(*_UNREAD.names), "msg_value": readable})
+        with cached(decode_framed_avro(prepared, self._registry, avro.USER).drop("msg_value")) as decoded:
+            judged = decoded.withColumn("status", decode_status(valid="read", bad=self._bad_status))
+            halts = judged.where(F.col("status") == FATAL).groupBy(*PARTITION).agg(F.min(offset).alias("halt"))
+            halt = F.coalesce("halted_at", "halt", offset + 1)
+            # A fatal message is both reported and kept.
+            waiting = F.explode(F.array_distinct(F.array(offset > halt, offset >= halt)))
+            report = F.struct("status", "record", header_map(), "fault", F.lit(self.run_no)).cast(_REPORT)
+            rows = lookup(judged, halts, PARTITION, "left").withColumn("waiting", waiting)
+            rows = rows.withColumn("report", F.when(~rows.waiting, report))
+            rows = rows.withColumn("unread", F.when(rows.waiting, rows.unread))
+            self._steps.write(rows.where("NOT waiting") if are_stored else rows, step)
+        self._commit(step)
+
+    def _commit(self, step: int) -> None:
+        offset, is_fatal = F.col("msg_offset"), F.col("report.status") == FATAL
+        progress = {
+            "committed": F.when(~is_fatal, offset + 1),
+            "halted_at": F.when(is_fatal, offset),
+            "started_at": F.lit(None).cast("long"),
+        }
+        self._positions.merge(self._steps.read([step]).where("NOT waiting").withColumns(progress), step)
 
 
 class ParkingUserConsumer(AppendJob):
@@ -121,7 +182,7 @@ class ParkingUserConsumer(AppendJob):
         """Retries what earlier runs parked, then resumes the stream."""
         parked = self.read().where((F.col("outcome") == PARKED) & (F.col("run_no") < self._run_no))
         if not parked.isEmpty():
-            self._retries.append(self._sorted_out(parked), self._run_no)
+            self._retries.write(self._sorted_out(parked), self._run_no)
         return super().start(**trigger)
 
     def read(self) -> DataFrame:

@@ -35,5 +35,5 @@ class UserTable(BatchwiseJob):
         return last_per_key(changes, ["msg_key"], ["created_at", "partition_no"]).where(F.col("record").isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(batch.where(F.col("fault").isNotNull()), batch_id)
+        self.quarantine.write(batch.where(F.col("fault").isNotNull()), batch_id)
         self._table.merge(profile_changes(batch).withColumn("change", F.struct(*_CHANGE.names)), batch_id)

@@ -4,6 +4,7 @@ import tomllib
 from dataclasses import MISSING, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
 from millrace.operators.partitions import configured_partitions
@@ -19,12 +20,16 @@ MODES = ("producer", "consumer")
 
 @dataclass(frozen=True)
 class Settings:
-    """The keys of the TOML settings file. ``registry`` is the path of a ``schema_versions`` table."""
+    """The keys of the TOML settings file. ``registry`` is the path of a ``schema_versions`` table.
+
+    The producer writes under ``schema_version`` of the topic's schema, or else under the current one.
+    """
 
     log: str
     registry: str
     topic: str
     group: str = "1"
+    schema_version: int | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Settings":
@@ -39,7 +44,8 @@ class Settings:
         missing = [field.name for field in fields(cls) if field.default is MISSING and not values.get(field.name)]
         if missing:
             raise SettingsError(f"settings file {path} lacks {', '.join(missing)}")
-        return cls(**{field.name: str(values[field.name]) for field in fields(cls) if field.name in values})
+        given = [field for field in fields(cls) if field.name in values]
+        return cls(**{f.name: str(values[f.name]) if f.type is str else values[f.name] for f in given})
 
 
 def run_user_app(
@@ -62,14 +68,14 @@ def run_user_app(
         return _consume(log, settings, registry)
     if inputs is None:
         raise SettingsError("the producer needs inputs")
-    return produce_users(inputs, log, settings.topic, registry, log.folder / "user-inputs").deliveries
+    reports, version = log.folder / "user-inputs", settings.schema_version
+    return produce_users(inputs, log, settings.topic, registry, reports, schema_version=version).deliveries
 
 
 def _consume(log: TopicLog, settings: Settings, registry: SchemaRegistry) -> DataFrame:
     consumer = UserConsumer(log.subscribe(settings.topic), log.groups.named(settings.topic), settings.group, registry)
-    done_before = len(consumer.output.batch_ids())
     consumer.catch_up()
-    consumed = consumer.output.read(consumer.output.batch_ids()[done_before:])
+    consumed = consumer.read().where(F.col("run_no") == consumer.run_no)
     topics = log.topics()
     partitions = configured_partitions(topics.where(topics.topic == settings.topic))
     idle = partitions.join(consumed.select(*PARTITION).distinct(), list(PARTITION), "anti")
