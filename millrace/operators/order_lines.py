@@ -13,6 +13,7 @@ from millrace.sources.storage import materialize
 
 LINE = ("file_name", "line_no")
 BACKFILLED = "backfilled"
+FATAL = "fatal"
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -22,11 +23,17 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 def read_until_fatal(lines: DataFrame) -> DataFrame:
     """Each file's orders up to its first bad line, which is reported with the status "fatal"."""
-    status = F.when(F.col("fault").isNull(), "read").otherwise("fatal")
-    summaries = materialize(decode_lines(lines).select(*LINE, status.alias("status"), *order_summary(F.col("record"))))
-    stops = summaries.where(F.col("status") == "fatal").groupBy("file_name").agg(F.min("line_no").alias("stop"))
-    reached = F.col("stop").isNull() | (F.col("line_no") <= F.col("stop"))
-    return lookup(summaries, stops, ["file_name"], "left").where(reached).drop("stop")
+    summaries = decode_lines(lines).select(*LINE, "fault", *order_summary(F.col("record")))
+    return until_fatal(summaries, "line_no")
+
+
+def until_fatal(decoded_lines: DataFrame, place: str) -> DataFrame:
+    """Turns ``fault`` into ``status``, and drops the lines whose ``place`` is after a bad one of their file."""
+    status = F.when(F.col("fault").isNull(), "read").otherwise(FATAL)
+    lines = materialize(decoded_lines.withColumn("fault", status).withColumnRenamed("fault", "status"))
+    stops = lines.where(F.col("status") == FATAL).groupBy("file_name").agg(F.min(place).alias("stop"))
+    reached = F.col("stop").isNull() | (F.col(place) <= F.col("stop"))
+    return lookup(lines, stops, ["file_name"], "left").where(reached).drop("stop")
 
 
 def reconcile_with_topic(decoded_lines: DataFrame, topic_orders: DataFrame) -> DataFrame:

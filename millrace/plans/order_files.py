@@ -46,12 +46,14 @@ def order_file_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(3).read()
 
 
-def order_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compares the order files with the orders topic, and publishes the orders that only the files have."""
+def order_file_backfill(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
+    """Compares the order files with the orders topic, and publishes the orders that only the files have.
+
+    ``partitions`` is the topic's partition count, which its messages cannot tell, as the last may be empty.
+    """
     tables, home = Tables(spark, data_dir), work_folder(spark, "backfill")
     history = tables.log("orders")
-    highest_partition = history.agg(F.max("partition_no")).first()[0] or 0
-    log = TopicLog.create(home / "log", {"orders": highest_partition + 1}, after=history)
+    log = TopicLog.create(home / "log", {"orders": partitions}, after=history)
     backfill = backfill_orders(tables.read("order_file_lines"), history, log, "orders", home / "lines")
     return backfill.reconciled.select("order_id", *LINE, "lines", "record.total_price", "outcome")
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.records import zero_filled
+from millrace.operators.order_lines import decode_lines
 from millrace.operators.ordered import numbered
 from millrace.schemas import ORDER, TABLES
 from millrace.sources.batch_table import BatchFolder
 from millrace.sources.settings_tables import literal_table
-from millrace.sources.storage import Folder, materialize
+from millrace.sources.storage import Folder, materialize, stream_reader
 
-_READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+_READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 class OrderFileLog(BatchFolder):
@@ -22,13 +23,19 @@ class OrderFileLog(BatchFolder):
         self.commit(lambda staged: lines.write.json(staged.path), batch_id)
 
     def read(self) -> DataFrame:
-        """All orders. A missing log is empty, and a line that is not an order fails the job."""
+        """All orders, under the JSON rules of topics. A missing log is empty, and a bad line fails the job."""
         if not self.folder.exists():
             return literal_table(self.folder.spark, [], ORDER)
-        return self.folder.spark.read.schema(ORDER).options(**_READ_OPTIONS).json(self.folder.path)
+        return _orders_of(self.folder.spark.read.text(self.folder.path, **_READ_OPTIONS))
 
     def stream(self) -> DataFrame:
-        return self.folder.spark.readStream.schema(ORDER).options(**_READ_OPTIONS).json(self.folder.create().path)
+        return _orders_of(stream_reader(self.folder.spark).text(self.folder.create().path, **_READ_OPTIONS))
+
+
+def _orders_of(text: DataFrame) -> DataFrame:
+    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    stop = F.raise_error(F.concat(F.lit("a line that is not an order in "), "file_name"))
+    return decode_lines(lines).where(F.when(F.col("fault").isNull(), True).otherwise(stop)).select("record.*")
 
 
 def read_lines(folder: Folder) -> DataFrame:
@@ -39,7 +46,7 @@ def read_lines(folder: Folder) -> DataFrame:
     """
     if not folder.exists():
         return literal_table(folder.spark, [], TABLES["order_file_lines"])
-    text = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+    text = folder.spark.read.text(folder.path, **_READ_OPTIONS)
     lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),

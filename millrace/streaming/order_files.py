@@ -1,12 +1,20 @@
-"""Streaming into a file log. To read one as a stream, see ``OrderFileLog.stream``."""
+"""Streaming into a file log, and following the files of another writer."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from millrace.operators.order_lines import FATAL, decode_lines, until_fatal
+from millrace.schemas import BOOLEAN, INT, LONG, ORDER, STRING, struct_of
+from millrace.sources.batch_table import BatchTable, KeyedTable
+from millrace.sources.growing_files import PIECE_BYTES, file_lengths, lines_from
 from millrace.sources.order_files import OrderFileLog
 from millrace.sources.storage import Folder
 from millrace.streaming.job import StreamJob
 
+_READ_LINES = struct_of(file_name=STRING, byte_offset=LONG, line_bytes=LONG, run_no=INT, status=STRING, record=ORDER)
+_POSITIONS = struct_of(file_name=STRING, position=LONG, has_ended=BOOLEAN)
+
 
 class OrderFileWriter(StreamJob):
     """Appends each batch of a stream of orders to a JSON Lines log, as that log's only writer."""
@@ -20,3 +28,37 @@ class OrderFileWriter(StreamJob):
 
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.foreachBatch(self._log.append)
+
+
+class OrderFileFollower:
+    """Reads the JSON Lines order files under ``files`` as they grow in place, from a saved byte position each.
+
+    A file stream never looks at a file twice, so this is a batch job: call :meth:`catch_up` as often as needed.
+    """
+
+    def __init__(self, files: Folder, home: Folder, piece_bytes: int = PIECE_BYTES):
+        self._files, self._piece_bytes = files, piece_bytes
+        self._output = BatchTable(home / "orders", _READ_LINES)
+        combine = {"position": F.max, "has_ended": F.bool_or}
+        self.positions = KeyedTable(home / "positions", _POSITIONS, ["file_name"], combine)
+
+    def read(self) -> DataFrame:
+        """Every order read, and with the status "fatal" the bad line that ended a file for good."""
+        return self._output.read()
+
+    def catch_up(self) -> None:
+        if last_run := max(self._output.batch_ids(), default=0):
+            # The last run may have died between its output and saving its positions.
+            self._save_positions(last_run)
+        files = file_lengths(self._files).join(self.positions.read(), "file_name", "left")
+        open_files = files.fillna({"position": 0, "has_ended": False}).where("NOT has_ended")
+        lines = decode_lines(lines_from(open_files, self._piece_bytes))
+        sized = lines.withColumn("line_bytes", F.octet_length("line_text")).drop("line_text")
+        self._output.write(until_fatal(sized, "byte_offset").withColumn("run_no", F.lit(last_run + 1)), last_run + 1)
+        self._save_positions(last_run + 1)
+
+    def _save_positions(self, run_no: int) -> None:
+        is_fatal = F.col("status") == FATAL
+        position = F.col("byte_offset") + F.when(is_fatal, 0).otherwise(F.col("line_bytes"))
+        reached = self._output.read([run_no]).withColumns({"position": position, "has_ended": is_fatal})
+        self.positions.merge(reached, run_no)
