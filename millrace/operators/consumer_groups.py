@@ -1,20 +1,22 @@
 """Consumer groups: where they stand, how far behind they are, and how they have been reading."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.envelope import message_bytes
-from millrace.functions.times import millis_between
+from millrace.functions.times import millis_between, period_no, period_start
 from millrace.operators.joins import lookup
 from millrace.operators.offsets import with_messages_below
-from millrace.operators.ordered import as_of, highest, numbered, previous, running
+from millrace.operators.ordered import as_of, highest, numbered, previous, running, total
 from millrace.operators.partitions import configured_partitions
 from millrace.operators.retention import is_expired, retention_limits
 from millrace.schemas import GROUP_PARTITION, PARTITION, POSITION
 from millrace.sources.storage import materialize
 
+_LAG_PERIOD = timedelta(minutes=10)
+
 
 def subscriptions(commits: DataFrame) -> DataFrame:
     """A group subscribes to every topic that it has ever committed to."""
@@ -62,14 +64,20 @@ def lag(log: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
-    """For every commit, where the log ended at that moment and how many offsets the group was behind."""
-    matched = as_of(
-        commits.where(F.col("next_offset").isNotNull()),
-        log.select(*POSITION, F.col("created_at").alias("committed_at")),
-        PARTITION,
-        "committed_at",
-        end_offset=highest(F.col("msg_offset") + 1),
+    """For every commit, where the log ended at that moment and how many offsets the group was behind.
+
+    The messages of a period in which their partition has no commit shrink to its highest offset before the shuffle.
+    """
+    placed = commits.where(F.col("next_offset").isNotNull())
+    probed = placed.select(*PARTITION, period_no("committed_at", _LAG_PERIOD).alias("period"), F.lit(1).alias("probed"))
+    periods = log.select(*POSITION, "created_at", period_no("created_at", _LAG_PERIOD).alias("period"))
+    moment = F.when(F.col("probed") == 1, F.col("created_at")).otherwise(period_start(F.col("period"), _LAG_PERIOD))
+    ends = (
+        lookup(periods, probed.distinct(), [*PARTITION, "period"], "left")
+        .groupBy(*PARTITION, moment.alias("committed_at"))
+        .agg((F.max("msg_offset") + 1).alias("reached"))
     )
+    matched = as_of(placed, materialize(ends), PARTITION, "committed_at", end_offset=highest("reached"))
     behind = F.col("end_offset") - F.least("next_offset", "end_offset")
     return matched.select("commit_seq", *GROUP_PARTITION, "committed_at", "end_offset", behind.alias("offset_lag"))
 
@@ -136,6 +144,42 @@ def audit_reads(log: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
+def handovers(reads: DataFrame) -> DataFrame:
+    """Each time a partition passed to another member of a group: the pause, and what the new member read again.
+
+    A *stint* is a run of reads by one member. Its offsets are read again unless it is the first stint to read them.
+    """
+    order, stint = ["read_at", "msg_offset", "member_id"], [*GROUP_PARTITION, "handover_no"]
+    distinct_reads = materialize(reads.where(F.col("member_id").isNotNull()).distinct())
+    paired = running(distinct_reads, GROUP_PARTITION, order, before=previous(F.struct("member_id", "read_at")))
+    changes = F.col("before.member_id") != F.col("member_id")
+    marked = materialize(paired.withColumn("before", F.when(changes, F.col("before"))))
+
+    takes_over = F.col("before").isNotNull()
+    counted = running(marked, GROUP_PARTITION, order, earlier=total(takes_over.cast("int")))
+    opening = F.struct(
+        F.col("before.member_id").alias("from_member"),
+        F.col("member_id").alias("to_member"),
+        F.col("read_at").alias("taken_at"),
+        F.col("msg_offset").alias("first_offset"),
+        millis_between("before.read_at", "read_at").alias("pause_ms"),
+    )
+    per_offset = materialize(
+        counted.withColumn("handover_no", F.zeroifnull("earlier") + takes_over.cast("int"))
+        .groupBy(*stint, "msg_offset")
+        .agg(F.count("*").alias("reads"), F.max(F.when(takes_over, opening)).alias("opening"))
+    )
+    first_stints = per_offset.groupBy("group_id", *POSITION).agg(F.min("handover_no").alias("handover_no"))
+    again = F.count("reads") - F.count_if(F.col("reads").isNull())
+    return (
+        per_offset.unionByName(first_stints, allowMissingColumns=True)
+        .where(F.col("handover_no") > 0)
+        .groupBy(*stint)
+        .agg(F.max("opening").alias("opening"), F.sum("reads").alias("reads"), again.alias("offsets_again"))
+        .select(*stint, "opening.*", "reads", "offsets_again")
+    )
+
+
 def read_delays(log: DataFrame, reads: DataFrame) -> DataFrame:
     """Per group and message, the milliseconds from its creation to its first read."""
     first_reads = reads.groupBy("group_id", *POSITION).agg(F.min("read_at").alias("read_at"))

@@ -19,10 +19,13 @@ from millrace.operators.decoding import (
     decode_json_values,
     decode_status,
 )
+from millrace.operators.json_fields import JSON_FORMATS, field_inventory
 from millrace.operators.orders import item_rows
+from millrace.operators.registration import register_candidates
 from millrace.schemas import ITEM, MESSAGE, ORDER, POSITION, USER
 from millrace.sources.batch_table import store
 from millrace.sources.quarantine import store_with_quarantine
+from millrace.sources.settings_tables import has_topic_of
 from millrace.sources.storage import work_folder
 from millrace.sources.tables import Tables
 from millrace.streaming.job import AppendJob
@@ -86,7 +89,7 @@ def avro_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes each web order as a value for the Avro orders topic, tagged with that topic's schema id."""
     tables = Tables(spark, data_dir)
-    value = conversions.tagged_avro(tables.registry().for_topic("orders_avro"))
+    value = conversions.tagged_avro(tables.registry().for_topic("orders_avro", version=1))
     return _order_records(tables).select("order_seq", F.hex(value).alias("value_hex"))
 
 
@@ -117,6 +120,21 @@ def schema_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_reports.change_impact(tables.log(), tables.registry())
 
 
+def schema_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers each candidate schema to the registry in turn, writes the extended registry, and tells each outcome."""
+    tables = Tables(spark, data_dir)
+    registration = register_candidates(tables.read("schema_candidates"), tables.read("schema_versions"))
+    store(registration.registry, work_folder(spark, "registry"))
+    return registration.outcomes
+
+
+def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the fields and types that writers really send on the JSON topics, how often, and since when."""
+    tables = Tables(spark, data_dir)
+    json_topics = tables.read("topic_configs").where(F.col("value_format").isin(*JSON_FORMATS))
+    return field_inventory(tables.log().where(has_topic_of(json_topics)))
+
+
 def decode_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks every message against its topic's format, stores the good ones and returns the quarantine."""
     tables = Tables(spark, data_dir)
@@ -130,7 +148,7 @@ def decode_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_json_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrates the JSON users to a new Avro topic, keeping keys, order and delete markers."""
     tables, home = Tables(spark, data_dir), work_folder(spark, "user-migration")
-    version = tables.registry().for_topic("users")
+    version = tables.registry().for_topic("users", version=1)
     converted = conversions.json_users_to_avro(tables.log("users_json"), version, "users_migrated")
     passed = store_with_quarantine(converted, home / "converted").passed
     return store(renumber(passed.select(*MESSAGE.names)), home / "log").select(
@@ -146,7 +164,7 @@ def orders_json_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converts the stream of JSON orders to a new Avro topic, across a restart, and quarantines bad values."""
     tables = Tables(spark, data_dir)
     replay = Replay.in_offset_order(tables.log("orders"))
-    version = tables.registry().for_topic("orders_avro")
+    version = tables.registry().for_topic("orders_avro", version=1)
     converted = conversions.json_orders_to_avro(replay.stream(), version, "orders_converted")
     converter = AppendJob(apply_error_policy(converted, "quarantine"), work_folder(spark, "converter"), ["outcome"])
     return (

@@ -70,6 +70,11 @@ def consumption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer_groups.audit_reads(tables.log(), tables.read("group_reads"))
 
 
+def group_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows each time a partition passed to another member, how long reading paused, and how much was read again."""
+    return consumer_groups.handovers(Tables(spark, data_dir).read("group_reads"))
+
+
 def approx_read_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates how long messages wait between being created and first being read by each group."""
     tables = Tables(spark, data_dir)

@@ -64,6 +64,7 @@ TABLES = {
         value_format=STRING,
     ),
     "schema_versions": struct_of(schema_id=LONG, subject=STRING, schema_version=INT, schema_json=STRING),
+    "schema_candidates": struct_of(candidate_seq=LONG, subject=STRING, schema_json=STRING, submitted_at=TIMESTAMP),
     "queue_bindings": struct_of(
         binding_id=LONG, topic=STRING, binding_key=STRING, is_pattern=BOOLEAN, queue_name=STRING
     ),
