@@ -8,8 +8,9 @@ import re
 import statistics
 import zlib
 from collections import Counter
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from tests.support import codecs
 from tests.support.codecs import EVENT_SHAPE, ORDER_AVRO, ORDER_SHAPE, USER_AVRO, frame, read_json, write_avro
@@ -160,6 +161,59 @@ def decode_errors(data):
                 yield *position(m), fault, hex_of(m.msg_key), hex_of(m.msg_value)
 
 
+@model
+def group_handovers(data):
+    reads = [read for read in data.table("group_reads") if read.member_id is not None]
+    for key, own in grouped(reads, lambda read: (read.group_id, read.topic, read.partition_no)).items():
+        in_order = sorted({(read.read_at, read.msg_offset, read.member_id) for read in own})
+        stints = [list(stint) for _, stint in groupby(in_order, key=lambda read: read[2])]
+        seen = set()
+        for number, (before, stint) in enumerate(pairwise(stints), start=1):
+            seen |= {offset for _, offset, _ in before}
+            (left_at, _, old), (taken_at, first_offset, new) = before[-1], stint[0]
+            pause, again = (taken_at - left_at) // timedelta(milliseconds=1), seen & {read[1] for read in stint}
+            yield *key, number, old, new, taken_at, first_offset, pause, len(stint), len(again)
+
+
+@model
+def halted_partition_resume(data):
+    late = [r.schema_id for r in data.table("schema_versions") if (r.subject, r.schema_version) == ("users-value", 3)]
+    incomplete = {schema_id: schema for schema_id, schema in data.schemas.items() if schema_id not in late}
+    for waiting in grouped(data.log("users"), lambda m: m.partition_no).values():
+        halts = Counter()
+        for run_no, schemas in enumerate([incomplete, data.schemas, data.schemas], start=1):
+            passed = []
+            for m in waiting:
+                user, fault = codecs.read_framed(m.msg_value, schemas, USER_AVRO)
+                if fault and run_no < 3:
+                    halts[m.msg_offset] += 1
+                    break
+                outcome = "skipped" if fault else "read" if user else "deleted"
+                passed.append((*place(m), run_no, halts[m.msg_offset], outcome, fault, *user_columns(user)))
+            waiting = waiting[len(passed) :]
+            yield from ((*row, passed[-1][1] + 1) for row in passed)
+
+
+def json_fields(node, path: str = "$") -> set[tuple[str, str]]:
+    if isinstance(node, dict):
+        return {(path, "object")}.union(*(json_fields(member, f"{path}.{name}") for name, member in node.items()))
+    if isinstance(node, list):
+        return {(path, "array")}.union(*(json_fields(element, f"{path}[]") for element in node))
+    return {(path, {type(None): "null", bool: "boolean", str: "string"}.get(type(node), "number"))}
+
+
+@model
+def json_field_drift(data):
+    for topic in (config.topic for config in data.configs.values() if config.value_format.endswith("_json")):
+        documents = []
+        for m in data.log(topic):
+            with suppress(ValueError):
+                documents.append((m.created_at, json_fields(codecs.parse_json(m.msg_value or b""))))
+        for field in set().union(*(fields for _, fields in documents)):
+            times = [created_at for created_at, fields in documents if field in fields]
+            yield topic, *field, len(times), min(times), max(times), len(times) / len(documents)
+
+
 @model
 def inventory_update(data):
     stock, ordered = opening_stock(data), Counter()
@@ -492,6 +546,23 @@ def user_history(data):
             yield hex_of(key), version_no, *user_columns(user), len(times), times[0], end
 
 
+@model
+def user_schema_rollout(data):
+    versions = {r.schema_version: r.schema_id for r in data.table("schema_versions") if r.subject == "users-value"}
+    offset = 0
+    for is_later, schema_id in enumerate([versions[1], versions[max(versions)]]):
+        schema = data.schemas[schema_id]
+        defaults = {field["name"]: field.get("default") for field in schema["fields"]}
+        fixed = [field["name"] for field in schema["fields"] if codecs.kind_of(field["type"]) == "fixed"]
+        defaults |= {name: defaults[name].encode("latin-1") for name in fixed}
+        for row, user in accepted_inputs(data):
+            value = frame(schema_id, write_avro(defaults | user, schema))
+            fits = codecs.read_framed(value, data.schemas, USER_AVRO) == (user, None)
+            if fits and (row.entered_at >= datetime(2025, 3, 10, tzinfo=UTC)) == is_later:
+                yield row.input_seq, offset, schema_id, hex_of(value), *user_columns(user)
+                offset += 1
+
+
 @model
 def user_table_merge(data):
     for key, changes in profile_changes(data).items():

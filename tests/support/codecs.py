@@ -98,8 +98,15 @@ def write_avro(value, schema) -> bytes:
         case "array":
             items = b"".join(write_avro(item, schema["items"]) for item in value)
             return (varint(len(value)) + items if value else b"") + b"\0"
+        case "map":
+            return write_avro([{"key": key, "value": item} for key, item in value.items()], entries_schema(schema))
+        case "enum":
+            return varint(schema["symbols"].index(value))
+        case "fixed":
+            return value
         case "union":
-            index = next(i for i, branch in enumerate(schema) if (branch == "null") == (value is None))
+            fitting = {type(None): "null", int: "long"}.get(type(value))
+            index = next(i for i, branch in enumerate(schema) if (branch == fitting if fitting else branch != "null"))
             return varint(index) + write_avro(value, schema[index])
         case "string":
             return write_avro(value.encode(), "bytes")
@@ -139,6 +146,14 @@ def _read(body: io.BytesIO, schema):
                     raise BadValue("block size")
                 items += (_read(body, schema["items"]) for _ in range(abs(count)))
             return items
+        case "map":
+            return {entry["key"]: entry["value"] for entry in _read(body, entries_schema(schema))}
+        case "enum":
+            if not 0 <= (index := _read(body, "long")) < len(schema["symbols"]):
+                raise BadValue("symbol")
+            return schema["symbols"][index]
+        case "fixed":
+            return _take(body, schema["size"])
         case "union":
             if not 0 <= (index := _read(body, "long")) < len(schema):
                 raise BadValue("branch")
@@ -175,6 +190,12 @@ def resolves(reader, writer) -> bool:
         return any(resolves(branch, writer) for branch in reader)
     if kinds == ("array", "array"):
         return resolves(reader["items"], writer["items"])
+    if kinds == ("map", "map"):
+        return resolves(reader["values"], writer["values"])
+    if kinds in (("enum", "enum"), ("fixed", "fixed")):
+        has_symbols = "default" in reader or set(writer.get("symbols", ())) <= set(reader.get("symbols", ()))
+        same_name = reader["name"].split(".")[-1] == writer["name"].split(".")[-1]
+        return same_name and has_symbols and reader.get("size") == writer.get("size")
     if kinds == ("record", "record"):
         written = {field["name"]: field["type"] for field in writer["fields"]}
         return reader["name"].split(".")[-1] == writer["name"].split(".")[-1] and all(
@@ -222,6 +243,10 @@ def array_schema(items) -> dict:
     return {"type": "array", "items": items}
 
 
+def entries_schema(map_schema: dict) -> dict:
+    return array_schema(record_schema("Entry", key="string", value=map_schema["values"]))
+
+
 USER_AVRO = record_schema("shop.model.User", name="string", favorite_number="long", favorite_color="string")
 PROFILE_AVRO = record_schema(
     "shop.model.User",
@@ -232,6 +257,16 @@ PROFILE_AVRO = record_schema(
     tags=(array_schema("string"), []),
     subscribed=("boolean", False),
 )
+WIDE_USER_AVRO = record_schema(
+    "User",
+    tier=({"type": "enum", "name": "Tier", "symbols": ["FREE", "GOLD"]}, "GOLD"),
+    name="string",
+    scores=({"type": "map", "values": array_schema("int")}, {"a": [1, -70], "é": []}),
+    favorite_number="int",
+    token=({"type": "fixed", "name": "Token", "size": 3}, "\xff\0z"),
+    note=(["null", "string", "long"], None),
+    favorite_color="string",
+)
 ORDER_AVRO = record_schema(
     "shop.model.Order",
     order_id="string",

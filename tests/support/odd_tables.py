@@ -17,6 +17,7 @@ from tests.support.codecs import (
     ORDER_AVRO,
     PROFILE_AVRO,
     USER_AVRO,
+    WIDE_USER_AVRO,
     array_schema,
     frame,
     record_schema,
@@ -119,6 +120,7 @@ SCHEMAS = {
     70001: ("users-value", 3, PROFILE_AVRO),
     14: ("users-value", 4, record_schema("other.User", name="string", favorite_number="long")),
     15: ("users-value", 5, record_schema("User", name="string", favorite_number="string", favorite_color="string")),
+    16: ("users-value", 6, WIDE_USER_AVRO),
     21: ("orders_avro-value", 1, ORDER_AVRO),
     22: (
         "orders_avro-value",
@@ -181,6 +183,7 @@ class OddShop:
             "stock_lots": [(n, self.pick(_PRODUCTS), None, self.pick([None, -3, 0, 8, 15, 25])) for n in range(40)],
             "user_contacts": self.user_contacts(),
             **self.flat_orders(),
+            "schema_candidates": self.schema_candidates(),
         }
         for rows in tables.values():
             self.random.shuffle(rows)
@@ -223,6 +226,7 @@ class OddShop:
         schema_id = self.pick(schema_ids)
         email, tags = self.pick([None, "e"]), self.pick([[], ["a", "", "b"]])
         extras = {"email": email, "tags": tags, "subscribed": True, "coupon": "c"}
+        extras |= {"tier": "FREE", "scores": dict.fromkeys(tags, [5]), "token": b"abc", "note": email or len(tags)}
         retyped = {"favorite_number": "1"} if schema_id == 15 else {}
         body = write_avro(record | extras | retyped, SCHEMAS[schema_id][2]) if schema_id in SCHEMAS else b""
         return self.damaged(frame(schema_id, body))
@@ -238,7 +242,7 @@ class OddShop:
             "orders": [compact(self.order()) for _ in range(60)] + ODD_ORDER_JSON + [None],
             "order_events": [self.damaged(compact(self.order() | {"status": self.pick(statuses)})) for _ in range(140)],
             "orders_avro": [self.framed(self.order(), [21, 22]) for _ in range(40)] + [frame(21, in_blocks)],
-            "users": [self.framed(self.user(), [11] * 20 + [70001] * 5 + [-2, -2, 14, 15, 99]) for _ in range(150)],
+            "users": [self.framed(self.user(), [11, 11, 11, 16, 70001] * 5 + [-2, -2, 14, 15, 99]) for _ in range(150)],
             "users_json": [compact(self.user()) for _ in range(10)] + ODD_USER_JSON + [None],
             "users_bare": [self.damaged(write_avro(self.user(), USER_AVRO)) for _ in range(30)] + [b"", b"\xff" * 12],
             "tasks": [self.pick([None, b"", b"job", b"j" * 90]) for _ in range(60)],
@@ -272,6 +276,18 @@ class OddShop:
             rows.append(("tasks", 9, offset, None, b"", [("message-id", name), ("cause-id", cause)], before_epoch))
         return rows
 
+    def schema_candidates(self) -> list[tuple]:
+        """Among them are schemas that are refused at first and fit once another has been registered."""
+        kinds = ["int", "long", "string", ("double", 1), ("double", 1.0), (["null", "long"], None)]
+        valid = [record_schema("User", x=kind) for kind in kinds] + [record_schema("User"), WIDE_USER_AVRO, USER_AVRO]
+        broken = ["Nothing", ["int", "int"], ("int", 2**31), ("int", True), ("string", None), {"type": "record"}]
+        invalid = [record_schema("User", x=kind) for kind in broken] + [record_schema("User", **{"no good": "int"})]
+        invalid.append(USER_AVRO | {"fields": USER_AVRO["fields"] * 2})
+        texts = [json.dumps(schema, indent=n, sort_keys=bool(n)) for schema in 3 * valid + invalid for n in (None, 1)]
+        texts += [None, "", texts[0] + "{}"]
+        subjects = ["users-value"] * 4 + ["Users-value", "", "a", "b", "c"]
+        return [(seq, self.pick(subjects), self.pick(texts), self.moment()) for seq in self.sequence(130)]
+
     def queue_bindings(self) -> list[tuple]:
         queues = ["pager", "letters", "süd desk", "", "007", "a/b*"]
         exact = [("tasks", key) for key in [*_ROUTING_KEYS, "mail", "", None]] + [("users", "00077"), ("gone", None)]
@@ -322,7 +338,7 @@ class OddShop:
 
     def group_reads(self, log: list[tuple]) -> list[tuple]:
         followed = [row[:3] for row in log if row[0] in ("users", "tasks", "")] + [("gone", 0, 5), ("users", 0, 7)]
-        groups, members = ["a", "a", "A", ""], [None, "m"]
+        groups, members = ["a", "a", "A", ""], [None, "m", "m", "M", ""]
         rows = [(self.pick(groups), self.pick(members), *self.pick(followed), self.moment()) for _ in range(300)]
         return rows + rows[:20]
 

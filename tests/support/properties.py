@@ -6,10 +6,12 @@ Each function is named after its plan and takes that plan's rows and the input t
 import json
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from statistics import fmean
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tests.support import codecs
@@ -173,6 +175,49 @@ def partition_keyless(rows, data):
     assert Counter({key: row[0] for key, row in keyed(rows, 2).items()}) == in_turn
     assert sum((Counter({row[0]: row[3]}) for row in rows), Counter()) == Counter(entry.topic for entry in keyless)
     assert all(0 <= partition < data.configs[topic].partition_count for topic, partition, _, _ in rows)
+    for topic, _, _, scattered in rows:
+        even_share = sum(entry.topic == topic for entry in keyless) / data.configs[topic].partition_count
+        assert abs(scattered - even_share) <= 4 * math.sqrt(even_share)
+
+
+@check
+def backlog_catch_up(rows, data):
+    sizes = [(*position(m), None if m.msg_value is None else len(m.msg_value)) for m in data.log()]
+    assert sorted(row[:4] for row in rows) == sizes
+    steps = Counter(row[4] for row in rows)
+    assert sorted(steps) == list(range(1, len(steps) + 1))
+    assert max(steps.values(), default=0) <= math.ceil(len(rows) / 10)
+    for own in grouped(sorted(rows), lambda row: row[:2]).values():
+        assert [row[4] for row in own] == sorted(row[4] for row in own)
+        for step in grouped(own, lambda row: row[4]).values():
+            assert {row[5] for row in step} == {step[-1][2] + 1}
+
+
+@check
+def schema_register(rows, data):
+    """Apache Avro judges validity and compatibility, one candidate after the other."""
+    check_pair = SparkSession.active()._jvm.org.apache.avro.SchemaCompatibility.checkReaderWriterCompatibility
+    versions = defaultdict(list)
+    for row in sorted(data.table("schema_versions"), key=lambda row: row.schema_version):
+        versions[row.subject].append((row.schema_version, row.schema_id, row.schema_json))
+    found, ids = keyed(rows), set(data.schemas)
+    assert len(found) == len(data.table("schema_candidates"))
+    for offer in sorted(data.table("schema_candidates"), key=lambda row: row.candidate_seq):
+        earlier, result = versions[offer.subject], found[offer.candidate_seq]
+        try:
+            document, schema = codecs.parse_json((offer.schema_json or "").encode()), java_schema(offer.schema_json)
+        except (ValueError, Py4JJavaError, PySparkException):
+            assert result == (offer.subject, "invalid", None, None)
+            continue
+        if same := [version[:2] for version in earlier if json.loads(version[2]) == document]:
+            assert result == (offer.subject, "known", *same[0])
+        elif earlier and check_pair(schema, java_schema(earlier[-1][2])).getType().name() != "COMPATIBLE":
+            assert result == (offer.subject, "incompatible", None, None)
+        else:
+            assert result[:3] == (offer.subject, "registered", earlier[-1][0] + 1 if earlier else 1)
+            assert 0 < result[3] < 2**31 and result[3] not in ids
+            ids.add(result[3])
+            earlier.append((*result[2:], offer.schema_json))
 
 
 @check

@@ -2,6 +2,7 @@ import json
 import math
 import random
 import struct
+import timeit
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ def parsed(schema):
     return parse_schema(json.dumps(schema))
 
 
+def enum(*symbols: str, **details) -> dict:
+    return {"type": "enum", "name": "E", "symbols": list(symbols), **details}
+
+
 def decode(bodies, writer, reader=None):
     return evaluate(lambda body: decode_avro(body, F.lit(0), {0: writer}, reader or writer), BINARY, bodies)
 
@@ -107,9 +112,9 @@ def test_resolution_promotes_skips_and_fills_in_defaults(spark):
 
 
 def test_each_frame_fault_is_told_apart(spark):
-    unsupported = record_schema("User", name={"type": "map", "values": "int"})
+    retyped = record_schema("User", name={"type": "map", "values": "int"})
     versions = [SchemaVersion(i, subject, n, json.dumps(schema)) for i, (subject, n, schema) in SCHEMAS.items()]
-    registry = SchemaRegistry([*versions, SchemaVersion(50, "users-value", 9, json.dumps(unsupported))])
+    registry = SchemaRegistry([*versions, SchemaVersion(50, "users-value", 9, json.dumps(retyped))])
     faults = {
         None: None,
         frame(11, bytes(3)): None,
@@ -143,6 +148,9 @@ def test_only_new_and_backward_compatible_schemas_are_registered(folder):
 
 def test_compatibility_agrees_with_apache_avro(spark):
     fields = ["int", "long", "float", "string", "bytes", ["null", "int"], ["long", "null"], array_schema("int")]
+    fields += [enum("A"), enum("A", "B"), enum("B", default="B"), ["null", "string", "long"], ["null", "R"]]
+    fields += [{"type": "map", "values": kind} for kind in ("int", "long")]
+    fields += [{"type": "fixed", "name": name, "size": size} for name, size in (("F", 1), ("F", 2), ("G", 2))]
     schemas = [schema for _, _, schema in SCHEMAS.values()] + [record_schema("R", x=kind) for kind in fields]
     check = spark._jvm.org.apache.avro.SchemaCompatibility.checkReaderWriterCompatibility
     both = [(parsed(schema), java_schema(json.dumps(schema))) for schema in schemas]
@@ -164,7 +172,55 @@ def test_fingerprints_and_names_agree_with_apache_avro(spark):
         assert (fingerprint(text), full_name(text)) == (java_fingerprint(text), java_schema(text).getFullName())
 
 
-@pytest.mark.parametrize("kind", [["int", "string"], {"type": "map", "values": "int"}, ["null", "R"]])
-def test_unsupported_types_are_refused_up_front(kind):
-    with pytest.raises(SchemaError, match="unsupported"):
+@pytest.mark.parametrize("kind", [["int", "string"], {"type": "map", "values": "int"}])
+def test_types_that_no_column_can_hold_are_refused_up_front_in_a_reader(spark, kind):
+    with pytest.raises(SchemaError, match="cannot return"):
+        decode([], parsed(record_schema("R", x=kind)))
+
+
+@pytest.mark.parametrize("kind", ["Other", ["int", "int"], [["int"]], ("int", 2**31), ("long", 1.5), (enum("A"), "B")])
+def test_invalid_schemas_are_refused(kind):
+    with pytest.raises(SchemaError, match="not a valid"):
         parsed(record_schema("R", x=kind))
+
+
+@pytest.mark.parametrize("copies", [1, 100])
+def test_enums_maps_fixed_types_and_wide_unions_are_stepped_over(spark, session_settings, copies):
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 10 * copies})
+    extras = {"tier": "GOLD", "scores": {"a": [1, 2], "": []}, "token": b"abc"}
+    user = {"name": "n", "favorite_number": 7, "favorite_color": "c"}
+    bodies = [write_avro(user | extras | {"note": note}, codecs.WIDE_USER_AVRO) for note in (None, "text", 5)]
+    # The damage is made up for the test: a wrong byte in every place.
+    bodies += [bodies[1][:at] + bytes([byte]) + bodies[1][at + 1 :] for at in range(24) for byte in (1, 6, 0xFE)]
+    expected = [codecs.read_avro(body, codecs.WIDE_USER_AVRO, codecs.USER_AVRO)[0] for body in bodies]
+    assert expected[:3] == [user] * 3
+    assert decode(bodies * copies, parsed(codecs.WIDE_USER_AVRO), avro.USER) == expected * copies
+
+
+def test_a_recursive_field_is_stepped_over_and_a_renamed_one_is_found(spark):
+    writer = parsed(record_schema("R", chain=["null", record_schema("Link", next=["null", "Link"])], old="int"))
+    reader = parsed({"type": "record", "name": "R", "fields": [{"name": "new", "type": "int", "aliases": ["old"]}]})
+    bodies = [b"\2" * depth + b"\0\6" for depth in (0, 50, 100_000)]
+    assert reader.reads(writer) and writer.reads(writer)
+    assert decode(bodies, writer, reader) == [{"new": 3}, {"new": 3}, None]
+
+
+def test_one_very_long_list_is_not_slower_than_many_short_ones(spark):
+    def seconds_for(orders: int, items: int) -> float:
+        listed = [{"product_id": str(n), "quantity": n, "price": n / 2} for n in range(items)]
+        order = {"order_id": "1", "user_id": "u", "items": listed, "total_price": 1.0}
+        decoded = decode_bare_avro(messages([write_avro(order, codecs.ORDER_AVRO)] * orders), avro.ORDER)
+        assert rows_of(decoded.select("record")) == [(order,)] * orders
+        return min(timeit.repeat(decoded.select("record").toArrow, number=1, repeat=2))
+
+    assert seconds_for(orders=1, items=20_000) < seconds_for(orders=5000, items=4) + 1
+
+
+def test_a_value_is_fitted_to_another_schema_by_name(spark):
+    def encoded(**fields):
+        schema = parsed(record_schema("User", **fields))
+        return evaluate(lambda user: encode_avro(user, schema, avro.USER), USER, [("A", 1, "c"), ("Z", 2**31, "c")])
+
+    assert encoded(favorite_number=["null", "int", "long"]) == [b"\2\2", b"\4" + codecs.varint(2**31)]
+    assert encoded(name=enum("B", "A"), ratio=("float", 2)) == [b"\2" + struct.pack("<f", 2), None]
+    assert encoded(name="string", age="int") == encoded(favorite_number="string") == [None, None]

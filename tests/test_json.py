@@ -6,9 +6,10 @@ from hypothesis import strategies as st
 
 from millrace.functions.json_decode import decode_json, decode_required_json, is_decodable_json
 from millrace.functions.json_encode import encode_json, json_string, sorted_json
+from millrace.operators.json_fields import field_inventory
 from millrace.schemas import BINARY, ORDER, STRING, USER
 from tests.support import codecs
-from tests.support.builders import evaluate
+from tests.support.builders import evaluate, messages
 from tests.support.odd_tables import ODD_ORDER_JSON, ODD_USER_JSON
 
 FIRST_ORDER = {
@@ -93,3 +94,13 @@ def test_users_are_exported_with_sorted_keys(spark):
 def test_strings_are_escaped_for_web_pages(spark):
     escaped = evaluate(json_string, STRING, ['<a>&"\\/\n\x1fя'])
     assert escaped == [r'"\u003ca\u003e\u0026\"\\/\n\u001fя"']
+
+
+def test_fields_are_listed_for_exactly_the_values_that_are_json(spark):
+    # The broken values are made up for the test.
+    broken = [b"1.5.5", b"1e5e5", b"01", b"-", b"1-2", b"[1 2]", b"NaN", b"-Infinity", b'"\\x"', b'{"a" :"\t"}']
+    valid = [b"-0.5E+999", b"9" * 5000, b'{"1:\\"" : "x:", "a.b": [[true]], "a": {"b": 1, "b": [null]}}']
+    found = field_inventory(messages([*broken, *valid, None])).select("field_path", "json_type", "topic_share")
+    once = [("$", "object"), ('$.1:"', "string"), ("$.a", "object"), ("$.a.b", "array"), ("$.a.b[]", "array")]
+    once += [("$.a.b[]", "null"), ("$.a.b[][]", "boolean")]
+    assert sorted(map(tuple, found.collect())) == sorted([("$", "number", 2 / 3), *[(*field, 1 / 3) for field in once]])

@@ -4,13 +4,13 @@ import pytest
 
 from millrace import plans
 from tests.support.brute_force import MODELS
+from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import OddShop, write_tables
 from tests.support.properties import CHECKS
 from tests.support.shop_data import ShopData
 from tests.support.verify import verify_plan
 
 PLAN_NAMES = sorted(plans.catalog())
-ESTIMATES = [name for name in PLAN_NAMES if name.startswith(("approx_", "traffic_")) or name.endswith("_model")]
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +34,8 @@ def test_each_plan_is_checked_in_exactly_one_way():
     assert sorted([*plans.equivalent_sql(), *MODELS, *CHECKS]) == PLAN_NAMES
 
 
-@pytest.mark.parametrize("name", ESTIMATES)
-def test_estimates_keep_their_bounds_on_sample_tables(spark, sample, name):
-    verify_plan(spark, name, sample)
-
-
-@pytest.mark.slow
-@pytest.mark.parametrize("name", [name for name in PLAN_NAMES if name not in ESTIMATES])
-def test_on_sample_tables(spark, sample, name):
+@pytest.mark.parametrize("name", PLAN_NAMES)
+def test_on_sample_tables_with_default_limits(spark, sample, name):
     verify_plan(spark, name, sample)
 
 
@@ -50,6 +44,17 @@ def test_on_odd_rows_with_the_large_data_plans(spark, odd, tiny_limits, name):
     verify_plan(spark, name, odd)
 
 
+@pytest.mark.parametrize("is_tiny", [False, True])
+def test_an_order_of_any_length_is_stored_as_one_row(spark, request, tmp_path, is_tiny):
+    if is_tiny:
+        request.getfixturevalue("tiny_limits")
+    lines = [(1, 7, number, 2.0) for number in range(50_001)] + [(2, 7, 1, 1.0)]
+    folder = write_tables(tmp_path, {"orders": [(1, 5), (2, 5)], "lineitem": lines, "part": [(7, 0.5)]})
+    stored = spark.read.parquet(*plans.orders.orders_nest(spark, folder).inputFiles())
+    expected = [("0001", 50_001, 50_001.0), ("0002", 1, 0.5)]
+    assert_same_rows(stored.selectExpr("order_id", "size(items)", "total_price"), expected)
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", PLAN_NAMES)
 def test_on_a_shop_without_traffic(spark, empty, name):

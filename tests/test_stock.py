@@ -1,10 +1,13 @@
+import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.allocation import allocate
+from millrace.operators.allocation import allocate, queued, serve_queues
 from millrace.operators.orders import valid_events
 from millrace.operators.stock import check_orders, order_claims, remaining_stock, selling_out
-from tests.support.builders import frame_of, messages, web_orders
+from millrace.plans.stock import shop_order_flow, stream_sold_out_alerts
+from tests.support.builders import NOON, frame_of, largest_task_share, messages, web_orders
 from tests.support.compare import assert_same_rows
+from tests.support.odd_tables import write_tables
 
 
 def claims_of(*baskets: dict[str, int]):
@@ -34,6 +37,27 @@ def test_absurd_quantities_stop_nothing(spark):
     assert_same_rows(alerts, [("a", 1, None), ("b", 1, huge)])
 
 
+@pytest.mark.parametrize("sequence", [(1, 2, 9), (1, 8, 9)], ids=["within a batch", "across the restart"])
+def test_claims_beyond_64_bits_stop_no_stream(spark, tmp_path, sequence):
+    quantities = zip(sequence, (1, 2**63 - 1, 1), strict=True)
+    orders = [(seq, f"o{n}", "u", [("a", units, 1.0)], 1.0, NOON) for n, (seq, units) in enumerate(quantities)]
+    folder = write_tables(tmp_path, {"web_orders": orders, "stock_lots": [(1, "a", None, 1)]})
+    assert_same_rows(stream_sold_out_alerts(spark, folder), [("a", 1, 1, 1, "o0", NOON)])
+    backordered = [("order", name, "backordered", 0) for name in ("o1", "o2")]
+    expected = [("order", "o0", "confirmed", 1), *backordered, ("product", "a", None, 0)]
+    assert_same_rows(shop_order_flow(spark, folder), expected)
+
+
+def test_unrelated_scarce_products_are_served_by_several_tasks(spark):
+    baskets = [{f"left{n}": 2, f"right{n}": 1, "plentiful": 1} for n in range(40) for _ in range(2)]
+    baskets += [{f"right{n}": 2} for n in range(40)]
+    stocked = claims_of(*baskets).withColumn("stock_units", F.when(F.col("product_id") == "plentiful", 99).otherwise(3))
+    queues = queued(stocked)
+    assert queues.select("queue").distinct().count() == 40
+    assert {row.order_seq for row in serve_queues(queues).collect()} == {*range(0, 80, 2), *range(80, 120)}
+    assert largest_task_share(serve_queues(queues)) < 0.5
+
+
 def test_allocation_follows_a_chain_in_which_each_order_decides_the_next(spark, tiny_limits):
     claims = claims_of(*({f"p{n}": 1, f"p{n + 1}": 1} for n in range(12)))
     allocation = allocate(claims, stock_of(**{f"p{n}": 1 for n in range(13)}))

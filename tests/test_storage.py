@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.errors import CommitError
@@ -10,6 +11,7 @@ from millrace.sources.archive import Archive
 from millrace.sources.batch_table import BatchTable, KeyedTable
 from millrace.sources.order_files import OrderFileLog, read_lines
 from millrace.sources.storage import work_folder
+from millrace.streaming.order_files import OrderFileFollower
 from tests.support.builders import frame_of, messages, web_orders
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_tables import OddShop
@@ -121,3 +123,26 @@ class TestOrderFiles:
         day = F.regexp_extract("file_name", r"(\w+)/orders", 1)
         expected = [("monday", 1, "read"), ("monday", 3, "fatal"), ("tuesday", 1, "read"), ("tuesday", 2, "read")]
         assert_same_rows(read.select(day, "line_no", "status"), expected)
+
+    def test_another_writers_lines_follow_the_json_rules_of_topics(self, folder):
+        Path(folder.path, "a.jsonl").write_text('{"ORDER_ID":"7"}\r\n\n')
+        assert rows_of(OrderFileLog(folder).read()) == [("7", "", [], 0.0)]
+        Path(folder.path, "b.jsonl").write_text('{"order_id":7}\n')
+        with pytest.raises(SparkRuntimeException, match="b.jsonl"):
+            OrderFileLog(folder).read().count()
+
+    @pytest.mark.parametrize("piece_bytes", [3, 1000])
+    def test_files_are_followed_as_they_grow(self, folder, piece_bytes):
+        files = (folder / "their files").create()
+        follower = OrderFileFollower(files, folder / "reader", piece_bytes)
+        # The byte that is not UTF-8 is made up for the test.
+        first = {"ä": b'{}\n \n{"order_id"', "b": b'{}\n{"a":"\xff"}\n{}\n'}
+        for added in (first, {"ä": b':"2"}\r\n{}\n', "b": b"{}\n"}, {}):
+            for name, data in added.items():
+                with Path(files.path, name).open("ab") as file:
+                    file.write(data)
+            follower.catch_up()
+        name = F.url_decode(F.substring_index("file_name", "/", -1))
+        read = [("ä", 0, 1, "read"), ("ä", 5, 2, "read"), ("ä", 23, 2, "read"), ("b", 0, 1, "read")]
+        assert_same_rows(follower.read().select(name, "byte_offset", "run_no", "status"), [*read, ("b", 3, 1, "fatal")])
+        assert_same_rows(follower.positions.read().select(name, "position"), [("ä", 26), ("b", 3)])

@@ -2,21 +2,32 @@
 
 import json
 from contextlib import nullcontext
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from millrace.functions.envelope import headers_of
+from millrace.functions.times import HOUR
+from millrace.limits import TRIGGER_BYTES
 from millrace.operators.consumer_groups import group_view
 from millrace.operators.order_building import random_orders
 from millrace.operators.retention import retain_by_time
+from millrace.plans.orders import approx_top_products
+from millrace.sources.batch_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog
 from millrace.sources.registry import SchemaRegistry, SchemaVersion
 from millrace.sources.tables import Tables
+from millrace.sources.topic_log import TopicLog
+from millrace.streaming.backlog import BacklogConsumer
 from millrace.streaming.consumers import OrderConsumer, ParkingUserConsumer, UserConsumer
+from millrace.streaming.dedup import ResendFilter
 from millrace.streaming.job import AppendJob, StreamJob
+from millrace.streaming.monitoring import ReadingSessions
 from millrace.streaming.order_files import OrderFileWriter
-from millrace.streaming.order_views import OrderNotices, OrderStore
+from millrace.streaming.order_views import OrderNotices, OrderStore, OrderTimeouts
 from millrace.streaming.replay import Replay
 from millrace.streaming.users import UserTable
 from tests.support.builders import NOON, frame_of, messages
@@ -24,7 +35,7 @@ from tests.support.codecs import USER_AVRO, frame
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_tables import OddShop, write_tables
 from tests.support.shop_data import ShopData
-from tests.support.verify import verify_plan
+from tests.support.verify import verify_plan, verify_result
 
 ANY_ARRIVAL_ORDER = [
     "offsets_committed",
@@ -40,6 +51,7 @@ ANY_ARRIVAL_ORDER = [
     "user_table_merge",
 ]
 ORDERED_ARRIVAL = [
+    "halted_partition_resume",
     "order_file_resume",
     "order_topic_consume",
     "shop_order_flow",
@@ -94,6 +106,15 @@ def test_a_stateful_batch_can_be_recomputed_when_its_cache_is_lost(spark, tmp_pa
     verify_plan(spark, name, ShopData(write_tables(tmp_path, OddShop(seed=5).tables())))
 
 
+@pytest.mark.parametrize("name", ["stream_late_messages", "stream_order_timeouts", "stream_revenue_windows"])
+def test_a_small_trigger_limit_makes_many_batches_and_the_same_result(spark, sample_data, monkeypatch, name):
+    monkeypatch.setattr("millrace.streaming.replay.estimated_bytes", lambda rows: 11 * TRIGGER_BYTES.default)
+    release, released = Replay.release, []
+    monkeypatch.setattr(Replay, "release", lambda replay: released.append(replay) or release(replay))
+    verify_plan(spark, name, ShopData(str(sample_data / "sf0.001")))
+    assert len(released) > 10
+
+
 def test_a_replay_shows_one_installment_at_a_time(folder):
     replay = in_installments(messages([b"v"] * 5), 2)
     job, counts = AppendJob(replay.stream(), folder), []
@@ -152,16 +173,92 @@ def test_groups_read_independently_and_report_what_they_skip(folder):
     assert_same_rows(second.skipped(), [("t", 0, 1, "bad_json"), ("t", 0, 2, None)])
 
 
-def test_a_halted_partition_resumes_at_its_fatal_message(folder):
+def test_a_halted_partition_resumes_at_its_fatal_message(folder, crashes):
     replay = in_installments(users(1, 2, 1, 1, 1), 3)
     halted = UserConsumer(replay.stream(), folder, "first", registry_of(1))
     assert_same_rows(replay.feed(halted).select("msg_offset", "fault"), [(0, None), (1, "unknown_schema")])
     assert rows_of(halted.positions()) == [("t", 0, 1, 1)]
 
-    resumed = UserConsumer(replay.stream(), folder, "second", registry_of(1, 2), start_at=halted.positions())
-    resumed.catch_up()
-    assert_same_rows(resumed.read().select("msg_offset", "status"), [(offset, "read") for offset in range(1, 5)])
-    assert rows_of(resumed.positions()) == [("t", 0, 5, None)]
+    successor = UserConsumer(replay.stream(), folder, "second", registry_of(1, 2), start_at=halted.positions())
+    for resumed in (successor, UserConsumer(replay.stream(), folder, "first", registry_of(1, 2))):
+        resumed.catch_up()
+        own = resumed.read().where(F.col("run_no") == resumed.run_no)
+        assert_same_rows(own.select("msg_offset", "status"), [(offset, "read") for offset in range(1, 5)])
+        assert rows_of(resumed.positions()) == [("t", 0, 5, None)]
+
+
+def test_a_message_from_behind_the_position_fails_the_job(folder):
+    replay = Replay(users(1, 1, 1, 1).withColumn("installment", (F.col("msg_offset") < 2).cast("int")))
+    with pytest.raises(StreamingQueryException, match=r"t\[0\]@[01] arrived after later offsets"):
+        replay.feed(UserConsumer(replay.stream(), folder, "group", registry_of(1)))
+
+
+def test_a_subscription_keeps_offset_order_when_it_takes_one_file_at_a_time(folder, tiny_limits, session_settings):
+    session_settings({TRIGGER_BYTES.setting: 1})
+    log = TopicLog.create(folder, {"t": 1})
+    for _ in range(3):
+        log.publish(users(*[1] * 40).withColumnRenamed("msg_offset", "send_seq").drop("partition_no"))
+    consumer = UserConsumer(log.subscribe("t"), log.groups, "group", registry_of(1))
+    query = consumer.start(availableNow=True)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 10
+    assert_same_rows(consumer.read().select("msg_offset"), [(offset,) for offset in range(120)])
+
+
+def test_a_backlog_goes_on_after_a_crash_between_output_and_commit(folder, monkeypatch):
+    log, merge = messages([b"v"] * 9, start=5).orderBy(F.desc("msg_offset")), KeyedTable.merge
+
+    def merge_until_second_step(table, rows, step_no):
+        if step_no == 2:
+            raise OSError("lost the connection")
+        merge(table, rows, step_no)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the connection"):
+        patch.setattr(KeyedTable, "merge", merge_until_second_step)
+        BacklogConsumer(folder, "group", max_messages=2).catch_up(log)
+    restarted = BacklogConsumer(folder, "group", max_messages=5)
+    for grown in (log, log, log.union(messages([b"v"], start=14))):
+        restarted.catch_up(grown)
+    steps = restarted.read().groupBy("step_no", "committed").agg(F.min("msg_offset"), F.count("*"))
+    assert_same_rows(steps, [(1, 7, 5, 2), (2, 9, 7, 2), (3, 14, 9, 5), (4, 15, 14, 1)])
+
+
+def test_a_late_row_opens_only_the_hours_around_it(folder):
+    hourly = messages([b'{"order_id":"1"}'] * 31, "orders")
+    hour = F.when(F.col("msg_offset") == 30, 3).otherwise(F.col("msg_offset"))
+    replay = in_installments(hourly.withColumn("created_at", F.timestamp_seconds(3600 * hour)), 29)
+    job = OrderTimeouts(replay.stream(), replay.stream().where("topic = 'events'"), folder, patience=HOUR)
+    assert replay.feed(job).count() == 31
+    second_batch = frame_of("order_id string, hour long", [("1", 29), ("1", 3)])
+    opened = {Path(path).parent.name for path in job.related(second_batch, batch_id=1).inputFiles()}
+    assert opened == {"hour=2", "hour=3", "hour=4", "hour=28"}
+
+
+def test_only_the_sessions_that_change_are_written(folder):
+    minutes = [("other", 0), ("g", 0), ("g", 50), ("g", 500), ("g", 25)]
+    reads = [(group, None, "t", 0, n, NOON + timedelta(minutes=at)) for n, (group, at) in enumerate(minutes)]
+    replay = in_installments(frame_of("group_reads", reads), 4)
+    job = ReadingSessions(replay.stream(), folder, gap=timedelta(minutes=30))
+    assert_same_rows(replay.feed(job).select("group_id", "trace_rows"), [("other", 1), ("g", 3), ("g", 1)])
+    written = job.sessions.changes.read([1]).select("session_start", "trace_rows")
+    assert_same_rows(written, [(NOON, 3), (NOON + timedelta(minutes=50), None)])
+
+
+def test_payloads_never_enter_the_state(spark, folder):
+    sent = messages([b"payload"] * 4).withColumn("headers", headers_of({"message-id": "same"}))
+    replay = in_installments(sent, 2)
+    assert replay.feed(ResendFilter(replay.stream(), folder)).collect() == sent.limit(1).collect()
+    state = spark.read.format("statestore").load((folder / "checkpoint").path)
+    assert rows_of(state.select("value.*")) == [(4,)]
+
+
+def test_top_products_are_tracked_over_several_batches(spark, sample_data, tmp_path, session_settings):
+    data = ShopData(str(sample_data / "sf0.01"))
+    Tables(spark, data.folder).read("web_orders").repartition(3).write.parquet(f"{tmp_path}/web_orders.parquet")
+    session_settings({TRIGGER_BYTES.setting: 1})
+    leaders = approx_top_products(spark, str(tmp_path))
+    assert "batch=2" in leaders.inputFiles()[0]
+    verify_result("approx_top_products", leaders, data)
 
 
 def test_parked_messages_are_retried_until_their_schema_is_known(folder):
@@ -181,6 +278,14 @@ def test_a_repeated_announcement_writes_no_second_notice(folder):
     assert job.notices.changes.read().count() == 1
 
 
+def test_an_earlier_event_after_a_restart_corrects_the_record_but_is_not_sent(folder):
+    events = messages([b'{"order_id":"1","status":"completed"}'] * 2)
+    replay = in_installments(events.withColumn("created_at", F.timestamp_seconds(-F.col("msg_offset"))), 1)
+    job = OrderNotices(replay.stream(), frame_of("user_contacts", []), folder)
+    assert rows_of(replay.feed(job).select(F.unix_seconds("completed_at"))) == [(-1,)]
+    assert rows_of(job.outbox.read().select(F.unix_seconds("completed_at"))) == [(0,)]
+
+
 def test_bad_values_are_set_aside_by_the_merging_jobs(folder):
     replay = in_installments(messages([b"{bad"], key=b"k"), 1)
     replay.release()
