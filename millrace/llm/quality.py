@@ -46,7 +46,7 @@ def train_quality_model(
     text: str = "text",
     max_examples: int = 12_000,
     max_indicators: int = 12_000_000,
-    cost: float = 10.0,
+    cost: float = 2.0,
 ) -> QualityModel:
     """Fits a model to a repeatable random sample of the documents that ``labels`` marks 1 (good) or 0.
 

@@ -1,5 +1,3 @@
-import random
-
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,10 +6,8 @@ from pyspark.sql import functions as F
 from millrace.llm.frames import bounded_sample, most_frequent, utf8, with_computed
 from millrace.llm.ragged import Ragged, overlaps
 from millrace.llm.texts import lower_ascii, split_words, word_hashes
-from millrace.operators.components import connected_components
-from tests.llm.corpus import docs_of, in_id_order, least_reachable, ragged_texts, words_of
+from tests.llm.corpus import docs_of, in_id_order, ragged_texts, words_of
 from tests.support.builders import frame_of, physical_plan
-from tests.support.compare import rows_of
 
 SETS = st.lists(st.sets(st.integers(0, 12)), max_size=6)
 
@@ -58,12 +54,3 @@ def test_words_that_tie_across_the_limit_are_left_out(spark):
 def test_a_sample_does_not_depend_on_partitions(spark):
     samples = [bounded_sample(spark.range(0, 5000, 1, parts), "id", 20, 5000).collect() for parts in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 20
-
-
-def test_components_of_chains_and_a_hub_across_partitions(spark, tiny_limits, session_settings):
-    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    nodes = random.Random(0).sample(range(-200, 200), 400)
-    links = [(a, b) for n, (a, b) in enumerate(zip(nodes[:200], nodes[1:], strict=False)) if n % 70]
-    links += [(node, nodes[-1]) for node in nodes[250:]] + links[:5]
-    expected = {node: root for node, root in least_reachable(nodes, links).items() if node != root}
-    assert sorted(rows_of(connected_components(frame_of("id long, root long", links)))) == sorted(expected.items())

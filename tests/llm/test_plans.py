@@ -71,12 +71,12 @@ def test_language_model_scores(spark, folder):
     assert scores.where("held_out").agg(F.avg(F.expr("int(score > base_score)"))).first()[0] > 0.95
 
 
-def test_near_duplicates(spark, sample_data):
+def test_near_duplicates_equal_comparing_all_pairs(spark, sample_data):
     small = str(sample_data / "sf0.001")
     expected = test_near_duplicates.plain_groups(column_by_id(small, "documents", "text"), percent=85)
     assert_same_rows(plans.near_duplicates(spark, small), expected)
 
 
-def test_embedding_duplicates(spark, folder):
+def test_embedding_duplicates_equal_comparing_all_pairs(spark, folder):
     vectors = np.array(list(column_by_id(folder, "embeddings", "embedding").values()))
     assert_same_rows(plans.embedding_duplicates(spark, folder), test_embedding_duplicates.plain_groups(vectors))
