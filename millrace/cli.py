@@ -19,7 +19,9 @@ from millrace.sources.registry import register_schema, subject_of
 from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
+from millrace.streaming.backlog import BacklogConsumer
 from millrace.streaming.consumers import OrderConsumer
+from millrace.streaming.order_files import OrderFileFollower
 from millrace.user_app import MODES, run_user_app
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -75,6 +77,20 @@ def _consume_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return consumer.read()
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Deliver what a group has yet to read of a topic_log table, in steps of at most so many messages."""
+    consumer = BacklogConsumer(Folder(spark, args.groups), args.group, args.limit)
+    consumer.catch_up(Folder(spark, args.table).read_parquet(TABLES["topic_log"]))
+    return consumer.read()
+
+
+def _follow_order_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read the lines added to a folder of JSON Lines order files since the last call with this home folder."""
+    follower = OrderFileFollower(Folder(spark, args.folder), Folder(spark, args.home))
+    follower.catch_up()
+    return follower.read()
+
+
 def _read_order_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read a folder of JSON Lines order files, each up to its first bad line."""
     return read_until_fatal(read_lines(Folder(spark, args.folder)))
@@ -83,7 +99,7 @@ def _read_order_files(spark: SparkSession, args: argparse.Namespace) -> DataFram
 def _users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one turn of the Avro user producer or consumer."""
     inputs = spark.read.schema(TABLES["user_inputs"]).parquet(args.input) if args.input else None
-    return run_user_app(spark, args.settings, args.mode, inputs)
+    return run_user_app(spark, args.settings, args.mode, inputs, args.skip_bad)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,8 +123,11 @@ def _parser() -> argparse.ArgumentParser:
     consume = add("consume-orders", _consume_orders, "log", "group")
     consume.add_argument("topics", nargs="+")
     consume.add_argument("--every", help="keep running, with a batch at this interval, such as '2 seconds'")
+    add("catch-up", _catch_up, "table", "groups", "group").add_argument("limit", type=int)
     add("read-order-files", _read_order_files, "folder")
+    add("follow-order-files", _follow_order_files, "folder", "home")
     users = add("users", _users, "settings")
     users.add_argument("--mode", choices=MODES, default=MODES[0])
     users.add_argument("--input", help="the user_inputs table that the producer publishes")
+    users.add_argument("--skip-bad", action="store_true", help="let the consumer report bad values and go on")
     return parser

@@ -49,13 +49,17 @@ class Settings:
 
 
 def run_user_app(
-    spark: SparkSession, settings_path: str, mode: str = "producer", inputs: DataFrame | None = None
+    spark: SparkSession,
+    settings_path: str,
+    mode: str = "producer",
+    inputs: DataFrame | None = None,
+    skip_bad: bool = False,
 ) -> DataFrame:
     """Runs one turn of the application on a topic that already exists.
 
     The producer publishes ``inputs`` and returns the deliveries. The consumer returns the messages that are
     new to its group, each with its partition's ``committed`` position after the turn; a partition that had
-    nothing new has one row without a message.
+    nothing new has one row without a message. A halted partition is tried again, or passed with ``skip_bad``.
     """
     if mode not in MODES:
         raise SettingsError(f"unknown mode {mode!r}; use {' or '.join(MODES)}")
@@ -65,15 +69,16 @@ def run_user_app(
     if not registry.versions:
         raise SettingsError(f"there is no schema registry at {settings.registry}")
     if mode == "consumer":
-        return _consume(log, settings, registry)
+        return _consume(log, settings, registry, skip_bad)
     if inputs is None:
         raise SettingsError("the producer needs inputs")
     reports, version = log.folder / "user-inputs", settings.schema_version
     return produce_users(inputs, log, settings.topic, registry, reports, schema_version=version).deliveries
 
 
-def _consume(log: TopicLog, settings: Settings, registry: SchemaRegistry) -> DataFrame:
-    consumer = UserConsumer(log.subscribe(settings.topic), log.groups.named(settings.topic), settings.group, registry)
+def _consume(log: TopicLog, settings: Settings, registry: SchemaRegistry, skip_bad: bool) -> DataFrame:
+    messages, groups = log.subscribe(settings.topic), log.groups.named(settings.topic)
+    consumer = UserConsumer(messages, groups, settings.group, registry, skip_bad=skip_bad)
     consumer.catch_up()
     consumed = consumer.read().where(F.col("run_no") == consumer.run_no)
     topics = log.topics()

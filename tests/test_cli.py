@@ -4,7 +4,7 @@ from millrace import avro
 from millrace.cli import main
 from millrace.errors import SettingsError
 from millrace.user_app import run_user_app
-from tests.support.builders import NOON, frame_of, web_orders
+from tests.support.builders import NOON, frame_of, messages, web_orders
 from tests.support.compare import assert_same_rows
 
 
@@ -27,6 +27,13 @@ def test_orders_go_from_producer_to_consumer(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(result).select("msg_offset", "record.total_price"), [(0, 1.0), (1, 7.0)])
 
 
+def test_a_backlog_and_a_folder_of_files_are_followed(spark, tmp_path):
+    messages([b"v"] * 3).write.parquet(f"{tmp_path}/log")
+    assert main(["catch-up", f"{tmp_path}/log", f"{tmp_path}/groups", "g", "2", "--output", f"{tmp_path}/steps"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/steps").select("msg_offset", "step_no"), [(0, 1), (1, 1), (2, 2)])
+    assert main(["follow-order-files", f"{tmp_path}/absent", f"{tmp_path}/reader"]) == 0
+
+
 def test_users_go_from_producer_to_consumer(spark, tmp_path, settings_file):
     # The typed-in answers are made up for the test.
     answers = [("send", "Alex", "55", "black"), ("send", "alex", "x", "blue"), ("send", "alex", "12", "blue")]

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from millrace.operators import baskets
+from millrace.operators.components import connected_components
 from millrace.operators.joins import lookup, narrowed
 from millrace.operators.lineage import trace_roots
 from millrace.operators.ordered import MAX_SLICES, as_of, highest, lowest, numbered, previous, running, total
@@ -118,3 +119,11 @@ def test_long_chains_and_large_circles_are_traced(spark):
     log = frame_of(MESSAGE, [("t", 0, offset, None, None, entry, NOON) for offset, entry in enumerate(headers)])
     chain = [(f"chain{n}", "chain0", "t", n, "broken") for n in range(700)]
     assert_same_rows(trace_roots(log), chain + [(f"ring{n}", None, None, None, "circular") for n in range(95)])
+
+
+def test_components_of_chains_and_a_hub_across_partitions(spark, tiny_limits, unaided_shuffles):
+    nodes = random.Random(0).sample(range(-200, 200), 300)
+    chains, spokes = [nodes[:100], nodes[100:130], nodes[130:132]], nodes[132:]
+    links = [link for chain in chains for link in pairwise(chain)] + [(node, spokes[0]) for node in spokes]
+    expected = [(node, min(part)) for part in [*chains, spokes] for node in part if node != min(part)]
+    assert_same_rows(connected_components(frame_of("id long, root long", links + links[:5])), expected)
