@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
 from millrace.llm import hyperminhash
-from millrace.llm.components import LINKS, connected_components, stars
 from millrace.llm.frames import unwrapped, utf8, with_computed, wrapped
 from millrace.llm.ragged import Ragged, offsets_of, overlaps, scrambled
 from millrace.llm.texts import lower_ascii, ngram_hashes, split_words, word_hashes
 from millrace.llm.tiles import NO_CLIQUE, compare_in_tiles
+from millrace.operators.components import LINKS, connected_components, stars
 from millrace.operators.joins import lookup, salted_join
 from millrace.operators.ordered import last_per_key
 from millrace.sources.storage import materialize
@@ -56,7 +56,8 @@ def near_duplicate_groups(
     distinct_sets = materialize(documents.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("id")))
 
     members = materialize(_shared_buckets(sketched).join(distinct_sets, "id"))
-    payloads = materialize(_payloads(texts, members.select("id", "digest").distinct(), shingle_words))
+    payloads = _payloads(texts, members.select("id", "digest").distinct(), shingle_words)
+    payloads = materialize(payloads.dropDuplicates(["id"]) if sketched.count() > documents.count() else payloads)
     members = _without_hopeless(members.drop("digest"), payloads, ratio, block_docs)
 
     may_be_alike = _links_within(members, payloads.drop("shingles"), _estimated(threshold), block_docs)
@@ -136,7 +137,7 @@ def _payloads(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> Da
 
     fields = "found binary, size long, sketch binary, shingles array<long>"
     described = with_computed(lookup(texts, candidates, ["id"]), utf8("text"), fields, describe)
-    return described.where("found = digest").select("id", "size", "sketch", "shingles").dropDuplicates(["id"])
+    return described.where("found = digest").select("id", "size", "sketch", "shingles")
 
 
 def _without_hopeless(members: DataFrame, payloads: DataFrame, ratio: Fraction, block_docs: int) -> DataFrame:
@@ -148,7 +149,8 @@ def _without_hopeless(members: DataFrame, payloads: DataFrame, ratio: Fraction,
     if crowded.isEmpty():
         return members
     marked, is_crowded = lookup(members, crowded, ["group"], "left"), F.col("crowd").isNotNull()
-    shingles = payloads.join(marked.where(is_crowded), "id", "semi").select("id", F.explode("shingles").alias("hash"))
+    in_crowds = lookup(payloads, marked.where(is_crowded).select("id").distinct(), ["id"], "semi")
+    shingles = in_crowds.select("id", F.explode("shingles").alias("hash"))
     holders = shingles.groupBy("hash").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
     private = holders.where("holders = 1").groupBy("id").agg(F.count("*").alias("private"))
     has_hope = (F.col("size") - F.zeroifnull("private")) * ratio.denominator >= F.col("size") * ratio.numerator
@@ -184,7 +186,7 @@ def _links_within(
 
     own_part = F.array(F.pmod(F.xxhash64("id"), "parts"))
     parts = F.explode(F.when(is_anchor, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part))
-    blocks = placed.join(payloads, "id").select("group", parts.alias("part"), *payloads.columns)
+    blocks = lookup(payloads, placed, ["id"]).select("group", parts.alias("part"), *payloads.columns)
     links = blocks.groupBy("group", "part").applyInArrow(connect_block, LINKS)
     if large.isEmpty():
         return links
