@@ -48,7 +48,8 @@ def test_copies_crowds_and_chains_equal_comparing_all_pairs(spark, block_vectors
     chain = [singles[[3]]]
     while len(chain) < 12:
         chain.append(turned(chain[-1], 0.93, chance))
-    vectors = chance.permutation(np.vstack([singles, singles[[4] * 60], 8 * singles[4:7], *crowds, crowds[0][:9], *chain]))
+    copies = [singles[[4] * 60], 8 * singles[4:7], crowds[0][:9]]
+    vectors = chance.permutation(np.vstack([singles, *copies, *crowds, *chain]))
     settings = IndexSettings(block_vectors=block_vectors, pivots_per_root=4)
     rows = with_clashes(frame_of(VECTORS, enumerate(vectors.tolist())))
     assert_same_rows(embedding_duplicate_groups(rows, settings=settings), plain_groups(vectors))

@@ -48,7 +48,8 @@ def test_a_computed_column_is_computed_once_from_a_pruned_scan(spark, tmp_path):
 
 def test_words_that_tie_across_the_limit_are_left_out(spark):
     counts = frame_of("word binary, count long", [(b"a", 9), (b"b", 5), (b"c", 5), (b"d", 1)])
-    assert [b"".join(most_frequent(counts, limit)["word"].to_pylist()) for limit in (2, 3, 9)] == [b"a", b"abc", b"abcd"]
+    chosen = [b"".join(most_frequent(counts, limit)["word"].to_pylist()) for limit in (2, 3, 9)]
+    assert chosen == [b"a", b"abc", b"abcd"]
 
 
 def test_a_sample_does_not_depend_on_partitions(spark):

@@ -54,13 +54,15 @@ def test_held_out_accuracy(spark, folder, plan, fold, folds, table, truth, predi
     rows, known = plan(spark, folder).collect(), column_by_id(folder, table, truth)
     assert sorted(row.doc_id for row in rows) == list(column_by_id(folder, "documents", "lang"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in rows)
-    assert np.mean([row[prediction] == known[row.doc_id] for row in rows if row.held_out and row.doc_id in known]) > 0.97
+    are_right = [row[prediction] == known[row.doc_id] for row in rows if row.held_out and row.doc_id in known]
+    assert np.mean(are_right) > 0.97
 
 
 def test_source_mix(spark, folder):
     sources = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source")
     shares = plans.source_mix(spark, folder).join(sources, "doc_id")
-    assert_same_rows(shares.groupBy("source", "source_size", "target").agg(F.sum("taken")), by_sql(folder, SOURCE_TARGETS))
+    per_source = shares.groupBy("source", "source_size", "target").agg(F.sum("taken"))
+    assert_same_rows(per_source, by_sql(folder, SOURCE_TARGETS))
     assert shares.where("taken > 2 * size").isEmpty()
 
 
