@@ -30,7 +30,6 @@ from millrace.schemas import (
     struct_of,
 )
 from millrace.sources.batch_table import BatchTable, KeyedTable
-from millrace.sources.settings_tables import load_settings_rows
 from millrace.sources.storage import Folder, materialize
 from millrace.streaming.dedup import FirstArrivalJob
 from millrace.streaming.job import BatchwiseJob
@@ -45,6 +44,7 @@ _PLACEMENT = struct_of(partition_no=INT, msg_offset=LONG, order_id=STRING, creat
 _ANSWERS = struct_of(_PLACEMENT, first_answer=struct_of(created_at=TIMESTAMP, status=STRING))
 _HANDOVER = struct_of(topic=STRING, partition_no=INT, committed=LONG)
 _EVENT_COUNTS = struct_of(event_date=DATE, status=STRING, backfilled=LONG, streamed=LONG)
+_MOST_LISTED_HOURS = 20_000
 
 
 class OrderStore(BatchwiseJob):
@@ -146,11 +146,14 @@ class OrderTimeouts(BatchwiseJob):
         self._outcomes.merge(matched, batch_id)
 
     def related(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier rows that could match the batch. Its hours are few, since they follow the calendar."""
+        """The earlier rows that could match the batch. One that spans years of hours reads all of them."""
         reach = math.ceil(self._patience / HOUR)
-        touched = load_settings_rows(batch.select("hour").distinct(), "hours in one batch")
-        hours = {row.hour + step for row in touched for step in range(-reach, reach + 1)}
-        nearby = self._seen.read_parts(hours, before=batch_id)
+        touched = batch.select("hour").distinct().take(_MOST_LISTED_HOURS + 1)
+        if len(touched) > _MOST_LISTED_HOURS:
+            nearby = self._seen.read(self._seen.batch_ids(before=batch_id))
+        else:
+            hours = {row.hour + step for row in touched for step in range(-reach, reach + 1)}
+            nearby = self._seen.read_parts(hours, before=batch_id)
         return salted_join(nearby, batch.select("order_id").distinct(), ["order_id"], "semi")
 
 
