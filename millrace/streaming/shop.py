@@ -14,7 +14,7 @@ from millrace.operators.delivery import envelopes
 from millrace.operators.orders import COMPLETED, ORDERED, STATUS_FIELDS, valid_events
 from millrace.operators.stock import CONFIRMED, check_orders
 from millrace.producers import produce_orders
-from millrace.schemas import LONG, ORDER, STRING, TIMESTAMP, struct_of
+from millrace.schemas import LONG, ORDER, POSITION, STRING, TIMESTAMP, struct_of
 from millrace.sources.batch_table import BatchTable, KeyedTable
 from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
@@ -48,9 +48,14 @@ class OrderDesk(NewOrderJob):
     """Checks new orders against stock, stores them with their status, and announces the confirmed ones."""
 
     def __init__(self, incoming: TopicLog, outgoing: TopicLog, stock: DataFrame, home: Folder):
-        decoded = apply_error_policy(decode_json_values(incoming.subscribe(ORDERS_TOPIC), ORDER), "fail")
-        arrival = [F.col("send_seq").alias("order_seq"), F.col("created_at").alias("placed_at")]
-        super().__init__(decoded.select("record.*", *arrival), home)
+        arrivals = incoming.subscribe(ORDERS_TOPIC).select(
+            *POSITION,
+            "msg_value",
+            F.col("msg_key").cast("string").alias("order_id"),
+            F.col("send_seq").alias("order_seq"),
+            F.col("created_at").alias("placed_at"),
+        )
+        super().__init__(arrivals, home)
         self._outgoing = outgoing
         self._ledger = ClaimLedger(home / "claimed", stock)
         self._orders = BatchTable(home / "orders", _STORED_ORDERS)
@@ -58,6 +63,11 @@ class OrderDesk(NewOrderJob):
     def read(self) -> DataFrame:
         return self._orders.read()
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """Repeats are told by their key, so only new orders are decoded."""
+        decoded = apply_error_policy(decode_json_values(super().reduce(batch), ORDER), "fail")
+        return decoded.select("record.*", "order_seq", "placed_at")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._ledger.entering(batch.select("order_seq", "items"), batch_id, "items") as (claims, balances):
             stored = self._orders.append(batch.join(check_orders(claims, balances), "order_seq"), batch_id)
