@@ -56,13 +56,16 @@ def undelivered(outbox: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def duplicates(log: DataFrame) -> DataFrame:
-    """Message ids that a topic holds more than once. Contents are compared by 128 bits of hash, never shuffled."""
-    content = [F.col("msg_key"), F.col("msg_value")]
-    # Spark's hashes pass over nulls, so where they are is hashed too.
-    hashes = [F.xxhash64(F.lit(seed), *map(F.isnull, content), *content) for seed in (1, 2)]
-    agree = [F.min(half) == F.max(half) for half in hashes]
+    """Message ids that a topic holds more than once. Contents are compared by 120 bits of SHA-256, never shuffled."""
+    content = ("msg_key", "msg_value")
+    # The lengths tell where the key ends, and null from empty.
+    lengths = F.array(*map(F.octet_length, content)).cast("string").cast("binary")
+    digest = F.sha2(F.concat(lengths, *[F.coalesce(name, F.lit(b"")) for name in content]), 256)
+    halves = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16)]
+    agree = [F.min(half) == F.max(half) for half in halves]
     return (
-        log.groupBy("topic", message_id().alias("message_id"))
+        log.withColumn("digest", digest)
+        .groupBy("topic", message_id().alias("message_id"))
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("partition_no").cast("int").alias("partitions_used"),
