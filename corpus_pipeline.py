@@ -7,7 +7,7 @@ All but the last return documents again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.bpe_codec import build_lexicon, decode, encode
+from millrace.llm.bpe_codec import build_lexicon, encode
 from millrace.llm.inputs import default_vocabulary, read_documents, read_table
 from millrace.llm.language_id import identify_languages, train_language_profiles
 from millrace.llm.mixing import plan_mix
@@ -56,10 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, repeats included, and whether they decode to its text. A null text has none."""
-    vocabulary = default_vocabulary()
-    decoded = decode(encode(docs, build_lexicon(docs, vocabulary)), vocabulary)
+    encoded = encode(docs, build_lexicon(docs, default_vocabulary()), round_trip=True)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips.alias("round_trips"))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 
 
 STAGES = [

@@ -21,6 +21,7 @@ from millrace.sources.storage import materialize, work_folder
 
 _LONGEST_LEXICON_WORD = 64
 _PACKED_ID = "<u4"
+_DECODED = "decoded string"
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,19 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", m
     return Lexicon(vocabulary, file_name)
 
 
-def encode(docs: DataFrame, lexicon: Lexicon, text: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, lexicon: Lexicon, text: str = "text", packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Adds ``token_ids`` and ``n_tokens``. Nothing is shuffled.
 
     The ids are an array, or if ``packed`` one binary value of little-endian unsigned 32-bit numbers. A special
     token in a text gets its own id, and none is added. Null and empty texts have no ids. Of pairs that tie in
     rank the leftmost merges first. Repeated rows are each encoded.
+
+    ``round_trip`` also adds what :func:`decode` would, without the memory of a second Python worker per task.
     """
-    special_tokens, merger = list(lexicon.vocabulary.special_ids), BulkMerger(lexicon.vocabulary)
+    vocabulary = lexicon.vocabulary
+    special_tokens, merger = list(vocabulary.special_ids), BulkMerger(vocabulary)
 
     def encoded(texts: Ragged) -> list:
         words, per_text = pretokenize(texts, special_tokens)
@@ -67,10 +73,11 @@ def encode(docs: DataFrame, lexicon: Lexicon, text: str = "text", packed: bool =
         rows = np.where(is_known, np.arange(len(is_known)), len(is_known) + np.cumsum(~is_known) - 1)
         per_word = known_ids.followed_by(unseen_ids).take(rows[coded.indices.to_numpy()])
         ids = Ragged(per_word.values.astype(_PACKED_ID), per_word.offsets[per_text])
-        return [ids.to_bytes() if packed else ids.to_lists(), ids.lengths]
+        results = [ids.to_bytes() if packed else ids.to_lists(), ids.lengths]
+        return [*results, _spelled_out(ids, vocabulary.spellings)] if round_trip else results
 
     fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return with_computed(docs, utf8(text), fields, encoded)
+    return with_computed(docs, utf8(text), f"{fields}, {_DECODED}" if round_trip else fields, encoded)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -83,13 +90,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     is_packed = isinstance(rows.schema[token_ids].dataType, BinaryType)
 
     def decoded(chunk: Ragged) -> list:
-        ids = chunk.view(_PACKED_ID) if is_packed else chunk
-        ids = ids.where((ids.values >= 0) & (ids.values < len(spellings)))
-        tokens = spellings.take(ids.values)
-        texts = Ragged(tokens.values, tokens.offsets[ids.offsets]).to_bytes()
-        return [[raw.decode(errors="replace") for raw in texts.to_pylist()]]
+        return [_spelled_out(chunk.view(_PACKED_ID) if is_packed else chunk, spellings)]
 
     if is_packed:
-        return with_computed(rows, F.coalesce(token_ids, F.lit(b"")), "decoded string", decoded)
-    listed = F.coalesce(F.array_compact(token_ids), F.array())
-    return with_computed(rows, listed, "decoded string", decoded, CHUNK_BYTES // 4)
+        return with_computed(rows, F.coalesce(token_ids, F.lit(b"")), _DECODED, decoded)
+    return with_computed(rows, F.coalesce(F.array_compact(token_ids), F.array()), _DECODED, decoded, CHUNK_BYTES // 4)
+
+
+def _spelled_out(ids: Ragged, spellings: Ragged) -> list[str]:
+    known = ids.where((ids.values >= 0) & (ids.values < len(spellings)))
+    tokens = spellings.take(known.values)
+    texts = Ragged(tokens.values, tokens.offsets[known.offsets]).to_bytes()
+    return [raw.decode(errors="replace") for raw in texts.to_pylist()]
