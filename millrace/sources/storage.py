@@ -139,14 +139,20 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, root) / f"millrace-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new :func:`work_folder` that is removed when Spark exits."""
+    folder = work_folder(spark, purpose).create()
+    file_system, path = folder._hadoop
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes ``rows`` once into shared storage, for a result that is read several times.
 
     This cuts the lineage, survives the loss of executors, and unlike ``checkpoint()`` leaves a table
     whose columns can be pruned and whose size the planner knows. It is removed when Spark exits.
     """
-    folder = work_folder(rows.sparkSession, "interim")
-    rows.write.parquet(folder.path)
-    file_system, path = folder._hadoop
-    file_system.deleteOnExit(path)
+    folder = scratch_folder(rows.sparkSession, "interim")
+    rows.write.mode("append").parquet(folder.path)
     return folder.read_parquet(rows.schema)

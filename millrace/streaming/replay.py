@@ -12,7 +12,7 @@ from millrace.operators.joins import lookup
 from millrace.operators.sizing import estimated_bytes, spread
 from millrace.schemas import PARTITION
 from millrace.sources.batch_table import BatchTable
-from millrace.sources.storage import work_folder
+from millrace.sources.storage import scratch_folder
 
 _INSTALLMENT = "installment"
 _ANY_NUMBER_OF_FILES = 2**31 - 1
@@ -28,7 +28,7 @@ class Replay:
     """Stages rows by their integer ``installment`` column and releases one installment at a time."""
 
     def __init__(self, rows: DataFrame):
-        self._inbox = BatchTable(work_folder(rows.sparkSession, "replay"), rows.drop(_INSTALLMENT).schema)
+        self._inbox = BatchTable(scratch_folder(rows.sparkSession, "replay"), rows.drop(_INSTALLMENT).schema)
         self._staged = self._inbox.folder.staging()
         spread(rows).write.partitionBy(_INSTALLMENT).parquet(self._staged.path)
 
