@@ -29,6 +29,7 @@ from millrace.sources.storage import materialize
 
 # A document with more shingles than this takes the room of several in a block.
 _SHINGLES_PER_PLACE = 2048
+_DRAWN_ANCHORS = 3
 
 
 def near_duplicate_groups(
@@ -162,39 +163,44 @@ def _links_within(
 ) -> DataFrame:
     """Links that connect whatever ``are_linked`` connects within each group.
 
-    A large group is first compared block by block, with its shortest document, the *anchor*, in every block. That
-    connects a family of copies of any size in linear time. Only members left apart from it then meet the other blocks.
+    A large group is first compared block by block, with a few *anchors* in every block: its shortest document and
+    some drawn by hash. That connects a family of copies of any size in linear time. Blocks then meet each other only
+    where their members are not connected through the same anchor.
     """
 
-    def connect(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows, columns = np.nonzero(are_linked(left, right))
-        both = left if right is left else pa.concat_tables([left, right])
-        ids = both["id"].to_numpy()
-        by_size = np.lexsort([ids, both["size"].to_numpy()])
-        ranks = np.argsort(by_size)
-        leaves, roots = stars(ranks[rows], ranks[columns + len(both) - len(right)])
-        return pa.table([ids[by_size[leaves]], ids[by_size[roots]]], ["id", "root"])
-
     def connect_block(block: pa.Table) -> pa.Table:
-        return connect(block, block)
+        # Anchors come first, to be the roots. The ids make a retried task choose the same links.
+        block, roots = block.sort_by([("anchor_no", "ascending"), ("id", "ascending")]), np.arange(len(block))
+        leaves, centres = stars(*np.nonzero(are_linked(block, block)))
+        roots[leaves] = centres
+        rooted = block.select(["group", "id", "load", "goes_on"]).append_column("root", block["id"].take(roots))
+        return rooted.append_column("clique", block["anchor_no"].take(roots).fill_null(NO_CLIQUE))
+
+    def connect_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows, columns = np.nonzero(are_linked(left, right))
+        return pa.table(list(stars(left["id"].to_numpy()[rows], right["id"].to_numpy()[columns])), ["id", "root"])
 
     places = F.least(F.ceil(F.col("size") / _SHINGLES_PER_PLACE), F.lit(block_docs))
-    loaded, anchor = members.withColumn("load", places / block_docs), F.min(F.struct("size", "id"))["id"]
-    layout = loaded.groupBy("group").agg(F.ceil(F.sum("load")).alias("parts"), anchor.alias("anchor"))
-    large = materialize(layout.where("parts > 1"))
-    placed, is_anchor = lookup(loaded.drop("size"), large, ["group"], "left"), F.col("id") == F.col("anchor")
+    loaded = members.withColumn("load", places / block_docs)
+    draws = [F.col("size"), *[F.xxhash64(F.lit(seed), "id") for seed in range(_DRAWN_ANCHORS)]]
+    anchors = F.array(*[F.min(F.struct(draw, "id"))["id"] for draw in draws]).alias("anchors")
+    large = materialize(loaded.groupBy("group").agg(F.ceil(F.sum("load")).alias("parts"), anchors).where("parts > 1"))
 
+    anchor_no = F.nullifzero(F.array_position("anchors", F.col("id")))
     own_part = F.array(F.pmod(F.xxhash64("id"), "parts"))
-    parts = F.explode(F.when(is_anchor, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part))
-    blocks = lookup(payloads, placed, ["id"]).select("group", parts.alias("part"), *payloads.columns)
-    links = blocks.groupBy("group", "part").applyInArrow(connect_block, LINKS)
+    parts = F.when(anchor_no.isNull(), own_part).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    placed = lookup(loaded.drop("size"), large, ["group"], "left").withColumn("part", F.explode(parts))
+    placed = placed.withColumns({"anchor_no": anchor_no, "goes_on": F.col("parts").isNotNull() & anchor_no.isNull()})
+    blocks = lookup(payloads, placed.drop("anchors", "parts"), ["id"]).groupBy("group", "part")
+    links = blocks.applyInArrow(connect_block, f"{LINKS}, group long, load double, goes_on boolean, clique long")
     if large.isEmpty():
-        return links
+        return links.where("id != root")
 
     links = materialize(links)
-    anchored = links.select("id", F.col("root").alias("anchor"), F.lit(0).alias("clique")).distinct()
-    others = placed.where(~is_anchor).join(anchored, ["id", "anchor"], "left").fillna({"clique": NO_CLIQUE})
-    return links.unionByName(compare_in_tiles(materialize(others), payloads, connect, LINKS))
+    unsettled = links.where("goes_on").select("group", "id", "load", "clique")
+    needed = lookup(payloads, unsettled.select("id").distinct(), ["id"], "semi")
+    across_blocks = compare_in_tiles(unsettled, needed, connect_tile, LINKS)
+    return links.where("id != root").select("id", "root").union(across_blocks)
 
 
 def _estimated(threshold: float) -> Callable[[pa.Table, pa.Table], np.ndarray]:

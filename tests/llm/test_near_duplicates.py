@@ -8,6 +8,7 @@ from millrace.errors import SettingsError
 from millrace.llm import hyperminhash
 from millrace.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from millrace.llm.ragged import Ragged
+from millrace.llm.tiles import NO_CLIQUE, compare_in_tiles
 from tests.llm.corpus import ODD_TEXTS, docs_of, keeps_own_columns, least_reachable, prose, with_clashes, words_of
 from tests.support.builders import frame_of
 from tests.support.compare import assert_same_rows
@@ -62,6 +63,20 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, percent, block_docs):
     assert_same_rows(near_duplicate_groups(docs, percent / 100, block_docs=block_docs), plain_groups(texts, percent))
 
 
+def test_a_large_family_is_not_compared_with_itself_because_of_a_shorter_outsider(spark, monkeypatch):
+    texts = {n: f"{numbered_words('w', 0, 100)} own{n}" for n in range(400)} | {400: numbered_words("w", 0, 80)}
+    left_apart = []
+
+    def counting(members, *arguments):
+        left_apart.append(members.where(members.clique == NO_CLIQUE).count())
+        return compare_in_tiles(members, *arguments)
+
+    monkeypatch.setattr("millrace.llm.near_duplicates.compare_in_tiles", counting)
+    groups = near_duplicate_groups(frame_of("doc_id long, text string", texts.items()), 0.85, block_docs=20)
+    assert_same_rows(groups, plain_groups(texts, 85))
+    assert left_apart == [0, 0]
+
+
 def test_one_row_of_each_group_stays(spark, tiny_limits):
     text = prose(0)
     rows = [(1, text), (1, text), (1, "shorter"), (2, text + " more"), (3, None), (4, None), (None, "no id"), (5, "a")]
