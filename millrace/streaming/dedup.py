@@ -67,3 +67,10 @@ class ResendFilter(FirstArrivalJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._passed.write(batch, batch_id)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        """A single write needs no cache. A repeated batch is not written, but must still advance the state."""
+        if batch_id in self._passed.batch_ids():
+            super()._handle(batch, batch_id)
+        else:
+            self.process(self.reduce(batch), batch_id)

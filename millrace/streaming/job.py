@@ -109,9 +109,9 @@ class BatchwiseJob(StreamJob):
         return batch
 
     def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process_cached)
+        return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
 
-    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.reduce(batch)) as reduced:
             if self.output_mode != "append":
                 # State advances only if the batch is computed, even when every write is skipped as a repeat.
