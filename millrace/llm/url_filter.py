@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
+from millrace.llm.beta import with_beta_quantile
 from millrace.llm.frames import unwrapped, wrapped
 from millrace.operators.joins import lookup
 from millrace.sources.storage import materialize
@@ -55,25 +56,36 @@ def judge_urls(
     max_bad_rate: float = 0.5,
     deviations: float = 1.645,
     extra_suffixes: Sequence[str] = (),
+    confidence: float | None = None,
 ) -> DataFrame:
     """Adds ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound`` to ``pages``.
 
     ``outcomes`` has a ``url`` and a boolean ``is_bad`` per labelled page. ``bad_rate`` is the posterior mean for
-    the page's host, and its bound lies that many standard ``deviations`` lower. The longest rule that fits decides,
-    and among equally long ones blocking wins. Without one, a page is blocked if the bound exceeds ``max_bad_rate``.
+    the page's host, and its bound lies that many standard ``deviations`` lower. A host with little evidence has a
+    skewed posterior, for which that bound errs towards blocking. With a ``confidence``, the bound is instead the
+    quantile that the host's rate exceeds with that probability, at the cost of an integral per host.
+
+    The longest rule that fits decides, and among equally long ones blocking wins. Without one, a page is blocked
+    if the bound exceeds ``max_bad_rate``.
     ``extra_suffixes`` names further suffixes under which unrelated sites register, such as a blog service.
 
     A URL that is null or has no ``://`` has an empty host and path. It has no reputation and is allowed, as is every
     page when nothing is labelled. Null outcomes are ignored. Repeated rows each count and are each judged.
     """
+    if confidence is not None and not 0 < confidence < 1:
+        raise SettingsError("the confidence must lie between 0 and 1")
     located = wrapped(pages, url=F.col(url), host=_host(F.col(url)), path=_url_part(F.col(url), 2))
     located = located.withColumn("site", _site(F.col("host")))
     labelled = outcomes.select(_site(_host(F.col(url))).alias("site"), F.col(is_bad).cast("boolean").alias("is_bad"))
     sites = _reputations(labelled.unionByName(located.select("site"), allowMissingColumns=True), extra_suffixes)
 
-    rate = F.col("bad_rate")
-    bound = F.greatest(rate - deviations * F.sqrt(rate * (1 - rate) / (F.col("evidence") + 1)), F.lit(0.0))
-    rated = lookup(located, materialize(sites.select("site", rate, bound.alias("bad_rate_bound"))), ["site"], "left")
+    rate, evidence = F.col("bad_rate"), F.col("evidence")
+    if confidence is None:
+        margin = deviations * F.sqrt(rate * (1 - rate) / (evidence + 1))
+        bounded = sites.withColumn("bad_rate_bound", F.greatest(rate - margin, F.lit(0.0)))
+    else:
+        bounded = with_beta_quantile(sites, "bad_rate_bound", rate * evidence, (1 - rate) * evidence, 1 - confidence)
+    rated = lookup(located, materialize(bounded.select("site", "bad_rate", "bad_rate_bound")), ["site"], "left")
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
     judged = rated.withColumn("fitting", _longest_fitting(rules)).withColumns(
         {"rule": F.col("fitting.name"), "verdict": F.coalesce("fitting.verdict", by_reputation)}

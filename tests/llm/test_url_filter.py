@@ -74,6 +74,18 @@ def test_shrunken_rates_are_closer_to_the_truth_than_raw_ones(spark):
     assert np.mean(bounds <= rates) > 0.8
 
 
+def test_a_bound_at_a_confidence_is_too_high_that_seldom_for_hosts_with_few_pages(spark):
+    chance = np.random.default_rng(1)
+    rates = chance.beta(1.2, 0.3, 3000)
+    hosts = [f"h{n}.shared.test" for n in range(len(rates))]
+    outcomes = outcomes_of({host: (int(chance.binomial(3, rate)), 3) for host, rate in zip(hosts, rates, strict=True)})
+    judged = judge_urls(pages_of([*(f"http://{host}/" for host in hosts), None]), outcomes, confidence=0.95)
+    *bounds, without_host = in_id_order(judged, "bad_rate_bound")
+    assert np.mean(bounds > rates) == pytest.approx(0.05, abs=0.012) and without_host is None
+    with pytest.raises(SettingsError, match="confidence"):
+        judge_urls(pages_of([]), outcomes, confidence=1)
+
+
 def test_empty_tables_and_bad_rules(spark):
     assert judge_urls(pages_of([]), outcomes_of({}).limit(0)).collect() == []
     with pytest.raises(SettingsError, match="verdict"):
