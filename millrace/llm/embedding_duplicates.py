@@ -48,6 +48,19 @@ class IndexSettings:
     block_vectors: int = 512
 
 
+@dataclass(frozen=True)
+class Recall:
+    """The links of some vectors: how many the index ``found``, and how many an ``exact`` search finds."""
+
+    found: int
+    exact: int
+
+    @property
+    def share(self) -> float:
+        """1 where there is nothing to find."""
+        return self.found / self.exact if self.exact else 1.0
+
+
 def embedding_duplicate_groups(
     vectors: DataFrame,
     threshold: float = 0.9,
@@ -65,14 +78,7 @@ def embedding_duplicate_groups(
     settings = settings or IndexSettings()
     if not 0 < threshold <= 1 or settings.max_pivots > _PIVOT_NUMBERS:
         raise SettingsError(f"the threshold must be above 0 and at most 1, with at most {_PIVOT_NUMBERS} pivots")
-    is_float = isinstance(vectors.select(embedding).schema[0].dataType.elementType, FloatType)
-    vector = F.col(embedding) if is_float else F.col(embedding).cast("array<double>")
-    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), vector.alias("vector")).dropna(subset="id")
-    rows = rows.withColumn("digest", _digest_if_usable(F.col("vector")))
-
-    identities = materialize(rows.groupBy("id").agg(F.max("digest").alias("digest")))
-    equals = identities.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(equals.join(rows.groupBy("digest").agg(F.first("vector").alias("vector")), "digest"))
+    identities, distinct = _identified(vectors, vec_id, embedding)
     found = materialize(_search(distinct, threshold, settings))
 
     groups = connected_components(found.where("id != root"))
@@ -91,6 +97,49 @@ def embedding_duplicate_groups(
     )
 
 
+def link_recall(
+    vectors: DataFrame,
+    groups: DataFrame,
+    threshold: float = 0.9,
+    vec_id: str = "vec_id",
+    embedding: str = "embedding",
+    max_probes: int = 2048,
+) -> Recall:
+    """How many links the :func:`embedding_duplicate_groups` of ``vectors`` found, of those that brute force finds.
+
+    It tells whether :class:`IndexSettings` suit a table. A repeatable sample of at most ``max_probes`` distinct
+    vectors is compared with all others in one scan. Links between equal vectors need no index, and are not counted.
+    """
+    _, distinct = _identified(vectors, vec_id, embedding)
+    sample = materialize(bounded_sample(distinct, "digest", max_probes, distinct.count()))
+    probes = Ragged.from_arrow(sample.select("vector").toArrow()[0])
+    if not len(probes):
+        return Recall(found=0, exact=0)
+    lengths, units = probes.lengths, _unit_vectors(probes, probes.lengths.max())
+
+    def probes_in_reach(chunk: Ragged) -> list[np.ndarray]:
+        is_close = _unit_vectors(chunk, units.shape[1]) @ units.T >= threshold - _MARGIN
+        return [(is_close & (chunk.lengths[:, None] == lengths)).sum(axis=1)]
+
+    reached = with_computed(distinct, F.col("vector"), "probes long", probes_in_reach, _chunk_size(units))
+    in_reach = reached.agg(F.sum(F.col("probes") * F.col("copies"))).first()[0]
+    reported = groups.select(F.col(vec_id).alias("id"), "n_links").join(F.broadcast(sample.drop("vector")), "id")
+    linked, equal = reported.agg(F.sum(F.col("n_links") + 1), F.sum("copies")).first()
+    return Recall(found=linked - equal, exact=in_reach - equal)
+
+
+def _identified(vectors: DataFrame, vec_id: str, embedding: str) -> tuple[DataFrame, DataFrame]:
+    """Each id's ``digest``; and per digest of a usable vector, that ``vector``, its least ``id`` and its ``copies``."""
+    is_float = isinstance(vectors.select(embedding).schema[0].dataType.elementType, FloatType)
+    vector = F.col(embedding) if is_float else F.col(embedding).cast("array<double>")
+    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), vector.alias("vector")).dropna(subset="id")
+    rows = rows.withColumn("digest", _digest_if_usable(F.col("vector")))
+
+    identities = materialize(rows.groupBy("id").agg(F.max("digest").alias("digest")))
+    equals = identities.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return identities, materialize(equals.join(rows.groupBy("digest").agg(F.first("vector").alias("vector")), "digest"))
+
+
 def _digest_if_usable(vector: Column) -> Column:
     """128 bits. NaN sorts above infinity, so the extremes tell whether all numbers are finite."""
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
@@ -151,9 +200,13 @@ def _described(vectors: DataFrame, pivots: np.ndarray, threshold: float, setting
         cliques = np.where(cosines.max(axis=1) >= half_angle_cosine + _MARGIN, order[:, 0], NO_CLIQUE)
         return [Ragged.from_matrix(order.astype(np.uint16)).to_bytes(), Ragged.from_matrix(lists).to_lists(), cliques]
 
-    chunk_size = pivots.shape[1] * _CELLS_PER_PRODUCT // max(pivots.shape)
     fields = "permutation binary, lists array<long>, clique long"
-    return with_computed(vectors, F.col("vector"), fields, describe, chunk_size).drop("vector")
+    return with_computed(vectors, F.col("vector"), fields, describe, _chunk_size(pivots)).drop("vector")
+
+
+def _chunk_size(others: np.ndarray) -> int:
+    """How many coordinates to take at once, so that their vectors' product with ``others`` stays small."""
+    return others.shape[1] * _CELLS_PER_PRODUCT // max(others.shape)
 
 
 def _candidates(left: pa.Table, right: pa.Table, settings: IndexSettings) -> np.ndarray:

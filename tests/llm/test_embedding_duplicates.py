@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from millrace.errors import SettingsError
-from millrace.llm.embedding_duplicates import IndexSettings, embedding_duplicate_groups
+from millrace.llm.embedding_duplicates import IndexSettings, Recall, embedding_duplicate_groups, link_recall
 from tests.llm.corpus import in_id_order, least_reachable, with_clashes
 from tests.support.builders import frame_of
 from tests.support.compare import assert_same_rows
@@ -40,6 +40,18 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert true.sum() == 1600 and (found <= true).all() and found.sum() >= 0.98 * true.sum()
 
 
+def test_measured_recall_exposes_an_index_with_too_few_lists(spark):
+    chance = np.random.default_rng(2)
+    originals = units(chance.normal(size=(300, 64)))
+    vectors = np.vstack([originals, turned(originals[:200], 0.91, chance), originals[[-1] * 40]])
+    rows = frame_of(VECTORS, [*enumerate(vectors.tolist()), (1000, None), (1001, [0.0] * 64), (1002, [1.0])])
+    groups = embedding_duplicate_groups(rows, settings=IndexSettings(lists=1))
+    between_different = sum(in_id_order(groups, "n_links")) - 41 * 40
+    recall = link_recall(rows, groups)
+    assert recall == Recall(found=between_different, exact=400) and 0 < recall.share == between_different / 400 < 1
+    assert link_recall(rows.limit(0), groups).share == 1
+
+
 @pytest.mark.parametrize("block_vectors", [512, 24])
 def test_copies_crowds_and_chains_equal_comparing_all_pairs(spark, block_vectors):
     chance = np.random.default_rng(1)
