@@ -13,20 +13,28 @@ from millrace.operators.joins import lookup
 
 # This many patterns are compiled into the plan. Any further ones are compiled as rows meet them.
 _COMPILED_PATTERNS = 64
+_CATCH_ALL = b"*"
 
 
 def route_by_key(messages: DataFrame, bindings: DataFrame) -> DataFrame:
-    """Applies the bindings that are not patterns: an exact key, or a null key for all of a topic."""
+    """Applies the bindings that are not patterns: an exact key, or a null key for all of a topic.
+
+    A message is looked up under its own key and under the catch-all, so it meets only the queues that take it,
+    however many others its topic has. A queue that it reaches both ways gets the copy found by key.
+    """
     rules = (
         bindings.where(~F.col("is_pattern"))
-        .groupBy("topic", "queue_name", F.col("binding_key").cast("binary").alias("msg_key"))
+        .groupBy("topic", "queue_name", F.coalesce(_selector("binding_key"), F.lit(_CATCH_ALL)).alias("selector"))
         .count()
     )
-    queues = rules.groupBy("topic", "queue_name").agg(
-        F.sum(F.when(F.col("msg_key").isNull(), F.col("count")).otherwise(0)).alias("catch_all")
-    )
-    matched = lookup(lookup(messages, queues, ["topic"]), rules, ["topic", "queue_name", "msg_key"], "left")
-    return _copies(matched, messages, F.col("catch_all") + F.coalesce("count", F.lit(0)))
+    own, is_catch_all = _selector("msg_key"), F.col("selector") == F.lit(_CATCH_ALL)
+    both_ways = messages.withColumn("selector", F.explode(F.array(own, F.lit(_CATCH_ALL))))
+    other_way = F.when(is_catch_all, own).otherwise(F.lit(_CATCH_ALL))
+    reached = lookup(both_ways, rules, ["topic", "selector"]).withColumn("other_way", other_way)
+    other_rules = rules.withColumnsRenamed({"selector": "other_way", "count": "other_count"})
+    matched = lookup(reached, other_rules, ["topic", "queue_name", "other_way"], "left")
+    count = (F.col("count") + F.zeroifnull("other_count")).cast("int").alias("bindings")
+    return matched.where(~is_catch_all | F.col("other_count").isNull()).select("queue_name", *messages.columns, count)
 
 
 def route_by_pattern(messages: DataFrame, bindings: DataFrame) -> DataFrame:
@@ -68,6 +76,11 @@ def pattern_regex(pattern: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>"), pieces, F.lit(r"\z)"))
 
 
+def _selector(key: str) -> Column:
+    """An exact key, marked so that none equals ``_CATCH_ALL``. Null stays null."""
+    return F.concat(F.lit(b"="), F.col(key).cast("binary"))
+
+
 def _copies(matched: DataFrame, messages: DataFrame, bindings: Column) -> DataFrame:
     # A generator, unlike a filter on a new column, evaluates the rules once per row.
     nonzero = F.array_remove(F.array(bindings.cast("int")), 0)

@@ -1,6 +1,8 @@
 from itertools import product
 
-from millrace.operators.routing import route_by_pattern
+from pyspark.sql import functions as F
+
+from millrace.operators.routing import route_by_key, route_by_pattern
 from millrace.schemas import MESSAGE
 from tests.support.brute_force import words_match
 from tests.support.builders import NOON, frame_of
@@ -37,3 +39,19 @@ def test_many_wildcards_do_not_backtrack_over_a_long_key(spark):
 def test_regex_characters_in_a_pattern_are_ordinary(spark):
     keys = ["(a|b)+", "\\E$", "a*", "[", "a"]
     assert_same_rows(routed(keys, keys), [(key, n) for n, key in enumerate(keys)])
+
+
+def test_a_queue_reached_by_key_and_by_catch_all_gets_one_copy(spark):
+    rules = [("both", None), ("both", "a"), ("both", "a"), ("star", "*"), ("empty", "")]
+    bindings = frame_of("queue_bindings", [(n, "t", key, False, queue) for n, (queue, key) in enumerate(rules)])
+    log = frame_of(MESSAGE, [("t", 0, n, key, b"", None, NOON) for n, key in enumerate([b"a", b"*", b"", None])])
+    expected = [("both", 0, 3), ("both", 1, 1), ("both", 2, 1), ("both", 3, 1), ("star", 1, 1), ("empty", 2, 1)]
+    assert_same_rows(route_by_key(log, bindings).select("queue_name", "msg_offset", "bindings"), expected)
+
+
+def test_a_queue_per_key_does_not_pair_every_message_with_every_queue(spark):
+    keys = spark.range(150_000).select(F.lit("t").alias("topic"), F.col("id").cast("string").alias("binding_key"))
+    bindings = keys.withColumns({"queue_name": F.col("binding_key"), "is_pattern": F.lit(False)})
+    log = keys.select("topic", F.col("binding_key").cast("binary").alias("msg_key"))
+    outcomes = route_by_key(log, bindings).groupBy(F.col("queue_name") == F.col("msg_key").cast("string"), "bindings")
+    assert_same_rows(outcomes.count(), [(True, 1, 150_000)])
