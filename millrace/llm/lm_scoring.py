@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import CHUNK_BYTES, most_frequent, unwrapped, utf8, with_computed, word_counts, wrapped
@@ -25,6 +25,8 @@ from millrace.sources.storage import materialize
 _OTHER_ENDING = END + 1
 _FIRST_WORD = END + 2
 _ENDING_BYTES = 3
+# Text without blanks makes words of any length. Longer ones than this stay on the cluster, however frequent.
+_LONGEST_COMMON_WORD = 64
 
 # Sums across tasks are taken in fixed point, so that they do not depend on the order in which tasks finish.
 _FIXED_POINT = float(1 << 32)
@@ -73,11 +75,11 @@ def train_language_model(
 
     The documents are dealt into ``phases``, and within each into shards of about ``shard_tokens``. The shards of a
     phase train in parallel from the same parameters, and their mean starts the next phase. Only the network, with
-    at most ``symbols`` symbols, and the counts of at most ``common_words`` words are ever collected.
+    at most ``symbols`` symbols, and the counts of at most ``common_words`` short words are ever collected.
     """
     counts = materialize(word_counts(docs, text, lambda texts: split_words(lower_ascii(texts))[0]))
     words, distinct_words = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    documents, common = docs.count(), most_frequent(counts, common_words)
+    documents, common = docs.count(), most_frequent(counts.where(_is_short()), common_words)
     alphabet = _alphabet(counts, common, (symbols - _FIRST_WORD) // 2, documents, words + distinct_words)
 
     def spelled(texts: Ragged) -> list[pa.Array]:
@@ -93,7 +95,7 @@ def train_language_model(
     for phase in range(phases):
         network = _trained(network, sequences.where(F.col("shard") % phases == phase), *rates[phase : phase + 2])
     totals = documents, words + documents, distinct_words + bool(documents)
-    return LanguageModel(alphabet, network, common, _rarer_than(counts, common), *totals)
+    return LanguageModel(alphabet, network, common, _other_than(counts, common), *totals)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -146,15 +148,20 @@ def _words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
     return words.to_bytes(), per_text
 
 
-def _rarer_than(counts: DataFrame, frequent: pa.Table) -> DataFrame:
-    return counts.where(F.col("count") < frequent["count"][-1].as_py()) if len(frequent) else counts
+def _is_short() -> Column:
+    return F.length("word") <= _LONGEST_COMMON_WORD
+
+
+def _other_than(counts: DataFrame, frequent: pa.Table) -> DataFrame:
+    """``frequent`` must hold all short words from some count upwards, with the rarest last."""
+    return counts.where((F.col("count") < frequent["count"][-1].as_py()) | ~_is_short()) if len(frequent) else counts
 
 
 def _alphabet(counts: DataFrame, common: pa.Table, of_each: int, documents: int, word_mass: int) -> Alphabet:
     """At most ``of_each`` words and as many endings. Words that tie across that limit all go by their endings."""
     words = common.filter(pc.greater(common["count"], common["count"][of_each])) if len(common) > of_each else common
     ending = F.substring("word", -_ENDING_BYTES, _ENDING_BYTES).alias("word")
-    per_ending = _rarer_than(counts, words).groupBy(ending).agg(F.sum(F.col("count") + 1).alias("count"))
+    per_ending = _other_than(counts, words).groupBy(ending).agg(F.sum(F.col("count") + 1).alias("count"))
     endings = most_frequent(materialize(per_ending), of_each)
 
     word_masses, ending_masses = words["count"].to_numpy() + 1, endings["count"].to_numpy()

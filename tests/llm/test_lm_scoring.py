@@ -118,3 +118,13 @@ def test_the_gradient_is_that_of_telling_data_from_noise(network):
     steps = 1e-6 * np.eye(len(network.parameters))
     slopes = [(likelihood(network.parameters + step) - likelihood(network.parameters - step)) / 2e-6 for step in steps]
     assert network.gradient(network.parameters, trigrams, noise) == pytest.approx(slopes, abs=1e-4)
+
+
+def test_long_words_are_counted_but_never_collected(spark):
+    blob = "x" * 100_000
+    docs = docs_of([f"{blob} {blob} a", f"{blob} a b"])
+    model = train_language_model(docs)
+    assert model.common["word"].to_pylist() == model.alphabet.words.to_pylist() == [b"a", b"b"]
+    # With 8 tokens of 4 kinds, a token's probability is its count plus 1, over 13.
+    expected = [(4, pytest.approx(math.log10(product / 13**4))) for product in (4 * 4 * 3 * 3, 4 * 3 * 2 * 3)]
+    assert in_id_order(score_documents(docs, model), "n_known", "base_score") == expected
