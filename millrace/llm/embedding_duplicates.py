@@ -23,7 +23,7 @@ from millrace.llm.frames import bounded_sample, with_computed
 from millrace.llm.ragged import Ragged, overlaps
 from millrace.llm.tiles import NO_CLIQUE, compare_in_tiles
 from millrace.operators.components import connected_components, stars
-from millrace.operators.joins import salted_join
+from millrace.operators.joins import lookup, salted_join
 from millrace.sources.storage import materialize
 
 _PIVOT_NUMBERS = 1 << 16
@@ -157,8 +157,7 @@ def _search(distinct: DataFrame, threshold: float, settings: IndexSettings) -> D
         .agg(F.count("*").alias("size"), F.sum("copies").alias("crowd"), F.min("id").alias("root"))
         .where(F.col("size") * 4 >= settings.block_vectors)
     )
-    # There is at most one crowd per pivot.
-    marked, in_crowd = described.join(F.broadcast(crowds), "clique", "left"), F.col("crowd").isNotNull()
+    marked, in_crowd = lookup(described, crowds, ["clique"], "left"), F.col("crowd").isNotNull()
     counted = marked.where(in_crowd).select("id", "root", (F.col("crowd") - F.col("copies")).alias("neighbours"))
 
     places = marked.withColumns(
@@ -189,7 +188,7 @@ def _choose_pivots(distinct: DataFrame, threshold: float, settings: IndexSetting
 
 
 def _described(vectors: DataFrame, pivots: np.ndarray, threshold: float, settings: IndexSettings) -> DataFrame:
-    """Replaces each vector by its ``permutation``, its ``lists``, and the pivot whose ``clique`` it could join."""
+    """Replaces each vector by its ``permutation``, its ``lists``, and the list whose ``clique`` it could join."""
     nearest, half_angle_cosine = min(settings.nearest, len(pivots)), math.sqrt((1 + threshold) / 2)
 
     def describe(chunk: Ragged) -> list:
@@ -197,7 +196,7 @@ def _described(vectors: DataFrame, pivots: np.ndarray, threshold: float, setting
         chosen = np.argpartition(cosines, -nearest)[:, -nearest:]
         order = np.take_along_axis(chosen, np.argsort(-np.take_along_axis(cosines, chosen, 1), kind="stable"), 1)
         lists = order[:, : settings.lists] + _PIVOT_NUMBERS * chunk.lengths[:, None]
-        cliques = np.where(cosines.max(axis=1) >= half_angle_cosine + _MARGIN, order[:, 0], NO_CLIQUE)
+        cliques = np.where(cosines.max(axis=1) >= half_angle_cosine + _MARGIN, lists[:, 0], NO_CLIQUE)
         return [Ragged.from_matrix(order.astype(np.uint16)).to_bytes(), Ragged.from_matrix(lists).to_lists(), cliques]
 
     fields = "permutation binary, lists array<long>, clique long"

@@ -67,6 +67,14 @@ def test_copies_crowds_and_chains_equal_comparing_all_pairs(spark, block_vectors
     assert_same_rows(embedding_duplicate_groups(rows, settings=settings), plain_groups(vectors))
 
 
+def test_a_crowd_does_not_take_in_a_vector_of_another_length(spark):
+    chance = np.random.default_rng(3)
+    crowd = turned(units(np.ones((40, 8))), 0.9999, chance).tolist()
+    rows = frame_of(VECTORS, enumerate([*crowd, [*crowd[0], 0.0]]))
+    expected = [*((n, 39, 0, n == 0) for n in range(40)), (40, 0, 40, True)]
+    assert_same_rows(embedding_duplicate_groups(rows, settings=IndexSettings(block_vectors=24)), expected)
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark, tiny_limits):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [-math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 0.0]), (22, [4.0, 3.0]), (23, [-1e-300, 0.0])]
