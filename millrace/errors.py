@@ -19,3 +19,7 @@ class SchemaError(MillraceError):
 
 class CommitError(MillraceError):
     """A finished write could not be made visible to readers."""
+
+
+class SequenceError(MillraceError):
+    """A row arrived after rows that should have followed it were processed."""

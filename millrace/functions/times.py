@@ -41,3 +41,8 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """Floor of the milliseconds from ``start`` to ``end``."""
     return floor_div(micros_between(start, end), 1000)
+
+
+def is_older(moment: str, age: timedelta | None) -> Column:
+    """Whether more than ``age`` has passed since ``moment``. Without an age, nothing is."""
+    return F.lit(False) if age is None else micros_between(moment, F.current_timestamp()) > micros(age)

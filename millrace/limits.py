@@ -27,9 +27,12 @@ BROADCAST_BYTES = Limit("spark.millrace.broadcastBytes", 32 << 20)
 # The most claims on one group of scarce products that allocation serves one by one in a pass.
 SERIAL_CLAIMS = Limit("spark.millrace.serialClaims", 1_000_000)
 
-# A stream takes files of at most this size in one batch, though always one file. The others wait their turn.
+# A stream takes at most this many stored bytes in one batch, though always some. The rest waits its turn.
 TRIGGER_BYTES = Limit("spark.millrace.triggerBytes", 64 << 30)
 
+# A keyed table is divided by the hash of its keys into buckets of about this size.
+BUCKET_BYTES = Limit("spark.millrace.bucketBytes", 32 << 20)
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks that a shuffle is spread over."""

@@ -1,15 +1,18 @@
 """Assigning offsets, and questions about them. Offsets have gaps, so counts are never differences."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.common import midpoint
+from millrace.functions.offsets import Offsets, may_be_unread, partition_name, topic_and_number
 from millrace.functions.times import DAY, period_no, period_start
 from millrace.operators.joins import lookup
 from millrace.operators.ordered import as_of, numbered, total
-from millrace.schemas import PARTITION
+from millrace.schemas import INT, LONG, PARTITION, STRING, struct_of
+from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import materialize
 
 _COUNT_BLOCK_BITS = 8
@@ -30,6 +33,28 @@ def end_offsets(log: DataFrame) -> DataFrame:
     return log.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("end_offset"))
 
 
+def first_offsets_since(log: DataFrame, moment: datetime) -> DataFrame:
+    """Per partition that has one, the lowest ``msg_offset`` created at or after ``moment``."""
+    return log.where(F.col("created_at") >= moment).groupBy(*PARTITION).agg(F.min("msg_offset").alias("msg_offset"))
+
+
+def offsets_from(per_partition: DataFrame, column: str) -> Offsets:
+    """The offsets in a table with one row per partition. Null ones are left out."""
+    return dict(per_partition.dropna(subset=column).select(partition_name(), column).collect())
+
+
+def offsets_table(spark: SparkSession, offsets: Offsets, column: str) -> DataFrame:
+    rows = [(*topic_and_number(partition), offset) for partition, offset in offsets.items()]
+    return literal_table(spark, rows, struct_of(topic=STRING, partition_no=INT, **{column: LONG}))
+
+
+def from_positions(log: DataFrame, positions: Offsets) -> DataFrame:
+    """The messages from ``positions`` on, and all of the partitions without one. The bounds reach the scan."""
+    starts = offsets_table(log.sparkSession, positions, "_start")
+    placed = lookup(log.where(may_be_unread(positions)), starts, PARTITION, "left")
+    return placed.where(F.col("msg_offset") >= F.zeroifnull("_start")).select(*log.columns)
+
+
 def assign_offsets(messages: DataFrame, order: Sequence[str], ends: DataFrame | None = None) -> DataFrame:
     """Numbers each partition's messages consecutively in ``order``, from its end offset or else from 0.
 

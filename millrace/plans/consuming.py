@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,16 @@ from millrace.functions.envelope import header_count, header_map, position_label
 from millrace.functions.json_encode import sorted_json
 from millrace.functions.orders import order_summary
 from millrace.operators import routing
+from millrace.operators.consumer_groups import positions, subscriptions
 from millrace.operators.decoding import decode_framed_avro, decode_json_values
 from millrace.operators.joins import lookup
-from millrace.operators.offsets import mark_older_half
+from millrace.operators.ordered import numbered
 from millrace.plans.moments import SECOND_WEEK
-from millrace.schemas import ORDER, POSITION, USER
+from millrace.schemas import ORDER, PARTITION, POSITION, USER
 from millrace.sources.batch_table import store
+from millrace.sources.log_table import LogTable
 from millrace.sources.registry import subject_of
+from millrace.sources.settings_tables import load_settings_rows
 from millrace.sources.storage import work_folder
 from millrace.sources.tables import Tables
 from millrace.sources.topic_log import TopicLog
@@ -29,8 +33,9 @@ from millrace.user_app import run_user_app
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams several topics from their earliest offsets and lists each message, undecoded."""
-    messages = Tables(spark, data_dir).subscribe("orders", "order_events", "tasks", "refunds")
+    """Streams several topics in offset order from their earliest messages, and lists each one, undecoded."""
+    home, topics = work_folder(spark, "subscriber"), ["orders", "order_events", "tasks", "refunds"]
+    messages = LogTable(Tables(spark, data_dir).folder("topic_log"), home / "indexes", topics).subscribe()
     listing = messages.select(
         *POSITION,
         "created_at",
@@ -39,7 +44,7 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
         F.octet_length("msg_value").alias("value_bytes"),
         header_count().alias("header_count"),
     )
-    subscriber = AppendJob(listing, work_folder(spark, "subscriber"))
+    subscriber = AppendJob(listing, home)
     subscriber.catch_up()
     return subscriber.read()
 
@@ -97,14 +102,34 @@ def halted_partition_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works off the whole log in steps of at most a tenth of it, with a restart halfway, and lists each delivery."""
-    log, groups = Tables(spark, data_dir).log(), work_folder(spark, "groups")
-    limit = max(1, math.ceil(log.count() / 10))
-    BacklogConsumer(groups, "catching-up", limit).catch_up(mark_older_half(log).where("in_older_half"))
-    restarted = BacklogConsumer(groups, "catching-up", limit)
-    restarted.catch_up(log)
+    tables, groups = Tables(spark, data_dir), work_folder(spark, "groups")
+    table, limit = tables.folder("topic_log"), max(1, math.ceil(tables.log().count() / 10))
+    BacklogConsumer(table, groups, "catching-up", max_messages=limit).catch_up(max_steps=5)
+    restarted = BacklogConsumer(table, groups, "catching-up", max_messages=limit)
+    restarted.catch_up()
     return restarted.read().select(*POSITION, F.octet_length("msg_value").alias("value_bytes"), "step_no", "committed")
 
 
+def group_rewind_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the audit group from its committed offsets, then rewinds it to the second week to deliver that again.
+
+    The second run is stopped after one step and restarted. Lists each delivery with its number in its partition.
+    """
+    tables, groups = Tables(spark, data_dir), work_folder(spark, "groups")
+    commits = tables.read("offset_commits").where(F.col("group_id") == "audit")
+    topics = [row.topic for row in load_settings_rows(subscriptions(commits), "topics")]
+    audit = partial(BacklogConsumer, tables.folder("topic_log"), groups, "audit", topics)
+    audit().start_at(positions(commits))
+    audit().catch_up()
+    limit = 1 + audit().log.read().count() // 4
+    audit(max_messages=limit).catch_up(reset_to=SECOND_WEEK, max_steps=1)
+    audit(max_messages=limit).catch_up(reset_to=SECOND_WEEK)
+
+    deliveries = audit().read().select("run_no", "step_no", *POSITION, F.octet_length("msg_value").alias("value_bytes"))
+    counted = numbered(deliveries, PARTITION, ["step_no", "msg_offset"], "delivery_no", start=1)
+    return counted.select("run_no", *POSITION, "delivery_no", "value_bytes")
+
+
 def user_app_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the user application's producer and consumer in turns, twice, through a new topic."""
     tables, home = Tables(spark, data_dir), work_folder(spark, "user-app")

@@ -44,7 +44,7 @@ def stream_sold_out_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raises one alert per product, across a restart, at the streaming order that uses up its stock."""
     tables = Tables(spark, data_dir)
     replay = Replay.in_order_of(tables.read("web_orders"), "order_seq")
-    return replay.feed(SoldOutAlerts(replay.stream(), materialize(_stock(tables)), work_folder(spark, "alerts")))
+    return replay.feed(SoldOutAlerts(replay.stream(), _stock(tables), work_folder(spark, "alerts")))
 
 
 def shop_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:

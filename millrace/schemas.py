@@ -52,6 +52,12 @@ CONTENT = struct_of(msg_key=BINARY, msg_value=BINARY, headers=HEADERS, created_a
 MESSAGE = struct_of(struct_of(topic=STRING, partition_no=INT, msg_offset=LONG), CONTENT)
 QUARANTINED_MESSAGE = struct_of(MESSAGE, fault=STRING)
 
+# A stored message keeps its producer's sequence number, which ties a delivery to the send.
+STORED_MESSAGE = struct_of(MESSAGE, send_seq=LONG)
+
+# A column of a streaming batch: the lowest sequence number that is still to come.
+LOW_WATERMARK = "low_watermark"
+
 TABLES = {
     "topic_log": MESSAGE,
     "topic_configs": struct_of(

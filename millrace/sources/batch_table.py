@@ -6,21 +6,20 @@ or not at all, and a repeated id is recognised. This needs one writer per table
 atomic folder renames.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from millrace.errors import CommitError
-from millrace.operators.sizing import estimated_bytes
 from millrace.schemas import LONG, struct_of
 from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder, stream_reader
 
 BATCH = "batch"
 
-_CHANGE_SHARE_WORTH_A_SNAPSHOT = 0.1
+_ENTRY_FILE = "entry.json"
 
 
 class BatchFolder:
@@ -56,6 +55,23 @@ class BatchFolder:
         return batch_id
 
 
+class Journal(BatchFolder):
+    """One small JSON object per batch, such as how far a job has come. Writing it takes no Spark job."""
+
+    def write(self, entry: dict, batch_id: int | None = None) -> None:
+        self.commit(lambda staged: staged.write_text(_ENTRY_FILE, json.dumps(entry)), batch_id)
+
+    def latest(self, before: int | None = None) -> dict | None:
+        newest = self.batch_ids(before)[-1:]
+        return json.loads(self.batch_folder(*newest).read_text(_ENTRY_FILE)) if newest else None
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All entries as a table."""
+        if not self.batch_ids():
+            return literal_table(self.folder.spark, [], schema)
+        return self.folder.spark.read.schema(schema).json(self.folder.path).drop(BATCH)
+
+
 class BatchTable(BatchFolder):
     """An append-only table. ``partition_by`` names columns that divide each batch into subfolders."""
 
@@ -63,6 +79,7 @@ class BatchTable(BatchFolder):
         super().__init__(folder)
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._listed: dict[int, frozenset[str]] = {}
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Stores one batch, the next by default, and returns its id."""
@@ -80,11 +97,19 @@ class BatchTable(BatchFolder):
     def read_with_batch(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         return self._scan([self.batch_folder(i) for i in (self.batch_ids() if batch_ids is None else batch_ids)])
 
-    def read_parts(self, numbers: Iterable[int], before: int | None = None) -> DataFrame:
-        """The rows that have one of ``numbers`` in the first column of ``partition_by``. No other file is listed."""
-        wanted = {f"{self.partition_by[0]}={number}" for number in numbers}
-        batches = map(self.batch_folder, self.batch_ids(before))
-        return self._scan([batch / name for batch in batches for name in batch.names() if name in wanted]).drop(BATCH)
+    def read_parts(self, numbers_by_batch: Mapping[int, Iterable[int]]) -> DataFrame:
+        """Like :meth:`read_with_batch`, for only the given values of the first column of ``partition_by``.
+
+        No other file is listed, and since a batch never changes, its subfolders are listed only once.
+        """
+        folders = []
+        for batch_id, numbers in numbers_by_batch.items():
+            batch = self.batch_folder(batch_id)
+            if batch_id not in self._listed:
+                self._listed[batch_id] = frozenset(batch.names())
+            wanted = {f"{self.partition_by[0]}={number}" for number in numbers}
+            folders += [batch / name for name in sorted(wanted & self._listed[batch_id])]
+        return self._scan(folders)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest batch alone, for tables in which each batch replaces the one before."""
@@ -103,66 +128,6 @@ class BatchTable(BatchFolder):
         return reader.parquet(*[folder.path for folder in folders]).select(*schema.names)
 
 
-class KeyedTable:
-    """A table with one row per key, kept up to date by merging batches of changes into it.
-
-    ``combine`` maps columns to associative aggregates such as ``F.sum``; without it the newest row of a key
-    replaces the older ones.
-
-    A merge writes only the changed keys, and reading combines the changes. Every ``snapshot_every`` batches
-    the combined table is stored, which bounds the work of a read, unless the changes are still so small
-    beside the table that rewriting it would cost more than it saves.
-    """
-
-    def __init__(
-        self,
-        folder: Folder,
-        schema: StructType,
-        keys: Sequence[str],
-        combine: Mapping[str, Callable[[str], Column]] | None = None,
-        snapshot_every: int = 20,
-    ):
-        self.changes = BatchTable(folder / "changes", schema)
-        self._snapshots = BatchTable(folder / "snapshots", schema)
-        self._keys = list(keys)
-        self._combine = combine
-        self._snapshot_every = snapshot_every
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Applies a batch once. Ids must rise, and without ``combine`` a batch holds each key once."""
-        self.changes.write(self._one_per_key(rows) if self._combine else rows, batch_id)
-        if self._snapshot_is_due(*self._parts(batch_id + 1)):
-            self._snapshots.write(self.read(batch_id + 1), batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before batch ``before``."""
-        snapshot, later = self._parts(before)
-        rows = self.changes.read_with_batch(later)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_with_batch(snapshot))
-        if len(snapshot) + len(later) > 1:
-            rows = self._one_per_key(rows)
-        return rows.select(*self.changes.schema.names)
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the batches of changes that follow it."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        return snapshot, [i for i in self.changes.batch_ids(before) if not snapshot or i > snapshot[0]]
-
-    def _snapshot_is_due(self, snapshot: list[int], later: list[int]) -> bool:
-        if not later or len(later) % self._snapshot_every:
-            return False
-        table_bytes = estimated_bytes(self._snapshots.read(snapshot))
-        return estimated_bytes(self.changes.read(later)) >= _CHANGE_SHARE_WORTH_A_SNAPSHOT * table_bytes
-
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        grouped = rows.groupBy(*self._keys)
-        if self._combine:
-            return grouped.agg(*[aggregate(name).alias(name) for name, aggregate in self._combine.items()])
-        values = [name for name in self.changes.schema.names if name not in self._keys]
-        return grouped.agg(F.max_by(F.struct(*values), BATCH).alias("row")).select(*self._keys, "row.*")
-
-
 def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Writes ``rows`` as the next batch in ``folder`` and returns them as stored."""
     return BatchTable(folder, rows.schema, partition_by).append(rows)

@@ -2,9 +2,11 @@
 
 import re
 import tempfile
-import time
 import uuid
-from functools import cached_property
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -14,6 +16,10 @@ from millrace.errors import CommitError, SettingsError
 from millrace.limits import TRIGGER_BYTES
 from millrace.sources.settings_tables import literal_table
 
+# The folders that this run has named and made itself. No other is ever removed.
+_own_paths: set[str] = set()
+_scoped_scratch: ContextVar[list["Folder"]] = ContextVar("scoped_scratch")
+
 
 class Folder:
     """A folder on the shared file system. It need not exist yet."""
@@ -58,9 +64,18 @@ class Folder:
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
+    def size(self) -> int:
+        """The bytes of all files under this folder."""
+        file_system, path = self._hadoop
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def staging(self) -> "Folder":
         """A new folder that readers of this one pass over, to be published with :meth:`publish_as`."""
-        return self / "_staging" / uuid.uuid4().hex
+        return _fresh(self / "_staging", "write")
+
+    def unpublished(self) -> list["Folder"]:
+        """The :meth:`staging` folders of writes that are under way or were cut short."""
+        return [self / "_staging" / name for name in (self / "_staging").names()]
 
     def publish_as(self, target: "Folder") -> None:
         """Makes this folder appear at ``target`` in one atomic step. Fails if ``target`` is taken."""
@@ -69,22 +84,23 @@ class Folder:
             # Renaming onto a folder that another writer has just created nests the source inside it.
             nested = target / path.getName()
             if not nested.exists():
+                if self.path in _own_paths:
+                    _own_paths.remove(self.path)
+                    _own_paths.add(target.path)
                 return
             file_system.rename(nested._hadoop[1], path)
         raise CommitError(f"could not publish {target.path}; is another writer active?")
 
-    def date_in_written_order(self) -> None:
-        """Gives the files of one write rising times in the order of their rows, since streams take files by age."""
-
-        def place(name: str) -> tuple[int, int]:
-            task, sequel = re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\..*", name).groups()
-            return int(task), int(sequel)
-
-        for name in sorted((name for name in self.names() if name.startswith("part-")), key=place):
-            file_system, path = (self / name)._hadoop
-            file_system.setTimes(path, time.time_ns() // 1_000_000, -1)
-            # File times have milliseconds, and no two may tie.
-            time.sleep(0.001)
+    def remove_if_own(self, keep: Collection[str] = ()) -> bool:
+        """Removes a folder that this run has made, or all in it but the names to ``keep``. False for any other."""
+        if self.path not in _own_paths:
+            return False
+        for target in [self / name for name in self.names() if name not in keep] if keep else [self]:
+            file_system, path = target._hadoop
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+            _own_paths.discard(target.path)
+        return True
 
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The Parquet table in this folder, which is empty if the folder has not been written yet."""
@@ -136,23 +152,57 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root) / f"millrace-{purpose}-{uuid.uuid4().hex}"
+    return _fresh(Folder(spark, root), f"millrace-{purpose}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new :func:`work_folder` that is removed when Spark exits."""
+    """A new :func:`work_folder` that is removed at the end of its :func:`scratch_scope`, or else when Spark exits."""
     folder = work_folder(spark, purpose).create()
     file_system, path = folder._hadoop
     file_system.deleteOnExit(path)
+    _scoped_scratch.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[Folder]]:
+    """Removes the scratch folders and materialized tables of a block when it ends. Gives the list of them."""
+    folders: list[Folder] = []
+    token = _scoped_scratch.set(folders)
+    try:
+        yield folders
+    finally:
+        _scoped_scratch.reset(token)
+        for folder in folders:
+            folder.remove_if_own()
+
+
+def frees_its_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For an operator of many passes: its result is materialized, and the tables that led to it are removed."""
+
+    @wraps(operator)
+    def scoped(*args, **kwargs) -> DataFrame:
+        with scratch_scope() as folders:
+            result = materialize(operator(*args, **kwargs))
+            result_folder = folders.pop()
+        _scoped_scratch.get([]).append(result_folder)
+        return result
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes ``rows`` once into shared storage, for a result that is read several times.
 
     This cuts the lineage, survives the loss of executors, and unlike ``checkpoint()`` leaves a table
-    whose columns can be pruned and whose size the planner knows. It is removed when Spark exits.
+    whose columns can be pruned and whose size the planner knows. It lies in a :func:`scratch_folder`.
     """
     folder = scratch_folder(rows.sparkSession, "interim")
     rows.write.mode("append").parquet(folder.path)
     return folder.read_parquet(rows.schema)
+
+
+def _fresh(parent: Folder, prefix: str) -> Folder:
+    folder = parent / f"{prefix}-{uuid.uuid4().hex}"
+    _own_paths.add(folder.path)
+    return folder

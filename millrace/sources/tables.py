@@ -16,12 +16,15 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def folder(self, name: str) -> Folder:
+        return Folder(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`read`, for a table that need not have been written yet."""
-        return Folder(self.spark, self.path(name)).read_parquet(TABLES[name])
+        return self.folder(name).read_parquet(TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
         # A file stream accepts a single file only if it is named by a glob.
@@ -32,7 +35,7 @@ class Tables:
         return of_topics(self.read("topic_log"), *topics)
 
     def subscribe(self, *topics: str) -> DataFrame:
-        """Like :meth:`log`, as a stream of all messages in no particular order. ``streaming.backlog`` keeps order."""
+        """Like :meth:`log`, as a stream of all messages in no particular order. A ``LogTable`` keeps order."""
         return of_topics(self.stream("topic_log"), *topics)
 
     def registry(self) -> SchemaRegistry:

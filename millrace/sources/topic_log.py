@@ -1,43 +1,57 @@
-"""A partitioned message log kept as a Parquet table, for producers to publish to and streams to follow."""
+"""A partitioned message log kept in Parquet files, for producers to publish to and streams to follow."""
 
-import json
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.errors import TopicError
+from millrace.errors import CommitError, TopicError
+from millrace.functions.offsets import Offsets
 from millrace.functions.partitioners import Partitioner, choose_partition, crc32_partition, cyclic_partition
 from millrace.operators.joins import lookup
-from millrace.operators.offsets import assign_offsets, end_offsets
-from millrace.schemas import INT, LONG, MESSAGE, PARTITION, POSITION, STRING, struct_of
-from millrace.sources.batch_table import BatchFolder, BatchTable
+from millrace.operators.offsets import assign_offsets, end_offsets, offsets_from, offsets_table
+from millrace.schemas import INT, POSITION, STORED_MESSAGE, STRING, struct_of
+from millrace.sources.batch_table import BATCH, BatchFolder, Journal
+from millrace.sources.log_index import (
+    INDEX_FILE,
+    LogIndex,
+    Span,
+    cuts_at_file_ends,
+    messages_per_file,
+    newest_index,
+    saved_index,
+    spans_of,
+)
+from millrace.sources.log_stream import offset_stream
 from millrace.sources.settings_tables import literal_table, load_settings_rows
-from millrace.sources.storage import Folder
+from millrace.sources.storage import Folder, materialize, scratch_scope
 from millrace.sources.tables import of_topics
 
-# A stored message keeps its producer's sequence number, which ties a delivery to the send.
-STORED_MESSAGE = struct_of(MESSAGE, send_seq=LONG)
-
 _TOPICS = struct_of(topic=STRING, partition_count=INT)
-_ENDS = struct_of(topic=STRING, partition_no=INT, end_offset=LONG)
-_CATALOG_FILE = "catalog.json"
 
-# Readers of a batch pass over names that begin with an underscore.
-_ENDS_TABLE = "_ends/table"
+
+class Reclaimed(NamedTuple):
+    """A log's stored bytes around a cleanup. ``leftovers`` are paths that the log no longer needs but still has."""
+
+    bytes_before: int
+    bytes_after: int
+    leftovers: list[str]
 
 
 class TopicLog:
     """A log with one writer and any number of readers.
 
-    Each append records the log's end offsets beside its data, so the next one never scans old messages.
+    Each write is a folder of files with an index of their offsets and the log's end offsets. So an append never scans
+    old messages, and a partition that cleanup has emptied still goes on where it ended.
     """
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self.groups = folder / "groups"
-        self._catalogs = BatchFolder(folder / "catalog")
-        self._messages = BatchTable(folder / "messages", STORED_MESSAGE)
+        self._catalog = Journal(folder / "catalog")
+        self._writes = BatchFolder(folder / "messages")
 
     @classmethod
     def create(cls, folder: Folder, topics: Mapping[str, int], after: DataFrame | None = None) -> "TopicLog":
@@ -46,36 +60,42 @@ class TopicLog:
         A log that continues an older one, ``after``, starts each partition at that log's end.
         """
         log = cls(folder)
-        counts = log._partition_counts()
+        catalog = log._catalog.latest() or {"topics": {}, "starts": {}}
+        counts = catalog["topics"]
         for topic, count in topics.items():
             if count < 1 or counts.get(topic, count) != count:
                 raise TopicError(f"topic {topic!r} cannot have {count} partitions")
-
-        def write(staged: Folder) -> None:
-            staged.write_text(_CATALOG_FILE, json.dumps({**counts, **topics}))
-            if after is not None and not counts:
-                end_offsets(after).write.parquet((staged / _ENDS_TABLE).path)
-
         if topics.keys() - counts.keys():
-            log._catalogs.commit(write)
+            if after is not None and not counts:
+                catalog["starts"] = offsets_from(end_offsets(after), "end_offset")
+            log._catalog.write(catalog | {"topics": {**counts, **topics}})
         return log
 
     def topics(self) -> DataFrame:
         """``topic`` and ``partition_count`` of every topic."""
-        return literal_table(self.folder.spark, self._partition_counts().items(), _TOPICS)
+        return literal_table(self.folder.spark, self._cataloged("topics").items(), _TOPICS)
 
     def require(self, *topics: str) -> None:
-        missing = sorted(set(topics) - self._partition_counts().keys())
+        missing = sorted(set(topics) - self._cataloged("topics").keys())
         if missing:
             raise TopicError(f"no such topic in {self.folder.path}: {', '.join(missing)}")
 
+    def end_offsets(self) -> DataFrame:
+        """The ``end_offset`` that the next message will get, for each partition that has ever had one."""
+        return offsets_table(self.folder.spark, self._newest().ends, "end_offset")
+
     def read(self, *topics: str) -> DataFrame:
-        return of_topics(self._messages.read(), *topics)
+        newest = self._newest()
+        oldest = saved_index(self._writes, newest.since) if newest.since < newest.number else newest
+        appended = [f"{BATCH}={number}" for number in range(oldest.number + 1, newest.number + 1)]
+        return of_topics(self._scan([*messages_per_file(oldest.spans), *appended]), *topics)
 
-    def subscribe(self, *topics: str) -> DataFrame:
-        """A stream of the messages of ``topics``, from the earliest offsets and each partition in order."""
+    def subscribe(
+        self, *topics: str, positions: Offsets | None = None, columns: Sequence[str] = tuple(STORED_MESSAGE.names)
+    ) -> DataFrame:
+        """The messages of ``topics`` as an :func:`offset_stream`: each partition in order, from its position."""
         self.require(*topics)
-        return of_topics(self._messages.stream(), *topics)
+        return offset_stream(self._writes, topics, positions, columns)
 
     def publish(
         self,
@@ -89,20 +109,95 @@ class TopicLog:
 
         ``messages`` has ``topic``, ``send_seq`` and the content columns; offsets follow the columns in
         ``order``, which must tell all messages apart. The append is atomic, and fails as a whole if a topic
-        does not exist. Repeating a ``batch_id`` stores nothing and returns the earlier deliveries.
+        does not exist. Repeating a ``batch_id`` stores nothing and returns the earlier deliveries, or none if
+        the log has been cleaned since.
         """
-
-        def write(staged: Folder) -> None:
-            ends = self._ends()
-            partition = choose_partition(F.col("msg_key"), F.col("send_seq"), F.col("partition_count"), keyed, keyless)
-            routed = self._checked(messages).withColumn("partition_no", partition)
-            assign_offsets(routed, order, ends).to(STORED_MESSAGE).write.parquet(staged.path)
-            staged.date_in_written_order()
-            last_before = ends.select(*PARTITION, (F.col("end_offset") - 1).alias("msg_offset"))
-            positions = staged.read_parquet(MESSAGE).select(*POSITION).unionByName(last_before)
-            end_offsets(positions).write.parquet((staged / _ENDS_TABLE).path)
-
-        return self._messages.read([self._messages.commit(write, batch_id)])
+        newest = self._newest()
+        if batch_id is not None and batch_id <= newest.note.get("batch_id", batch_id - 1):
+            return self._deliveries(batch_id, newest)
+        partition = choose_partition(F.col("msg_key"), F.col("send_seq"), F.col("partition_count"), keyed, keyless)
+        routed = self._checked(messages).withColumn("partition_no", partition)
+        placed = assign_offsets(routed, order, offsets_table(self.folder.spark, newest.ends, "end_offset"))
+        return self._scan([f"{BATCH}={self._write(placed, newest, batch_id).number}"])
+
+    def load(self, messages: DataFrame) -> None:
+        """Takes over the messages of another log under their own positions, none of which may lie before an end."""
+        self._write(_in_position_order(messages.withColumn("send_seq", F.lit(None).cast("long"))), self._newest())
+
+    def keep_only(self, survivors: Callable[[DataFrame], DataFrame]) -> Reclaimed:
+        """Removes all messages but those that ``survivors`` passes. It gets the log with a column ``file`` to pass on.
+
+        Files that lose nothing stay and files that lose all go; only the others are written anew. Readers switch to
+        the cleaned log in one step, and only then is anything deleted, so a stop at any point leaves a whole log.
+
+        Files are deleted only if this run wrote them, be it for this cleanup or one that failed. Those that an earlier
+        run wrote are reported as ``leftovers`` by every cleanup, until whoever looks after the storage removes them.
+        """
+        newest, bytes_before = self._newest(), self._writes.folder.size()
+        indexes = (saved_index(self._writes, number) for number in range(newest.since, newest.number + 1))
+        spans = [span for index in indexes for span in index.spans]
+        if spans:
+            with scratch_scope():
+                newest = self._rewrite(spans, survivors, newest)
+        leftovers = self._remove_superseded(newest)
+        return Reclaimed(bytes_before, self._writes.folder.size(), leftovers)
+
+    def _rewrite(self, spans: list[Span], survivors: Callable[[DataFrame], DataFrame], newest: LogIndex) -> LogIndex:
+        before, file = messages_per_file(spans), F.substring_index("_metadata.file_path", "/", -2)
+        kept = materialize(survivors(self._scan(before).withColumn("file", file)).select("file", *POSITION))
+        after = dict(kept.groupBy("file").count().collect())
+        if after == before:
+            return newest
+        thinned = [file for file in after if after[file] < before[file]]
+        rewritten = _in_position_order(self._scan(thinned).join(kept, list(POSITION), "semi"))
+        return self._write(rewritten, newest, untouched=[s for s in spans if after.get(s.file) == before[s.file]])
+
+    def _write(
+        self, messages: DataFrame, newest: LogIndex, batch_id: int | None = None, untouched: list[Span] | None = None
+    ) -> LogIndex:
+        """Adds messages to the log, or makes them and the ``untouched`` spans the whole log.
+
+        It fails if another write has come after ``newest``.
+        """
+        number, staged = newest.number + 1, self._writes.folder.staging()
+        messages.to(STORED_MESSAGE).write.parquet(staged.path)
+        file = F.concat(F.lit(f"{BATCH}={number}/"), "_metadata.file_name")
+        spans, ends = spans_of(staged.read_parquet(STORED_MESSAGE), file) + (untouched or []), dict(newest.ends)
+        for span in spans:
+            if untouched is None and span.first_offset < newest.ends.get(span.partition, 0):
+                raise CommitError(f"offset {span.first_offset} of {span.partition} lies before the partition's end")
+            ends[span.partition] = max(span.end_offset, ends.get(span.partition, 0))
+        since = newest.since if untouched is None else number
+        note = newest.note if batch_id is None else {"batch_id": batch_id, "written_as": number}
+        index = LogIndex(number, since, ends, spans, cuts_at_file_ends(spans), note)
+        staged.write_text(INDEX_FILE, index.to_json())
+        staged.publish_as(self._writes.batch_folder(number))
+        return index
+
+    def _remove_superseded(self, newest: LogIndex) -> list[str]:
+        """Returns the paths that it had to leave."""
+        needed, leftovers = defaultdict(set), []
+        for span in saved_index(self._writes, newest.since).spans if newest.since else []:
+            folder_name, _, file_name = span.file.partition("/")
+            needed[(self._writes.folder / folder_name).path].add(file_name)
+        superseded = map(self._writes.batch_folder, self._writes.batch_ids(before=newest.since))
+        for folder in [*superseded, *self._writes.folder.unpublished()]:
+            keep = needed[folder.path]
+            if not folder.remove_if_own(keep):
+                unneeded = [folder / name for name in folder.names() if name not in keep] if keep else [folder]
+                leftovers += [entry.path for entry in unneeded]
+        return leftovers
+
+    def _deliveries(self, batch_id: int, index: LogIndex) -> DataFrame:
+        """What a producer's batch stored. Each index names the latest such batch, which leads back to the one before."""
+        since = index.since
+        while index.note.get("batch_id", batch_id) > batch_id and index.note["written_as"] > since:
+            index = saved_index(self._writes, index.note["written_as"] - 1)
+        if index.note.get("written_as", since) < since:
+            return self._scan([])
+        if index.note.get("batch_id") != batch_id:
+            raise CommitError(f"batch {batch_id} cannot follow a later one in {self.folder.path}")
+        return self._scan([f"{BATCH}={index.note['written_as']}"])
 
     def _checked(self, messages: DataFrame) -> DataFrame:
         """Adds ``partition_count``. A message without a sequence number or a known topic fails the job."""
@@ -112,17 +207,24 @@ class TopicLog:
         configured = lookup(ordered, self.topics(), ["topic"], "left")
         return configured.withColumn("partition_count", F.coalesce("partition_count", no_topic))
 
-    def _partition_counts(self) -> dict[str, int]:
-        versions = self._catalogs.batch_ids()
-        return json.loads(self._catalogs.batch_folder(versions[-1]).read_text(_CATALOG_FILE)) if versions else {}
+    def _cataloged(self, part: str) -> dict[str, int]:
+        return (self._catalog.latest() or {}).get(part, {})
+
+    def _newest(self) -> LogIndex:
+        """As the newest write left it, or else as the log was created."""
+        return newest_index(self._writes) or LogIndex(-1, 0, self._cataloged("starts"), [], [], {})
 
-    def _ends(self) -> DataFrame:
-        """As the newest append left them, or else as the log was created."""
-        appends = self._messages.batch_ids()
-        holder = self._messages.batch_folder(appends[-1]) if appends else self._catalogs.batch_folder(0)
-        return (holder / _ENDS_TABLE).read_parquet(_ENDS)
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        paths = [(self._writes.folder / name).path for name in names]
+        if not paths:
+            return literal_table(self.folder.spark, [], STORED_MESSAGE)
+        return self.folder.spark.read.schema(STORED_MESSAGE).parquet(*paths)
 
 
 def partition_counts(topic_configs: DataFrame) -> dict[str, int]:
     """The ``topics`` argument of :meth:`TopicLog.create`, from a table of topic configs."""
     return dict(load_settings_rows(topic_configs.select(*_TOPICS.names), "topics"))
+
+
+def _in_position_order(messages: DataFrame) -> DataFrame:
+    return messages.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)

@@ -1,88 +1,133 @@
-"""Working off a backlog in offset order and in steps of bounded size."""
+"""Consumer groups on a stored log table: working off a backlog in bounded steps, and rewinding to read again."""
 
-import math
-import uuid
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import MapType
 
 from millrace.errors import SettingsError
+from millrace.functions.offsets import Offsets, partition_name
 from millrace.operators.joins import lookup
-from millrace.schemas import INT, LONG, MESSAGE, PARTITION, POSITION, STRING, struct_of
-from millrace.sources.batch_table import BATCH, BatchTable, KeyedTable
-from millrace.sources.storage import Folder, stream_reader
-from millrace.streaming.job import StreamJob
+from millrace.operators.offsets import end_offsets, first_offsets_since, offsets_from, offsets_table
+from millrace.schemas import BOOLEAN, INT, LONG, MESSAGE, STRING, struct_of
+from millrace.sources.batch_table import BATCH, BatchTable, Journal
+from millrace.sources.log_stream import offset_stream
+from millrace.sources.log_table import LogTable, is_behind
+from millrace.sources.storage import Folder, scratch_folder, scratch_scope
+from millrace.streaming.job import BatchwiseJob
 
-_POSITIONS = struct_of(topic=STRING, partition_no=INT, committed=LONG)
-_MOST_MESSAGES_PER_FILE = 1_000_000
-_FILES_PER_TASK = 4
-
-
-def paced_stream(messages: DataFrame, folder: Folder, max_messages: int) -> DataFrame:
-    """Stored messages as a stream that keeps each partition in offset order and no batch over ``max_messages``.
-
-    Spark limits a batch only by whole files, and a table's files have any size and order. So the messages are sorted
-    once into the new ``folder``, in files of a known greatest length that the stream takes in turn.
-    """
-    files_per_batch = math.ceil(max_messages / _MOST_MESSAGES_PER_FILE)
-    per_file = max_messages // files_per_batch
-    tasks = max(1, math.ceil(messages.count() / (_FILES_PER_TASK * per_file)))
-    in_order = messages.repartitionByRange(tasks, *POSITION).sortWithinPartitions(*POSITION)
-    in_order.write.option("maxRecordsPerFile", per_file).parquet(folder.path)
-    folder.date_in_written_order()
-    return stream_reader(folder.spark, files_per_batch).schema(messages.schema).parquet(folder.path)
+_COMMITS = struct_of(run_no=INT, step_no=INT, is_delivery=BOOLEAN, positions=MapType(STRING, LONG))
+_NO_COMMIT = {"run_no": 1, "step_no": 0, "is_delivery": False, "positions": {}, "last_reset": None}
 
 
 class BacklogConsumer:
-    """The group ``group_id``, which copies messages unchanged to its table, at most ``max_messages`` per step.
+    """The group ``group_id``, which copies the messages of a stored log ``table`` unchanged to its own table.
+
+    It streams the ``topics``, or all, straight from the table's files, each partition in offset order and at most
+    ``max_messages`` per *step*. A step's positions are committed after its output and before the next step. They are
+    all that a restart needs, so the limit may change and the table may grow in between.
 
-    A step's positions are committed after its output and before the next step. They are all that a run needs of
-    the runs before it, so the limit may change between runs.
+    Resetting the positions begins the group's next *run*. The output of earlier runs stays.
     """
 
-    def __init__(self, groups: Folder, group_id: str, max_messages: int):
-        if max_messages < 1:
+    def __init__(
+        self,
+        table: Folder,
+        groups: Folder,
+        group_id: str,
+        topics: Sequence[str] | None = None,
+        max_messages: int | None = None,
+    ):
+        if max_messages is not None and max_messages < 1:
             raise SettingsError("a step must be allowed at least one message")
-        self._home, self._max_messages = groups.named(group_id), max_messages
-        self._output = BatchTable(self._home / "messages", MESSAGE)
-        self._positions = KeyedTable(self._home / "positions", _POSITIONS, PARTITION, {"committed": F.max})
-
-    def catch_up(self, log: DataFrame) -> None:
-        """Delivers all messages of ``log`` from the committed positions onwards."""
-        if last_step := max(self._output.batch_ids(), default=0):
-            # The last run may have died between a step's output and its commit.
-            self._commit(self._output.read([last_step]), last_step)
-        placed = lookup(log.select(*MESSAGE.names), self._positions.read(), PARTITION, "left")
-        unread = placed.where(F.col("msg_offset") >= F.zeroifnull("committed")).drop("committed")
-        run = self._home / "runs" / uuid.uuid4().hex
-        _Run(paced_stream(unread, run / "backlog", self._max_messages), run, self, last_step + 1).catch_up()
+        home = groups.named(group_id)
+        self._spark, self._max_messages = table.spark, max_messages
+        self.log = LogTable(table, home / "indexes", topics)
+        self._output = BatchTable(home / "messages", MESSAGE)
+        self._commits = Journal(home / "commits")
+
+    def start_at(self, positions: DataFrame) -> None:
+        """Gives a new group the ``committed`` offsets that it had elsewhere. Later calls change nothing."""
+        if not self._commits.batch_ids() and not self._output.batch_ids():
+            self._commits.write(_NO_COMMIT | {"positions": offsets_from(positions, "committed")})
+
+    def reset(self, target: datetime | Offsets, request: str = "") -> None:
+        """Moves partitions to the given offsets, or each to its lowest offset created at or after a time.
+
+        Other partitions stay. Asking for the latest reset again changes nothing, so a job that resets and then reads
+        can simply be restarted. To read from the same target once more, name a new ``request``.
+        """
+        latest, by_time = self._recovered(), isinstance(target, datetime)
+        asked = [request, target.timestamp() if by_time else target]
+        if latest["last_reset"] != asked:
+            moved = offsets_from(first_offsets_since(self.log.read(), target), "msg_offset") if by_time else target
+            changes = {"run_no": latest["run_no"] + 1, "positions": latest["positions"] | moved, "last_reset": asked}
+            self._commits.write(latest | changes | {"is_delivery": False})
+
+    def catch_up(self, reset_to: datetime | Offsets | None = None, max_steps: int | None = None) -> None:
+        """Delivers all messages from the committed positions on, after a :meth:`reset` if one is asked for.
+
+        With ``max_steps`` it stops after so many, and the next call goes on from there.
+        """
+        if reset_to is not None:
+            self.reset(reset_to)
+        latest = self._recovered()
+        last_step = None if max_steps is None else latest["step_no"] + max_steps
+        while latest["step_no"] != last_step:
+            positions = latest["positions"]
+            if not is_behind(positions, self.log.index(positions, self._max_messages).ends):
+                return
+            steps = None if last_step is None else last_step - latest["step_no"]
+            unread = offset_stream(self.log.indexes, (), positions, MESSAGE.names, self._max_messages, steps)
+            with scratch_scope():
+                _Steps(unread, scratch_folder(self._spark, "steps"), self, latest["step_no"] + 1).catch_up()
+            latest = self._recovered()
 
     def deliver(self, messages: DataFrame, step_no: int) -> None:
-        self._commit(self._output.append(messages, step_no), step_no)
-
-    def read(self) -> DataFrame:
-        """Each delivered message with its ``step_no``, from 1, and its partition's position after that step."""
-        commits = self._positions.changes.read_with_batch()
-        delivered = lookup(self._output.read_with_batch(), commits, [*PARTITION, BATCH])
-        return delivered.select(*MESSAGE.names, F.col(BATCH).cast("int").alias("step_no"), "committed")
-
-    def _commit(self, delivered: DataFrame, step_no: int) -> None:
-        self._positions.merge(delivered.withColumn("committed", F.col("msg_offset") + 1), step_no)
+        self._output.write(messages, step_no)
+        self._commit(step_no)
 
+    def positions(self) -> DataFrame:
+        """The ``committed`` offset of each partition that has one."""
+        return offsets_table(self._spark, self._latest()["positions"], "committed")
 
-class _Run(StreamJob):
-    def __init__(self, backlog: DataFrame, home: Folder, consumer: BacklogConsumer, first_step: int):
-        super().__init__(backlog, home)
+    def read(self) -> DataFrame:
+        """Each delivery with its ``run_no`` and ``step_no``, from 1, and its partition's position after that step."""
+        steps = self._commits.read(_COMMITS).where("is_delivery")
+        commits = steps.select("run_no", "step_no", F.explode("positions").alias("partition", "committed"))
+        delivered = self._output.read_with_batch().withColumns(
+            {"step_no": F.col(BATCH).cast("int"), "partition": partition_name()}
+        )
+        placed = lookup(delivered, commits, ["step_no", "partition"])
+        return placed.select(*MESSAGE.names, "run_no", "step_no", "committed")
+
+    def _latest(self) -> dict:
+        return self._commits.latest() or _NO_COMMIT
+
+    def _recovered(self) -> dict:
+        """The latest commit, which is made now if the group died between a step's output and its commit."""
+        last_step = max(self._output.batch_ids(), default=0)
+        if last_step > self._latest()["step_no"]:
+            self._commit(last_step)
+        return self._latest()
+
+    def _commit(self, step_no: int) -> None:
+        latest, reached = self._latest(), offsets_from(end_offsets(self._output.read([step_no])), "end_offset")
+        changes = {"step_no": step_no, "is_delivery": True, "positions": latest["positions"] | reached}
+        self._commits.write(latest | changes)
+
+
+class _Steps(BatchwiseJob):
+    caches_batches = False
+
+    def __init__(self, unread: DataFrame, home: Folder, consumer: BacklogConsumer, first_step: int):
+        super().__init__(unread, home)
         self._consumer, self._first_step = consumer, first_step
 
     def read(self) -> DataFrame:
         return self._consumer.read()
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self._step)
-
-    def _step(self, batch: DataFrame, batch_id: int) -> None:
-        # Only the first file of a write can be empty, and only if all of it is.
-        if batch_id or not batch.isEmpty():
-            self._consumer.deliver(batch, self._first_step + batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._consumer.deliver(batch, self._first_step + batch_id)

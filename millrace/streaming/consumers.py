@@ -32,7 +32,8 @@ from millrace.schemas import (
     USER,
     struct_of,
 )
-from millrace.sources.batch_table import BatchFolder, BatchTable, KeyedTable
+from millrace.sources.batch_table import BatchFolder, BatchTable
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.registry import SchemaRegistry
 from millrace.sources.storage import Folder
 from millrace.sources.tables import of_topics

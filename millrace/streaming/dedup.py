@@ -1,14 +1,26 @@
-"""Removing repeats from streams, however late they come. State holds a count per id and never expires."""
+"""Removing repeats from streams, however late they come.
 
-from collections.abc import Sequence
+``dropDuplicates`` would keep every id in the state store for ever, and with a watermark it would drop late rows. It
+also passes on any one of an id's rows, after sending all of them to one task. Here a batch is first reduced to one
+row per id, and then looked up in a stored table of ids, so the streams themselves have no state.
+"""
+
+from abc import abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.envelope import message_id
+from millrace.functions.times import is_older
+from millrace.operators.ordered import first_per_key
+from millrace.schemas import LOW_WATERMARK, STRING, TIMESTAMP, struct_of
 from millrace.sources.batch_table import BatchTable
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.storage import Folder
-from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.job import BatchwiseJob, cached
+from millrace.streaming.sequence import SequenceMerge
 
 
 def dedup_id() -> Column:
@@ -17,60 +29,73 @@ def dedup_id() -> Column:
     return F.coalesce(F.concat(F.lit("id:"), F.nullif(message_id(), F.lit(""))), by_position)
 
 
-class FirstArrivalJob(BatchwiseJob):
-    """A job that processes one row per id: the first in ``order`` of the batch in which the id first turns up.
-
-    ``dropDuplicates`` would keep any one of that batch's rows, and would send all copies of an id to one task. Here
-    the state is a count per id. An id is new if the batch holds all its arrivals, and one aggregate, which combines
-    rows before its shuffle, tells that and picks the row. So payloads move once and never enter the state.
+class SeenIds:
+    """The ids that a job's batches have brought so far, for ever or for at least the time to ``remember`` them.
 
-    With ``corrections``, a later row is processed too if it precedes all before it in ``order``. It is not ``is_new``.
+    Recent ids lie in a small folder per batch. Those expire into the hash buckets of a :class:`KeyedTable`, of which a
+    batch opens only its own. Time counts from an id's arrival, so a message's own clock cannot make it expire.
     """
 
-    output_mode = "update"
+    def __init__(self, folder: Folder, ids: StructType, remember: timedelta | None = None):
+        self._ids = ids.names
+        expired = is_older("seen_at", remember)
+        self.table = KeyedTable(folder, struct_of(ids, seen_at=TIMESTAMP), ids.names, looked_up=True, expired=expired)
 
-    def __init__(
-        self, rows: DataFrame, home: Folder, ids: Sequence[str], order: Sequence[str], corrections: bool = False
-    ):
-        earliest = F.min(F.struct(*order)) if corrections else F.lit(None)
-        tallies = rows.groupBy(*ids).agg(F.count("*").alias("arrivals"), earliest.alias("earliest"))
-        super().__init__(rows.unionByName(tallies, allowMissingColumns=True), home)
-        self._ids, self._order = ids, order
-        self._payload = [name for name in rows.columns if name not in ids]
+    def before(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Ids of earlier batches, among them all that ``rows`` repeat."""
+        return self.table.read_for(rows, before=batch_id).select(*self._ids)
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        place = F.when(F.col("arrivals").isNull(), F.struct(*self._order))
-        per_id = batch.groupBy(*self._ids).agg(
-            F.min_by(F.struct(*self._payload), place).alias("first"),
-            (F.count(place) == F.max("arrivals")).alias("is_new"),
-            (F.min(place) == F.min("earliest")).alias("is_earliest"),
-        )
-        return per_id.where("is_new OR is_earliest").select(*self._ids, "first.*", "is_new")
+    def add(self, new_rows: DataFrame, batch_id: int) -> None:
+        self.table.merge(new_rows.withColumn("seen_at", F.current_timestamp()), batch_id)
+        self.table.forget_history(before=batch_id)
 
 
-class NewOrderJob(FirstArrivalJob):
-    """A job that processes the first submission of each order id. Orders must arrive in ``order_seq`` order."""
+class NewOrderJob(BatchwiseJob):
+    """A job that processes the first submission of each order id, in ``order_seq`` order from batch to batch.
+
+    The orders must arrive in that order, or have a ``low_watermark`` by which a :class:`SequenceMerge` restores it.
+    An order that comes after later ones were processed fails the job.
+    """
 
     def __init__(self, orders: DataFrame, home: Folder):
-        super().__init__(orders.where(F.col("order_id") != ""), home, ["order_id"], ["order_seq"])
+        super().__init__(orders, home)
+        self._sequence = SequenceMerge(home / "sequence", orders.schema, "order_seq")
+        self._seen = SeenIds(home / "order-ids", struct_of(order_id=STRING))
+
+    @abstractmethod
+    def process_new(self, orders: DataFrame, batch_id: int) -> None:
+        """Handles the orders whose turn has come. It may be called again with the same ones after a failure."""
+
+    def prepare(self, orders: DataFrame) -> DataFrame:
+        """Work that only new orders are worth, done once ahead of :meth:`process_new`."""
+        return orders
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return first_per_key(batch, ["order_id"], ["order_seq"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Rows without an id go only now, because a batch of nothing else still moves the watermark.
+        due = self._sequence.release(batch, batch_id).drop(LOW_WATERMARK).where(F.col("order_id") != "")
+        unseen = self.reduce(due).join(self._seen.before(batch_id, due), "order_id", "anti")
+        with cached(self.prepare(unseen)) as orders:
+            self.process_new(orders, batch_id)
+            self._seen.add(orders, batch_id)
+
 
+class ResendFilter(BatchwiseJob):
+    """Stores one message per topic and :func:`dedup_id`, unchanged. ``remember`` is as for :class:`SeenIds`."""
 
-class ResendFilter(FirstArrivalJob):
-    """Stores one message per topic and :func:`dedup_id`, unchanged."""
+    caches_batches = False
 
-    def __init__(self, messages: DataFrame, home: Folder):
-        super().__init__(messages.withColumn("id", dedup_id()), home, ["topic", "id"], ["partition_no", "msg_offset"])
+    def __init__(self, messages: DataFrame, home: Folder, remember: timedelta | None = None):
+        super().__init__(messages.withColumn("id", dedup_id()), home)
         self._passed = BatchTable(home / "output", messages.schema)
+        self.seen = SeenIds(home / "ids", struct_of(topic=STRING, id=STRING), remember)
 
     def read(self) -> DataFrame:
         return self._passed.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._passed.write(batch, batch_id)
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        """A single write needs no cache. A repeated batch is not written, but must still advance the state."""
-        if batch_id in self._passed.batch_ids():
-            super()._handle(batch, batch_id)
-        else:
-            self.process(self.reduce(batch), batch_id)
+        firsts = first_per_key(batch, ["topic", "id"], ["partition_no", "msg_offset"])
+        passed = self._passed.append(firsts.join(self.seen.before(batch_id, batch), ["topic", "id"], "anti"), batch_id)
+        self.seen.add(passed.withColumn("id", dedup_id()), batch_id)

@@ -6,13 +6,15 @@ continues where the last run stopped, and every sink takes each batch exactly on
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.sources.batch_table import BatchTable, KeyedTable
-from millrace.sources.storage import Folder
+from millrace.sources.batch_table import BatchTable
+from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.python_sources import has_python_source
+from millrace.sources.storage import Folder, scratch_scope
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -38,14 +40,17 @@ class StreamJob(ABC):
         """The stream with its sink attached."""
 
     def start(self, **trigger) -> StreamingQuery:
-        """Starts or resumes the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        """Starts or resumes the job. ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        Prefer :meth:`catch_up` to ``availableNow``, under which Spark gives a Python source only one batch.
+        """
         writer = self._writer().option("checkpointLocation", (self.home / "checkpoint").path)
         with _session_defaults(self.stream.sparkSession, self._default_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Processes everything that has arrived, then stops."""
-        self.start(availableNow=True).awaitTermination()
+        catch_up_together(self)
 
     def _default_settings(self) -> dict[str, str]:
         settings = dict(_STATE_DEFAULTS)
@@ -99,6 +104,8 @@ class BatchwiseJob(StreamJob):
     """A job that handles each micro-batch with batch operators, and may write several tables from it."""
 
     output_mode = "append"
+    # A job that reads each batch only once turns this off.
+    caches_batches = True
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -112,7 +119,7 @@ class BatchwiseJob(StreamJob):
         return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.reduce(batch)) as reduced:
+        with scratch_scope(), (cached if self.caches_batches else nullcontext)(self.reduce(batch)) as reduced:
             if self.output_mode != "append":
                 # State advances only if the batch is computed, even when every write is skipped as a repeat.
                 reduced.count()
@@ -136,15 +143,22 @@ class SnapshotJob(BatchwiseJob):
 
 
 def catch_up_together(*jobs: StreamJob) -> None:
-    """Runs jobs that do not depend on each other side by side."""
-    queries = []
+    """Runs jobs that do not depend on each other side by side, until each has processed all that has arrived.
+
+    Spark cannot tell a Python source to end at what is there now, so such a job runs until it finds nothing new.
+    """
+    started = []
     try:
         for job in jobs:
-            queries.append(job.start(availableNow=True))
-        for query in queries:
-            query.awaitTermination()
+            polls = has_python_source(job.stream)
+            started.append((job.start() if polls else job.start(availableNow=True), polls))
+        for query, polls in started:
+            if polls:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
     finally:
-        for query in queries:
+        for query, _ in started:
             query.stop()
 
 

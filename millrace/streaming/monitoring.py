@@ -11,7 +11,8 @@ from millrace.functions.times import HOUR, micros, micros_between, millis_betwee
 from millrace.operators.joins import lookup, narrowed
 from millrace.operators.ordered import highest, running
 from millrace.schemas import GROUP_PARTITION, INT, LONG, PARTITION, POSITION, STRING, TIMESTAMP, struct_of
-from millrace.sources.batch_table import BatchTable, KeyedTable
+from millrace.sources.batch_table import BatchTable
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.storage import Folder
 from millrace.streaming.job import BatchwiseJob, UpsertJob
 

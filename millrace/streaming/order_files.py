@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.operators.order_lines import FATAL, decode_lines, until_fatal
 from millrace.schemas import BOOLEAN, INT, LONG, ORDER, STRING, struct_of
-from millrace.sources.batch_table import BatchTable, KeyedTable
+from millrace.sources.batch_table import BatchTable
 from millrace.sources.growing_files import PIECE_BYTES, file_lengths, lines_from
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog
 from millrace.sources.storage import Folder
 from millrace.streaming.job import StreamJob

@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import HOUR, micros, micros_between, period_no, utc_date
-from millrace.limits import shuffle_width
+from millrace.functions.common import among
+from millrace.functions.times import DAY, HOUR, is_older, micros, micros_between, period_no, utc_date
 from millrace.operators.decoding import decode_json_values
 from millrace.operators.joins import lookup, salted_join
-from millrace.operators.ordered import as_of, lowest
+from millrace.operators.ordered import as_of, first_per_key, lowest
 from millrace.operators.orders import COMPLETED, REJECTED, STAGES, STATUS_FIELDS, stage_no, valid_events, valid_orders
 from millrace.operators.users import preferred_contacts, with_contact
 from millrace.schemas import (
@@ -29,9 +29,9 @@ from millrace.schemas import (
     TOPIC_ORDER,
     struct_of,
 )
-from millrace.sources.batch_table import BatchTable, KeyedTable
-from millrace.sources.storage import Folder, materialize
-from millrace.streaming.dedup import FirstArrivalJob
+from millrace.sources.batch_table import BATCH, BatchTable
+from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.storage import Folder, materialize, scratch_folder
 from millrace.streaming.job import BatchwiseJob
 
 _SKIPPED = struct_of(MESSAGE[: len(POSITION)], fault=STRING)
@@ -40,6 +40,8 @@ _VERSION = struct_of(
 )
 _ORDERS = struct_of(order_id=STRING, version=_VERSION, messages=LONG, stage=INT)
 _NOTICES = struct_of(order_id=STRING, user_id=STRING, completed_at=TIMESTAMP, channel=STRING, address=STRING)
+_NOTICE_RECORDS = struct_of(_NOTICES, partition_no=INT, msg_offset=LONG, is_new=BOOLEAN, noted_at=TIMESTAMP)
+_CONTACTS = struct_of(user_id=STRING, channel=STRING, address=STRING)
 _PLACEMENT = struct_of(partition_no=INT, msg_offset=LONG, order_id=STRING, created_at=TIMESTAMP)
 _ANSWERS = struct_of(_PLACEMENT, first_answer=struct_of(created_at=TIMESTAMP, status=STRING))
 _HANDOVER = struct_of(topic=STRING, partition_no=INT, committed=LONG)
@@ -75,36 +77,51 @@ class OrderStore(BatchwiseJob):
         self._table.merge(batch.where(F.col("order_id") != ""), batch_id)
 
 
-class OrderNotices(FirstArrivalJob):
+class OrderNotices(BatchwiseJob):
     """One notice per completed order, for its earliest "completed" event.
 
     A sender follows ``outbox``, which gets one row per order and never a second. An earlier event that turns up late
     corrects only the record that :meth:`read` returns. Contacts are read once, when the job is made.
+
+    The stream has no state. A batch is decoded once and looked up in the stored records and contacts, of which it
+    opens only its own buckets. Records stay for ever, or at least for the time to ``remember`` them; an order that is
+    announced again after its record has expired counts as new.
     """
 
-    def __init__(self, event_messages: DataFrame, user_contacts: DataFrame, home: Folder):
+    def __init__(
+        self, event_messages: DataFrame, user_contacts: DataFrame, home: Folder, remember: timedelta | None = None
+    ):
         completions = valid_events(event_messages, STATUS_FIELDS).where(F.col("status") == COMPLETED)
-        rows = completions.select("order_id", "user_id", *TOPIC_ORDER)
-        super().__init__(rows, home, ["order_id"], TOPIC_ORDER, corrections=True)
-        self._contacts = materialize(preferred_contacts(user_contacts))
+        super().__init__(completions.select("order_id", "user_id", *TOPIC_ORDER), home)
+        self._contacts = KeyedTable(scratch_folder(home.spark, "contacts"), _CONTACTS, ["user_id"], looked_up=True)
+        self._contacts.merge(preferred_contacts(user_contacts), 0)
         self.outbox = BatchTable(home / "outbox", _NOTICES)
-        self.notices = KeyedTable(home / "notices", struct_of(_NOTICES, is_new=BOOLEAN), ["order_id"])
+        expired = is_older("noted_at", remember)
+        self.notices = KeyedTable(home / "notices", _NOTICE_RECORDS, ["order_id"], looked_up=True, expired=expired)
 
     def read(self) -> DataFrame:
-        return self.notices.read().drop("is_new")
+        return self.notices.read().select(*_NOTICES.names)
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return first_per_key(batch, ["order_id"], TOPIC_ORDER).withColumnRenamed("created_at", "completed_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        addressed = with_contact(batch.withColumnRenamed("created_at", "completed_at"), self._contacts)
-        self.notices.merge(addressed, batch_id)
+        place = F.struct("completed_at", "partition_no", "msg_offset")
+        known = self.notices.read_for(batch, before=batch_id).select("order_id", place.alias("known_place"))
+        compared = batch.join(known, "order_id", "left").withColumn("is_new", F.col("known_place").isNull())
+        changed = compared.where(F.col("is_new") | (place < F.col("known_place")))
+        addressed = with_contact(changed, self._contacts.read_for(batch))
+        self.notices.merge(addressed.withColumn("noted_at", F.current_timestamp()), batch_id)
         self.outbox.write(self.notices.changes.read([batch_id]).where("is_new"), batch_id)
+        self.notices.forget_history(before=batch_id)
 
 
 class OrderTimeouts(BatchwiseJob):
     """Each order message's first final answer, or "timed_out" if none came within ``patience``.
 
     A stream-stream join would pair every message of an order id with every answer, and would need a
-    watermark that drops late rows. Here both sides are kept in a table with a folder per hour, and a batch is
-    matched by an as-of scan with the stored rows that have its ids, from the hours that it touches or borders on.
+    watermark that drops late rows. Here both sides are kept in a table with a folder per day, sorted by hour. A batch
+    is matched by an as-of scan with the stored rows that have its ids, from the hours that it touches or borders on.
     """
 
     def __init__(self, order_messages: DataFrame, event_messages: DataFrame, home: Folder, patience: timedelta):
@@ -115,7 +132,7 @@ class OrderTimeouts(BatchwiseJob):
         both = placements.unionByName(answers, allowMissingColumns=True)
         super().__init__(both.withColumn("hour", period_no("created_at", HOUR)), home)
         self._patience = patience
-        self._seen = BatchTable(home / "seen", self.stream.schema, ["hour"])
+        self._seen = BatchTable(home / "seen", struct_of(self.stream.schema, day=LONG), ["day"])
         self._outcomes = KeyedTable(home / "outcomes", _ANSWERS, _PLACEMENT.names, {"first_answer": F.min})
 
     def read(self) -> DataFrame:
@@ -130,10 +147,11 @@ class OrderTimeouts(BatchwiseJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Ranges put an ordinary hour into one file, and divide a crowded one among tasks.
-        by_hour = batch.repartitionByRange(shuffle_width(batch.sparkSession), "hour", F.hash(*batch.columns))
-        self._seen.write(by_hour, batch_id)
-        rows = batch.unionByName(self.related(batch, batch_id)) if self._seen.batch_ids(before=batch_id) else batch
+        # Rebalancing puts an ordinary day into one file, and divides a crowded one among tasks.
+        by_day = batch.withColumn("day", period_no("created_at", DAY)).hint("rebalance", "day")
+        self._seen.write(by_day.sortWithinPartitions("day", "hour"), batch_id)
+        is_first = not self._seen.batch_ids(before=batch_id)
+        rows = batch if is_first else batch.unionByName(materialize(self.related(batch, batch_id)))
         is_answer = F.col("answer").isNotNull()
         matched = as_of(
             rows.where(~is_answer).drop("answer"),
@@ -147,14 +165,15 @@ class OrderTimeouts(BatchwiseJob):
 
     def related(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The earlier rows that could match the batch. One that spans years of hours reads all of them."""
-        reach = math.ceil(self._patience / HOUR)
+        reach, earlier = math.ceil(self._patience / HOUR), self._seen.batch_ids(before=batch_id)
         touched = batch.select("hour").distinct().take(_MOST_LISTED_HOURS + 1)
         if len(touched) > _MOST_LISTED_HOURS:
-            nearby = self._seen.read(self._seen.batch_ids(before=batch_id))
+            nearby = self._seen.read(earlier)
         else:
             hours = {row.hour + step for row in touched for step in range(-reach, reach + 1)}
-            nearby = self._seen.read_parts(hours, before=batch_id)
-        return salted_join(nearby, batch.select("order_id").distinct(), ["order_id"], "semi")
+            days = {hour // (DAY // HOUR) for hour in hours}
+            nearby = self._seen.read_parts(dict.fromkeys(earlier, days)).where(among("hour", hours))
+        return salted_join(nearby.drop("day", BATCH), batch.select("order_id").distinct(), ["order_id"], "semi")
 
 
 class DailyEventCounts(BatchwiseJob):

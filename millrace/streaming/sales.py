@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from millrace.functions.common import is_filled
 from millrace.functions.times import interval
-from millrace.operators.joins import narrowed
 from millrace.operators.stock import CLAIM_UNITS, order_claims, selling_out
 from millrace.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
-from millrace.sources.batch_table import BatchTable, KeyedTable
+from millrace.sources.batch_table import BatchTable
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.storage import Folder
 from millrace.streaming.dedup import NewOrderJob
 from millrace.streaming.job import cached
 
-_CLAIMED = struct_of(product_id=STRING, units=CLAIM_UNITS)
+_BALANCES = struct_of(product_id=STRING, stock_units=LONG, units=CLAIM_UNITS)
 _WINDOWS = struct_of(window_start=TIMESTAMP, orders=LONG, revenue=DOUBLE, largest_total=DOUBLE, guest_orders=LONG)
 _ALERTS = struct_of(
     product_id=STRING, stock_units=LONG, claimed_units=LONG, order_seq=LONG, order_id=STRING, placed_at=TIMESTAMP
@@ -25,20 +25,25 @@ _ALERTS = struct_of(
 
 
 class ClaimLedger:
-    """The opening ``stock`` of each product, and the ``units`` that the orders of all batches so far have claimed."""
+    """The opening ``stock`` of each product, and the ``units`` that the orders of all batches so far have claimed.
+
+    Both lie in one table that is divided by the hash of the product, so a batch opens only its own products' buckets.
+    The stock is read once, when the ledger is first made.
+    """
 
     def __init__(self, folder: Folder, stock: DataFrame):
-        self._stock = stock
-        self._claimed = KeyedTable(folder, _CLAIMED, ["product_id"], {"units": F.sum})
+        combine = {"stock_units": F.sum, "units": F.sum}
+        self.balances = KeyedTable(folder, _BALANCES, ["product_id"], combine, looked_up=True)
+        self.balances.merge(stock.withColumn("units", F.lit(0)), -1)
 
     @contextmanager
     def entering(self, orders: DataFrame, batch_id: int, items: str) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Gives a batch's claims and the balances of their products before it, computed once; then adds the claims."""
         with cached(order_claims(orders, items)) as claims:
-            entries = self._stock.unionByName(self._claimed.read(before=batch_id), allowMissingColumns=True)
-            with cached(narrowed(entries, claims, ["product_id"])) as balances:
+            with cached(self.balances.read_for(claims, before=batch_id)) as balances:
                 yield claims, balances
-            self._claimed.merge(claims, batch_id)
+            self.balances.merge(claims.withColumn("stock_units", F.lit(0)), batch_id)
+        self.balances.forget_history(before=batch_id)
 
 
 class RevenueWindows(NewOrderJob):
@@ -53,9 +58,9 @@ class RevenueWindows(NewOrderJob):
     def read(self) -> DataFrame:
         return self._windows.read()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process_new(self, orders: DataFrame, batch_id: int) -> None:
         declared = F.coalesce("total_price", F.lit(0.0))
-        contributions = batch.select(
+        contributions = orders.select(
             self._window["start"].alias("window_start"),
             F.lit(1).alias("orders"),
             declared.alias("revenue"),
@@ -76,6 +81,6 @@ class SoldOutAlerts(NewOrderJob):
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._ledger.entering(batch, batch_id, "order_items") as (claims, balances):
+    def process_new(self, orders: DataFrame, batch_id: int) -> None:
+        with self._ledger.entering(orders, batch_id, "order_items") as (claims, balances):
             self._alerts.write(selling_out(claims, balances), batch_id)

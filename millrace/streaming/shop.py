@@ -14,8 +14,9 @@ from millrace.operators.delivery import envelopes
 from millrace.operators.orders import COMPLETED, ORDERED, STATUS_FIELDS, valid_events
 from millrace.operators.stock import CONFIRMED, check_orders
 from millrace.producers import produce_orders
-from millrace.schemas import LONG, ORDER, POSITION, STRING, TIMESTAMP, struct_of
-from millrace.sources.batch_table import BatchTable, KeyedTable
+from millrace.schemas import LONG, LOW_WATERMARK, ORDER, POSITION, STRING, TIMESTAMP, struct_of
+from millrace.sources.batch_table import BatchTable
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
 from millrace.streaming.dedup import NewOrderJob
@@ -28,6 +29,7 @@ COMPLETED_TOPIC = "orders_completed"
 
 _STORED_ORDERS = struct_of(ORDER, order_seq=LONG, placed_at=TIMESTAMP, status=STRING)
 _STOCK = struct_of(product_id=STRING, stock_units=LONG)
+_EVENT_COLUMNS = (*POSITION, "msg_value", "created_at")
 
 
 class OrderIntake(BatchwiseJob):
@@ -45,12 +47,17 @@ class OrderIntake(BatchwiseJob):
 
 
 class OrderDesk(NewOrderJob):
-    """Checks new orders against stock, stores them with their status, and announces the confirmed ones."""
+    """Checks new orders against stock, stores them with their status, and announces the confirmed ones.
+
+    Stock goes to orders in the order in which they were sent, however the topic's partitions are cut into batches.
+    """
 
     def __init__(self, incoming: TopicLog, outgoing: TopicLog, stock: DataFrame, home: Folder):
-        arrivals = incoming.subscribe(ORDERS_TOPIC).select(
+        messages = incoming.subscribe(ORDERS_TOPIC, columns=[*_EVENT_COLUMNS, "msg_key", "send_seq", LOW_WATERMARK])
+        arrivals = messages.select(
             *POSITION,
             "msg_value",
+            LOW_WATERMARK,
             F.col("msg_key").cast("string").alias("order_id"),
             F.col("send_seq").alias("order_seq"),
             F.col("created_at").alias("placed_at"),
@@ -63,14 +70,14 @@ class OrderDesk(NewOrderJob):
     def read(self) -> DataFrame:
         return self._orders.read()
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
+    def prepare(self, orders: DataFrame) -> DataFrame:
         """Repeats are told by their key, so only new orders are decoded."""
-        decoded = apply_error_policy(decode_json_values(super().reduce(batch), ORDER), "fail")
+        decoded = apply_error_policy(decode_json_values(orders, ORDER), "fail")
         return decoded.select("record.*", "order_seq", "placed_at")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._ledger.entering(batch.select("order_seq", "items"), batch_id, "items") as (claims, balances):
-            stored = self._orders.append(batch.join(check_orders(claims, balances), "order_seq"), batch_id)
+    def process_new(self, orders: DataFrame, batch_id: int) -> None:
+        with self._ledger.entering(orders.select("order_seq", "items"), batch_id, "items") as (claims, balances):
+            stored = self._orders.append(orders.join(check_orders(claims, balances), "order_seq"), batch_id)
         confirmed = stored.where(F.col("status") == CONFIRMED)
         items_ordered = _events(confirmed, ITEMS_ORDERED_TOPIC, ORDERED, "items")
         self._outgoing.publish(items_ordered.unionByName(_events(confirmed, COMPLETED_TOPIC, COMPLETED)), batch_id)
@@ -79,15 +86,22 @@ class OrderDesk(NewOrderJob):
 class Inventory(BatchwiseJob):
     """Takes ordered items off the opening ``stock``."""
 
+    caches_batches = False
+
     def __init__(self, log: TopicLog, stock: DataFrame, home: Folder):
-        items = valid_events(log.subscribe(ITEMS_ORDERED_TOPIC)).select(F.inline(wanted_items("items")))
+        events = valid_events(log.subscribe(ITEMS_ORDERED_TOPIC, columns=_EVENT_COLUMNS))
+        items = events.select(F.inline(wanted_items("items")))
         super().__init__(items.select("product_id", (-F.col("quantity")).alias("stock_units")), home)
-        self._stock = KeyedTable(home / "stock", _STOCK, ["product_id"], {"stock_units": F.sum})
+        self._stock = KeyedTable(home / "stock", _STOCK, ["product_id"], {"stock_units": F.sum}, looked_up=True)
         self._stock.merge(stock, -1)
 
     def read(self) -> DataFrame:
         return self._stock.read()
 
+    def units_of(self, products: DataFrame) -> DataFrame:
+        """The stock of each ``product_id`` in ``products``, from only the buckets that hold them."""
+        return self._stock.read_for(products).join(products.select("product_id").distinct(), "product_id", "semi")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._stock.merge(batch, batch_id)
 
@@ -96,8 +110,8 @@ class Notifier(AppendJob):
     """Writes a notice for each completed order that has a user to tell."""
 
     def __init__(self, log: TopicLog, home: Folder):
-        completed = valid_events(log.subscribe(COMPLETED_TOPIC), STATUS_FIELDS).where(F.col("user_id") != "")
-        super().__init__(completed.select("order_id", "user_id", "created_at"), home)
+        completed = valid_events(log.subscribe(COMPLETED_TOPIC, columns=_EVENT_COLUMNS), STATUS_FIELDS)
+        super().__init__(completed.where(F.col("user_id") != "").select("order_id", "user_id", "created_at"), home)
 
 
 class Shop:

@@ -8,7 +8,8 @@ from millrace.operators.decoding import decode_framed_avro
 from millrace.operators.ordered import last_per_key
 from millrace.operators.users import profile_changes
 from millrace.schemas import BINARY, INT, LONG, QUARANTINED_MESSAGE, TIMESTAMP, USER, struct_of
-from millrace.sources.batch_table import BatchTable, KeyedTable
+from millrace.sources.batch_table import BatchTable
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.registry import SchemaRegistry
 from millrace.sources.storage import Folder
 from millrace.streaming.job import BatchwiseJob

@@ -8,7 +8,8 @@ from millrace.errors import CommitError
 from millrace.operators.order_lines import read_until_fatal
 from millrace.schemas import LONG, MESSAGE, STRING, struct_of
 from millrace.sources.archive import Archive
-from millrace.sources.batch_table import BatchTable, KeyedTable
+from millrace.sources.batch_table import BatchTable
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog, read_lines
 from millrace.sources.storage import work_folder
 from millrace.streaming.order_files import OrderFileFollower

@@ -16,7 +16,7 @@ from millrace.operators.consumer_groups import group_view
 from millrace.operators.order_building import random_orders
 from millrace.operators.retention import retain_by_time
 from millrace.plans.orders import approx_top_products
-from millrace.sources.batch_table import KeyedTable
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog
 from millrace.sources.registry import SchemaRegistry, SchemaVersion
 from millrace.sources.tables import Tables
