@@ -7,22 +7,29 @@ with NumPy, so the interpreter works per field and not per row.
 Writers may use every Avro type. Readers are built from records, arrays, primitives and nullable types.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from copy import copy
+from dataclasses import replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
 
 from millrace.errors import SchemaError
-from millrace.functions.avro_schema import AvroField, AvroType
+from millrace.functions.avro_schema import AvroField, AvroType, record_of
+from millrace.functions.avro_walk import Walk
 
-# One step of the whole batch costs as much as walking over this many items one by one.
-_LISTS_WORTH_A_STEP = 64
+# One step of the whole batch costs as much as walking over this many values one by one.
+_ROWS_WORTH_A_STEP = 64
+# Steps of the whole batch use the interpreter's stack, so below this depth every body is walked on its own.
+_DEEPEST_STEP = 64
+# A few bytes can claim any number of items that take none. Any number is skipped, but no more than this is returned.
+_MOST_EMPTY_ITEMS = 1 << 20
 
-_WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 _ARROW_PRIMITIVES = {
     "null": pa.null(),
     "boolean": pa.bool_(),
@@ -42,19 +49,37 @@ def decode_avro(body: Column, writer_id: Column, writers: Mapping[int, AvroType]
     for any other writer id. Bytes after a whole record are ignored.
     """
 
-    @F.arrow_udf(from_arrow_type(_arrow_type(reader)))
+    @F.arrow_udf(column_type(reader))
     def avro_record(bodies: pa.Array, writer_ids: pa.Array) -> pa.Array:
         batch = _Bodies(bodies)
-        ids = writer_ids.to_numpy(zero_copy_only=False)
-        parts = []
-        for known in writers.keys() & writer_ids.unique().to_pylist():
-            rows = np.flatnonzero(ids == known)
-            parts.append((rows, batch.read(rows, writers[known], reader)))
+        parts = [(rows, batch.read(rows, writer, reader)) for rows, writer in _rows_by_writer(writer_ids, writers)]
         return _interleave(parts, batch.bad, _arrow_type(reader))
 
     return avro_record(body, writer_id)
 
 
+def is_decodable_avro(body: Column, pair_id: Column, pairs: Mapping[int, tuple[AvroType, AvroType]]) -> Column:
+    """Whether :func:`decode_avro` would give a record, for the writer and reader in ``pairs[pair_id]``.
+
+    No record is built and only a flag returns to the JVM, so one call serves bodies of any number of readers.
+    """
+    writers = {known: _as_read(writer, reader) for known, (writer, reader) in pairs.items()}
+
+    @F.arrow_udf("boolean")
+    def avro_is_valid(bodies: pa.Array, pair_ids: pa.Array) -> pa.Array:
+        batch, is_valid = _Bodies(bodies), np.zeros(len(bodies), bool)
+        for rows, writer in _rows_by_writer(pair_ids, writers):
+            batch.skip(rows, writer)
+            is_valid[rows] = ~batch.bad[rows]
+        return pa.array(is_valid)
+
+    return avro_is_valid(body, pair_id)
+
+
+def column_type(reader: AvroType) -> DataType:
+    return from_arrow_type(_arrow_type(reader))
+
+
 class _Bodies:
     """A batch of Avro bodies with one cursor each. ``rows`` always names the bodies to advance.
 
@@ -71,54 +96,106 @@ class _Bodies:
         self.bad = np.array(bodies.is_null())
 
     def read(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
-        """The next value of each row, written as ``writer``, in the type of ``reader``."""
+        """The next value of each row, written as ``writer``, in the type of ``reader``.
+
+        Beyond schema resolution, an enum can be read as a string, and any value as the bytes that encode it.
+        """
         reader = reader.non_null
         if not len(rows):
             return pa.nulls(0, _arrow_type(reader))
         match writer.kind:
-            case "record":
-                return self._records(rows, writer, reader)
-            case "array":
-                return self._lists(rows, writer.items, reader.items)
             case "union":
                 return self._branches(rows, writer, reader)
             case "null":
                 return pa.nulls(len(rows), _arrow_type(reader))
             case "string" | "bytes":
-                blobs = self._blobs(rows)
+                blobs = self._bytes_since(rows, self._advance(rows, self._varints(rows)))
                 return self._as_text(rows, blobs) if reader.kind == "string" else blobs
-            case "boolean":
-                values = self._fixed(rows, np.dtype(np.uint8))
-                self._reject(rows[values > 1])
-            case "float" | "double":
-                values = self._fixed(rows, np.dtype("<f4" if writer.kind == "float" else "<f8"))
-            case _:
-                values = self._varints(rows)
-                if writer.kind == "int":
-                    self._reject(rows[values != values.astype(np.int32)])
-        return pa.array(values.astype(_arrow_type(reader).to_pandas_dtype()))
+            case _ if reader.kind == "bytes":
+                starts = self.position[rows]
+                self.skip(rows, writer)
+                return self._bytes_since(rows, starts)
+            case "record":
+                return self._records(rows, writer, reader)
+            case "array":
+                return self._lists(rows, writer.items, reader.items)
+            case "enum":
+                return pa.array([*writer.symbols, ""]).take(self._choices(rows, len(writer.symbols)) * ~self.bad[rows])
+        return pa.array(self._numbers(rows, writer).astype(_arrow_type(reader).to_pandas_dtype()))
 
-    def skip(self, rows: np.ndarray, writer: AvroType) -> None:
+    def skip(self, rows: np.ndarray, writer: AvroType, depth: int = 0) -> None:
         """Steps over the next value of each row, which is checked as if it were read."""
-        if not len(rows := rows[~self.bad[rows]]):
-            return
+        rows = rows[~self.bad[rows]]
         match writer.kind:
+            case _ if writer.width is not None:
+                self._advance(rows, writer.width)
+            case _ if len(rows) < _ROWS_WORTH_A_STEP or depth > _DEEPEST_STEP:
+                for row in rows:
+                    self._walk(row, Walk.step_over, writer)
             case "record":
                 for field in writer.fields:
-                    self.skip(rows, field.type)
+                    self.skip(rows, field.type, depth + 1)
             case "array" | "map":
-                for bodies, item_rows, _ in self._items(rows, _entry_type(writer)):
-                    bodies.skip(item_rows, _entry_type(writer))
+                self._skip_lists(rows, writer, depth + 1)
             case "union":
                 chosen = self._choices(rows, len(writer.branches))
                 for index, branch in enumerate(writer.branches):
-                    self.skip(rows[chosen == index], branch)
+                    self.skip(rows[chosen == index], branch, depth + 1)
             case "enum":
                 self._choices(rows, len(writer.symbols))
-            case "fixed":
-                self._advance(rows, writer.size)
+            case "bytes":
+                self._advance(rows, self._varints(rows))
+            case "string":
+                starts = self._advance(rows, self._varints(rows))
+                first, last = np.searchsorted(self._beyond_ascii, [starts, self.position[rows]])
+                self._as_text(rows[first < last], self._bytes_since(rows[first < last], starts[first < last]))
+            case _:
+                self._numbers(rows, writer)
+
+    @cached_property
+    def _beyond_ascii(self) -> np.ndarray:
+        """The places of the bytes that are not ASCII. Only texts that hold one can fail to be UTF-8."""
+        return np.flatnonzero(self.data > 0x7F)
+
+    def _skip_lists(self, rows: np.ndarray, writer: AvroType, depth: int) -> None:
+        """Items of a constant width are passed a block at a time, and others one of each list at a time."""
+        entry = writer.entry
+        left_in_block = self._block_counts(rows, entry)
+        while (unfinished := (left_in_block > 0) & ~self.bad[rows]).sum() >= _ROWS_WORTH_A_STEP:
+            rows, left_in_block = rows[unfinished], left_in_block[unfinished]
+            if entry.width is None:
+                self.skip(rows, entry, depth)
+                left_in_block -= 1
+            else:
+                self._advance(rows, left_in_block * entry.width)
+                left_in_block[:] = 0
+            left_in_block[left_in_block == 0] = self._block_counts(rows[left_in_block == 0], entry)
+        for row, left in zip(rows[unfinished], left_in_block[unfinished].tolist(), strict=True):
+            self._walk(row, Walk.step_over, writer, left)
+
+    def _walk(self, row: int, move: Callable, *arguments):
+        """Makes one of :class:`Walk`'s moves in one body. The result is None if the body is damaged."""
+        walk = Walk(memoryview(self.data)[: self.end[row]], int(self.position[row]))
+        try:
+            result = move(walk, *arguments)
+        except ValueError:
+            self.bad[row] = True
+            return None
+        self.position[row] = walk.position
+        return result
+
+    def _numbers(self, rows: np.ndarray, writer: AvroType) -> np.ndarray:
+        match writer.kind:
+            case "boolean":
+                values = self._fixed(rows, np.dtype(np.uint8))
+                self._reject(rows[values > 1])
+            case "float" | "double":
+                values = self._fixed(rows, np.dtype("<f4" if writer.kind == "float" else "<f8"))
             case _:
-                self.read(rows, writer, writer)
+                values = self._varints(rows)
+                if writer.kind == "int":
+                    self._reject(rows[values != values.astype(np.int32)])
+        return values
 
     def _reject(self, rows: np.ndarray) -> None:
         self.bad[rows] = True
@@ -149,8 +226,7 @@ class _Bodies:
                 break
         return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag.view(np.int64) & 1)
 
-    def _blobs(self, rows: np.ndarray) -> pa.Array:
-        starts = self._advance(rows, self._varints(rows))
+    def _bytes_since(self, rows: np.ndarray, starts: np.ndarray) -> pa.Array:
         sizes = self.position[rows] - starts
         offsets = _offsets(sizes)
         content = self.data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
@@ -174,25 +250,13 @@ class _Bodies:
             if field := wanted.get(written.name):
                 columns[field.name] = self.read(rows, written.type, field.type)
             else:
-                self._skip_nested(rows, written.type)
+                self.skip(rows, written.type)
         children = [
             columns[f.name] if f.name in columns else pa.repeat(pa.scalar(f.default, _arrow_type(f.type)), len(rows))
             for f in reader.fields
         ]
         return pa.Array.from_buffers(_arrow_type(reader), len(rows), [None], children=children)
 
-    def _skip_nested(self, rows: np.ndarray, writer: AvroType) -> None:
-        """A recursive value that is nested deeper than the interpreter's stack is found by halving, and rejected."""
-        starts = self.position[rows]
-        try:
-            self.skip(rows, writer)
-        except RecursionError:
-            self.position[rows] = starts
-            if len(rows) == 1:
-                self._reject(rows)
-            for half in np.array_split(rows[~self.bad[rows]], 2):
-                self._skip_nested(half, writer)
-
     def _choices(self, rows: np.ndarray, options: int) -> np.ndarray:
         chosen = self._varints(rows)
         self._reject(rows[(chosen < 0) | (chosen >= options)])
@@ -207,6 +271,9 @@ class _Bodies:
         return _interleave(parts, self.bad[rows], _arrow_type(reader))
 
     def _lists(self, rows: np.ndarray, writer: AvroType, reader: AvroType) -> pa.Array:
+        if writer.width == 0:
+            counts = [self._walk(row, Walk.count_empty_items, writer, _MOST_EMPTY_ITEMS) or 0 for row in rows]
+            return pa.ListArray.from_arrays(_offsets(counts), self.read(np.repeat(rows, counts), writer, reader))
         parts = [(lists, bodies.read(items, writer, reader)) for bodies, items, lists in self._items(rows, writer)]
         owners = np.concatenate([lists for lists, _ in parts])
         in_list_order = pa.concat_arrays([values for _, values in parts]).take(np.argsort(owners, kind="stable"))
@@ -218,16 +285,16 @@ class _Bodies:
         First comes the first item of every list, then the second, and so on. When few lists are left, the starts
         of all their remaining items are found in one cheap walk, and those items are yielded together.
         """
-        left_in_block = self._block_counts(rows)
+        left_in_block = self._block_counts(rows, item)
         unfinished = np.flatnonzero((left_in_block > 0) & ~self.bad[rows])
-        while len(unfinished) >= _LISTS_WORTH_A_STEP:
+        while len(unfinished) >= _ROWS_WORTH_A_STEP:
             yield self, rows[unfinished], unfinished
             left_in_block[unfinished] -= 1
             between_blocks = unfinished[left_in_block[unfinished] == 0]
-            left_in_block[between_blocks] = self._block_counts(rows[between_blocks])
+            left_in_block[between_blocks] = self._block_counts(rows[between_blocks], item)
             unfinished = unfinished[(left_in_block[unfinished] > 0) & ~self.bad[rows[unfinished]]]
 
-        starts = [self._item_starts(rows[place], item, int(left_in_block[place])) for place in unfinished]
+        starts = [self._walk(rows[at], Walk.item_starts, item, int(left_in_block[at])) or [] for at in unfinished]
         owners = np.repeat(unfinished, [len(found) for found in starts])
         items = copy(self)
         items.position = np.array([start for found in starts for start in found], np.int64)
@@ -235,87 +302,39 @@ class _Bodies:
         yield items, np.arange(len(owners)), owners
         self._reject(rows[owners[items.bad]])
 
-    def _item_starts(self, row: int, item: AvroType, left_in_block: int) -> list[int]:
-        walk = _Walk(memoryview(self.data)[: self.end[row]], int(self.position[row]))
-        try:
-            starts = walk.item_starts(item, left_in_block)
-        except (IndexError, RecursionError):
-            self.bad[row] = True
-            return []
-        self.position[row] = walk.position
-        return starts
-
-    def _block_counts(self, rows: np.ndarray) -> np.ndarray:
-        """A negative count is followed by the block's size in bytes. An item takes at least one byte."""
+    def _block_counts(self, rows: np.ndarray, item: AvroType) -> np.ndarray:
+        """A negative count is followed by the block's size in bytes. The items must have room in the body."""
         signed = self._varints(rows)
         sized = rows[signed < 0]
         self._reject(sized[self._varints(sized) < 0])
         counts = np.abs(signed)
-        self._reject(rows[(counts < 0) | (counts > self.end[rows] - self.position[rows])])
+        self._reject(rows[counts < 0])
+        if item.least_bytes:
+            self._reject(rows[counts > (self.end[rows] - self.position[rows]) // item.least_bytes])
         return counts
 
 
-class _Walk:
-    """One cursor that only finds where values end. It raises IndexError where it cannot go on."""
-
-    def __init__(self, data: memoryview, position: int):
-        self.data, self.position = data, position
-
-    def item_starts(self, item: AvroType, left_in_block: int = 0) -> list[int]:
-        starts = []
-        while count := left_in_block or self._block_count():
-            for _ in range(count):
-                starts.append(self.position)
-                self._step_over(item)
-            left_in_block = 0
-        return starts
-
-    def _step_over(self, schema: AvroType) -> None:
-        match schema.kind:
-            case "record":
-                for field in schema.fields_by_name.values():
-                    self._step_over(field.type)
-            case "string" | "bytes":
-                size = self._natural()
-                self.position += size
-            case "int" | "long" | "enum":
-                self._number()
-            case "union":
-                self._step_over(schema.branches[self._natural()])
-            case "array" | "map":
-                self.item_starts(_entry_type(schema))
-            case kind:
-                self.position += _WIDTHS.get(kind, schema.size)
-
-    def _number(self) -> int:
-        zigzag = 0
-        for shift in range(0, 64, 7):
-            byte = self.data[self.position]
-            self.position += 1
-            zigzag |= (byte & 0x7F) << shift
-            if byte < 0x80 and not zigzag >> 64:
-                return (zigzag >> 1) ^ -(zigzag & 1)
-        raise IndexError("a number has more than 64 bits")
-
-    def _natural(self) -> int:
-        if (number := self._number()) < 0:
-            raise IndexError("a length or branch is negative")
-        return number
-
-    def _block_count(self) -> int:
-        if (count := self._number()) < 0:
-            self._natural()
-        if abs(count) > len(self.data) - self.position:
-            raise IndexError("a block has more items than there are bytes")
-        return abs(count)
-
-
-def _entry_type(collection: AvroType) -> AvroType:
-    """A map is written like an array of key and value."""
-    if collection.kind == "array":
-        return collection.items
-    fields = AvroField("key", AvroType("string")), AvroField("value", collection.items)
-    return AvroType("record", fields_by_name={field.name: field for field in fields})
+def _rows_by_writer(ids: pa.Array, writers: Mapping[int, AvroType]) -> Iterator[tuple[np.ndarray, AvroType]]:
+    numbers = ids.to_numpy(zero_copy_only=False)
+    for known in writers.keys() & ids.unique().to_pylist():
+        yield np.flatnonzero(numbers == known), writers[known]
+
+
+def _as_read(writer: AvroType, reader: AvroType) -> AvroType:
+    """``writer`` with a string wherever ``reader`` takes its bytes for one. No other value is valid by its reader."""
+    reader = reader.non_null
+    match writer.kind:
+        case "record":
+            read = {source.name: field.type for field in reader.fields if (source := field.source_in(writer))}
+            fields = [AvroField(f.name, _as_read(f.type, read[f.name])) if f.name in read else f for f in writer.fields]
+            return record_of(*fields)
+        case "array":
+            return replace(writer, items=_as_read(writer.items, reader.items))
+        case "union":
+            return replace(writer, branches=tuple(_as_read(branch, reader) for branch in writer.branches))
+        case "bytes":
+            return reader
+    return writer
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:

@@ -5,12 +5,16 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from millrace.errors import SchemaError
 
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
+_WIDTHS = {"null": 0, "float": 4, "double": 8}
+# More bytes than any body has.
+_ENDLESS = 1 << 40
 
 # From the Avro specification: the types that a written type may be read as, the attributes that the
 # Parsing Canonical Form keeps (in its order), and the CRC-64-AVRO polynomial.
@@ -62,6 +66,29 @@ class AvroType:
         others = [branch for branch in self.branches if branch.kind != "null"]
         return others[0] if len(others) == 1 else self
 
+    @cached_property
+    def entry(self) -> AvroType:
+        """The type of a list's items. A map is written like an array of key and value."""
+        if self.kind == "array":
+            return self.items
+        return record_of(AvroField("key", AvroType("string")), AvroField("value", self.items))
+
+    @cached_property
+    def width(self) -> int | None:
+        """The bytes of a value, if all values have as many and any bytes will do; else None."""
+        if self.kind != "record":
+            return min(self.size, _ENDLESS) if self.kind == "fixed" else _WIDTHS.get(self.kind)
+        # A record that meets itself again here, with no union or list in between, has no value that ends.
+        self.__dict__["width"] = _ENDLESS
+        widths = [field.type.width for field in self.fields]
+        if _ENDLESS in widths:
+            return _ENDLESS
+        return None if None in widths else min(sum(widths), _ENDLESS)
+
+    @property
+    def least_bytes(self) -> int:
+        return 1 if self.width is None else self.width
+
     def reads(self, writer: AvroType, assumed: frozenset = frozenset()) -> bool:
         """Whether schema resolution lets this reader read everything that ``writer`` can write.
 
@@ -109,6 +136,11 @@ class AvroType:
         return False
 
 
+def record_of(*fields: AvroField) -> AvroType:
+    """A record without a name."""
+    return AvroType("record", fields_by_name={field.name: field for field in fields})
+
+
 def parse_schema(schema_json: str) -> AvroType:
     """Raises :class:`SchemaError` for a text that is not a valid schema."""
     named: dict[str, AvroType] = {}

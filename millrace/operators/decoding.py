@@ -4,7 +4,7 @@ Every decoder keeps its input's columns and adds two: ``record``, and ``fault``
 is no record. A null value is a delete marker and has neither. All decoders work on streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 from typing import Literal
 
@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from millrace import avro, schemas
 from millrace.errors import SchemaError, SettingsError
-from millrace.functions.avro_decode import decode_avro
+from millrace.functions.avro_columns import ColumnLayout
+from millrace.functions.avro_decode import decode_avro, is_decodable_avro
 from millrace.functions.avro_schema import AvroType
 from millrace.functions.common import among, computed_once
 from millrace.functions.envelope import position_label
@@ -22,7 +23,7 @@ from millrace.functions.framing import FRAME_BYTES, frame_body, frame_schema_id
 from millrace.functions.json_decode import decode_json, decode_required_json, is_decodable_json
 from millrace.operators.sizing import spread
 from millrace.sources.registry import SchemaRegistry
-from millrace.sources.settings_tables import load_settings_rows
+from millrace.sources.settings_tables import TopicFormats
 
 BAD_JSON = "bad_json"
 SHORT_FRAME = "short_frame"
@@ -36,6 +37,9 @@ QUARANTINED = "quarantined"
 
 ErrorPolicy = Literal["fail", "skip", "quarantine"]
 
+# The schema by which the values of each framed Avro format are read.
+FRAMED_READERS = {"user_framed": avro.USER, "order_framed": avro.ORDER}
+
 
 def decode_json_values(
     messages: DataFrame, schema: StructType, value: str = "msg_value", keep: Sequence[str] = ()
@@ -56,52 +60,48 @@ def decode_bare_avro(messages: DataFrame, writer: AvroType, reader: AvroType | N
     reader = reader or writer
     if not reader.reads(writer):
         raise SchemaError(f"{reader.full_name} cannot read what {writer.full_name} writes")
-    decoded = messages.withColumn("record", computed_once(_bare_record(F.col("msg_value"), writer, reader)))
+    record = decode_avro(F.col("msg_value"), F.lit(0), {0: writer}, reader)
+    decoded = messages.withColumn("record", computed_once(record))
     return decoded.withColumn("fault", F.when(F.col("msg_value").isNotNull() & F.col("record").isNull(), BAD_BODY))
 
 
 def decode_framed_avro(messages: DataFrame, registry: SchemaRegistry, reader: AvroType) -> DataFrame:
     """Decodes values that each name their writer's schema, in one scan. Also adds ``schema_id``."""
-    tagged = messages.withColumn("schema_id", frame_schema_id(F.col("msg_value")))
-    decoded = tagged.withColumn("record", computed_once(_framed_record(F.col("msg_value"), registry, reader)))
-    return decoded.withColumn("fault", _frame_fault(F.col("record"), registry, reader))
+    return _decode_frames(messages, registry.ids(), registry.readable_by(reader), reader)
+
+
+def decode_as_written(messages: DataFrame, layout: ColumnLayout) -> DataFrame:
+    """Like :func:`decode_framed_avro`, with every field of each writer. Only the schemas of ``layout`` are known."""
+    return _decode_frames(messages, layout.writers, layout.writers, layout.record)
 
 
 def check_formats(log: DataFrame, topic_configs: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """Adds each message's ``fault`` under its topic's value format. Other formats and topics pass.
 
-    The Avro topics are scanned apart from all others, so that only their messages go through Python.
+    The Avro topics are scanned apart from all others, so that only their messages go through Python, where one pass
+    validates all their formats without building a record.
     """
-    configs = load_settings_rows(topic_configs.select("topic", "value_format"), "topics")
-
-    def has_format(*names: str) -> Column:
-        return F.col("topic").isin([topic for topic, value_format in configs if value_format in names])
-
-    def value_if(name: str) -> Column:
-        # Python UDFs run for every row, so only the values that they have to read are sent to them.
-        return F.when(has_format(name), F.col("msg_value"))
-
-    def framed_fault(name: str, reader: AvroType) -> Column:
-        return _frame_fault(_framed_record(value_if(name), registry, reader), registry, reader)
+    formats = TopicFormats(topic_configs)
 
     def checked(messages: DataFrame, faults: dict[str, Column]) -> DataFrame:
         fault = F.when(F.col("msg_value").isNull(), F.lit(None))
         for name, found in faults.items():
-            fault = fault.when(has_format(name), found)
+            fault = fault.when(formats.among(name), found)
         return messages.withColumn("fault", computed_once(fault)).select(*log.columns, "fault")
 
-    avro_faults = {
-        "user_bare": F.when(_bare_record(value_if("user_bare"), avro.USER, avro.USER).isNull(), BAD_BODY),
-        "user_framed": framed_fault("user_framed", avro.USER),
-        "order_framed": framed_fault("order_framed", avro.ORDER),
+    avro_faults = {"user_bare": F.when(~F.col("is_whole"), BAD_BODY)} | {
+        name: _frame_fault(F.col("is_whole"), registry.ids(), registry.readable_by(reader))
+        for name, reader in FRAMED_READERS.items()
     }
     json_faults = {
         "order_json": _json_fault(schemas.ORDER),
         "event_json": _json_fault(schemas.ORDER_EVENT),
         "user_json": F.when(_json_user()["fault"].isNotNull(), BAD_JSON),
     }
-    in_avro = log.where(has_format(*avro_faults)).withColumn("schema_id", frame_schema_id(F.col("msg_value")))
-    return checked(in_avro, avro_faults).unionByName(checked(spread(log.where(~has_format(*avro_faults))), json_faults))
+    is_avro = formats.among(*avro_faults)
+    tagged = log.where(is_avro).withColumn("schema_id", frame_schema_id(F.col("msg_value")))
+    validated = tagged.withColumn("is_whole", _has_whole_body(formats, registry))
+    return checked(validated, avro_faults).unionByName(checked(spread(log.where(~is_avro)), json_faults))
 
 
 def apply_error_policy(decoded: DataFrame, policy: ErrorPolicy) -> DataFrame:
@@ -147,20 +147,31 @@ def _json_user() -> Column:
     return decode_required_json(F.col("msg_value"), schemas.USER)
 
 
-def _bare_record(value: Column, writer: AvroType, reader: AvroType) -> Column:
-    return decode_avro(value, F.lit(0), {0: writer}, reader)
+def _decode_frames(
+    messages: DataFrame, known_ids: Iterable[int], writers: dict[int, AvroType], reader: AvroType
+) -> DataFrame:
+    value = F.col("msg_value")
+    record = decode_avro(frame_body(value), F.col("schema_id"), writers, reader)
+    decoded = messages.withColumn("schema_id", frame_schema_id(value)).withColumn("record", computed_once(record))
+    return decoded.withColumn("fault", _frame_fault(F.col("record").isNotNull(), known_ids, writers))
 
 
-def _framed_record(value: Column, registry: SchemaRegistry, reader: AvroType) -> Column:
-    return decode_avro(frame_body(value), F.col("schema_id"), registry.readable_by(reader), reader)
+def _has_whole_body(formats: TopicFormats, registry: SchemaRegistry) -> Column:
+    """Each pair of writer and reader is numbered by its format, above the 32 bits of a schema id, and by that id."""
+    value, is_bare = F.col("msg_value"), formats.among("user_bare")
+    pairs, pair_id = {0: (avro.USER, avro.USER)}, F.when(is_bare, 0)
+    for number, (name, reader) in enumerate(FRAMED_READERS.items(), 1):
+        pairs |= {(number << 32) + known: (writer, reader) for known, writer in registry.readable_by(reader).items()}
+        pair_id = pair_id.when(formats.among(name), (number << 32) + F.col("schema_id"))
+    return is_decodable_avro(F.when(is_bare, value).otherwise(frame_body(value)), pair_id, pairs)
 
 
-def _frame_fault(record: Column, registry: SchemaRegistry, reader: AvroType) -> Column:
+def _frame_fault(is_whole: Column, known_ids: Iterable[int], readable_ids: Iterable[int]) -> Column:
     return (
         F.when(F.col("msg_value").isNull(), F.lit(None))
         .when(F.octet_length("msg_value") < FRAME_BYTES, SHORT_FRAME)
         .when(F.col("schema_id").isNull(), BAD_MAGIC)
-        .when(~among("schema_id", [entry.schema_id for entry in registry.versions]), UNKNOWN_SCHEMA)
-        .when(~among("schema_id", registry.readable_by(reader)), INCOMPATIBLE)
-        .when(record.isNull(), BAD_BODY)
+        .when(~among("schema_id", known_ids), UNKNOWN_SCHEMA)
+        .when(~among("schema_id", readable_ids), INCOMPATIBLE)
+        .when(~is_whole, BAD_BODY)
     )

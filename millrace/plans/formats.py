@@ -10,6 +10,7 @@ from millrace.functions.orders import submitted_order
 from millrace.operators import conversions, schema_reports
 from millrace.operators.copies import renumber
 from millrace.operators.decoding import (
+    FRAMED_READERS,
     PASSED,
     apply_error_policy,
     check_formats,
@@ -25,9 +26,10 @@ from millrace.operators.registration import register_candidates
 from millrace.schemas import ITEM, MESSAGE, ORDER, POSITION, USER
 from millrace.sources.batch_table import store
 from millrace.sources.quarantine import store_with_quarantine
-from millrace.sources.settings_tables import has_topic_of
+from millrace.sources.settings_tables import TopicFormats, has_topic_of
 from millrace.sources.storage import work_folder
 from millrace.sources.tables import Tables
+from millrace.streaming.avro_tables import AvroTopicTables
 from millrace.streaming.job import AppendJob
 from millrace.streaming.replay import Replay
 
@@ -108,6 +110,14 @@ def registry_decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_rows(decoded.select(*_IN_TOPIC, "fault", "record.*")).select(*_IN_TOPIC, "item_no", *_ITEM_ROW, "fault")
 
 
+def avro_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the schema-tagged Avro topics into typed tables, across a restart, and lists every value stored."""
+    tables = Tables(spark, data_dir)
+    framed = tables.log().where(TopicFormats(tables.read("topic_configs")).among(*FRAMED_READERS))
+    replay = Replay.in_order_of(framed, "created_at")
+    return replay.feed(AvroTopicTables(replay.stream(), work_folder(spark, "avro-tables"), tables.registry()))
+
+
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which schemas each topic's messages use, with their names and fingerprints."""
     tables = Tables(spark, data_dir)

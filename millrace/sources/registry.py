@@ -47,6 +47,9 @@ class SchemaRegistry:
         """Loads a stored ``schema_versions`` table; one that has not been written yet is empty."""
         return cls.from_table(table.read_parquet(_TABLE))
 
+    def ids(self) -> list[int]:
+        return [entry.schema_id for entry in self.versions]
+
     def for_topic(self, topic: str, version: int | None = None) -> SchemaVersion:
         """A version of the schema for the values of ``topic``; by default the current one, which is the highest."""
         subject = subject_of(topic)

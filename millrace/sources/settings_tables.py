@@ -30,3 +30,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 def has_topic_of(topic_configs: DataFrame) -> Column:
     """Whether a message's topic is among the configured ones. Unlike a join, this filter reaches the scan."""
     return F.col("topic").isin([row.topic for row in load_settings_rows(topic_configs.select("topic"), "topics")])
+
+
+class TopicFormats:
+    """The value format of each configured topic."""
+
+    def __init__(self, topic_configs: DataFrame):
+        self._formats = dict(load_settings_rows(topic_configs.select("topic", "value_format"), "topics"))
+
+    def among(self, *names: str) -> Column:
+        """Whether a message's topic has one of the formats. This filter reaches the scan."""
+        return F.col("topic").isin([topic for topic, name in self._formats.items() if name in names])
