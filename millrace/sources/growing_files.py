@@ -1,25 +1,45 @@
-"""Reading the lines of files from byte positions onwards, which Spark's text source cannot do."""
+"""Reading the lines of files that grow in place, from byte positions onwards, which Spark's text source cannot do.
+
+Only a line feed ends a line, and a line belongs to the stretch of bytes in which its line feed lies. So a file can be
+cut anywhere, among tasks or among batches, and a line that is still being written is in none of them yet.
+"""
 
 from collections.abc import Iterator
-from itertools import pairwise
-from urllib.parse import quote
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
-from millrace.limits import shuffle_width
-from millrace.schemas import LONG, STRING, struct_of
+from millrace.errors import SequenceError
+from millrace.limits import TRIGGER_BYTES, shuffle_width
+from millrace.schemas import BINARY, LONG, STRING, struct_of
+from millrace.sources.python_sources import locate, open_stream, settings_of
 from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder
 
 PIECE_BYTES = 16 << 20
 
 _FILES = struct_of(file_name=STRING, length=LONG)
-_LINES = "file_name string, byte_offset long, line_text binary"
-_READ_AHEAD_BYTES = 1 << 16
+_LINES = struct_of(file_name=STRING, byte_offset=LONG, line_text=BINARY)
+_READ_BACK_BYTES = 1 << 16
+
+
+def stream_lines(folder: Folder, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """A stream of the finished lines of all files under a folder, which need not exist yet.
+
+    A row has the ``file_name`` within the folder, the ``byte_offset`` at which the line begins, and its ``line_text``
+    without the line feed. A running query picks up new files and appended lines, each file in order, and its checkpoint
+    holds a byte position per file. Names that begin with a dot or an underscore are passed over. A file may be removed
+    once it has been read, but one that shrinks fails the query.
+    """
+    limits = {"piece_bytes": piece_bytes, "max_bytes": TRIGGER_BYTES.of(folder.spark)}
+    return _as_text(open_stream(folder.spark, _LinesSource, _LINES, root=folder.uri(), **limits))
 
 
 def file_lengths(folder: Folder) -> DataFrame:
@@ -31,34 +51,99 @@ def file_lengths(folder: Folder) -> DataFrame:
 
 
 def lines_from(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The lines between each file's ``position`` and ``length``, with their line feeds and ``byte_offset``.
-
-    A last line without a line feed is still being written, and is left out. Nothing before the position is read, and
-    the rest is cut into pieces for different tasks. A line belongs to the piece in which it begins.
-    """
+    """The finished lines between each file's ``position`` and ``length``, with their line feeds and ``byte_offset``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in batch.to_pylist():
-                yield _lines_of_piece(**piece, stop=min(piece["start"] + piece_bytes, piece["length"]))
+            for uri, length, start in zip(*batch.to_pydict().values(), strict=True):
+                file_system, path = locate(uri)
+                with file_system.open_input_file(path) as file:
+                    yield _lines_ending_in(file, uri, start, min(start + piece_bytes, length))
 
     starts = F.explode(F.sequence("position", F.col("length") - 1, F.lit(piece_bytes))).alias("start")
     pieces = files.where(F.col("position") < F.col("length")).select("file_name", "length", starts)
     shared_out = pieces.repartition(shuffle_width(files.sparkSession), "file_name", "start")
-    return shared_out.mapInArrow(read, _LINES).withColumn("line_text", F.col("line_text").cast("string"))
-
-
-def _lines_of_piece(file_name: str, length: int, start: int, stop: int) -> pa.RecordBatch:
-    file_system, path = FileSystem.from_uri(quote(file_name, safe="%/:@"))
-    with file_system.open_input_file(path) as file:
-        # The byte before the piece tells whether it begins with a whole line.
-        parts = [file.read_at(stop - start + 1, start - 1) if start else b"\n" + file.read_at(stop, 0)]
-        for ahead in range(stop, length, _READ_AHEAD_BYTES):
-            if parts[-1].endswith(b"\n") or b"\n" not in parts[0]:
-                break
-            parts.append(b"".join(file.read_at(min(_READ_AHEAD_BYTES, length - ahead), ahead).partition(b"\n")[:2]))
-    data = b"".join(parts)
-    bounds = 1 + np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
-    lines = pa.array([data[first:last] for first, last in pairwise(bounds.tolist())], pa.binary())
-    columns = [pa.repeat(file_name, len(lines)), bounds[:-1] + start - 1, lines]
-    return pa.record_batch(columns, ["file_name", "byte_offset", "line_text"])
+    return _as_text(shared_out.mapInArrow(read, _LINES))
+
+
+class _LinesSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "millrace_lines"
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _LinesReader(**settings_of(self))
+
+
+@dataclass
+class _Piece(InputPartition):
+    file_name: str
+    start: int
+    stop: int
+
+
+@dataclass
+class _LinesReader(DataSourceStreamReader):
+    """Planning a batch takes one listing of the folder. Only tasks open files."""
+
+    root: str
+    piece_bytes: int
+    max_bytes: int
+    positions: dict[str, int] = field(default_factory=dict)
+
+    def initialOffset(self) -> dict[str, int]:
+        return {}
+
+    def latestOffset(self) -> dict[str, int]:
+        reached, room = {}, self.max_bytes
+        for name, length in sorted(self._lengths()):
+            position = self.positions.get(name, 0)
+            if length < position:
+                raise SequenceError(f"{name} has shrunk to {length} bytes after {position} were read")
+            reached[name] = min(length, position + room)
+            room -= reached[name] - position
+        self.positions = reached
+        return reached
+
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_Piece]:
+        # A restarted query first asks for its last batch, which is how a new reader learns where it stands.
+        self.positions = end
+        return [
+            _Piece(name, first, min(first + self.piece_bytes, stop))
+            for name, stop in end.items()
+            for first in range(start.get(name, 0), stop, self.piece_bytes)
+        ]
+
+    def read(self, piece: _Piece) -> Iterator[pa.RecordBatch]:
+        file_system, root = locate(self.root)
+        with file_system.open_input_file(f"{root}/{piece.file_name}") as file:
+            lines = _lines_ending_in(file, piece.file_name, piece.start, piece.stop)
+        if len(lines):
+            yield lines.set_column(2, "line_text", pc.binary_slice(lines["line_text"], 0, -1))
+
+    def _lengths(self) -> Iterator[tuple[str, int]]:
+        file_system, root = locate(self.root)
+        for entry in file_system.get_file_info(FileSelector(root, allow_not_found=True, recursive=True)):
+            name = entry.path.removeprefix(root).lstrip("/")
+            if entry.is_file and not any(part.startswith((".", "_")) for part in name.split("/")):
+                yield name, entry.size
+
+
+def _lines_ending_in(file: pa.NativeFile, file_name: str, start: int, stop: int) -> pa.RecordBatch:
+    """Reads backwards from ``start`` only as far as the first of those lines reaches."""
+    parts = [file.read_at(stop - start, start)]
+    goes_back = b"\n" in parts[0]
+    while goes_back and start:
+        size = min(start, _READ_BACK_BYTES)
+        parts.append(file.read_at(size, start - size).rpartition(b"\n")[2])
+        start, goes_back = start - len(parts[-1]), len(parts[-1]) == size
+    data = b"".join(reversed(parts))
+    bounds = np.append(0, 1 + np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")))
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    lines = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return pa.record_batch([pa.repeat(file_name, len(lines)), start + bounds[:-1], lines], _LINES.names)
+
+
+def _as_text(lines: DataFrame) -> DataFrame:
+    """Unlike Arrow, Spark lets text keep bytes that are not UTF-8."""
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))

@@ -26,7 +26,9 @@ def settings_of(source: DataSource) -> dict:
 
 
 def has_python_source(stream: DataFrame) -> bool:
-    return "PythonDataSourceV2" in stream._jdf.queryExecution().analyzed().collectLeaves().toString()
+    """Whether a stream reads from one of these sources. The plan shows such a source as its bare name."""
+    inputs = stream._jdf.queryExecution().analyzed().collectLeaves().mkString("\n").splitlines()
+    return not _registered.get(stream.sparkSession, set()).isdisjoint(inputs)
 
 
 def locate(uri: str) -> tuple[FileSystem, str]:

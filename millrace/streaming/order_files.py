@@ -1,9 +1,11 @@
-"""Streaming into a file log, and following the files of another writer."""
+"""Streaming into a file log, and following or relaying the files of another writer."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from millrace.functions.json_decode import is_blank
+from millrace.operators.delivery import envelopes
 from millrace.operators.order_lines import FATAL, decode_lines, until_fatal
 from millrace.schemas import BOOLEAN, INT, LONG, ORDER, STRING, struct_of
 from millrace.sources.batch_table import BatchTable
@@ -11,7 +13,10 @@ from millrace.sources.growing_files import PIECE_BYTES, file_lengths, lines_from
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog
 from millrace.sources.storage import Folder
-from millrace.streaming.job import StreamJob
+from millrace.sources.topic_log import TopicLog
+from millrace.streaming.job import BatchwiseJob, StreamJob
+
+BYTE_OFFSET_HEADER = "byte-offset"
 
 _READ_LINES = struct_of(file_name=STRING, byte_offset=LONG, line_bytes=LONG, run_no=INT, status=STRING, record=ORDER)
 _POSITIONS = struct_of(file_name=STRING, position=LONG, has_ended=BOOLEAN)
@@ -31,10 +36,39 @@ class OrderFileWriter(StreamJob):
         return self.stream.writeStream.foreachBatch(self._log.append)
 
 
+class LineRelay(BatchwiseJob):
+    """Publishes the lines of ``sources.growing_files.stream_lines`` to a topic, undecoded, as that log's only writer.
+
+    A message has its file's name as the key, so a file's lines stay in order, and the line's place in the file as the
+    header ``byte-offset``. Lines of nothing but JSON white space are passed over.
+    """
+
+    def __init__(self, lines: DataFrame, log: TopicLog, topic: str, home: Folder):
+        log.require(topic)
+        super().__init__(lines.where(~is_blank(F.col("line_text"))).withColumn("read_at", F.current_timestamp()), home)
+        self._log, self._topic = log, topic
+
+    def read(self) -> DataFrame:
+        return self._log.read(self._topic)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        messages = envelopes(
+            batch,
+            self._topic,
+            key=F.col("file_name"),
+            value=F.col("line_text"),
+            headers={BYTE_OFFSET_HEADER: F.col("byte_offset").cast("string")},
+            seq="byte_offset",
+            created_at="read_at",
+        )
+        self._log.publish(messages, batch_id, order=["file_name", "byte_offset"])
+
+
 class OrderFileFollower:
     """Reads the JSON Lines order files under ``files`` as they grow in place, from a saved byte position each.
 
-    A file stream never looks at a file twice, so this is a batch job: call :meth:`catch_up` as often as needed.
+    A position never passes a bad line, which a streaming source cannot know of. So this is a batch job: call
+    :meth:`catch_up` as often as needed. ``sources.growing_files.stream_lines`` gives all lines as a stream.
     """
 
     def __init__(self, files: Folder, home: Folder, piece_bytes: int = PIECE_BYTES):
