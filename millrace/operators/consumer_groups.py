@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.envelope import message_bytes
+from millrace.functions.offsets import may_be_unread, may_be_within, partition_name
 from millrace.functions.times import millis_between, period_no, period_start
 from millrace.operators.joins import lookup
 from millrace.operators.offsets import with_messages_below
@@ -48,6 +49,16 @@ def group_view(log: DataFrame, commits: DataFrame) -> DataFrame:
     return lookup(offered, positions(commits), GROUP_PARTITION, "left").withColumn("unread", unread)
 
 
+def unread_messages(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """The unread rows of the :func:`group_view`. The scan skips other topics, and what all groups have passed."""
+    groups = subscriptions(commits).groupBy("topic").agg(F.count("*").alias("groups"))
+    passed = F.when(F.count("committed") == F.first("groups"), F.min("committed")).alias("passed")
+    slowest = positions(commits).join(groups, "topic").groupBy("topic", partition_name()).agg(passed).collect()
+    is_subscribed = F.col("topic").isin(sorted({row.topic for row in slowest}))
+    floors = {partition: offset for _, partition, offset in slowest if offset is not None}
+    return group_view(log.where(is_subscribed & may_be_unread(floors)), commits).where("unread").drop("unread")
+
+
 def lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     """How far each group is behind in each partition, in messages, bytes and age."""
     unread = F.col("unread")
@@ -197,10 +208,16 @@ def committed_ranges(commits: DataFrame, start: datetime, end: datetime) -> Data
 
 
 def within_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each message once per group whose range, ``from_offset`` up to but excluding ``until_offset``, holds it."""
+    """Each message once per group whose range, ``from_offset`` up to but excluding ``until_offset``, holds it.
+
+    The outer bounds of each partition's ranges reach the scan, which skips the row groups outside them.
+    """
     offset = F.col("msg_offset")
+    ranges = ranges.select(*GROUP_PARTITION, "from_offset", "until_offset").where("from_offset < until_offset")
+    outer = ranges.groupBy(partition_name()).agg(F.min("from_offset"), F.max("until_offset")).collect()
+    near = log.where(may_be_within({partition: (start, stop) for partition, start, stop in outer}))
     return (
-        lookup(log, ranges.select(*GROUP_PARTITION, "from_offset", "until_offset"), PARTITION)
+        lookup(near, ranges, PARTITION)
         .where((offset >= F.col("from_offset")) & (offset < F.col("until_offset")))
         .select("group_id", *log.columns)
     )

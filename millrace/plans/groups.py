@@ -29,8 +29,7 @@ def offsets_committed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists what each group has yet to read: from its position, or from the earliest message if it has none."""
-    unread = consumer_groups.group_view(*_log_and_commits(spark, data_dir)).where("unread")
-    return unread.select(
+    return consumer_groups.unread_messages(*_log_and_commits(spark, data_dir)).select(
         *GROUP_PARTITION,
         "msg_offset",
         F.col("committed").isNull().alias("from_earliest"),
