@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -28,16 +28,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return salted_join(rows, table, on, how) if small is None else rows.join(F.broadcast(small), list(on), how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", hot: Column | None = None
+) -> DataFrame:
     """A join for a ``table`` of any size, in which the rows of each hot key are spread over many tasks.
 
+    Hot keys are those that a sample of ``rows`` shows, and those for which ``hot``, a condition on the columns ``on``,
+    holds. A stream cannot be sampled, so it has only the latter; :func:`hot_key_hashes` finds them in its history.
+
     The salt is a hash of the row and not a random number, so a retried task sends a row the same way.
     """
-    hot_keys = _hot_key_hashes(rows, on)
-    if not hot_keys:
+    hot_keys = hot_key_hashes(rows, on)
+    if not hot_keys and hot is None:
         return rows.join(table, list(on), how)
     salts = 4 * shuffle_width(rows.sparkSession)
-    is_hot = among(_KEY_HASH, hot_keys)
+    is_hot = among(_KEY_HASH, hot_keys) | F.lit(False if hot is None else hot)
     row_hash = F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
     salted = rows.withColumn(_KEY_HASH, F.xxhash64(*on)).withColumn(
         _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0)
@@ -61,8 +66,8 @@ def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return table if keys is None else table.join(F.broadcast(keys), list(on), "semi")
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Found from a sample. A key that the sample misjudges costs time, and never changes the result."""
+def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of the keys that a sample shows to be hot. A misjudged key costs time, but changes no result."""
     hot_rows = SPLIT_ROWS.of(rows.sparkSession)
     if rows.isStreaming or estimated_bytes(rows) <= hot_rows * _BYTES_PER_SMALL_ROW:
         return []

@@ -1,7 +1,8 @@
 """Copying messages to queues by binding rules.
 
-The rules are counted per queue beforehand, so routing is a broadcast join that never shuffles or groups
-the messages, and works on streams. Both operators add ``queue_name`` and the number of matching ``bindings``.
+The rules are counted per queue beforehand, so routing is a join that never groups the messages, and works on streams.
+Messages are shuffled only if the rules are too many to broadcast. Both operators add ``queue_name`` and the number of
+matching ``bindings``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,18 +10,22 @@ from pyspark.sql import functions as F
 
 from millrace.functions.common import is_filled
 from millrace.functions.text import utf8_text
-from millrace.operators.joins import lookup
+from millrace.operators.joins import hot_key_hashes, lookup, salted_join
+from millrace.operators.sizing import if_small
 
 # This many patterns are compiled into the plan. Any further ones are compiled as rows meet them.
 _COMPILED_PATTERNS = 64
 _CATCH_ALL = b"*"
 
 
-def route_by_key(messages: DataFrame, bindings: DataFrame) -> DataFrame:
+def route_by_key(messages: DataFrame, bindings: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Applies the bindings that are not patterns: an exact key, or a null key for all of a topic.
 
     A message is looked up under its own key and under the catch-all, so it meets only the queues that take it,
     however many others its topic has. A queue that it reaches both ways gets the copy found by key.
+
+    In a shuffle, the catch-all and the null key are always spread over many tasks, since a whole topic may share them.
+    So are the keys that are hot in a batch of ``messages``, or for a stream in its stored ``history``.
     """
     rules = (
         bindings.where(~F.col("is_pattern"))
@@ -28,11 +33,22 @@ def route_by_key(messages: DataFrame, bindings: DataFrame) -> DataFrame:
         .count()
     )
     own, is_catch_all = _selector("msg_key"), F.col("selector") == F.lit(_CATCH_ALL)
+    small = if_small(rules)
+    is_sampled = small is None and history is not None
+    frequent = hot_key_hashes(history.withColumn("selector", own), ["topic", "selector"]) if is_sampled else []
+
+    def joined(rows: DataFrame, renamed: dict[str, str], on: list[str], how: str) -> DataFrame:
+        if small is not None:
+            return rows.join(F.broadcast(small.withColumnsRenamed(renamed)), on, how)
+        selector = F.coalesce(on[-1], F.lit(_CATCH_ALL))
+        is_hot = (selector == F.lit(_CATCH_ALL)) | F.xxhash64("topic", selector).isin(frequent)
+        return salted_join(rows, rules.withColumnsRenamed(renamed), on, how, is_hot)
+
     both_ways = messages.withColumn("selector", F.explode(F.array(own, F.lit(_CATCH_ALL))))
     other_way = F.when(is_catch_all, own).otherwise(F.lit(_CATCH_ALL))
-    reached = lookup(both_ways, rules, ["topic", "selector"]).withColumn("other_way", other_way)
-    other_rules = rules.withColumnsRenamed({"selector": "other_way", "count": "other_count"})
-    matched = lookup(reached, other_rules, ["topic", "queue_name", "other_way"], "left")
+    reached = joined(both_ways, {}, ["topic", "selector"], "inner").withColumn("other_way", other_way)
+    as_other_way = {"selector": "other_way", "count": "other_count"}
+    matched = joined(reached, as_other_way, ["topic", "queue_name", "other_way"], "left")
     count = (F.col("count") + F.zeroifnull("other_count")).cast("int").alias("bindings")
     return matched.where(~is_catch_all | F.col("other_count").isNull()).select("queue_name", *messages.columns, count)
 

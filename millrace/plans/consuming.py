@@ -184,7 +184,7 @@ def route_by_binding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams each message to the folder of every queue with a binding for its exact key or whole topic."""
     tables = Tables(spark, data_dir)
     replay = Replay.in_order_of(tables.log(), "created_at")
-    copies = _with_destination(routing.route_by_key(replay.stream(), tables.read("queue_bindings")))
+    copies = _with_destination(routing.route_by_key(replay.stream(), tables.read("queue_bindings"), tables.log()))
     delivered = replay.feed(AppendJob(copies, work_folder(spark, "queues"), partition_by=["queue"]))
     return delivered.select("queue_name", *POSITION, "bindings")
 
