@@ -74,8 +74,10 @@ class NewOrderJob(BatchwiseJob):
         return first_per_key(batch, ["order_id"], ["order_seq"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if (released := self._sequence.release(batch, batch_id)) is None:
+            return
         # Rows without an id go only now, because a batch of nothing else still moves the watermark.
-        due = self._sequence.release(batch, batch_id).drop(LOW_WATERMARK).where(F.col("order_id") != "")
+        due = released.drop(LOW_WATERMARK).where(F.col("order_id") != "")
         unseen = self.reduce(due).join(self._seen.before(batch_id, due), "order_id", "anti")
         with cached(self.prepare(unseen)) as orders:
             self.process_new(orders, batch_id)

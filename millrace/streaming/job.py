@@ -143,9 +143,10 @@ class SnapshotJob(BatchwiseJob):
 
 
 def catch_up_together(*jobs: StreamJob) -> None:
-    """Runs jobs that do not depend on each other side by side, until each has processed all that has arrived.
+    """Runs jobs side by side, until each has processed all that has arrived.
 
-    Spark cannot tell a Python source to end at what is there now, so such a job runs until it finds nothing new.
+    Spark cannot tell a Python source to end at what is there now, so such a job runs until it finds nothing new. Jobs
+    are awaited in the order given, so one that subscribes to a topic also gets all that those before it publish.
     """
     started = []
     try:

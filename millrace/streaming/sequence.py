@@ -25,15 +25,15 @@ class SequenceMerge:
         self._held = BatchTable(home / "held", schema)
         self._progress = Journal(home / "progress")
 
-    def release(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows whose turn has come with this batch. A repeated batch gives the same ones."""
+    def release(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """The rows whose turn has come with this batch, or None for an empty one. A repeated batch gives the same."""
         seq = F.col(self._seq)
         # ``passed`` is the highest number released, and ``holding`` pairs batches with their highest held number.
         before = self._progress.latest(before=batch_id) or {"passed": None, "holding": []}
         watermark = F.min(LOW_WATERMARK) if LOW_WATERMARK in batch.columns else F.lit(None)
         lowest, highest, watermark = batch.agg(F.min(seq), F.max(seq), watermark).first()
         if lowest is None:
-            return batch
+            return None
         if before["passed"] is not None and lowest <= before["passed"]:
             raise SequenceError(f"{self._seq} {lowest} arrived after all up to {before['passed']} were processed")
 

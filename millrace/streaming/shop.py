@@ -127,9 +127,7 @@ class Shop:
         self.notifier = Notifier(outgoing, home / "notifier")
 
     def catch_up(self) -> None:
-        self.intake.catch_up()
-        self.desk.catch_up()
-        catch_up_together(self.inventory, self.notifier)
+        catch_up_together(self.intake, self.desk, self.inventory, self.notifier)
 
     def read(self) -> DataFrame:
         """One row per order, with its status and number of notices, and one per product, with its units left."""
