@@ -37,9 +37,9 @@ def retention_limits(topic_configs: DataFrame) -> DataFrame:
     return topic_configs.select("topic", *limits)
 
 
-def is_expired(retention_ms: Column, log: DataFrame) -> Column:
-    """Whether a message is more than ``retention_ms`` older than the newest in ``log``. Never null."""
-    age = micros_between("created_at", log.agg(F.max("created_at")).scalar())
+def is_expired(retention_ms: Column, log: DataFrame, now: Column | None = None) -> Column:
+    """Whether a message is more than ``retention_ms`` older than ``now``, or than the newest in ``log``. Never null."""
+    age = micros_between("created_at", log.agg(F.max("created_at")).scalar() if now is None else now)
     return F.coalesce(age > F.try_multiply(retention_ms.cast("long"), F.lit(1000)), F.lit(False))
 
 
@@ -86,8 +86,8 @@ def retain_by_size(log: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
-def clean_up(log: DataFrame, topic_configs: DataFrame) -> DataFrame:
-    """Applies each topic's own policy. A topic without a known policy keeps everything.
+def clean_up(log: DataFrame, topic_configs: DataFrame, now: Column | None = None) -> DataFrame:
+    """Applies each topic's own policy, as of ``now`` or the newest message. A topic without one keeps everything.
 
     Only compacted topics shuffle their values; the others are filtered against one offset per partition.
     """
@@ -100,7 +100,7 @@ def clean_up(log: DataFrame, topic_configs: DataFrame) -> DataFrame:
     retained = (
         lookup(others, floors, PARTITION, "left")
         .where(F.col("retention_bytes").isNull() | (F.col("msg_offset") >= F.col("lowest_fitting")))
-        .where(~is_expired(F.col("retention_ms"), log))
+        .where(~is_expired(F.col("retention_ms"), log, now))
     )
     return retained.select(*log.columns).unionByName(compact(log.where(is_compacted)).select(*log.columns))
 

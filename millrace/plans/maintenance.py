@@ -1,18 +1,24 @@
-"""Looking after a stored log: cleanup, archiving and copies."""
+"""Looking after a stored log: cleanup, erasure, archiving and copies."""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.erasure import erase_users
 from millrace.functions.envelope import header_count, message_bytes
 from millrace.operators import copies, retention
 from millrace.operators.consumer_groups import positions
 from millrace.operators.offsets import mark_older_half
+from millrace.plans.moments import CLEANUP_TIME
 from millrace.schemas import PARTITION, POSITION
 from millrace.sources.archive import Archive
 from millrace.sources.batch_table import store
+from millrace.sources.settings_tables import has_topic_of
 from millrace.sources.storage import work_folder
 from millrace.sources.tables import Tables
-from millrace.streaming.job import UpsertJob
+from millrace.sources.topic_log import TopicLog, partition_counts
+from millrace.streaming.job import AppendJob, UpsertJob
 from millrace.streaming.replay import Replay
 
 
@@ -68,6 +74,33 @@ def topic_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cleanup_report(tables.log(), cleaned)
 
 
+def log_space_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans a working copy of the log in place, appends the outbox to it, and lists what a new group then reads.
+
+    The log's stored bytes before and after the cleanup are written to ``cleanup.json`` beside it.
+    """
+    tables, home = Tables(spark, data_dir), work_folder(spark, "working-log")
+    configs = tables.read("topic_configs")
+    log = TopicLog.create(home / "log", partition_counts(configs))
+    log.load(tables.log())
+    home.write_text("cleanup.json", json.dumps(log.clean_up(configs, CLEANUP_TIME)._asdict()))
+
+    outbox = tables.read("producer_outbox").where(has_topic_of(configs)).dropDuplicates(["outbox_seq"])
+    TopicLog(log.folder).publish(outbox.withColumnRenamed("outbox_seq", "send_seq"))
+    listing = log.subscribe(columns=[*POSITION, "msg_key", "msg_value", "send_seq"]).select(
+        *POSITION, F.col("send_seq").alias("outbox_seq"), message_bytes().alias("message_bytes")
+    )
+    reader = AppendJob(listing, log.groups.named("newcomer"))
+    reader.catch_up()
+    return reader.read()
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the log without the profiles, orders and order events of deleted users, and lists what was removed."""
+    tables, target = Tables(spark, data_dir), work_folder(spark, "erased")
+    return erase_users(tables.log(), tables.read("topic_configs"), tables.registry(), target).removed
+
+
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives the older half of the log and then all of it, and reports on the archive by topic and day."""
     log = Tables(spark, data_dir).log()

@@ -14,6 +14,7 @@ from millrace.operators.baskets import frequent_pairs
 from millrace.operators.consumer_groups import positions
 from millrace.operators.conversions import repair_legacy_orders
 from millrace.operators.order_building import nest_orders, random_orders
+from millrace.operators.order_chains import audit_chains
 from millrace.operators.sketches import frequent_products
 from millrace.plans.moments import TRAINING_END
 from millrace.schemas import ITEM, POSITION
@@ -98,6 +99,13 @@ def order_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.daily_outcomes(*_orders_and_events(Tables(spark, data_dir)))
 
 
+def order_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names each order whose chain from order to items ordered to completed is broken or contradicts itself."""
+    tables = Tables(spark, data_dir)
+    placed = orders.valid_orders(tables.log("orders"), ["order_id", "items"])
+    return audit_chains(placed, orders.valid_events(tables.log("order_events"), ["order_id", "items", "status"]))
+
+
 def order_rejection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains and saves a model of rejections on the earlier orders, and scores the later ones with it."""
     labelled = materialize(rejection.labelled_orders(*_orders_and_events(Tables(spark, data_dir))))

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from millrace.functions.offsets import Offsets
 from millrace.functions.partitioners import Partitioner, choose_partition, crc32_partition, cyclic_partition
 from millrace.operators.joins import lookup
 from millrace.operators.offsets import assign_offsets, end_offsets, offsets_from, offsets_table
+from millrace.operators.retention import clean_up, has_compacted_topic
 from millrace.schemas import INT, POSITION, STORED_MESSAGE, STRING, struct_of
 from millrace.sources.batch_table import BATCH, BatchFolder, Journal
 from millrace.sources.log_index import (
@@ -124,6 +126,17 @@ class TopicLog:
         """Takes over the messages of another log under their own positions, none of which may lie before an end."""
         self._write(_in_position_order(messages.withColumn("send_seq", F.lit(None).cast("long"))), self._newest())
 
+    def clean_up(self, topic_configs: DataFrame, now: datetime) -> Reclaimed:
+        """Frees storage in place, as :meth:`keep_only` does, by each topic's cleanup policy at the moment ``now``."""
+
+        def survivors(log: DataFrame) -> DataFrame:
+            # Compaction asks only whether a value is null, so no value has to be shuffled.
+            value = F.when(has_compacted_topic(topic_configs), F.substring("msg_value", 1, 0))
+            slim = log.drop("headers").withColumn("msg_value", value.otherwise(F.col("msg_value")))
+            return clean_up(slim, topic_configs, F.lit(now))
+
+        return self.keep_only(survivors)
+
     def keep_only(self, survivors: Callable[[DataFrame], DataFrame]) -> Reclaimed:
         """Removes all messages but those that ``survivors`` passes. It gets the log with a column ``file`` to pass on.
 

@@ -10,11 +10,11 @@ import zlib
 from collections import Counter
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
-from itertools import groupby, pairwise
+from itertools import dropwhile, groupby, pairwise
 
 from tests.support import codecs
 from tests.support.codecs import EVENT_SHAPE, ORDER_AVRO, ORDER_SHAPE, USER_AVRO, frame, read_json, write_avro
-from tests.support.shop_data import as_order, grouped, header, label, position, time_order, wanted
+from tests.support.shop_data import as_order, grouped, header, label, position, size, time_order, wanted
 
 MODELS = {}
 
@@ -117,6 +117,10 @@ def file_lines(data) -> list[tuple]:
     return [(line, read_json(line.line_text.encode(), ORDER_SHAPE)) for line in filled]
 
 
+def value_format(data, message) -> str | None:
+    return data.configs[message.topic].value_format if message.topic in data.configs else None
+
+
 def keys_of_topics(data) -> dict:
     return grouped((m for m in data.log() if m.msg_key and m.topic in data.configs), lambda m: (m.topic, m.msg_key))
 
@@ -145,6 +149,25 @@ def avro_evolve(data):
             yield *place(m), *[None] * 7, fault
 
 
+@model
+def avro_topic_tables(data):
+    def leaves(value, path):
+        if isinstance(value, dict):
+            for name, member in value.items():
+                yield from leaves(member, f"{path}.{name}".lstrip("."))
+        elif isinstance(value, list):
+            for number, item in enumerate(value, 1):
+                yield from leaves(item, f"{path}[{number}]")
+        elif value is not None:
+            yield path, hex_of(value) if isinstance(value, bytes) else value
+
+    for m in data.log():
+        if value_format(data, m) in ("user_framed", "order_framed"):
+            for path, value in leaves(codecs.read_as_written(m.msg_value, data.schemas), ""):
+                columns = [value if type(value) is kind else None for kind in (int, float, bool, str)]
+                yield *position(m), path, codecs.frame_id(m.msg_value), *columns
+
+
 @model
 def decode_errors(data):
     faults = {
@@ -175,6 +198,18 @@ def group_handovers(data):
             yield *key, number, old, new, taken_at, first_offset, pause, len(stint), len(again)
 
 
+@model
+def group_rewind_consume(data):
+    commits = sorted((c for c in data.table("offset_commits") if c.group_id == "audit"), key=lambda c: c.commit_seq)
+    starts = {(c.topic, c.partition_no): c.next_offset for c in commits}
+    subscribed = (m for topic in {c.topic for c in commits} for m in data.log(topic))
+    for partition, stored in grouped(subscribed, lambda m: (m.topic, m.partition_no)).items():
+        first_run = [(1, m) for m in stored if m.msg_offset >= (starts.get(partition) or 0)]
+        second_run = [(2, m) for m in dropwhile(lambda m: m.created_at < datetime(2025, 3, 10, tzinfo=UTC), stored)]
+        for delivery_no, (run_no, m) in enumerate(first_run + second_run, 1):
+            yield run_no, *position(m), delivery_no, None if m.msg_value is None else len(m.msg_value)
+
+
 @model
 def halted_partition_resume(data):
     late = [r.schema_id for r in data.table("schema_versions") if (r.subject, r.schema_version) == ("users-value", 3)]
@@ -234,6 +269,28 @@ def legacy_order_repair(data):
             yield *place(m), old["orderId"], old["userId"], old["totalPrice"], products, differs
 
 
+@model
+def log_space_reclaim(data):
+    for (topic, _), stored in grouped(data.log(), lambda m: (m.topic, m.partition_no)).items():
+        config, newer_keys, tail_bytes = data.configs.get(topic), {None}, 0
+        for m in reversed(stored):
+            age_ms = (datetime(2025, 3, 18, tzinfo=UTC) - m.created_at) / timedelta(milliseconds=1)
+            tail_bytes += size(m)
+            match config and config.cleanup_policy:
+                case "compact":
+                    stays = m.msg_key not in newer_keys and m.msg_value is not None
+                case "delete":
+                    limits = [(age_ms, config.retention_ms), (tail_bytes, config.retention_bytes)]
+                    stays = all(limit is None or amount <= limit for amount, limit in limits)
+                case _:
+                    stays = True
+            newer_keys.add(m.msg_key)
+            if stays:
+                yield *position(m), None, size(m)
+    for entry, partition, offset in appended(data, outbox_entries(data), data.end_offsets):
+        yield entry.topic, partition, offset, entry.outbox_seq, size(entry)
+
+
 @model
 def message_lineage(data):
     nodes = {}
@@ -257,6 +314,23 @@ def offsets_assign(data):
         yield entry.outbox_seq, entry.topic, *landed
 
 
+@model
+def order_chain_audit(data):
+    orders = data.identified("orders")
+    for order_id, events in data.identified("order_events").items():
+        baskets = [order["items"] for _, order in orders.get(order_id, [])]
+        statuses, found = {event["status"] for _, event in events}, Counter()
+        announced = grouped((m for m, event in events if event["status"] == "ordered"), lambda m: m.partition_no)
+        for m, event in events:
+            found["no_order"] += not baskets
+            found["items_differ"] += event["status"] == "ordered" and bool(baskets) and event["items"] not in baskets
+            if event["status"] == "completed":
+                found["not_ordered"] += "ordered" not in statuses
+                found["out_of_order"] += place(m) < min(map(place, announced[m.partition_no]), default=place(m))
+                found["both_ends"] += "rejected" in statuses
+        yield from ((order_id, *finding) for finding in (+found).items())
+
+
 @model
 def order_file_backfill(data):
     in_topic = data.identified("orders")
@@ -536,6 +610,28 @@ def user_avro_produce(data):
         yield row.input_seq, 0, offset, "53", "Course", hex_of(value)
 
 
+@model
+def user_erasure(data):
+    newest = grouped({(m.msg_key, m.partition_no): m for m in data.log("users")}.values(), lambda m: m.msg_key)
+    erased = {key for key, last in newest.items() if key and all(m.msg_value is None for m in last)}
+    readers = {
+        "order_json": lambda value: read_json(value, ORDER_SHAPE),
+        "event_json": lambda value: read_json(value, EVENT_SHAPE),
+        "order_framed": lambda value: codecs.read_framed(value, data.schemas, ORDER_AVRO)[0],
+    }
+    filled = [(m, value_format(data, m)) for m in data.log() if m.msg_value is not None]
+    orders = {position(m): readers[form](m.msg_value) for m, form in filled if form in readers}
+    theirs = {at: order for at, order in orders.items() if order and order["user_id"].encode() in erased}
+    order_ids = {order["order_id"].encode() for order in theirs.values()} - {b""}
+    for m, form in filled:
+        if form in ("user_framed", "user_json", "user_bare") and m.msg_key in erased:
+            yield *position(m), "profile"
+        elif position(m) in theirs:
+            yield *position(m), "order"
+        elif form in readers and m.msg_key in order_ids:
+            yield *position(m), "linked"
+
+
 @model
 def user_history(data):
     for key, changes in profile_changes(data).items():

@@ -218,6 +218,11 @@ def read_avro(body: bytes | None, writer, reader) -> tuple[dict | None, str | No
     return {field["name"]: written.get(field["name"], field.get("default")) for field in reader["fields"]}, None
 
 
+def read_as_written(value: bytes | None, schemas: dict) -> dict | None:
+    writer = schemas.get(frame_id(value))
+    return writer and read_avro(value[5:], writer, writer)[0]
+
+
 def read_framed(value: bytes | None, schemas: dict, reader) -> tuple[dict | None, str | None]:
     if value is None:
         return None, None
