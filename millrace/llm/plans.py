@@ -4,14 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe_codec import build_lexicon, decode, encode
+from millrace.llm.divergence import source_divergence
 from millrace.llm.embedding_duplicates import embedding_duplicate_groups
+from millrace.llm.hard_negatives import mine_hard_negatives
 from millrace.llm.inputs import default_vocabulary, read_documents, read_table
 from millrace.llm.language_id import identify_languages, train_language_profiles
 from millrace.llm.lm_scoring import score_documents, train_language_model
 from millrace.llm.mixing import plan_mix
 from millrace.llm.near_duplicates import near_duplicate_groups
 from millrace.llm.quality import score_quality, train_quality_model
+from millrace.llm.quality_rules import apply_quality_rules, train_quality_rules
+from millrace.llm.text_statistics import with_statistics
 from millrace.llm.token_counts import count_tokens
+from millrace.sources.storage import materialize
 
 CONTEXT_TOKENS = 1024
 MIN_QUALITY = 0.3
@@ -76,5 +81,30 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_duplicate_groups(read_table(spark, sf_dir, "embeddings"), threshold=0.9)
 
 
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Training triples from the labelled embeddings."""
+    return negatives_for_every_hundredth(read_table(spark, sf_dir, "embeddings"))
+
+
+def negatives_for_every_hundredth(embeddings: DataFrame) -> DataFrame:
+    """For each of an anchor's five best positives, the ten best negatives with 30 to 90 percent of its score."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0, positives=5, negatives=10, percents=(30, 90))
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's statistics and whether the learned rules keep it. The labels of a fifth are held out."""
+    measured = materialize(with_statistics(read_documents(spark, sf_dir).select("doc_id", "text")).drop("text"))
+    held_out = _in_fold(0, of=5)
+    rules = train_quality_rules(measured, read_table(spark, sf_dir, "labels").where(~held_out))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_quality_rules(measured, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "score", held_out.alias("held_out"))
+
+
+def source_divergences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, how far every two sources differ in their terms, and the ten terms that most set each apart."""
+    return source_divergence(read_documents(spark, sf_dir), min_documents=10, smoothing=2, top_terms=10)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -41,6 +41,14 @@ class Ragged:
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def to_matrix(self, width: int | None = None, fill: int = 0) -> np.ndarray:
+        """The first ``width`` values of each row, or all of the longest row and at least one, padded with ``fill``."""
+        width = width or self.lengths.max(initial=1)
+        matrix = np.full((len(self), width), fill, self.values.dtype)
+        places = np.arange(len(self.values)) - np.repeat(self.offsets[:-1], self.lengths)
+        matrix[np.arange(width) < self.lengths[:, None]] = self.values[places < width]
+        return matrix
+
     def to_bytes(self) -> pa.Array:
         raw = self.view(np.uint8)
         buffers = [None, pa.array(raw.offsets, pa.int32()).buffers()[1], pa.py_buffer(raw.values)]
@@ -69,8 +77,7 @@ class Ragged:
     def take(self, rows: np.ndarray) -> "Ragged":
         starts = self.offsets[rows]
         lengths = self.offsets[1:][rows] - starts
-        offsets = offsets_of(lengths)
-        return Ragged(self.values[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)], offsets)
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
     def followed_by(self, other: "Ragged") -> "Ragged":
         offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
@@ -105,6 +112,11 @@ class Ragged:
             ordered.values[start:stop].sort()
         return ordered.where(ordered.run_starts())
 
+    def tallies(self) -> tuple["Ragged", np.ndarray]:
+        """For values from 0 up to 2 ** 32: each row sorted and without repeats, and how often each value was in it."""
+        keys, counts = np.unique(self.owners() << 32 | self.values, return_counts=True)
+        return Ragged(keys & 0xFFFFFFFF, np.searchsorted(keys, np.arange(len(self) + 1) << 32)), counts
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -112,6 +124,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each start in turn, so many consecutive numbers from it on."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit numbers: the finalizer of SplitMix64."""
     mixed = (numbers ^ (numbers >> 30)) * 0xBF58476D1CE4E5B9

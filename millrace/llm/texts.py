@@ -15,14 +15,22 @@ def lower_ascii(texts: Ragged) -> Ragged:
     return Ragged(texts.values + is_capital.view(np.uint8) * np.uint8(32), texts.offsets)
 
 
+def is_word_byte(values: np.ndarray) -> np.ndarray:
+    return (values != 0x20) & ((values - 0x09) > 4)
+
+
 def split_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """All words, and the offsets that divide them among the texts."""
-    in_word = (texts.values != 0x20) & ((texts.values - 0x09) > 4)
-    starts = np.flatnonzero(in_word & ~Ragged(in_word, texts.offsets).lagged().values)
-    goes_on = np.append(in_word, False)
+    return runs_of(texts, is_word_byte(texts.values))
+
+
+def runs_of(texts: Ragged, is_inside: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The longest runs of bytes for which ``is_inside`` holds, and the offsets that divide them among the texts."""
+    starts = np.flatnonzero(is_inside & ~Ragged(is_inside, texts.offsets).lagged().values)
+    goes_on = np.append(is_inside, False)
     goes_on[starts] = False
-    ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
-    return Ragged(texts.values[in_word], offsets_of(ends - starts)), np.searchsorted(starts, texts.offsets)
+    ends = np.flatnonzero(is_inside & ~goes_on[1:]) + 1
+    return Ragged(texts.values[is_inside], offsets_of(ends - starts)), np.searchsorted(starts, texts.offsets)
 
 
 def word_hashes(words: Ragged) -> np.ndarray:
