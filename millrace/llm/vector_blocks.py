@@ -94,10 +94,10 @@ class VectorBlocks:
 
     def in_panels(self, queries: DataFrame) -> DataFrame:
         """Stores queries with a ``panel``. Those with a close ``key`` on the curve share one, and need like blocks."""
-        stored = materialize(queries)
+        stored = materialize(queries.withColumn("panel", F.lit(0)))
         panels = math.ceil(stored.count() / self.settings.panel_queries)
         if panels <= 1:
-            return stored.withColumn("panel", F.lit(0))
+            return stored
         along_curve = stored.repartitionByRange(panels, "key", "query")
         return materialize(along_curve.withColumn("panel", F.spark_partition_id()))
 
