@@ -6,6 +6,8 @@ permutations; vectors are fetched for the postings that have a candidate, and ve
 
 Equal vectors are indexed once. Vectors that lie within half the threshold's angle of one pivot are all linked with
 each other, so a large crowd of those is counted instead of compared.
+
+How many lists and shared pivots it takes depends on the table, and is measured on it before the search.
 """
 
 import math
@@ -20,29 +22,35 @@ from pyspark.sql.types import FloatType
 
 from millrace.errors import SettingsError
 from millrace.llm.frames import bounded_sample, with_computed
+from millrace.llm.pivots import Pairs, Pivots, Width, chunk_size_for, rescaled, unit_vectors
 from millrace.llm.ragged import Ragged, overlaps
 from millrace.llm.tiles import NO_CLIQUE, compare_in_tiles
 from millrace.operators.components import connected_components, stars
 from millrace.operators.joins import lookup, salted_join
-from millrace.sources.storage import materialize
+from millrace.sources.storage import frees_its_scratch, materialize
 
-_PIVOT_NUMBERS = 1 << 16
-_CELLS_PER_PRODUCT = 1 << 21
+_PIVOT_NUMBERS = 1 << 15
 # Room for rounding where a cosine is used to prove a link that is not computed.
 _MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The defaults find about 99 in 100 pairs right at a cosine of 0.9. A lower threshold needs more ``lists``.
+    """The search starts from ``lists``, ``nearest`` and ``min_shared``, and is widened until it reaches ``recall``.
+
+    That is measured on two samples: links that a scan of all vectors finds for ``max_probes`` of them, and made-up
+    links of those probes right at the threshold. If 64 lists are not enough, all pairs are compared, in tiles.
+    A ``recall`` of 1 asks for that exact search, and one of 0 for no widening.
 
     The pivots are a sample of ``pivots_per_root`` times the square root of the number of distinct vectors, and at
-    most ``max_pivots``. They are the only vectors that are collected or broadcast.
+    most ``max_pivots``. They and the samples are the only vectors that are collected or broadcast.
     """
 
+    recall: float = 0.96
     nearest: int = 32
     lists: int = 10
     min_shared: float = 0.2
+    max_probes: int = 1024
     pivots_per_root: int = 16
     max_pivots: int = 32_768
     block_vectors: int = 512
@@ -61,6 +69,7 @@ class Recall:
         return self.found / self.exact if self.exact else 1.0
 
 
+@frees_its_scratch
 def embedding_duplicate_groups(
     vectors: DataFrame,
     threshold: float = 0.9,
@@ -115,13 +124,7 @@ def link_recall(
     probes = Ragged.from_arrow(sample.select("vector").toArrow()[0])
     if not len(probes):
         return Recall(found=0, exact=0)
-    lengths, units = probes.lengths, _unit_vectors(probes, probes.lengths.max())
-
-    def probes_in_reach(chunk: Ragged) -> list[np.ndarray]:
-        is_close = _unit_vectors(chunk, units.shape[1]) @ units.T >= threshold - _MARGIN
-        return [(is_close & (chunk.lengths[:, None] == lengths)).sum(axis=1)]
-
-    reached = with_computed(distinct, F.col("vector"), "probes long", probes_in_reach, _chunk_size(units))
+    reached = _with_probes_in_reach(distinct, probes, threshold)
     in_reach = reached.agg(F.sum(F.col("probes") * F.col("copies"))).first()[0]
     reported = groups.select(F.col(vec_id).alias("id"), "n_links").join(F.broadcast(sample.drop("vector")), "id")
     linked, equal = reported.agg(F.sum(F.col("n_links") + 1), F.sum("copies")).first()
@@ -149,8 +152,8 @@ def _digest_if_usable(vector: Column) -> Column:
 
 def _search(distinct: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
     """Rows of ``id``, a ``root`` that it is connected with, and some of its ``neighbours``, each counted once."""
-    pivots = _choose_pivots(distinct, threshold, settings)
-    described = materialize(_described(distinct.drop("digest"), pivots, threshold, settings))
+    pivots, width = _fitted_index(distinct, threshold, settings)
+    described = materialize(_described(distinct.drop("digest"), pivots, threshold, width))
     crowds = materialize(
         described.where(F.col("clique") != NO_CLIQUE)
         .groupBy("clique")
@@ -165,83 +168,103 @@ def _search(distinct: DataFrame, threshold: float, settings: IndexSettings) -> D
     )
     postings = places.select("id", "clique", "load", F.explode("lists").alias("group"))
     permutations = described.select("id", "permutation")
-    promising = compare_in_tiles(postings, permutations, _retrieval(settings), "group long, id long")
+    promising = compare_in_tiles(postings, permutations, _retrieval(width), "group long, id long")
     promising = materialize(promising.distinct().join(places.select("id", "clique", "load"), "id"))
 
     payloads = permutations.join(distinct.drop("digest"), "id")
-    verify, fields = _verification(threshold, settings), "id long, root long, neighbours long"
+    verify, fields = _verification(threshold, width), "id long, root long, neighbours long"
     return compare_in_tiles(promising, payloads, verify, fields).unionByName(counted)
 
 
-def _choose_pivots(distinct: DataFrame, threshold: float, settings: IndexSettings) -> np.ndarray:
-    """A sample without those that are close to an earlier one, which would fill permutations with one direction."""
+def _fitted_index(distinct: DataFrame, threshold: float, settings: IndexSettings) -> tuple[Pivots, Width]:
+    """The exact search is the one with a single pivot, whose list holds all vectors."""
     row_count = distinct.count()
+
+    def sample(draw: str, size: int) -> Ragged:
+        return Ragged.from_arrow(bounded_sample(distinct, draw, size, row_count).select("vector").toArrow()[0])
+
     wanted = min(settings.max_pivots, settings.pivots_per_root * math.isqrt(row_count))
-    sample = Ragged.from_arrow(bounded_sample(distinct, "digest", wanted, row_count).select("vector").toArrow()[0])
-    units = _unit_vectors(sample, sample.lengths.max(initial=1))
-    rough, is_new = units.astype(np.float32), np.ones(len(units), bool)
-    step = _CELLS_PER_PRODUCT // max(len(units), 1)
-    for start in range(0, len(units), step):
-        is_close = rough[start : start + step] @ rough[: start + step].T >= threshold
-        is_new[start : start + step] = ~np.tril(is_close, start - 1).any(axis=1)
-    return units[is_new]
+    pivots = Pivots.spread_over(unit_vectors(sample("digest", wanted)), threshold)
+    nearest = min(settings.nearest, len(pivots))
+    width = Width(min(settings.lists, nearest), nearest, max(1, math.ceil(settings.min_shared * nearest)))
+    if row_count and 0 < settings.recall < 1:
+        probes, dimensions = sample("id", settings.max_probes), pivots.units.shape[1]
+        borderline = pivots.borderline_pairs(unit_vectors(probes, dimensions), threshold)
+        found = _sampled_links(distinct, probes, threshold, dimensions)
+        width = pivots.narrowest_width(width, [borderline, found], settings.recall)
+    return (pivots, width) if width and settings.recall < 1 else (Pivots(pivots.units[:1]), Width(1, 1, 1))
+
+
+def _sampled_links(distinct: DataFrame, probes: Ragged, threshold: float, dimensions: int) -> Pairs:
+    """As many vectors as there are probes, of those linked with a probe of another direction, each with one of them."""
+    linked = _with_probes_in_reach(distinct, probes, threshold).where(F.col("partner") >= 0)
+    sample = linked.orderBy("digest").limit(len(probes)).select("vector", "partner", "probes").toArrow()
+    partners = unit_vectors(probes, dimensions)[sample["partner"].to_numpy()]
+    return Pairs(unit_vectors(Ragged.from_arrow(sample["vector"]), dimensions), partners, sample["probes"].to_numpy())
+
 
+def _with_probes_in_reach(distinct: DataFrame, probes: Ragged, threshold: float) -> DataFrame:
+    """Adds how many ``probes`` each vector is linked with, and as ``partner`` the first not parallel to it, or -1."""
+    lengths, units = probes.lengths, unit_vectors(probes)
 
-def _described(vectors: DataFrame, pivots: np.ndarray, threshold: float, settings: IndexSettings) -> DataFrame:
+    def compared(chunk: Ragged) -> list[np.ndarray]:
+        cosines = unit_vectors(chunk, units.shape[1]) @ units.T
+        is_close = (cosines >= threshold - _MARGIN) & (chunk.lengths[:, None] == lengths)
+        is_partner = is_close & (cosines < 1 - _MARGIN)
+        return [is_close.sum(axis=1), np.where(is_partner.any(axis=1), is_partner.argmax(axis=1), -1)]
+
+    return with_computed(distinct, F.col("vector"), "probes long, partner int", compared, chunk_size_for(units))
+
+
+def _described(vectors: DataFrame, pivots: Pivots, threshold: float, width: Width) -> DataFrame:
     """Replaces each vector by its ``permutation``, its ``lists``, and the list whose ``clique`` it could join."""
-    nearest, half_angle_cosine = min(settings.nearest, len(pivots)), math.sqrt((1 + threshold) / 2)
+    half_angle_cosine = math.sqrt((1 + threshold) / 2)
 
     def describe(chunk: Ragged) -> list:
-        cosines = _unit_vectors(chunk, pivots.shape[1]) @ pivots.T
-        chosen = np.argpartition(cosines, -nearest)[:, -nearest:]
-        order = np.take_along_axis(chosen, np.argsort(-np.take_along_axis(cosines, chosen, 1), kind="stable"), 1)
-        lists = order[:, : settings.lists] + _PIVOT_NUMBERS * chunk.lengths[:, None]
-        cliques = np.where(cosines.max(axis=1) >= half_angle_cosine + _MARGIN, lists[:, 0], NO_CLIQUE)
-        return [Ragged.from_matrix(order.astype(np.uint16)).to_bytes(), Ragged.from_matrix(lists).to_lists(), cliques]
+        units = unit_vectors(chunk, pivots.units.shape[1])
+        order = pivots.permutations(units, width.nearest)
+        lists = order[:, : width.lists] + _PIVOT_NUMBERS * chunk.lengths[:, None]
+        is_near_first = (units * pivots.units[order[:, 0]]).sum(axis=1) >= half_angle_cosine + _MARGIN
+        cliques = np.where(is_near_first, lists[:, 0], NO_CLIQUE)
+        return [Ragged.from_matrix(order).to_bytes(), Ragged.from_matrix(lists).to_lists(), cliques]
 
     fields = "permutation binary, lists array<long>, clique long"
-    return with_computed(vectors, F.col("vector"), fields, describe, _chunk_size(pivots)).drop("vector")
-
-
-def _chunk_size(others: np.ndarray) -> int:
-    """How many coordinates to take at once, so that their vectors' product with ``others`` stays small."""
-    return others.shape[1] * _CELLS_PER_PRODUCT // max(others.shape)
+    return with_computed(vectors, F.col("vector"), fields, describe, chunk_size_for(pivots.units)).drop("vector")
 
 
-def _candidates(left: pa.Table, right: pa.Table, settings: IndexSettings) -> np.ndarray:
+def _candidates(left: pa.Table, right: pa.Table, width: Width) -> np.ndarray:
     """Which pairs of a list share enough pivots. A pair that is also in a list of lower number is left to that."""
     if not len(left) or not len(right):
         return np.zeros((len(left), len(right)), bool)
     pivot = left["group"][0].as_py() % _PIVOT_NUMBERS
     blocks = [left] if right is left else [left, right]
     orders = [Ragged.from_arrow(block["permutation"]).view(np.uint16) for block in blocks]
-    nearest = orders[0].offsets[1]
-    enough = overlaps(orders[0], orders[-1]) >= settings.min_shared * nearest
+    enough = overlaps(orders[0], orders[-1]) >= width.shared
     enough = np.triu(enough, 1) if right is left else enough
     if not enough.any():
         return enough
-    is_posted = np.arange(nearest) < settings.lists
+    is_posted = np.arange(width.nearest) < width.lists
     earlier = [order.where((order.values < pivot) & np.tile(is_posted, len(order))) for order in orders]
     return enough & (overlaps(earlier[0], earlier[-1]) == 0)
 
 
-def _retrieval(settings: IndexSettings) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _retrieval(width: Width) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def promising(left: pa.Table, right: pa.Table) -> pa.Table:
-        candidates = _candidates(left, right, settings)
+        candidates = _candidates(left, right, width)
         sides = ((left, candidates.any(axis=1)), (right, candidates.any(axis=0)))
         return pa.concat_tables(block.select(["group", "id"]).filter(has_one) for block, has_one in sides)
 
     return promising
 
 
-def _verification(threshold: float, settings: IndexSettings) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _verification(threshold: float, width: Width) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def verify(left: pa.Table, right: pa.Table) -> pa.Table:
         both = left if right is left else pa.concat_tables([left, right])
         lefts, rights = slice(len(left)), slice(len(both) - len(right), None)
-        vectors = _rescaled(Ragged.from_arrow(both["vector"])).values.reshape(len(both), -1)
+        vectors = rescaled(Ragged.from_arrow(both["vector"])).values.reshape(len(both), -1)
         norms = np.linalg.norm(vectors, axis=1)
         cosines = vectors[lefts] @ vectors[rights].T / np.outer(norms[lefts], norms[rights])
-        linked = _candidates(left, right, settings) & (cosines >= threshold)
+        linked = _candidates(left, right, width) & (cosines >= threshold)
 
         copies, neighbours = both["copies"].to_numpy(), np.zeros(len(both), np.int64)
         neighbours[lefts] += linked @ copies[rights]
@@ -254,20 +277,3 @@ def _verification(threshold: float, settings: IndexSettings) -> Callable[[pa.Tab
         return pa.table([ids, roots, neighbours], ["id", "root", "neighbours"]).filter(neighbours > 0)
 
     return verify
-
-
-def _rescaled(vectors: Ragged) -> Ragged:
-    """As doubles, each vector divided by a power of two, which is exact and keeps its squares in range."""
-    values = vectors.values.astype(np.float64)
-    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), vectors.offsets[:-1]))
-    return Ragged(np.ldexp(values, -np.repeat(exponents, vectors.lengths)), vectors.offsets)
-
-
-def _unit_vectors(vectors: Ragged, width: int) -> np.ndarray:
-    """The first ``width`` coordinates of each unit vector, with zeros where it has fewer."""
-    values, owners = _rescaled(vectors).values, vectors.owners()
-    values = values / np.sqrt(Ragged(values**2, vectors.offsets).sums(np.float64))[owners]
-    places = np.arange(len(values)) - vectors.offsets[owners]
-    units = np.zeros((len(vectors), width))
-    units[owners[places < width], places[places < width]] = values[places < width]
-    return units

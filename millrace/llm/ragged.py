@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 _CELLS_PER_SLAB = 1 << 21
+# Counting one pair of equal values takes about as long as this many steps of a matrix product.
+_PRODUCTS_PER_PAIR = 300
 
 
 @dataclass(frozen=True)
@@ -140,7 +142,10 @@ def scrambled(numbers: np.ndarray) -> np.ndarray:
 
 
 def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
-    """How many values each set of ``left`` shares with each set of ``right``, by products of 0/1 matrices."""
+    """How many values each set of ``left`` shares with each set of ``right``.
+
+    Pairs of equal values are counted one by one where they are few, and else by products of 0/1 matrices.
+    """
     sets = left if right is left else left.followed_by(right)
     order = np.argsort(sets.values)
     values, owners = sets.values[order], sets.owners()[order]
@@ -149,13 +154,20 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     is_shared = repeats[:-1] | repeats[1:]
     owners, columns = owners[is_shared], np.cumsum(~repeats[:-1][is_shared]) - 1
 
-    counts = np.zeros((len(left), len(right)), np.int64)
     column_count, slab_width = columns.max(initial=-1) + 1, _CELLS_PER_SLAB // max(len(sets), 1) + 1
-    for first in range(0, column_count, slab_width):
-        entries = slice(*np.searchsorted(columns, [first, first + slab_width]))
-        slab = np.zeros((len(sets), min(slab_width, column_count - first)), np.float32)
-        slab[owners[entries], columns[entries] - first] = 1
-        counts += (slab[: len(left)] @ slab[len(sets) - len(right) :].T).astype(np.int64)
+    lefts, rights = slice(len(left)), slice(len(sets) - len(right), None)
+    followers = np.cumsum(np.bincount(columns))[columns] - np.arange(len(columns)) - 1
+    if followers.sum() <= min(_CELLS_PER_SLAB, len(left) * len(right) * column_count // _PRODUCTS_PER_PAIR):
+        cells = np.repeat(owners * len(sets), followers) + owners[ranges(np.arange(len(columns)) + 1, followers)]
+        one_way = np.bincount(cells, minlength=len(sets) ** 2).reshape(len(sets), len(sets))
+        counts = one_way[lefts, rights] + one_way[rights, lefts].T
+    else:
+        counts = np.zeros((len(left), len(right)), np.int64)
+        for first in range(0, column_count, slab_width):
+            entries = slice(*np.searchsorted(columns, [first, first + slab_width]))
+            slab = np.zeros((len(sets), min(slab_width, column_count - first)), np.float32)
+            slab[owners[entries], columns[entries] - first] = 1
+            counts += (slab[lefts] @ slab[rights].T).astype(np.int64)
     if right is left:
         np.fill_diagonal(counts, left.lengths)
     return counts

@@ -40,12 +40,33 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert true.sum() == 1600 and (found <= true).all() and found.sum() >= 0.98 * true.sum()
 
 
+def leaning_one_way(count: int, pairs: int, dimensions: int, background: float, cosine: float) -> np.ndarray:
+    """Unit vectors with about the cosine ``background`` between them, but ``cosine`` between the first and the last."""
+    chance = np.random.default_rng(4)
+    rest = units(chance.normal(size=(count - pairs, dimensions - 1)))
+    rest = np.vstack([rest, turned(rest[:pairs], (cosine - background) / (1 - background), chance)])
+    return np.column_stack([np.full(count, math.sqrt(background)), math.sqrt(1 - background) * rest])
+
+
+@pytest.mark.parametrize("background", [0.5, 0.75])
+def test_recall_among_vectors_that_share_a_direction(spark, background):
+    vectors = leaning_one_way(7000, 1000, 384, background, cosine=0.91)
+    groups = embedding_duplicate_groups(frame_of(VECTORS, enumerate(vectors.tolist())))
+    assert 950 <= sum(in_id_order(groups, "n_links")) / 2 <= 1000
+
+
+def test_a_recall_of_one_is_exact_even_where_links_are_hardly_closer_than_other_pairs(spark):
+    vectors = leaning_one_way(500, 50, 96, background=0.86, cosine=0.901)
+    rows, settings = frame_of(VECTORS, enumerate(vectors.tolist())), IndexSettings(recall=1, block_vectors=200)
+    assert_same_rows(embedding_duplicate_groups(rows, settings=settings), plain_groups(vectors))
+
+
 def test_measured_recall_exposes_an_index_with_too_few_lists(spark):
     chance = np.random.default_rng(2)
     originals = units(chance.normal(size=(300, 64)))
     vectors = np.vstack([originals, turned(originals[:200], 0.91, chance), originals[[-1] * 40]])
     rows = frame_of(VECTORS, [*enumerate(vectors.tolist()), (1000, None), (1001, [0.0] * 64), (1002, [1.0])])
-    groups = embedding_duplicate_groups(rows, settings=IndexSettings(lists=1))
+    groups = embedding_duplicate_groups(rows, settings=IndexSettings(lists=1, recall=0))
     between_different = sum(in_id_order(groups, "n_links")) - 41 * 40
     recall = link_recall(rows, groups)
     assert recall == Recall(found=between_different, exact=400) and 0 < recall.share == between_different / 400 < 1
