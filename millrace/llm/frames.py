@@ -90,14 +90,17 @@ def word_counts(docs: DataFrame, text: str, split: Callable[[Ragged], Ragged]) -
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` rows of ``counts``, by falling ``count``. Words that tie across the limit are all left out.
+    """The first ``limit`` rows of ``counts``, by falling ``count`` and then by ``word``.
 
-    A histogram gives the least count that fits, so that only the chosen rows ever leave their partitions.
+    A histogram gives the count at which the limit falls, so that only the words that tie there have to be ranked.
     """
     levels = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(limit + 1)
     reached = zip(levels, accumulate(level.words for level in levels), strict=True)
-    too_common = next((level["count"] for level, words in reached if words > limit), 0)
-    chosen = counts.where(F.col("count") > too_common).toArrow()
+    at_limit = next((level["count"] for level, words in reached if words > limit), 0)
+    chosen = counts.where(F.col("count") > at_limit).toArrow()
+    if at_limit and len(chosen) < limit:
+        tied = counts.where(F.col("count") == at_limit).orderBy("word").limit(limit - len(chosen))
+        chosen = pa.concat_tables([chosen, tied.toArrow()])
     return chosen.sort_by([("count", "descending"), ("word", "ascending")])
 
 

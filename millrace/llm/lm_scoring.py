@@ -153,13 +153,17 @@ def _is_short() -> Column:
 
 
 def _other_than(counts: DataFrame, frequent: pa.Table) -> DataFrame:
-    """``frequent`` must hold all short words from some count upwards, with the rarest last."""
-    return counts.where((F.col("count") < frequent["count"][-1].as_py()) | ~_is_short()) if len(frequent) else counts
+    """``frequent`` must be the :func:`most_frequent` short words."""
+    if not len(frequent):
+        return counts
+    word, count = frequent["word"][-1].as_py(), frequent["count"][-1].as_py()
+    comes_later = (F.col("count") < count) | ((F.col("count") == count) & (F.col("word") > F.lit(word)))
+    return counts.where(comes_later | ~_is_short())
 
 
 def _alphabet(counts: DataFrame, common: pa.Table, of_each: int, documents: int, word_mass: int) -> Alphabet:
-    """At most ``of_each`` words and as many endings. Words that tie across that limit all go by their endings."""
-    words = common.filter(pc.greater(common["count"], common["count"][of_each])) if len(common) > of_each else common
+    """The ``of_each`` most frequent words, and as many endings of the others. Ties go by their bytes."""
+    words = common.slice(0, of_each)
     ending = F.substring("word", -_ENDING_BYTES, _ENDING_BYTES).alias("word")
     per_ending = _other_than(counts, words).groupBy(ending).agg(F.sum(F.col("count") + 1).alias("count"))
     endings = most_frequent(materialize(per_ending), of_each)

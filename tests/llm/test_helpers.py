@@ -46,10 +46,10 @@ def test_a_computed_column_is_computed_once_from_a_pruned_scan(spark, tmp_path):
     assert plan.count("ArrowEvalPython") == 1 and "unused" not in plan and "Exchange" not in plan
 
 
-def test_words_that_tie_across_the_limit_are_left_out(spark):
-    counts = frame_of("word binary, count long", [(b"a", 9), (b"b", 5), (b"c", 5), (b"d", 1)])
-    chosen = [b"".join(most_frequent(counts, limit)["word"].to_pylist()) for limit in (2, 3, 9)]
-    assert chosen == [b"a", b"abc", b"abcd"]
+def test_words_that_tie_across_the_limit_fill_it_in_byte_order(spark):
+    counts = frame_of("word binary, count long", [(b"z", 9), (b"\xff", 5), (b"c", 5), (b"b", 5), (b"a", 1)])
+    chosen = [b"".join(most_frequent(counts, limit)["word"].to_pylist()) for limit in (1, 2, 3, 4, 9)]
+    assert chosen == [b"z", b"zb", b"zbc", b"zbc\xff", b"zbc\xffa"]
 
 
 def test_a_sample_does_not_depend_on_partitions(spark):

@@ -128,3 +128,18 @@ def test_long_words_are_counted_but_never_collected(spark):
     # With 8 tokens of 4 kinds, a token's probability is its count plus 1, over 13.
     expected = [(4, pytest.approx(math.log10(product / 13**4))) for product in (4 * 4 * 3 * 3, 4 * 3 * 2 * 3)]
     assert in_id_order(score_documents(docs, model), "n_known", "base_score") == expected
+
+
+def test_tied_words_fill_the_vocabulary_and_are_each_counted_once(spark):
+    words = [f"w{n:03}" for n in range(100)]
+    tied = train_language_model(docs_of([" ".join(words)]), symbols=2 + 2 * 60, common_words=99)
+    assert tied.alphabet.words.to_pylist() == [word.encode() for word in words[:60]]
+    assert (len(tied.common), tied.rare.count()) == (99, 1)
+    ((n_known, score),) = in_id_order(score_documents(docs_of([" ".join(words)]), tied), "n_known", "score")
+    assert (n_known, score) == (101, pytest.approx(plain_score(tied, Counter([*words, ""]), " ".join(words)), rel=1e-5))
+
+
+def test_every_word_of_a_very_long_text_is_scored(model):
+    sentence, repeats = sentences(0, count=1) + " ", [1, 2, 150_000]
+    one, two, many = in_id_order(score_documents(docs_of(sentence * n for n in repeats), model), "n_tokens", "score")
+    assert many == (600_001, pytest.approx(one[1] + 149_999 * (two[1] - one[1]), rel=1e-5))
