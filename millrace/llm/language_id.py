@@ -60,12 +60,23 @@ _SMOOTHING = 0.01
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The languages, most common first; their scores per trigram; and per script, which of them are candidates."""
+    """The languages, most common first, and per script which of them are candidates.
+
+    A language's row of ``trigrams`` has only those that it was seen to use, with their ``scores`` in the same places.
+    All languages give any other trigram its entry in ``unseen_scores``.
+    """
 
     languages: list[str]
-    trigram_scores: np.ndarray
+    trigrams: Ragged
+    scores: np.ndarray
+    unseen_scores: np.ndarray
     uses_script: np.ndarray
 
+    def trigram_scores(self, language: int) -> np.ndarray:
+        scores, own = self.unseen_scores.copy(), slice(*self.trigrams.offsets[language : language + 2])
+        scores[self.trigrams.values[own]] = self.scores[own]
+        return scores
+
 
 @dataclass(frozen=True)
 class _Words:
@@ -78,41 +89,35 @@ class _Words:
 
 
 def train_language_profiles(
-    docs: DataFrame, lang: str = "lang", text: str = "text", min_script_share: float = 0.05, max_languages: int = 250
+    docs: DataFrame, lang: str = "lang", text: str = "text", min_script_share: float = 0.05, max_languages: int = 10_000
 ) -> LanguageProfiles:
     """Counts the trigrams and scripts of all documents whose ``lang`` is not null. Repeated rows count again.
 
     A language is a candidate for the scripts that hold at least ``min_script_share`` of its letters. Tasks send
-    only their totals, however common a language is. The profiles take 256 KiB per language, and more than
-    ``max_languages`` are refused.
+    only their totals, however common a language is. The profiles take four bytes for each trigram that a language
+    uses, and 256 KiB at most. ``max_languages`` is above the number of the world's languages, and refuses a column
+    that holds something else.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), utf8(text).alias("text")).dropna(subset="lang")
     by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in by_size.take(max_languages + 1)]
     if len(languages) > max_languages:
         raise SettingsError(f"column {lang} holds more than {max_languages} languages")
+    numbers = {name: number for number, name in enumerate(languages)}
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), _CELLS), np.int64)
         for batch in batches:
             for name in batch["lang"].unique():
-                own = totals[languages.index(name.as_py())]
+                totals = np.zeros(_CELLS, np.int64)
                 for words in map(_words, chunks(batch["text"].filter(pc.equal(batch["lang"], name)))):
-                    own += np.bincount(words.trigrams.values, minlength=_CELLS)
-                    np.add.at(own[_TRIGRAMS:], words.scripts, words.trigrams.lengths)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch([cells, totals.ravel()[cells]], ["cell", "count"])
-
-    per_task = in_small_batches(labelled).mapInArrow(counted, "cell long, count long")
-    summed = per_task.groupBy("cell").agg(F.sum("count")).toArrow()
-    counts = np.zeros((len(languages), _CELLS))
-    counts.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
-    trigrams, letters = counts[:, :_TRIGRAMS], counts[:, _TRIGRAMS:]
-    shares = trigrams / np.maximum(trigrams.sum(axis=1, keepdims=True), 1)
-    background = (shares.sum(axis=0) + 1 / _TRIGRAMS) / (len(languages) + 1)
-    scores = _UNITS_PER_NAT * np.log((1 - _SMOOTHING) * shares + _SMOOTHING * background)
-    uses_script = (letters > 0) & (letters >= min_script_share * letters.sum(axis=1, keepdims=True))
-    return LanguageProfiles(languages, scores.round().astype(np.int32), uses_script)
+                    totals += np.bincount(words.trigrams.values, minlength=_CELLS)
+                    np.add.at(totals[_TRIGRAMS:], words.scripts, words.trigrams.lengths)
+                cells = np.flatnonzero(totals)
+                yield pa.record_batch([numbers[name.as_py()] * _CELLS + cells, totals[cells]], ["cell", "count"])
+
+    per_batch = in_small_batches(labelled).mapInArrow(counted, "cell long, count long")
+    summed = per_batch.groupBy("cell").agg(F.sum("count")).toArrow().sort_by("cell")
+    return _profiles(languages, *np.divmod(summed[0].to_numpy(), _CELLS), summed[1].to_numpy(), min_script_share)
 
 
 def identify_languages(
@@ -137,6 +142,23 @@ def identify_languages(
     return with_computed(docs, utf8(text), fields, identified, 8 * CHUNK_BYTES // max(8, len(profiles.languages)))
 
 
+def _profiles(
+    languages: list[str], owners: np.ndarray, cells: np.ndarray, counts: np.ndarray, min_script_share: float
+) -> LanguageProfiles:
+    """From the counts that are not 0, in the order of their language, in ``owners``."""
+    is_script, letters = cells >= _TRIGRAMS, np.zeros((len(languages), _CELLS - _TRIGRAMS))
+    letters[owners[is_script], cells[is_script] - _TRIGRAMS] = counts[is_script]
+    uses_script = (letters > 0) & (letters >= min_script_share * letters.sum(axis=1, keepdims=True))
+
+    owners, trigrams, counts = owners[~is_script], cells[~is_script], counts[~is_script]
+    shares = counts / np.bincount(owners, counts)[owners]
+    borrowed = _SMOOTHING * (np.bincount(trigrams, shares, _TRIGRAMS) + 1 / _TRIGRAMS) / (len(languages) + 1)
+    chances = (1 - _SMOOTHING) * shares + borrowed[trigrams], borrowed
+    scores, unseen_scores = ((_UNITS_PER_NAT * np.log(chance)).round().astype(np.int16) for chance in chances)
+    per_language = Ragged(trigrams.astype(np.uint16), np.searchsorted(owners, np.arange(len(languages) + 1)))
+    return LanguageProfiles(languages, per_language, scores, unseen_scores, uses_script)
+
+
 def _label(words: _Words, profiles: LanguageProfiles, penalty: int) -> list:
     scores, letters = _word_scores(words, profiles), words.trigrams.lengths
     firsts, labels = best_runs(Ragged(scores, words.per_text), penalty)
@@ -165,8 +187,8 @@ def _word_scores(words: _Words, profiles: LanguageProfiles) -> np.ndarray:
     firsts, is_candidate = words.trigrams.offsets[:-1], profiles.uses_script.take(words.scripts, axis=1)
     totals = np.zeros(is_candidate.shape, np.int64)
     for language in np.flatnonzero(is_candidate.any(axis=1)):
-        per_trigram = profiles.trigram_scores[language].astype(np.int64).take(words.trigrams.values)
-        totals[language] = np.add.reduceat(per_trigram, firsts)
+        per_trigram = profiles.trigram_scores(language).take(words.trigrams.values)
+        totals[language] = np.add.reduceat(per_trigram.astype(np.int64), firsts)
     best = np.where(is_candidate, totals, totals.min(initial=0)).max(axis=0)
     behind = np.maximum(totals - best, -_MOST_PER_WORD * _UNITS_PER_NAT)
     return np.where(is_candidate, behind, _RULED_OUT * is_candidate.any(axis=0)).T.astype(np.int32, order="C")

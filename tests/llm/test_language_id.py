@@ -1,3 +1,9 @@
+import math
+import random
+import re
+from collections import Counter
+from itertools import groupby
+
 import numpy as np
 import pytest
 
@@ -9,6 +15,7 @@ from tests.llm.corpus import SYLLABLES, docs_of, in_id_order, keeps_own_columns,
 from tests.support.builders import frame_of
 
 LABELLED = "text string, lang string"
+RESULT = ("lang_pred", "score")
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +59,57 @@ def test_texts_without_letters_or_in_an_unknown_script(profiles):
     assert keeps_own_columns(identify_languages(with_clashes(docs_of(["th"])), profiles), "score")
 
 
+def plain_trigrams(word: str) -> list[int]:
+    """The 16-bit hashes of a Latin word's trigrams."""
+    letters = [0, *[1 << 24 | ord(letter) << 1 | 1 for letter in word.lower()], 0]
+    triples = zip(letters, letters[1:], letters[2:], strict=False)
+    return [((a * 0x9E3779B1 + b) * 0x85EBCA6B + c) * 0xC2B2AE35 % 2**32 >> 16 for a, b, c in triples]
+
+
+def plain_identification(training: dict[str, str], text: str) -> tuple[str, float]:
+    """Scores one word at a time, and keeps the best path to each language. For texts in Latin letters."""
+    counts = {lang: Counter(t for word in own.split() for t in plain_trigrams(word)) for lang, own in training.items()}
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def trigram_score(lang: str, trigram: int) -> int:
+        borrowed = (sum(counts[other][trigram] / totals[other] for other in counts) + 2**-16) / (len(counts) + 1)
+        return round(16 * math.log(0.99 * counts[lang][trigram] / totals[lang] + 0.01 * borrowed))
+
+    words, scores, paths = re.findall(r"[^\W\d_]+", text), [], dict.fromkeys(counts, (0, []))
+    for word in words:
+        sums = {lang: sum(trigram_score(lang, trigram) for trigram in plain_trigrams(word)) for lang in counts}
+        scores.append({lang: max(own - max(sums.values()), -12 * 16) for lang, own in sums.items()})
+        best = max(paths.values(), key=lambda path: path[0])
+        reached = {lang: max(path, (best[0] - 256, best[1]), key=lambda way: way[0]) for lang, path in paths.items()}
+        paths = {lang: (total + scores[-1][lang], [*labels, lang]) for lang, (total, labels) in reached.items()}
+
+    labelled = list(zip(max(paths.values(), key=lambda path: path[0])[1], words, scores, strict=True))
+    winner, expected = max(counts, key=lambda lang: sum(len(word) for own, word, _ in labelled if own == lang)), 0
+    for span in (list(run) for _, run in groupby(labelled, key=lambda entry: entry[0])):
+        odds = {lang: math.exp(sum(own[lang] for *_, own in span) / 48) for lang in counts}
+        expected += sum(len(word) for _, word, _ in span) * odds[winner] / sum(odds.values())
+    return winner, expected / sum(map(len, words))
+
+
+def test_predictions_and_scores_match_plain_python(spark):
+    training, chance = {lang: prose(0, 300, lang) for lang in ("aa", "bb", "cc")}, random.Random(0)
+    parts = [prose(seed, chance.randint(1, 6), chance.choice(list(training))) for seed in range(120)]
+    texts = [", ".join(parts[n : n + 1 + n % 4]) + " Xe" * (n % 3) for n in range(100)]
+    found = identified(train_language_profiles(frame_of("lang string, text string", training.items())), texts, *RESULT)
+    expected = [plain_identification(training, text) for text in texts]
+    assert found == [(lang, pytest.approx(score)) for lang, score in expected]
+
+
+def test_hundreds_of_languages_are_told_apart(spark):
+    def text(lang: int, seed: int) -> str:
+        letters, chance = random.Random(lang).sample("abcdefghijklmnopqrstuvwxyzäéîõü", 5), random.Random(seed)
+        return " ".join("".join(chance.choices(letters, k=6)) for _ in range(100))
+
+    many = train_language_profiles(frame_of(LABELLED, [(text(lang, 0), f"l{lang}") for lang in range(300)]))
+    assert identified(many, [text(lang, 1) for lang in range(300)], "lang_pred") == [f"l{n}" for n in range(300)]
+    assert many.scores.nbytes + many.trigrams.values.nbytes < 300 * 1000
+
+
 def test_a_tie_goes_to_the_more_common_language(spark):
     twins = train_language_profiles(frame_of(LABELLED, [("same", "rare"), ("same", "usual"), ("same", "usual")]))
     assert identified(twins, ["same same"], "lang_pred", "score") == [("usual", 0.5)]
