@@ -3,17 +3,19 @@
 1. One pass gives each text a digest of its shingle set and the bands of its HyperMinHash sketch. Equal sets are
    represented by one document from here on.
 2. Within each bucket of a band, corrected Jaccard estimates join the documents that may be alike into *clusters*.
-3. Within each cluster, links are confirmed on the full sets, and their connected components are the groups.
+3. Crowded buckets and clusters, such as the pages of one template make, are split by their rarest shingles.
+4. Within what is left, links are confirmed on the full sets, and their connected components are the groups.
 
 Only connections matter, so tasks compare in memory and pass on at most one link per document. No bucket is capped.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
@@ -25,13 +27,14 @@ from millrace.llm.tiles import NO_CLIQUE, compare_in_tiles
 from millrace.operators.components import LINKS, connected_components, stars
 from millrace.operators.joins import lookup, salted_join
 from millrace.operators.ordered import last_per_key
-from millrace.sources.storage import materialize
+from millrace.sources.storage import frees_its_scratch, materialize
 
 # A document with more shingles than this takes the room of several in a block.
 _SHINGLES_PER_PLACE = 2048
 _DRAWN_ANCHORS = 3
 
 
+@frees_its_scratch
 def near_duplicate_groups(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -59,13 +62,17 @@ def near_duplicate_groups(
     members = materialize(_shared_buckets(sketched).join(distinct_sets, "id"))
     payloads = _payloads(texts, members.select("id", "digest").distinct(), shingle_words)
     payloads = materialize(payloads.dropDuplicates(["id"]) if sketched.count() > documents.count() else payloads)
-    members = _without_hopeless(members.drop("digest"), payloads, ratio, block_docs)
+    buckets, in_crowded_buckets = _without_crowds(members.drop("digest"), block_docs)
 
-    may_be_alike = _links_within(members, payloads.drop("shingles"), _estimated(threshold), block_docs)
+    may_be_alike = _links_within(buckets, payloads.drop("shingles"), _estimated(threshold), block_docs)
     clusters = connected_components(may_be_alike)
     clustered = clusters.select(F.col("root").alias("group"), F.explode(F.array("id", "root")).alias("id")).distinct()
     members = materialize(clustered.join(payloads.select("id", "size"), "id"))
-    groups = connected_components(_links_within(members, payloads.drop("sketch"), _verified(ratio), block_docs))
+    members, in_crowded_clusters = _without_crowds(members, block_docs)
+    if in_crowds := [ids for ids in (in_crowded_buckets, in_crowded_clusters) if ids is not None]:
+        crowds = lookup(payloads, reduce(lambda some, more: some.union(more), in_crowds).distinct(), ["id"], "semi")
+        members = materialize(members.unionByName(_by_rarest_shingles(crowds, ratio)))
+    groups = connected_components(_links_within(members, payloads, _verified(threshold, ratio), block_docs))
 
     roots = distinct_sets.join(groups, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
     component = F.coalesce("root", "id")
@@ -141,21 +148,39 @@ def _payloads(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> Da
     return described.where("found = digest").select("id", "size", "sketch", "shingles")
 
 
-def _without_hopeless(members: DataFrame, payloads: DataFrame, ratio: Fraction, block_docs: int) -> DataFrame:
-    """Thins out crowded buckets, such as a common passage makes, without losing a link.
+def _without_crowds(members: DataFrame, block_docs: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the groups of at most ``block_docs``, and the ids in larger ones if there are any."""
+    crowded = materialize(members.groupBy("group").count().where(F.col("count") > block_docs).select("group"))
+    if crowded.isEmpty():
+        return members, None
+    return lookup(members, crowded, ["group"], "anti"), lookup(members, crowded, ["group"], "semi").select("id")
+
+
+def _by_rarest_shingles(crowds: DataFrame, ratio: Fraction) -> DataFrame:
+    """Groups in which every two linked documents of ``crowds`` meet, by prefix filtering (Xiao et al., 2008).
 
-    A document cannot be linked with any other in those buckets if too many of its shingles occur in none of them.
+    Put each set in order of how few documents hold its shingles. Linked sets share at least ``ratio`` of the larger and
+    ``2 * ratio / (1 + ratio)`` of the smaller, so their first common shingle lies in a prefix of the one and a *short*
+    prefix of the other. Pages that differ by more than that never reach their template's shingles within the short one.
     """
-    crowded = materialize(members.groupBy("group").agg(F.count("*").alias("crowd")).where(F.col("crowd") > block_docs))
-    if crowded.isEmpty():
-        return members
-    marked, is_crowded = lookup(members, crowded, ["group"], "left"), F.col("crowd").isNotNull()
-    in_crowds = lookup(payloads, marked.where(is_crowded).select("id").distinct(), ["id"], "semi")
-    shingles = in_crowds.select("id", F.explode("shingles").alias("hash"))
-    holders = shingles.groupBy("hash").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
-    private = holders.where("holders = 1").groupBy("id").agg(F.count("*").alias("private"))
-    has_hope = (F.col("size") - F.zeroifnull("private")) * ratio.denominator >= F.col("size") * ratio.numerator
-    return materialize(marked.join(private, "id", "left").where(~is_crowded | has_hope).select(members.columns))
+    shingles = crowds.select("id", "size", F.explode("shingles").alias("shingle"))
+    holders = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared")
+    ordered = lookup(shingles, holders, ["shingle"]).groupBy("id", "size").agg(rarest_first)
+
+    def shared_in_prefix(overlap: Fraction) -> Column:
+        needed = F.call_function("div", F.col("size") * overlap.numerator - 1, F.lit(overlap.denominator)) + 1
+        return F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
+
+    prefix = F.posexplode(F.slice("shared", 1, shared_in_prefix(ratio))).alias("place", "shingle")
+    short = shared_in_prefix(2 * ratio / (1 + ratio)).alias("short")
+    postings = materialize(ordered.select("id", "size", "shared", short).select("id", "size", "short", prefix))
+    # Shingles that gather the same documents, as those of one phrase do, become one group.
+    lists = postings.groupBy("shingle").agg(
+        F.xxhash64(F.min("id"), F.max("id")).alias("group"),
+        (F.bool_or(F.col("place") < F.col("short")) & (F.count("*") > 1)).alias("may_link"),
+    )
+    return lookup(postings, lists.where("may_link"), ["shingle"]).select("group", "id", "size").distinct()
 
 
 def _links_within(
@@ -215,8 +240,14 @@ def _estimated(threshold: float) -> Callable[[pa.Table, pa.Table], np.ndarray]:
     return are_linked
 
 
-def _verified(ratio: Fraction) -> Callable[[pa.Table, pa.Table], np.ndarray]:
+def _verified(threshold: float, ratio: Fraction) -> Callable[[pa.Table, pa.Table], np.ndarray]:
+    """Full sets are compared only in blocks where some estimate makes a link plausible."""
+    may_be_linked = _estimated(threshold)
+
     def are_linked(left: pa.Table, right: pa.Table) -> np.ndarray:
+        plausible = may_be_linked(left, right)
+        if not (np.triu(plausible, 1) if right is left else plausible).any():
+            return plausible
         left_sets = Ragged.from_arrow(left["shingles"])
         right_sets = left_sets if right is left else Ragged.from_arrow(right["shingles"])
         shared = overlaps(left_sets, right_sets)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from millrace.errors import SettingsError
-from millrace.llm import hyperminhash
+from millrace.llm import hyperminhash, near_duplicates
 from millrace.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from millrace.llm.ragged import Ragged
 from millrace.llm.tiles import NO_CLIQUE, compare_in_tiles
@@ -74,7 +74,31 @@ def test_a_large_family_is_not_compared_with_itself_because_of_a_shorter_outside
     monkeypatch.setattr("millrace.llm.near_duplicates.compare_in_tiles", counting)
     groups = near_duplicate_groups(frame_of("doc_id long, text string", texts.items()), 0.85, block_docs=20)
     assert_same_rows(groups, plain_groups(texts, 85))
-    assert left_apart == [0, 0]
+    assert left_apart and not any(left_apart)
+
+
+@pytest.mark.parametrize("pages_per_phrase", [1, 6])
+def test_comparisons_among_pages_of_one_template_grow_with_their_number(spark, monkeypatch, pages_per_phrase):
+    links_within, group_sizes = near_duplicates._links_within, []
+
+    def counting(members, *arguments):
+        group_sizes.extend(row["count"] for row in members.groupBy("group").count().collect())
+        return links_within(members, *arguments)
+
+    def comparisons_for(pages: int) -> int:
+        chance, template = random.Random(0), numbered_words("fixed", 0, 300)
+        slots = [chance.sample(range(pages), pages) for _ in "ab"]
+        phrases = [[f"slot{s}-{drawn[n] // pages_per_phrase}-" for s, drawn in enumerate(slots)] for n in range(pages)]
+        filled = [f"{numbered_words(a, 0, 18)} {template} {numbered_words(b, 0, 18)}" for a, b in phrases]
+        texts = dict(enumerate([*filled, *[f"{text} more" for text in filled[::25]]]))
+        group_sizes.clear()
+        groups = near_duplicate_groups(frame_of("doc_id long, text string", texts.items()), 0.9, block_docs=16)
+        assert_same_rows(groups, plain_groups(texts, 90))
+        return sum(size * (size - 1) // 2 for size in group_sizes)
+
+    monkeypatch.setattr(near_duplicates, "_links_within", counting)
+    few, twice_as_many = comparisons_for(300), comparisons_for(600)
+    assert twice_as_many < 2.5 * few and twice_as_many < 40 * 600
 
 
 def test_one_row_of_each_group_stays(spark, tiny_limits):
