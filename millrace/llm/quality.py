@@ -54,8 +54,9 @@ def train_quality_model(
     and fewer if they have more than ``max_indicators`` distinct n-grams between them, at four bytes each.
     ``cost`` is the penalty on a margin violation.
 
-    Null and other labels are ignored, and so is a document marked both ways. Repeated label rows count once.
-    Without examples every text scores 0.5, and with one class only every text is put in that class.
+    Null and other labels are ignored, and so is a document marked both ways. Repeated rows of either table count once,
+    and of different texts under one id a single one is used. Without examples every text scores 0.5, and with one
+    class only every text is put in that class.
     """
     marks = labels.select(F.col(doc_id).alias("id"), F.col(label).try_cast("double").alias("label"))
     agreed = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
@@ -65,8 +66,8 @@ def train_quality_model(
 
     chosen = texts.join(F.broadcast(sample), "id")
     described = with_computed(chosen, utf8("text"), "ngrams binary", lambda chunk: [_ngram_sets(chunk).to_bytes()])
-    examples = _within_budget(described.select(F.xxhash64("id").alias("draw"), "label", "ngrams"), max_indicators)
-    table = examples.toArrow().sort_by([("draw", "ascending"), ("ngrams", "ascending")])
+    once_each = described.groupBy(F.xxhash64("id").alias("draw"), "label").agg(F.max("ngrams").alias("ngrams"))
+    table = _within_budget(once_each, max_indicators).toArrow().sort_by("draw")
     return fit(Ragged.from_arrow(table["ngrams"]).view(np.int32), table["label"].to_numpy() == 1, cost)
 
 

@@ -1,3 +1,6 @@
+import re
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -29,6 +32,41 @@ def test_held_out_documents_are_classified(model):
     assert [int(score >= 0.5) for score in scores[250:]] == TRUTH[250:]
 
 
+def plain_ngrams(text: str) -> set[tuple]:
+    """Up to two words and up to three shapes, spelled out instead of hashed."""
+    words = text.split()
+    kinds = [re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]|[^\0-\x7f]", "a", word))) for word in words]
+    shapes = [(kind[0], kind[-1], a == b) for kind, (a, b) in zip(kinds, pairwise([None, *words]), strict=True)]
+    runs = [(items, length) for items, longest in ((words, 2), (shapes, 3)) for length in range(1, longest + 1)]
+    return {tuple(items[max(stop - length, 0) : stop]) for items, length in runs for stop in range(1, len(words) + 1)}
+
+
+def test_decision_values_match_a_dense_solver_on_spelled_out_ngrams(spark, monkeypatch):
+    monkeypatch.setattr("millrace.llm.quality._TOLERANCE", 1e-5)
+    monkeypatch.setattr("millrace.llm.quality._MAX_EPOCHS", 2000)
+    texts, signs = TEXTS[:90], np.where(TRUTH[:60], 1, -1) * np.where(np.arange(60) % 13, 1, -1)
+    sets = list(map(plain_ngrams, texts))
+    vocabulary = set().union(*sets[:60])
+    present = np.array([[gram in own for gram in vocabulary] for own in sets], float)
+    good, bad = (present[:60][signs == sign].sum(axis=0) for sign in (1, -1))
+    scaled = present * np.log((good + 1) / (good.sum() + 2**20) / ((bad + 1) / (bad.sum() + 2**20)))
+    rows = np.column_stack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(90)])
+    signed, multipliers = signs[:, None] * rows[:60], np.zeros(60)
+    products = signed @ signed.T
+    for _ in range(20_000):
+        multipliers = np.clip(multipliers + (1 - products @ multipliers) / 120, 0, 2)
+
+    labels = frame_of(LABELS, enumerate((signs > 0).astype(int).tolist()))
+    scores = np.array(in_id_order(score_quality(docs_of(texts), train_quality_model(docs_of(texts), labels)), "score"))
+    assert np.log(scores / (1 - scores)) / 4 == pytest.approx(rows @ (multipliers @ signed), abs=0.02)
+
+
+def test_repeated_documents_count_once_in_training(spark):
+    docs, labels = docs_of(TEXTS[:40]), frame_of(LABELS, enumerate(TRUTH))
+    once, often = (train_quality_model(rows, labels) for rows in (docs, docs.union(docs.limit(9))))
+    assert np.array_equal(once.weights, often.weights)
+
+
 def test_the_end_of_a_long_text_counts(model):
     start = prose(0, 200_000)
     scores = in_id_order(score_quality(docs_of([start, f"{start} {junk(3, 200_000)}"]), model), "score")
