@@ -12,15 +12,23 @@ from millrace.llm.language_id import identify_languages, train_language_profiles
 from millrace.llm.lm_scoring import score_documents, train_language_model
 from millrace.llm.mixing import plan_mix
 from millrace.llm.near_duplicates import near_duplicate_groups
+from millrace.llm.page_outcomes import content_outcomes
 from millrace.llm.quality import score_quality, train_quality_model
 from millrace.llm.quality_rules import apply_quality_rules, train_quality_rules
 from millrace.llm.text_statistics import with_statistics
 from millrace.llm.token_counts import count_tokens
+from millrace.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from millrace.sources.storage import materialize
 
 CONTEXT_TOKENS = 1024
 MIN_QUALITY = 0.3
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_epochs": 2}
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,6 +60,12 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's verdict: that of the longest rule that fits its URL, or else what its host's pages have earned."""
+    pages = read_table(spark, sf_dir, "pages")
+    return judge_urls(pages.select("page_id", "url"), content_outcomes(pages), URL_RULES).drop("url")
+
+
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's main language and its spans. A quarter is held out, for measuring accuracy."""
     docs, held_out = read_documents(spark, sf_dir), _in_fold(2, of=4)

@@ -24,6 +24,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _ADDRESS = r"\A(\d+(\.\d+){3}|\[.*\])\z"
 # The labels under which many countries register their domains, as in co.uk or com.br.
 _COUNTRY_SUFFIX = r"(?:ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}"
+# A domain name has at most this many labels.
+_MOST_LABELS = 127
 _LEVELS = ("root", "suffix", "domain", "site")
 
 # The weight of a prior in pages: its limits, and its value where the data cannot tell.
@@ -50,29 +52,27 @@ class Rule:
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     url: str = "url",
     is_bad: str = "is_bad",
     max_bad_rate: float = 0.5,
-    deviations: float = 1.645,
+    confidence: float = 0.95,
     extra_suffixes: Sequence[str] = (),
-    confidence: float | None = None,
 ) -> DataFrame:
     """Adds ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound`` to ``pages``.
 
     ``outcomes`` has a ``url`` and a boolean ``is_bad`` per labelled page. ``bad_rate`` is the posterior mean for
-    the page's host, and its bound lies that many standard ``deviations`` lower. A host with little evidence has a
-    skewed posterior, for which that bound errs towards blocking. With a ``confidence``, the bound is instead the
-    quantile that the host's rate exceeds with that probability, at the cost of an integral per host.
+    the page's host, and its bound is the quantile that the host's rate exceeds with the probability ``confidence``.
 
     The longest rule that fits decides, and among equally long ones blocking wins. Without one, a page is blocked
-    if the bound exceeds ``max_bad_rate``.
+    if the bound exceeds ``max_bad_rate``, so a tie is allowed. A list of rules becomes one expression. For a block list
+    of any length, pass a table with the columns of a :class:`Rule`, which is joined; a null path there is empty.
     ``extra_suffixes`` names further suffixes under which unrelated sites register, such as a blog service.
 
     A URL that is null or has no ``://`` has an empty host and path. It has no reputation and is allowed, as is every
     page when nothing is labelled. Null outcomes are ignored. Repeated rows each count and are each judged.
     """
-    if confidence is not None and not 0 < confidence < 1:
+    if not 0 < confidence < 1:
         raise SettingsError("the confidence must lie between 0 and 1")
     located = wrapped(pages, url=F.col(url), host=_host(F.col(url)), path=_url_part(F.col(url), 2))
     located = located.withColumn("site", _site(F.col("host")))
@@ -80,16 +80,14 @@ def judge_urls(
     sites = _reputations(labelled.unionByName(located.select("site"), allowMissingColumns=True), extra_suffixes)
 
     rate, evidence = F.col("bad_rate"), F.col("evidence")
-    if confidence is None:
-        margin = deviations * F.sqrt(rate * (1 - rate) / (evidence + 1))
-        bounded = sites.withColumn("bad_rate_bound", F.greatest(rate - margin, F.lit(0.0)))
-    else:
-        bounded = with_beta_quantile(sites, "bad_rate_bound", rate * evidence, (1 - rate) * evidence, 1 - confidence)
+    bounded = with_beta_quantile(sites, "bad_rate_bound", rate * evidence, (1 - rate) * evidence, 1 - confidence)
     rated = lookup(located, materialize(bounded.select("site", "bad_rate", "bad_rate_bound")), ["site"], "left")
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
-    judged = rated.withColumn("fitting", _longest_fitting(rules)).withColumns(
-        {"rule": F.col("fitting.name"), "verdict": F.coalesce("fitting.verdict", by_reputation)}
-    )
+    if isinstance(rules, DataFrame):
+        ruled = lookup(rated, _fitting_from_table(located, rules), ["host", "path"], "left")
+    else:
+        ruled = rated.withColumn("fitting", _longest_fitting(rules))
+    judged = ruled.withColumns({"rule": F.col("fitting.name"), "verdict": F.coalesce("fitting.verdict", by_reputation)})
     return unwrapped(judged, "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 
@@ -166,6 +164,28 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(if_fitting, by_precedence), F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _fitting_from_table(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``host`` and ``path`` that a rule fits, with the deciding one as ``fitting``.
+
+    An address is looked up under each suffix of its host, cut to each length of path among that suffix's rules.
+    So it meets only the rules that fit it, however many others its host has.
+    """
+    path, verdict = F.coalesce("path", F.lit("")), F.col("verdict")
+    checked = F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(F.raise_error(f"a verdict is {ALLOW} or {BLOCK}"))
+    name = F.concat("host", path).alias("name")
+    ranked = F.struct(-F.length(name), verdict != BLOCK, name, checked.alias("verdict")).alias("fitting")
+    keyed = materialize(rules.select(_lower_ascii(F.col("host")).alias("under"), path.alias("start"), ranked))
+    lengths = keyed.groupBy("under").agg(F.collect_set(F.length("start")).alias("lengths"))
+    deciding = keyed.groupBy("under", "start").agg(F.min("fitting").alias("fitting"))
+
+    labels = F.sequence(F.lit(1), F.least(F.regexp_count("host", F.lit(r"\.")) + 1, F.lit(_MOST_LABELS)))
+    suffixes = F.transform(labels, lambda count: F.call_function("substring_index", "host", F.lit("."), -count))
+    addresses = located.select("host", "path", F.explode(suffixes).alias("under"))
+    starts = F.explode(F.transform("lengths", lambda length: F.left("path", length)))
+    fits = lookup(lookup(addresses, lengths, ["under"]).withColumn("start", starts), deciding, ["under", "start"])
+    return materialize(fits.groupBy("host", "path").agg(F.min("fitting").alias("fitting")))
+
+
 def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group)
 

@@ -1,11 +1,16 @@
 """All hosts and outcomes here are made up for the tests."""
 
+from collections import defaultdict
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 
 from millrace.errors import SettingsError
+from millrace.llm import plans
+from millrace.llm.page_outcomes import content_outcomes
 from millrace.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from tests.llm.corpus import in_id_order, keeps_own_columns, with_clashes
+from tests.llm.corpus import in_id_order, keeps_own_columns, prose, with_clashes
 from tests.support.builders import frame_of, physical_plan
 
 
@@ -19,7 +24,34 @@ def outcomes_of(tallies: dict[str, tuple[int, int]]):
     return frame_of("url string, is_bad boolean", [*rows, (None, True), ("http://unlabelled.test/", None)])
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def plain_posteriors(tallies: dict[str, tuple[int, int]]) -> dict[str, tuple[float, float]]:
+    """The two parameters of each host's beta posterior, one level at a time. Hosts have three labels."""
+    level, climbed = {tuple(host.split(".")[::-1]): tally for host, tally in tallies.items()}, []
+    while () not in level:
+        families = defaultdict(list)
+        for name, tally in level.items():
+            families[name[:-1]].append(tally)
+        between = within = size = 0
+        for bad, pages in (np.array(family).T for family in families.values()):
+            between += np.sum(pages * (bad / pages - bad.sum() / pages.sum()) ** 2) / (len(level) - len(families))
+            within += np.sum(bad * (1 - bad / pages)) / sum(count - 1 for _, count in level.values())
+            size += (pages.sum() - np.sum(pages**2) / pages.sum()) / (len(level) - len(families))
+        strength = np.clip(size * within / max(between - within, 1e-12), 1, 1000)
+        climbed.append((level, strength))
+        level = {
+            parent: sum(np.array(tally) * (strength + 1) / (strength + max(tally[1], 1)) for tally in family)
+            for parent, family in families.items()
+        }
+    posteriors = {(): (level[()][0] + 1, level[()][1] - level[()][0] + 1)}
+    for level, strength in reversed(climbed):
+        for name, (bad, pages) in level.items():
+            prior = posteriors[name[:-1]][0] / sum(posteriors[name[:-1]])
+            posteriors[name] = bad + strength * prior, pages - bad + strength * (1 - prior)
+    return {host: posteriors[tuple(host.split(".")[::-1])] for host in tallies}
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_fitting_rule_decides(spark, as_table):
     rules = [Rule(BLOCK, "net", "/"), Rule(ALLOW, "example.net", "/en/"), Rule(ALLOW, "a.test"), Rule(BLOCK, "A.test")]
     long_path = "/en/" + "x" * 500_000
     cases = {
@@ -34,6 +66,9 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
+    if as_table:
+        unfitting = [(BLOCK, host, f"/x{n}") for n in range(5000) for host in ("example.net", f"h{n}.test")]
+        rules = frame_of("verdict string, host string, path string", [*map(astuple, rules * 2), *unfitting])
     judged = judge_urls(with_clashes(pages_of(cases)), with_clashes(outcomes_of({})), rules)
     assert in_id_order(judged, "host", "path", "rule", "verdict") == list(cases.values())
     assert keeps_own_columns(judged, "host") and "Python" not in physical_plan(judged)
@@ -57,8 +92,59 @@ def test_hosts_are_judged_by_their_own_pages_and_else_by_their_neighbours(spark,
         "192.0.2.1": ALLOW,
     }
     pages = pages_of(f"https://{host}/" for host in verdicts)
-    judged = judge_urls(pages.union(pages), outcomes_of(tallies), extra_suffixes=["blogs.test"])
-    assert in_id_order(judged, "verdict") == [verdict for verdict in verdicts.values() for _ in range(2)]
+    # Neighbours alone make a host that was never seen likely to be bad, but not nineteen times in twenty.
+    for confidence, expected in [(0.75, verdicts), (0.95, verdicts | {"new.farm.co.zz": ALLOW})]:
+        settings = {"confidence": confidence, "extra_suffixes": ["blogs.test"]}
+        judged = judge_urls(pages.union(pages), outcomes_of(tallies), **settings)
+        assert in_id_order(judged, "verdict") == [verdict for verdict in expected.values() for _ in range(2)]
+
+
+def test_rates_bounds_and_verdicts_match_a_plain_posterior(spark):
+    chance, tallies = np.random.default_rng(2), {}
+    for suffix, share in {"test": 0.1, "example": 0.5, "invalid": 0.85}.items():
+        for domain, centre in enumerate(chance.beta(8 * share, 8 * (1 - share), 6)):
+            for host, pages in enumerate(chance.integers(1, 40, 5).tolist()):
+                rate = chance.beta(12 * centre, 12 * (1 - centre))
+                tallies[f"h{host}.d{domain}.{suffix}"] = int(chance.binomial(pages, rate)), pages
+    pages, outcomes = pages_of(f"http://{host}/" for host in tallies), outcomes_of(tallies)
+    judged = in_id_order(judge_urls(pages, outcomes), "bad_rate", "bad_rate_bound", "verdict")
+    for (rate, bound, verdict), (a, b) in zip(judged, plain_posteriors(tallies).values(), strict=True):
+        assert rate == pytest.approx(a / (a + b))
+        assert bound == pytest.approx(np.quantile(chance.beta(a, b, 200_000), 0.05), abs=0.004)
+        assert verdict == (BLOCK if bound > 0.5 else ALLOW)
+    assert {verdict for *_, verdict in judged} == {ALLOW, BLOCK}
+
+
+def test_a_bound_that_ties_with_the_limit_is_allowed(spark):
+    pages, outcomes = pages_of(["http://a.test/"]), outcomes_of({"a.test": (18, 20)})
+    blocked = judge_urls(pages, outcomes).first()
+    assert blocked.verdict == BLOCK
+    assert judge_urls(pages, outcomes, max_bad_rate=blocked.bad_rate_bound).first().verdict == ALLOW
+
+
+def test_pages_are_labelled_by_their_visible_text(spark):
+    hidden = "<script>a = '</p>' !! ## $$ %% **</script><style>*{}</style><!-- || ~~ --><a href='/#=+!'>&#42;&amp;</a>"
+    labels = {
+        f"{hidden}<p>{prose(0, 20)}</p>": False,
+        f"{prose(0, 19)}<script>{prose(0, 50)}": True,
+        f"{prose(0, 20)}####": False,
+        f"{prose(0, 20)}#####": True,
+        "<" * 200_000 + prose(0, 100_000): False,
+        "": True,
+        None: None,
+    }
+    pages = frame_of("url string, html string", [(str(n), html) for n, html in enumerate(labels)])
+    assert in_id_order(content_outcomes(with_clashes(pages)), "is_bad") == list(labels.values())
+
+
+def test_a_host_is_judged_by_what_its_pages_say_and_not_by_its_name(spark, tmp_path):
+    good, spoilt = prose(0, 40), "$$$ ".join(prose(0, 40).split())
+    sites = {"casino-spam.test": good, "library.test": good, "casino-spam.example": spoilt, "library.example": spoilt}
+    rows = [(f"http://{host}/{n}", f"<p>{text}</p>&copy; {host}") for host, text in sites.items() for n in range(12)]
+    pages = frame_of("page_id long, url string, html string", [(n, *row) for n, row in enumerate(rows)])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    judged = plans.url_verdicts(spark, str(tmp_path))
+    assert in_id_order(judged, "verdict") == [ALLOW] * 24 + [BLOCK] * 24 and "Python" not in physical_plan(judged)
 
 
 def test_shrunken_rates_are_closer_to_the_truth_than_raw_ones(spark):
