@@ -2,6 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return documents again.
+
+Every stage reads whole texts, however long they are, drops any column beyond those of a document, and makes an empty
+table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
