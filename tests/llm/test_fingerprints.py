@@ -1,4 +1,6 @@
+import math
 import re
+import zlib
 from itertools import combinations, product
 
 import numpy as np
@@ -22,6 +24,26 @@ def codes_of(digest: str) -> list[int]:
     return [code for digit in digest[8:] for code in divmod(int(digit, 16), 4)]
 
 
+def plain_digest(data: bytes) -> str:
+    """Counts one triplet at a time."""
+
+    def multiplier(number: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            number = (number ^ number >> shift) * factor % 2**64
+        return number % 2**32 | 1
+
+    counts, padded = [0] * 256, bytes(4) + data
+    for kind, (near, far) in enumerate(combinations(range(1, 5), 2), 1):
+        for place in range(4, len(padded)):
+            triplet = int.from_bytes([1, padded[place], padded[place - near], padded[place - far]])
+            counts[triplet * multiplier(kind) % 2**32 >> 24] += 1
+    quartiles = [sorted(counts)[place] for place in (63, 127, 191)]
+    codes = "".join(str(sum(count > quartile for quartile in quartiles)) for count in counts)
+    low, middle = (15 * quartile // max(quartiles[2], 1) for quartile in quartiles[:2])
+    length = int(math.log(len(data) + 1, 1.25))
+    return f"{zlib.crc32(data) % 2**16:04x}{length:02x}{low:x}{middle:x}{int(codes, 4):0128x}"
+
+
 def plain_difference(left: str, right: str) -> int:
     steps = [abs(int(left[a:b], 16) - int(right[a:b], 16)) for a, b in ((4, 6), (6, 7), (7, 8))]
     header = (left[:4] != right[:4]) + sum(step if step <= 1 else 1 + 12 * (step - 1) for step in steps)
@@ -36,11 +58,9 @@ def test_each_byte_adds_six_triplets_whatever_its_neighbours_in_the_batch():
     assert np.array_equal(counts, np.vstack([bucket_counts(ragged_texts([text])) for text in texts]))
 
 
-def test_codes_are_the_quartiles_of_the_counts(spark):
-    text = prose(0, 3000)
-    counts = bucket_counts(ragged_texts([text]))[0].tolist()
-    quartiles = [sorted(counts)[place] for place in (63, 127, 191)]
-    assert codes_of(digests_of([text])[0]) == [sum(count > quartile for quartile in quartiles) for count in counts]
+def test_digests_match_plain_python(spark):
+    texts = [*ODD_TEXTS, "abcd", "abcde", "a" * 999, prose(0, 3000), prose(1, 40, "dd")]
+    assert digests_of(texts) == [plain_digest((text or "").encode()) for text in texts]
 
 
 def test_likeness_falls_as_more_is_rewritten(spark):

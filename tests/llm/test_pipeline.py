@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from millrace.sources.storage import materialize
-from tests.llm.corpus import DOCUMENTS, prose, with_clashes, words_of
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashes, words_of
 from tests.llm.test_quality import LABELS, junk
 from tests.support.builders import frame_of
 
@@ -46,6 +46,23 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, table
     assert sorted((row.doc_id, row.token_ids, row.round_trips) for row in results["tokenize"]) == sorted(expected)
 
 
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, tokenizer):
+    texts = [*ODD_TEXTS, prose(0, 200_000)]
+    rows = [(n, text, "aa" if n % 2 else None, None, None) for n, text in enumerate(texts)]
+    rows += [rows[3], (None, "no id", None, None, None)]
+    frame_of(LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
+    docs = with_clashes(frame_of(DOCUMENTS, rows))
+    results = {name: stage(spark, docs, str(tmp_path)).collect() for name, stage in corpus_pipeline.STAGES}
+
+    assert Counter(map(tuple, results["quality"])) == Counter(rows)
+    assert Counter(row.doc_id for row in results["language"]) == Counter([3, 3, 4, 5, 7, 8, 9, None])
+    assert Counter(row.doc_id for row in results["near_duplicates"]) == Counter([0, 1, 2, 3, 4, 6, 7, 9])
+    words = sum(len(words_of(text)) for _, text, *_ in rows)
+    assert sum(len(words_of(row.text)) for row in results["mix"]) == pytest.approx(1.5 * words, abs=1)
+    expected = Counter(tuple(tokenizer.encode(text or "", add_special_tokens=False).ids) for _, text, *_ in rows)
+    assert Counter(tuple(row.token_ids) for row in results["tokenize"] if row.round_trips) == expected
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tables):
     frame_of(DOCUMENTS, []).write.parquet(f"{tables}/documents.parquet")
     result = corpus_pipeline.run(spark, tables)

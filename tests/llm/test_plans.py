@@ -1,6 +1,7 @@
 """The ready-made corpus jobs on the sample tables."""
 
 import hashlib
+import re
 import zlib
 from pathlib import Path
 
@@ -11,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import plans
-from millrace.llm.sql import ADD_ONE_SCORES, SOURCE_TARGETS
+from millrace.llm.sql import ADD_ONE_SCORES, BASE_STATISTICS, HARD_NEGATIVES, SOURCE_DIVERGENCE, SOURCE_TARGETS
 from tests.llm import test_embedding_duplicates, test_near_duplicates
+from tests.support.builders import frame_of
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -28,7 +30,8 @@ def column_by_id(folder: str, table: str, column: str) -> dict:
 
 def by_sql(folder: str, query: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.register("documents", pq.read_table(Path(folder, "documents.parquet")))
+        for table in ("documents", "embeddings"):
+            connection.register(table, pq.read_table(Path(folder, f"{table}.parquet")))
         return rows_of(connection.sql(query).to_arrow_table())
 
 
@@ -73,12 +76,47 @@ def test_language_model_scores(spark, folder):
     assert scores.where("held_out").agg(F.avg(F.expr("int(score > base_score)"))).first()[0] > 0.95
 
 
+def test_url_verdicts(spark, folder):
+    rules = {"example.com/de/": "block", "example.net/en/": "allow", "org/fr/": "allow", "net/": "block"}
+    expected = []
+    for page_id, url in column_by_id(folder, "pages", "url").items():
+        host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+        address = f".{host.encode().lower().decode()}{slash}{rest}"
+        rule = next((rule for rule in rules if re.match(rf"[^/]*\.{re.escape(rule)}", address)), None)
+        expected.append((page_id, address[1 : len(host) + 1], slash + rest, rule))
+    verdicts = plans.url_verdicts(spark, folder)
+    assert_same_rows(verdicts.select("page_id", "host", "path", "rule"), expected)
+    for row in verdicts.collect():
+        assert row.verdict == rules.get(row.rule, "block" if (row.bad_rate_bound or 0) > 0.5 else "allow")
+
+
 def test_near_duplicates_equal_comparing_all_pairs(spark, sample_data):
     small = str(sample_data / "sf0.001")
     expected = test_near_duplicates.plain_groups(column_by_id(small, "documents", "text"), percent=85)
     assert_same_rows(plans.near_duplicates(spark, small), expected)
 
 
-def test_embedding_duplicates_equal_comparing_all_pairs(spark, folder):
-    vectors = np.array(list(column_by_id(folder, "embeddings", "embedding").values()))
-    assert_same_rows(plans.embedding_duplicates(spark, folder), test_embedding_duplicates.plain_groups(vectors))
+def test_embedding_duplicates_equal_comparing_all_pairs(spark, folder, tmp_path):
+    samples = test_embedding_duplicates.units(np.array(list(column_by_id(folder, "embeddings", "embedding").values())))
+    near_copies = test_embedding_duplicates.turned(samples[:60], 0.95, np.random.default_rng(0))
+    vectors = np.vstack([samples, near_copies, samples[50:70]])
+    stored = frame_of(test_embedding_duplicates.VECTORS, enumerate(vectors.tolist()))
+    stored.write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = test_embedding_duplicates.plain_groups(vectors)
+    assert_same_rows(plans.embedding_duplicates(spark, str(tmp_path)), expected)
+    assert sum(not kept for *_, kept in expected) == 80
+
+
+def test_hard_negatives(spark, folder):
+    assert_same_rows(plans.hard_negatives(spark, folder), by_sql(folder, HARD_NEGATIVES))
+
+
+def test_quality_rule_verdicts(spark, folder):
+    verdicts, known = plans.quality_rule_verdicts(spark, folder), column_by_id(folder, "labels", "quality")
+    assert_same_rows(verdicts.drop("kept", "score", "held_out"), by_sql(folder, BASE_STATISTICS))
+    unseen = [row for row in verdicts.collect() if row.held_out and row.doc_id in known]
+    assert np.mean([row.kept == (known[row.doc_id] and not row.base_failed) for row in unseen]) > 0.97
+
+
+def test_source_divergences(spark, folder):
+    assert_same_rows(plans.source_divergences(spark, folder), by_sql(folder, SOURCE_DIVERGENCE))
