@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from millrace.errors import MillraceError
 from millrace.functions.envelope import position_label
 from millrace.operators.order_lines import read_until_fatal
 from millrace.producers import produce_orders
-from millrace.schemas import TABLES
+from millrace.schemas import STRING, TABLES, struct_of
 from millrace.session import session_builder
+from millrace.sources.growing_files import stream_lines
 from millrace.sources.order_files import read_lines
 from millrace.sources.registry import register_schema, subject_of
 from millrace.sources.settings_tables import literal_table
@@ -21,7 +23,8 @@ from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
 from millrace.streaming.backlog import BacklogConsumer
 from millrace.streaming.consumers import OrderConsumer
-from millrace.streaming.order_files import OrderFileFollower
+from millrace.streaming.job import StreamJob
+from millrace.streaming.order_files import LineRelay, OrderFileFollower
 from millrace.user_app import MODES, run_user_app
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -69,21 +72,30 @@ def _produce_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _consume_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read the JSON orders that are new to a group into its output table."""
     log = TopicLog(Folder(spark, args.log))
-    consumer = OrderConsumer(log.subscribe(*args.topics), log.groups, args.group, args.topics)
-    if args.every:
-        consumer.start(processingTime=args.every).awaitTermination()
-    else:
-        consumer.catch_up()
-    return consumer.read()
+    return _run_job(OrderConsumer(log.subscribe(*args.topics), log.groups, args.group, args.topics), args.every)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Deliver what a group has yet to read of a topic_log table, in steps of at most so many messages."""
-    consumer = BacklogConsumer(Folder(spark, args.groups), args.group, args.limit)
-    consumer.catch_up(Folder(spark, args.table).read_parquet(TABLES["topic_log"]))
+    table, groups = Folder(spark, args.table), Folder(spark, args.groups)
+    consumer = BacklogConsumer(table, groups, args.group, args.topics, args.limit)
+    consumer.catch_up(reset_to=args.rewind_to)
     return consumer.read()
 
 
+def _clean_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean a log by the policies in a topic_configs table, and list the paths that it no longer needs."""
+    configs = spark.read.schema(TABLES["topic_configs"]).parquet(args.configs)
+    reclaimed = TopicLog(Folder(spark, args.log)).clean_up(configs, args.now or datetime.now(UTC))
+    return literal_table(spark, [(path,) for path in reclaimed.leftovers], struct_of(leftover=STRING))
+
+
+def _relay_order_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the finished lines of a folder of growing files to a topic, each once."""
+    lines, log = stream_lines(Folder(spark, args.folder)), TopicLog(Folder(spark, args.log))
+    return _run_job(LineRelay(lines, log, args.topic, Folder(spark, args.home)), args.every)
+
+
 def _follow_order_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read the lines added to a folder of JSON Lines order files since the last call with this home folder."""
     follower = OrderFileFollower(Folder(spark, args.folder), Folder(spark, args.home))
@@ -102,6 +114,20 @@ def _users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_user_app(spark, args.settings, args.mode, inputs, args.skip_bad)
 
 
+def _run_job(job: StreamJob, every: str | None) -> DataFrame:
+    if every:
+        job.start(processingTime=every).awaitTermination()
+    else:
+        job.catch_up()
+    return job.read()
+
+
+def _moment(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace")
     commands = parser.add_subparsers(required=True)
@@ -122,8 +148,13 @@ def _parser() -> argparse.ArgumentParser:
     add("produce-orders", _produce_orders, "log", "topic", "input")
     consume = add("consume-orders", _consume_orders, "log", "group")
     consume.add_argument("topics", nargs="+")
-    consume.add_argument("--every", help="keep running, with a batch at this interval, such as '2 seconds'")
-    add("catch-up", _catch_up, "table", "groups", "group").add_argument("limit", type=int)
+    for job in (consume, add("relay-order-files", _relay_order_files, "folder", "log", "topic", "home")):
+        job.add_argument("--every", help="keep running, with a batch at this interval, such as '2 seconds'")
+    catch_up = add("catch-up", _catch_up, "table", "groups", "group")
+    catch_up.add_argument("limit", type=int)
+    catch_up.add_argument("--topics", nargs="+", help="read only these topics")
+    catch_up.add_argument("--rewind-to", type=_moment, help="first reset the group to this time, once")
+    add("clean-up", _clean_up, "log", "configs").add_argument("--now", type=_moment, help="the present moment")
     add("read-order-files", _read_order_files, "folder")
     add("follow-order-files", _follow_order_files, "folder", "home")
     users = add("users", _users, "settings")

@@ -59,7 +59,7 @@ def decode_avro(body: Column, writer_id: Column, writers: Mapping[int, AvroType]
 
 
 def is_decodable_avro(body: Column, pair_id: Column, pairs: Mapping[int, tuple[AvroType, AvroType]]) -> Column:
-    """Whether :func:`decode_avro` would give a record, for the writer and reader in ``pairs[pair_id]``.
+    """Whether each body is undamaged, as :func:`decode_avro` sees it for the writer and reader in ``pairs[pair_id]``.
 
     No record is built and only a flag returns to the JVM, so one call serves bodies of any number of readers.
     """

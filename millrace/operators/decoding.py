@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from millrace import avro, schemas
 from millrace.errors import SchemaError, SettingsError
 from millrace.functions.avro_columns import ColumnLayout
-from millrace.functions.avro_decode import decode_avro, is_decodable_avro
+from millrace.functions.avro_decode import column_type, decode_avro, is_decodable_avro
 from millrace.functions.avro_schema import AvroType
 from millrace.functions.common import among, computed_once
 from millrace.functions.envelope import position_label
@@ -151,7 +151,8 @@ def _decode_frames(
     messages: DataFrame, known_ids: Iterable[int], writers: dict[int, AvroType], reader: AvroType
 ) -> DataFrame:
     value = F.col("msg_value")
-    record = decode_avro(frame_body(value), F.col("schema_id"), writers, reader)
+    no_record = F.lit(None).cast(column_type(reader))
+    record = decode_avro(frame_body(value), F.col("schema_id"), writers, reader) if writers else no_record
     decoded = messages.withColumn("schema_id", frame_schema_id(value)).withColumn("record", computed_once(record))
     return decoded.withColumn("fault", _frame_fault(F.col("record").isNotNull(), known_ids, writers))
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,7 +59,6 @@ def offset_stream(
         _LogSource,
         StructType([_COLUMNS[name] for name in columns]),
         root=indexes.folder.uri(),
-        newest=max(indexes.batch_ids(), default=-1),
         topics=list(topics),
         positions=positions or {},
         max_bytes=TRIGGER_BYTES.of(spark),
@@ -90,11 +89,10 @@ class _Piece(InputPartition):
 
 @dataclass
 class _LogReader(DataSourceStreamReader):
-    """``positions`` moves on with each batch that is offered, and ``newest`` with each index that turns up."""
+    """``positions`` moves on with each batch that is offered."""
 
     schema: StructType
     root: str
-    newest: int
     topics: list[str]
     positions: Offsets
     max_bytes: int
@@ -167,23 +165,12 @@ class _LogReader(DataSourceStreamReader):
         def has_unread(number: int) -> bool:
             return any(self._is_unread(*end, positions) for end in self._index(number).ends.items())
 
-        self._find_newest()
-        numbers = range(self._index(self.newest).since, self.newest + 1) if self.newest >= 0 else range(0)
-        if numbers and has_unread(self.newest):
-            yield from map(self._index, numbers[bisect_left(numbers, True, key=has_unread) :])
-
-    def _find_newest(self) -> None:
-        """Indexes are numbered without gaps, so the folder is listed only after a cleanup has removed some."""
         file_system, path = locate(self.root)
-
-        def exists(number: int) -> bool:
-            return file_system.get_file_info(f"{path}/{BATCH}={number}/{INDEX_FILE}").type != FileType.NotFound
-
-        if not exists(self.newest):
-            names = [entry.base_name for entry in file_system.get_file_info(FileSelector(path, allow_not_found=True))]
-            self.newest = max((int(name.partition("=")[2]) for name in names if name.startswith(BATCH)), default=-1)
-        while exists(self.newest + 1):
-            self.newest += 1
+        names = [entry.base_name for entry in file_system.get_file_info(FileSelector(path, allow_not_found=True))]
+        newest = max((int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}=")), default=None)
+        if newest is not None and has_unread(newest):
+            numbers = range(self._index(newest).since, newest + 1)
+            yield from map(self._index, numbers[bisect_left(numbers, True, key=has_unread) :])
 
     def _index(self, number: int) -> LogIndex:
         if not self._last_loaded or self._last_loaded.number != number:

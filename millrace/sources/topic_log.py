@@ -197,8 +197,8 @@ class TopicLog:
         for folder in [*superseded, *self._writes.folder.unpublished()]:
             keep = needed[folder.path]
             if not folder.remove_if_own(keep):
-                unneeded = [folder / name for name in folder.names() if name not in keep] if keep else [folder]
-                leftovers += [entry.path for entry in unneeded]
+                unneeded = [name for name in folder.names() if name not in keep and not name.startswith("_")]
+                leftovers += [(folder / name).path for name in unneeded] if keep else [folder.path]
         return leftovers
 
     def _deliveries(self, batch_id: int, index: LogIndex) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from millrace import limits
 from millrace.session import local_session_builder
 from millrace.sources.storage import Folder
+from millrace.streaming.job import StreamJob
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -55,6 +56,22 @@ def session_settings(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def tiny_limits(session_settings) -> None:
-    """Makes small inputs take the plans meant for large ones: sliced scans, salted joins, several passes."""
+    """Makes small inputs take the plans meant for large ones: sliced scans, salted joins, buckets, several passes."""
     tiny = {limits.SPLIT_ROWS: 20, limits.BROADCAST_ROWS: 3, limits.BROADCAST_BYTES: 500, limits.SERIAL_CLAIMS: 6}
+    tiny[limits.BUCKET_BYTES] = 1000
     session_settings({limit.setting: value for limit, value in tiny.items()})
+
+
+@pytest.fixture
+def crashes(monkeypatch):
+    """Makes every run look as if it had died after writing its last batch but before committing it."""
+    start = StreamJob.start
+
+    def start_after_crash(job, **trigger):
+        commits = Path(job.home.path.removeprefix("file:"), "checkpoint", "commits")
+        for newest in sorted(commits.glob("[0-9]*"), key=lambda path: int(path.name))[-1:]:
+            newest.unlink()
+            newest.with_name(f".{newest.name}.crc").unlink(missing_ok=True)
+        return start(job, **trigger)
+
+    monkeypatch.setattr(StreamJob, "start", start_after_crash)

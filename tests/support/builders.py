@@ -9,6 +9,8 @@ from pyspark.sql.types import DataType, StructType
 
 from millrace.schemas import MESSAGE, TABLES, struct_of
 from millrace.sources.settings_tables import literal_table
+from millrace.sources.storage import Folder
+from millrace.streaming.job import BatchwiseJob
 from tests.support.compare import rows_of
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
@@ -48,3 +50,23 @@ def physical_plan(rows: DataFrame) -> str:
 def largest_task_share(rows: DataFrame) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+class BatchRecorder(BatchwiseJob):
+    """A streaming job that remembers the sorted rows of each batch that has any."""
+
+    caches_batches = False
+
+    def __init__(self, stream: DataFrame, home: Folder):
+        super().__init__(stream, home)
+        self.batches: list[list[tuple]] = []
+
+    def read(self) -> DataFrame:
+        return frame_of(self.stream.schema, self.in_batch_order())
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if rows := sorted(rows_of(batch)):
+            self.batches.append(rows)
+
+    def in_batch_order(self) -> list[tuple]:
+        return [row for batch in self.batches for row in batch]

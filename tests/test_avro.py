@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from millrace import avro
 from millrace.errors import SchemaError
-from millrace.functions.avro_decode import decode_avro
+from millrace.functions.avro_decode import decode_avro, is_decodable_avro
 from millrace.functions.avro_encode import encode_avro
 from millrace.functions.avro_schema import fingerprint, full_name, parse_schema
 from millrace.operators.decoding import decode_bare_avro, decode_framed_avro
@@ -57,7 +57,15 @@ def enum(*symbols: str, **details) -> dict:
 
 
 def decode(bodies, writer, reader=None):
-    return evaluate(lambda body: decode_avro(body, F.lit(0), {0: writer}, reader or writer), BINARY, bodies)
+    """The records. Validating alone must accept exactly the bodies that give one."""
+
+    def both(body):
+        record = decode_avro(body, F.lit(0), {0: writer}, reader or writer).alias("record")
+        return F.struct(record, is_decodable_avro(body, F.lit(0), {0: (writer, reader or writer)}).alias("is_valid"))
+
+    results = evaluate(both, BINARY, bodies)
+    assert [result["is_valid"] for result in results] == [result["record"] is not None for result in results]
+    return [result["record"] for result in results]
 
 
 def test_users_match_known_bytes(spark):
@@ -98,17 +106,28 @@ def test_a_damaged_body_affects_no_other(spark):
     assert decode(bodies, parsed(EVERY_TYPE)) == [codecs.read_avro(body, EVERY_TYPE, EVERY_TYPE)[0] for body in bodies]
 
 
-def test_an_absurd_item_count_is_refused_at_once(spark):
-    bodies = [codecs.varint(count) + b"\0" for count in (2**62, -(2**63))]
-    writer, reader = record_schema("R", nothings=array_schema("null")), record_schema("R", x=("int", 1))
-    assert decode(bodies, parsed(writer), parsed(reader)) == [None, None]
+@pytest.mark.parametrize("copies", [1, 400])
+@pytest.mark.parametrize("item", ["null", record_schema("Empty", a="null"), "int", "double"])
+def test_a_count_beyond_the_body_is_valid_only_for_empty_items_and_takes_no_time(spark, item, copies):
+    counts = [codecs.varint(9), codecs.varint(2**62) * 2, codecs.varint(-(2**62)) + b"\0", codecs.varint(-(2**63))]
+    writer, reader = record_schema("R", extra=array_schema(item), x="int"), record_schema("R", x="int")
+    expected = [None if item in ("int", "double") else {"x": 3}] * 3 + [None]
+    assert decode([count + b"\0\6" for count in counts] * copies, parsed(writer), parsed(reader)) == expected * copies
+
+
+def test_empty_items_can_be_returned_with_their_defaults(spark):
+    writer, reader = (record_schema("R", items=array_schema(record_schema("I", **q))) for q in ({}, {"q": ("int", 1)}))
+    assert decode([b"\4\2\0"], parsed(writer), parsed(reader)) == [{"items": [{"q": 1}] * 3}]
+    beyond_any_memory = messages([codecs.varint(2**40) + b"\0"])
+    assert decode_bare_avro(beyond_any_memory, parsed(writer), parsed(reader)).first().fault == "bad_body"
 
 
 def test_resolution_promotes_skips_and_fills_in_defaults(spark):
     writer = record_schema("R", extra=array_schema("string"), n="int", text="bytes")
     reader = record_schema("R", text=["null", "string"], n="double", tags=(array_schema("long"), [7]))
     body = write_avro({"extra": ["x"], "n": 3, "text": b"hi"}, writer)
-    assert decode([body], parsed(writer), parsed(reader)) == [{"text": "hi", "n": 3.0, "tags": [7]}]
+    bodies = [body, body.replace(b"hi", b"h\xff")]
+    assert decode(bodies, parsed(writer), parsed(reader)) == [{"text": "hi", "n": 3.0, "tags": [7]}, None]
 
 
 def test_each_frame_fault_is_told_apart(spark):
@@ -202,7 +221,23 @@ def test_a_recursive_field_is_stepped_over_and_a_renamed_one_is_found(spark):
     reader = parsed({"type": "record", "name": "R", "fields": [{"name": "new", "type": "int", "aliases": ["old"]}]})
     bodies = [b"\2" * depth + b"\0\6" for depth in (0, 50, 100_000)]
     assert reader.reads(writer) and writer.reads(writer)
-    assert decode(bodies, writer, reader) == [{"new": 3}, {"new": 3}, None]
+    assert decode([*bodies, bodies[-1][:-2]], writer, reader) == [{"new": 3}] * 3 + [None]
+
+
+def test_many_deep_trees_are_checked_down_to_their_leaves(spark):
+    tree = record_schema("Tree", children={"type": "map", "values": "Tree"}, flag="boolean")
+    writer, reader = parsed(record_schema("R", tree=tree, x="int")), parsed(record_schema("R", x="int"))
+
+    def body(depth: int, innermost_flag: int) -> bytes:
+        return b"\2\2k" * depth + bytes([0, innermost_flag]) + b"\0\1" * depth + b"\6"
+
+    bodies = [body(100, 1), body(100, 2)] * 200 + [body(10_000, 1), body(10_000, 2)]
+    assert decode(bodies, writer, reader) == [{"x": 3}, None] * 201
+
+
+def test_a_record_that_always_contains_itself_has_no_valid_value(spark):
+    writer = parsed(record_schema("R", loop=record_schema("Loop", again="Loop", text="string"), x="int"))
+    assert decode([bytes(9)], writer, parsed(record_schema("R", x="int"))) == [None]
 
 
 def test_one_very_long_list_is_not_slower_than_many_short_ones(spark):

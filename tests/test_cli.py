@@ -3,6 +3,8 @@ import pytest
 from millrace import avro
 from millrace.cli import main
 from millrace.errors import SettingsError
+from millrace.sources.storage import Folder
+from millrace.sources.topic_log import TopicLog
 from millrace.user_app import run_user_app
 from tests.support.builders import NOON, frame_of, messages, web_orders
 from tests.support.compare import assert_same_rows
@@ -34,6 +36,17 @@ def test_a_backlog_and_a_folder_of_files_are_followed(spark, tmp_path):
     assert main(["follow-order-files", f"{tmp_path}/absent", f"{tmp_path}/reader"]) == 0
 
 
+def test_files_are_relayed_to_a_log_that_is_then_cleaned(spark, tmp_path, capsys):
+    log, files, configs = (f"{tmp_path}/{name}" for name in ("log", "files", "configs"))
+    frame_of("line string", [("an order",)]).write.text(files)
+    frame_of("topic_configs", [("lines", 1, 1, "delete", 1000, None, "opaque")]).write.parquet(configs)
+    assert main(["create-topic", log, "lines", "1"]) == 0
+    assert main(["relay-order-files", files, log, "lines", f"{tmp_path}/relay"]) == 0
+    assert "byte-offset" in capsys.readouterr().out
+    assert main(["clean-up", log, configs, "--now", "2999-01-01"]) == 0
+    assert TopicLog(Folder(spark, log)).read().count() == 0
+
+
 def test_users_go_from_producer_to_consumer(spark, tmp_path, settings_file):
     # The typed-in answers are made up for the test.
     answers = [("send", "Alex", "55", "black"), ("send", "alex", "x", "blue"), ("send", "alex", "12", "blue")]

@@ -1,11 +1,14 @@
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.routing import route_by_key, route_by_pattern
 from millrace.schemas import MESSAGE
+from millrace.streaming.job import AppendJob
+from millrace.streaming.replay import Replay
 from tests.support.brute_force import words_match
-from tests.support.builders import NOON, frame_of
+from tests.support.builders import NOON, frame_of, messages
 from tests.support.compare import assert_same_rows
 
 
@@ -55,3 +58,15 @@ def test_a_queue_per_key_does_not_pair_every_message_with_every_queue(spark):
     log = keys.select("topic", F.col("binding_key").cast("binary").alias("msg_key"))
     outcomes = route_by_key(log, bindings).groupBy(F.col("queue_name") == F.col("msg_key").cast("string"), "bindings")
     assert_same_rows(outcomes.count(), [(True, 1, 150_000)])
+
+
+@pytest.mark.parametrize("binding_key", [None, "hot"])
+def test_a_streaming_topic_is_spread_when_the_rules_are_shuffled(folder, tiny_limits, session_settings, binding_key):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    history = messages([b"v"] * 400, key=b"hot")
+    rules = [(0, "t", binding_key, False, "q"), *[(n, "t", f"key{n}", False, "other") for n in range(1, 50)]]
+    replay = Replay(history.withColumn("installment", F.lit(0)))
+    copies = route_by_key(replay.stream(), frame_of("queue_bindings", rules), history)
+    tasks = replay.feed(AppendJob(copies.select(F.spark_partition_id().alias("task")), folder)).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 400 and max(sizes) < 250

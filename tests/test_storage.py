@@ -1,25 +1,36 @@
+import re
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.errors import CommitError
+from millrace.limits import BUCKET_BYTES, TRIGGER_BYTES
 from millrace.operators.order_lines import read_until_fatal
 from millrace.schemas import LONG, MESSAGE, STRING, struct_of
 from millrace.sources.archive import Archive
 from millrace.sources.batch_table import BatchTable
+from millrace.sources.growing_files import stream_lines
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog, read_lines
-from millrace.sources.storage import work_folder
-from millrace.streaming.order_files import OrderFileFollower
-from tests.support.builders import frame_of, messages, web_orders
+from millrace.sources.storage import Folder, frees_its_scratch, materialize, scratch_scope, work_folder
+from millrace.sources.topic_log import TopicLog
+from millrace.streaming.order_files import LineRelay, OrderFileFollower
+from tests.support.builders import BatchRecorder, frame_of, messages, web_orders
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_tables import OddShop
 
 COUNTS = struct_of(key=STRING, n=LONG)
 
 
+def append_to(files: Folder, added: dict[str, bytes]) -> None:
+    for name, data in added.items():
+        Path(files.path, name).parent.mkdir(parents=True, exist_ok=True)
+        with Path(files.path, name).open("ab") as file:
+            file.write(data)
+
+
 def test_work_folders_lie_under_the_shared_checkpoint_folder(spark):
     folder = work_folder(spark, "test")
     assert folder.path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
@@ -79,7 +90,37 @@ def test_a_keyed_table_reads_the_same_across_snapshots(folder, combine, now, ear
         table.merge(frame_of(COUNTS, [("every", batch_id), (f"only{batch_id}", 1)]), batch_id)
     assert_same_rows(table.read(), [("every", now), *((f"only{n}", 1) for n in range(5))])
     assert_same_rows(table.read(before=3), [("every", earlier), *((f"only{n}", 1) for n in range(3))])
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
+    assert {re.search(r"batch=\d+", path)[0] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
+
+
+def test_small_changes_do_not_rewrite_a_large_table_and_are_found_in_coarser_buckets(folder, session_settings):
+    session_settings({BUCKET_BYTES.setting: 4000})
+    table = KeyedTable(folder, COUNTS, ["key"], {"n": F.sum}, snapshot_every=2, looked_up=True)
+    table.merge(frame_of(COUNTS, [(f"k{n}", n) for n in range(5000)]), 0)
+    few = frame_of(COUNTS, [("k7", 1), ("new", 1)])
+    for batch_id in [1, 2, 3, 4, 5, 0]:
+        table.merge(few, batch_id)
+        table.forget_history(before=batch_id)
+    kept = {path.relative_to(folder.path).as_posix() for path in Path(folder.path).glob("*/batch=*")}
+    assert kept == {"snapshots/batch=0", "snapshots/batch=4", "changes/batch=5"}
+    assert_same_rows(table.read_for(few).join(few, "key", "semi"), [("k7", 12), ("new", 5)])
+    assert sum("batch=0" in path for path in table.read_for(few).inputFiles()) <= 2
+
+
+def test_only_folders_of_this_run_are_ever_removed(spark, folder):
+    assert not (folder / "given").create().remove_if_own() and (folder / "given").exists()
+
+    @frees_its_scratch
+    def two_passes():
+        passes.append(materialize(spark.range(3)))
+        return passes[0].where("id > 0")
+
+    passes = []
+    with scratch_scope():
+        result = two_passes()
+        first, last = (Folder(spark, rows.inputFiles()[0]) for rows in (*passes, result))
+        assert result.count() == 2 and not first.exists()
+    assert not last.exists()
 
 
 def test_overlapping_loads_leave_exactly_the_log_in_the_archive(folder):
@@ -139,11 +180,42 @@ class TestOrderFiles:
         # The byte that is not UTF-8 is made up for the test.
         first = {"ä": b'{}\n \n{"order_id"', "b": b'{}\n{"a":"\xff"}\n{}\n'}
         for added in (first, {"ä": b':"2"}\r\n{}\n', "b": b"{}\n"}, {}):
-            for name, data in added.items():
-                with Path(files.path, name).open("ab") as file:
-                    file.write(data)
+            append_to(files, added)
             follower.catch_up()
         name = F.url_decode(F.substring_index("file_name", "/", -1))
         read = [("ä", 0, 1, "read"), ("ä", 5, 2, "read"), ("ä", 23, 2, "read"), ("b", 0, 1, "read")]
         assert_same_rows(follower.read().select(name, "byte_offset", "run_no", "status"), [*read, ("b", 3, 1, "fatal")])
         assert_same_rows(follower.positions.read().select(name, "position"), [("ä", 26), ("b", 3)])
+
+    @pytest.mark.parametrize(("piece_bytes", "trigger_bytes"), [(40_000, 50_000), (1 << 20, 1 << 20)])
+    def test_one_running_query_picks_up_appended_lines(self, folder, session_settings, piece_bytes, trigger_bytes):
+        session_settings({TRIGGER_BYTES.setting: trigger_bytes})
+        files, long_line = folder / "their files", b"x" * 150_000
+        lines = stream_lines(files, piece_bytes).withColumn("line_text", F.col("line_text").cast("binary"))
+        reader = BatchRecorder(lines, folder / "reader")
+        query = reader.start()
+        try:
+            # The byte that is not UTF-8 is made up for the test.
+            for added in ({"ä": b"one\ntw", "_hidden": b"no\n"}, {"ä": b"o\r\n\n" + long_line, "day/b": b"\xff\n"}):
+                append_to(files, added)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        finished = [("day/b", 0, b"\xff"), ("ä", 0, b"one"), ("ä", 4, b"two\r"), ("ä", 9, b"")]
+        assert sorted(reader.in_batch_order()) == finished
+
+        append_to(files, {"ä": b"\nunfinished"})
+        reader.catch_up()
+        assert sorted(reader.in_batch_order()) == [*finished, ("ä", 10, long_line)]
+        Path(files.path, "ä").write_bytes(b"rewritten\n")
+        with pytest.raises(StreamingQueryException, match="has shrunk"):
+            reader.catch_up()
+
+    def test_a_relay_publishes_no_line_twice(self, folder, crashes):
+        files, log = folder / "files", TopicLog.create(folder / "log", {"lines": 1})
+        relay = LineRelay(stream_lines(files), log, "lines", folder / "relay")
+        for added in (b"{}\n \t\n{b", b"ad\n{}\n", b""):
+            append_to(files, {"a": added})
+            relay.catch_up()
+        stored = relay.read().select("msg_offset", "msg_key", "msg_value", F.col("headers.header_value")[0])
+        assert_same_rows(stored, [(0, b"a", b"{}", b"0"), (1, b"a", b"{bad", b"6"), (2, b"a", b"{}", b"11")])

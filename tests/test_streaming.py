@@ -11,26 +11,23 @@ from pyspark.sql import functions as F
 
 from millrace.functions.envelope import headers_of
 from millrace.functions.times import HOUR
-from millrace.limits import TRIGGER_BYTES
+from millrace.limits import BUCKET_BYTES, TRIGGER_BYTES
 from millrace.operators.consumer_groups import group_view
 from millrace.operators.order_building import random_orders
 from millrace.operators.retention import retain_by_time
 from millrace.plans.orders import approx_top_products
-from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog
 from millrace.sources.registry import SchemaRegistry, SchemaVersion
 from millrace.sources.tables import Tables
-from millrace.sources.topic_log import TopicLog
-from millrace.streaming.backlog import BacklogConsumer
 from millrace.streaming.consumers import OrderConsumer, ParkingUserConsumer, UserConsumer
 from millrace.streaming.dedup import ResendFilter
-from millrace.streaming.job import AppendJob, StreamJob
+from millrace.streaming.job import AppendJob
 from millrace.streaming.monitoring import ReadingSessions
 from millrace.streaming.order_files import OrderFileWriter
 from millrace.streaming.order_views import OrderNotices, OrderStore, OrderTimeouts
 from millrace.streaming.replay import Replay
 from millrace.streaming.users import UserTable
-from tests.support.builders import NOON, frame_of, messages
+from tests.support.builders import NOON, frame_of, messages, physical_plan
 from tests.support.codecs import USER_AVRO, frame
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_tables import OddShop, write_tables
@@ -38,6 +35,7 @@ from tests.support.shop_data import ShopData
 from tests.support.verify import verify_plan, verify_result
 
 ANY_ARRIVAL_ORDER = [
+    "avro_topic_tables",
     "offsets_committed",
     "order_notifications",
     "order_store_upsert",
@@ -61,21 +59,12 @@ ORDERED_ARRIVAL = [
     "stream_sold_out_alerts",
     "user_avro_consume",
 ]
-
-
-@pytest.fixture
-def crashes(monkeypatch):
-    """Makes every run look as if it had died after writing its last batch but before committing it."""
-    start = StreamJob.start
-
-    def start_after_crash(job, **trigger):
-        commits = Path(job.home.path.removeprefix("file:"), "checkpoint", "commits")
-        for newest in sorted(commits.glob("[0-9]*"), key=lambda path: int(path.name))[-1:]:
-            newest.unlink()
-            newest.with_name(f".{newest.name}.crc").unlink(missing_ok=True)
-        return start(job, **trigger)
-
-    monkeypatch.setattr(StreamJob, "start", start_after_crash)
+FROM_OFFSETS = ["group_rewind_consume", "log_space_reclaim", "topic_subscribe", "user_app_round_trip"]
+OTHER_INPUTS = {
+    **dict.fromkeys(["shop_order_flow", "stream_revenue_windows", "stream_sold_out_alerts"], "web_orders"),
+    **dict.fromkeys(["offsets_committed", "stream_consumer_sessions"], "group_reads"),
+    "user_app_round_trip": "user_inputs",
+}
 
 
 def registry_of(*schema_ids: int) -> SchemaRegistry:
@@ -106,13 +95,12 @@ def test_a_stateful_batch_can_be_recomputed_when_its_cache_is_lost(spark, tmp_pa
     verify_plan(spark, name, ShopData(write_tables(tmp_path, OddShop(seed=5).tables())))
 
 
-@pytest.mark.parametrize("name", ["stream_late_messages", "stream_order_timeouts", "stream_revenue_windows"])
-def test_a_small_trigger_limit_makes_many_batches_and_the_same_result(spark, sample_data, monkeypatch, name):
-    monkeypatch.setattr("millrace.streaming.replay.estimated_bytes", lambda rows: 11 * TRIGGER_BYTES.default)
-    release, released = Replay.release, []
-    monkeypatch.setattr(Replay, "release", lambda replay: released.append(replay) or release(replay))
-    verify_plan(spark, name, ShopData(str(sample_data / "sf0.001")))
-    assert len(released) > 10
+@pytest.mark.parametrize("name", [*ANY_ARRIVAL_ORDER, *ORDERED_ARRIVAL, *FROM_OFFSETS])
+def test_a_small_trigger_limit_changes_no_result(spark, tmp_path, session_settings, name):
+    data = ShopData(write_tables(tmp_path, OddShop(seed=6).tables()))
+    streamed = tmp_path / f"{OTHER_INPUTS.get(name, 'topic_log')}.parquet"
+    session_settings({TRIGGER_BYTES.setting: streamed.stat().st_size // 4})
+    verify_plan(spark, name, data)
 
 
 def test_a_replay_shows_one_installment_at_a_time(folder):
@@ -193,45 +181,16 @@ def test_a_message_from_behind_the_position_fails_the_job(folder):
         replay.feed(UserConsumer(replay.stream(), folder, "group", registry_of(1)))
 
 
-def test_a_subscription_keeps_offset_order_when_it_takes_one_file_at_a_time(folder, tiny_limits, session_settings):
-    session_settings({TRIGGER_BYTES.setting: 1})
-    log = TopicLog.create(folder, {"t": 1})
-    for _ in range(3):
-        log.publish(users(*[1] * 40).withColumnRenamed("msg_offset", "send_seq").drop("partition_no"))
-    consumer = UserConsumer(log.subscribe("t"), log.groups, "group", registry_of(1))
-    query = consumer.start(availableNow=True)
-    query.awaitTermination()
-    assert len(query.recentProgress) >= 10
-    assert_same_rows(consumer.read().select("msg_offset"), [(offset,) for offset in range(120)])
-
-
-def test_a_backlog_goes_on_after_a_crash_between_output_and_commit(folder, monkeypatch):
-    log, merge = messages([b"v"] * 9, start=5).orderBy(F.desc("msg_offset")), KeyedTable.merge
-
-    def merge_until_second_step(table, rows, step_no):
-        if step_no == 2:
-            raise OSError("lost the connection")
-        merge(table, rows, step_no)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the connection"):
-        patch.setattr(KeyedTable, "merge", merge_until_second_step)
-        BacklogConsumer(folder, "group", max_messages=2).catch_up(log)
-    restarted = BacklogConsumer(folder, "group", max_messages=5)
-    for grown in (log, log, log.union(messages([b"v"], start=14))):
-        restarted.catch_up(grown)
-    steps = restarted.read().groupBy("step_no", "committed").agg(F.min("msg_offset"), F.count("*"))
-    assert_same_rows(steps, [(1, 7, 5, 2), (2, 9, 7, 2), (3, 14, 9, 5), (4, 15, 14, 1)])
-
-
-def test_a_late_row_opens_only_the_hours_around_it(folder):
-    hourly = messages([b'{"order_id":"1"}'] * 31, "orders")
-    hour = F.when(F.col("msg_offset") == 30, 3).otherwise(F.col("msg_offset"))
-    replay = in_installments(hourly.withColumn("created_at", F.timestamp_seconds(3600 * hour)), 29)
+def test_a_late_row_opens_only_the_days_around_it(folder, session_settings):
+    daily = messages([b'{"order_id":"1"}'] * 11, "orders")
+    day = F.when(F.col("msg_offset") == 10, 3).otherwise(F.col("msg_offset"))
+    replay = in_installments(daily.withColumn("created_at", F.timestamp_seconds(86_400 * day)), 9)
     job = OrderTimeouts(replay.stream(), replay.stream().where("topic = 'events'"), folder, patience=HOUR)
-    assert replay.feed(job).count() == 31
-    second_batch = frame_of("order_id string, hour long", [("1", 29), ("1", 3)])
-    opened = {Path(path).parent.name for path in job.related(second_batch, batch_id=1).inputFiles()}
-    assert opened == {"hour=2", "hour=3", "hour=4", "hour=28"}
+    assert replay.feed(job).count() == 11
+    session_settings({"spark.sql.maxMetadataStringLength": 1000})
+    related = job.related(frame_of("order_id string, hour long", [("1", 24 * 9), ("1", 24 * 3)]), batch_id=1)
+    assert {Path(path).parent.name for path in related.inputFiles()} == {"day=2", "day=3", "day=8"}
+    assert "In(hour" in physical_plan(related) and rows_of(related.select("hour")) == [(24 * 3,)]
 
 
 def test_only_the_sessions_that_change_are_written(folder):
@@ -244,12 +203,30 @@ def test_only_the_sessions_that_change_are_written(folder):
     assert_same_rows(written, [(NOON, 3), (NOON + timedelta(minutes=50), None)])
 
 
-def test_payloads_never_enter_the_state(spark, folder):
+@pytest.mark.parametrize(("remember", "passed"), [(None, [0]), (timedelta(days=1), [0]), (timedelta(0), [0, 2])])
+def test_a_resend_is_dropped_until_its_id_has_expired(folder, session_settings, remember, passed):
+    session_settings({BUCKET_BYTES.setting: 500})
     sent = messages([b"payload"] * 4).withColumn("headers", headers_of({"message-id": "same"}))
     replay = in_installments(sent, 2)
-    assert replay.feed(ResendFilter(replay.stream(), folder)).collect() == sent.limit(1).collect()
-    state = spark.read.format("statestore").load((folder / "checkpoint").path)
-    assert rows_of(state.select("value.*")) == [(4,)]
+    stored = replay.feed(ResendFilter(replay.stream(), folder, remember)).orderBy("msg_offset")
+    assert stored.collect() == sent.where(F.col("msg_offset").isin(passed)).collect()
+
+
+def test_notices_keep_no_growing_state_and_a_repeat_days_later_sends_nothing(spark, folder, session_settings):
+    session_settings({BUCKET_BYTES.setting: 6000})
+    events = messages([b'{"order_id":"%d","status":"completed"}' % (n % 13) for n in range(14)])
+    replay = in_installments(events.withColumn("created_at", F.timestamp_seconds(86_400 * F.col("msg_offset"))), 1)
+    job, folders = OrderNotices(replay.stream(), frame_of("user_contacts", []), folder), []
+    query = job.start()
+    try:
+        while replay.release():
+            query.processAllAvailable()
+            folders.append(len(list(Path(folder.path, "notices").glob("*/batch=*"))))
+    finally:
+        query.stop()
+    assert max(folders) <= 8 and not (folder / "checkpoint" / "state").exists()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 14
+    assert_same_rows(job.outbox.read().select("order_id"), [(str(n),) for n in range(13)])
 
 
 def test_top_products_are_tracked_over_several_batches(spark, sample_data, tmp_path, session_settings):
