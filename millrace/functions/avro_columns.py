@@ -19,7 +19,8 @@ from millrace.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct_of
 
 VALUES = struct_of(field_path=STRING, long_value=LONG, double_value=DOUBLE, boolean_value=BOOLEAN, text_value=STRING)
 
-_ENCODED = "avro"
+# Where a column's type is not the one that was written, its ``full_name`` tells what it stands for.
+_ENCODED, _MAP, _UNION = "avro", "map", "union"
 _VALUE_COLUMNS = {
     "int": "long_value",
     "long": "long_value",
@@ -57,7 +58,10 @@ class ColumnLayout:
         self.writers[schema_id] = self._fitted(as_record, self.record, frozenset())
 
     def values(self) -> Column:
-        """For a row of these columns, an array of :data:`VALUES`: each primitive that is not null, and its path."""
+        """For a row of these columns, an array of :data:`VALUES`: each primitive that is not null, and its path.
+
+        A path joins field names and map keys with dots, and numbers array items from 1.
+        """
         per_field = [_values(F.col(field.name), field.type, F.lit(field.written_as)) for field in self.record.fields]
         return F.array_compact(F.concat(_no_values(), *per_field))
 
@@ -102,9 +106,10 @@ def _described(schema: AvroType, enclosing: frozenset) -> tuple[str, AvroType]:
     match schema.kind:
         case "array" | "map":
             shape, items = _described(schema.items, enclosing)
-            return f"{schema.kind}_of_{shape}", AvroType("array", items=record_of() if schema.kind == "map" else items)
+            entries = record_of() if schema.kind == _MAP else items
+            return f"{schema.kind}_of_{shape}", AvroType("array", full_name=schema.kind, items=entries)
         case "record" | "union":
-            return schema.kind, record_of()
+            return schema.kind, AvroType("record", full_name=schema.kind, fields_by_name={})
         case "enum" | "fixed":
             return schema.kind, AvroType("string" if schema.kind == "enum" else "bytes")
     return schema.kind, AvroType(schema.kind)
@@ -115,11 +120,13 @@ def _values(value: Column, column: AvroType, path: Column) -> Column:
     if column.full_name == _ENCODED:
         return _no_values()
     if column.kind == "record":
-        paths = [F.concat(path, F.lit(f".{field.written_as}")) for field in column.fields]
+        paths = [path if column.full_name == _UNION else _below(path, field.written_as) for field in column.fields]
         return F.concat(*[_values(value[f.name], f.type, at) for f, at in zip(column.fields, paths, strict=True)])
     if column.kind == "array":
 
         def of_item(item: Column, place: Column) -> Column:
+            if column.full_name == _MAP:
+                return _values(item["value"], column.items.fields[1].type, _below(path, item["key"]))
             return _values(item, column.items, F.concat(path, F.lit("["), (place + 1).cast("string"), F.lit("]")))
 
         return F.coalesce(F.flatten(F.transform(value, of_item)), _no_values())
@@ -128,5 +135,9 @@ def _values(value: Column, column: AvroType, path: Column) -> Column:
     return F.array(F.when(value.isNotNull(), entry))
 
 
+def _below(path: Column, name: Column | str) -> Column:
+    return F.concat(path, F.lit("."), F.lit(name))
+
+
 def _no_values() -> Column:
     return F.array().cast(f"array<{VALUES.simpleString()}>")

@@ -59,4 +59,4 @@ def test_every_avro_type_is_kept(folder):
     assert fields_of(job.table("chain")) == [{"ratio": 0.5, "nothing": None, "blanks": b"\4\0", "next": end}]
     assert fields_of(job.table("bare")) == [{"value": "x"}]
     assert job.table("bad").count() == 0 and rows_of(job.quarantine("bad").select("fault")) == [("short_frame",)]
-    assert (listed["scores[1].value[1]"], listed["token"], listed["note.long"]) == ("1", "FF6263", "5")
+    assert (listed["scores.a[1]"], listed["token"], listed["note"]) == ("1", "FF6263", "5")
