@@ -33,12 +33,12 @@ def test_held_out_documents_are_classified(model):
 
 
 def plain_ngrams(text: str) -> set[tuple]:
-    """Up to two words and up to three shapes, spelled out instead of hashed."""
+    """Up to two words and up to three shapes, spelled out instead of hashed. None stands for the text's start."""
     words = text.split()
     kinds = [re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]|[^\0-\x7f]", "a", word))) for word in words]
     shapes = [(kind[0], kind[-1], a == b) for kind, (a, b) in zip(kinds, pairwise([None, *words]), strict=True)]
-    runs = [(items, length) for items, longest in ((words, 2), (shapes, 3)) for length in range(1, longest + 1)]
-    return {tuple(items[max(stop - length, 0) : stop]) for items, length in runs for stop in range(1, len(words) + 1)}
+    runs = [([None, *items], n) for items, longest in ((words, 2), (shapes, 3)) for n in range(1, longest + 1)]
+    return {tuple(items[max(stop - n, 0) : stop]) for items, n in runs for stop in range(2, len(words) + 2)}
 
 
 def test_decision_values_match_a_dense_solver_on_spelled_out_ngrams(spark, monkeypatch):
