@@ -60,6 +60,7 @@ ORDERED_ARRIVAL = [
     "user_avro_consume",
 ]
 FROM_OFFSETS = ["group_rewind_consume", "log_space_reclaim", "topic_subscribe", "user_app_round_trip"]
+SENSITIVE_TO_BATCH_ENDS = ["stream_late_messages", "stream_order_timeouts", "stream_revenue_windows"]
 OTHER_INPUTS = {
     **dict.fromkeys(["shop_order_flow", "stream_revenue_windows", "stream_sold_out_alerts"], "web_orders"),
     **dict.fromkeys(["offsets_committed", "stream_consumer_sessions"], "group_reads"),
@@ -95,7 +96,13 @@ def test_a_stateful_batch_can_be_recomputed_when_its_cache_is_lost(spark, tmp_pa
     verify_plan(spark, name, ShopData(write_tables(tmp_path, OddShop(seed=5).tables())))
 
 
-@pytest.mark.parametrize("name", [*ANY_ARRIVAL_ORDER, *ORDERED_ARRIVAL, *FROM_OFFSETS])
+@pytest.mark.parametrize(
+    "name",
+    [
+        name if name in SENSITIVE_TO_BATCH_ENDS else pytest.param(name, marks=pytest.mark.slow)
+        for name in [*ANY_ARRIVAL_ORDER, *ORDERED_ARRIVAL, *FROM_OFFSETS]
+    ],
+)
 def test_a_small_trigger_limit_changes_no_result(spark, tmp_path, session_settings, name):
     data = ShopData(write_tables(tmp_path, OddShop(seed=6).tables()))
     streamed = tmp_path / f"{OTHER_INPUTS.get(name, 'topic_log')}.parquet"
