@@ -202,7 +202,7 @@ class TopicLog:
         return leftovers
 
     def _deliveries(self, batch_id: int, index: LogIndex) -> DataFrame:
-        """What a producer's batch stored. Each index names the latest such batch, which leads back to the one before."""
+        """What a producer's batch stored. Each index names the latest such batch, so they form a chain."""
         since = index.since
         while index.note.get("batch_id", batch_id) > batch_id and index.note["written_as"] > since:
             index = saved_index(self._writes, index.note["written_as"] - 1)
