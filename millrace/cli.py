@@ -20,7 +20,7 @@ from millrace.sources.order_files import read_lines
 from millrace.sources.registry import register_schema, subject_of
 from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder
-from millrace.sources.topic_log import TopicLog
+from millrace.sources.topic_log import Reclaimed, TopicLog
 from millrace.streaming.backlog import BacklogConsumer
 from millrace.streaming.consumers import OrderConsumer
 from millrace.streaming.job import StreamJob
@@ -86,7 +86,15 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _clean_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean a log by the policies in a topic_configs table, and list the paths that it no longer needs."""
     configs = spark.read.schema(TABLES["topic_configs"]).parquet(args.configs)
-    reclaimed = TopicLog(Folder(spark, args.log)).clean_up(configs, args.now or datetime.now(UTC))
+    return _leftovers(spark, TopicLog(Folder(spark, args.log)).clean_up(configs, args.now or datetime.now(UTC)))
+
+
+def _merge_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files that frequent appends have left in a log, and list the paths that it no longer needs."""
+    return _leftovers(spark, TopicLog(Folder(spark, args.log)).merge_small_files())
+
+
+def _leftovers(spark: SparkSession, reclaimed: Reclaimed) -> DataFrame:
     return literal_table(spark, [(path,) for path in reclaimed.leftovers], struct_of(leftover=STRING))
 
 
@@ -155,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("--topics", nargs="+", help="read only these topics")
     catch_up.add_argument("--rewind-to", type=_moment, help="first reset the group to this time, once")
     add("clean-up", _clean_up, "log", "configs").add_argument("--now", type=_moment, help="the present moment")
+    add("merge-files", _merge_files, "log")
     add("read-order-files", _read_order_files, "folder")
     add("follow-order-files", _follow_order_files, "folder", "home")
     users = add("users", _users, "settings")

@@ -97,6 +97,15 @@ def cuts_at_file_ends(spans: Iterable[Span]) -> list[Cut]:
     return _side_by_side([Cut(span.partition, span.end_offset, span.messages, span.size) for span in spans])
 
 
+def cuts_past_removed(spans: Iterable[Span], ends: Offsets) -> list[Cut]:
+    """Empty cuts at the ``ends`` of the partitions whose last messages are gone.
+
+    Without them a reader would stay behind such an end, and look for its messages in every later index at every batch.
+    """
+    stored = {(span.partition, span.end_offset) for span in spans}
+    return [Cut(*end, messages=0, size=0) for end in sorted(ends.items() - stored)]
+
+
 def counted_cuts(stored: DataFrame, every: int, message_bytes: float, most: int) -> list[Cut]:
     """For rows in any order: the first ``most`` cuts that lie about ``every`` messages apart, and under twice that.
 

@@ -6,7 +6,8 @@ Spark's file source remembers files and takes them by age. This one remembers of
 * A reader can start at any offset, and opens no file that lies wholly before it.
 * Files may be rewritten or removed between batches. A reader goes on at the next message that is left.
 
-Tasks read the files as Arrow batches, and only the columns and row groups that they need.
+Tasks read the files as Arrow batches, and only the columns that they need. They seek within a file by the least and
+greatest position that Parquet records for each row group.
 """
 
 import math
@@ -26,14 +27,16 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.offsets import Offsets, topic_and_number
 from millrace.limits import TRIGGER_BYTES
-from millrace.schemas import LONG, LOW_WATERMARK, POSITION, STORED_MESSAGE, struct_of
+from millrace.schemas import LONG, LOW_WATERMARK, PARTITION, POSITION, STORED_MESSAGE, struct_of
 from millrace.sources.batch_table import BATCH, BatchFolder
 from millrace.sources.log_index import INDEX_FILE, LogIndex
 from millrace.sources.python_sources import locate, open_stream, settings_of
 
 _COLUMNS = struct_of(STORED_MESSAGE, **{LOW_WATERMARK: LONG})
+_POSITIONS = to_arrow_schema(StructType([_COLUMNS[name] for name in POSITION]))
 _BYTES_PER_TASK = 128 << 20
 _ROWS_PER_ARROW_BATCH = 4096
+_POSITIONS_PER_ARROW_BATCH = 1 << 18
 
 
 def offset_stream(
@@ -144,16 +147,23 @@ class _LogReader(DataSourceStreamReader):
 
     def read(self, piece: _Piece) -> Iterator[pa.RecordBatch]:
         schema, (file_system, path) = to_arrow_schema(self.schema), locate(piece.uri)
+        # A table with a folder per topic or partition leaves that column out of its files, which each have one value.
+        constants = dict(zip(PARTITION, topic_and_number(min(piece.ranges)), strict=True))
+        constants[LOW_WATERMARK] = piece.low_watermark
         with pq.ParquetFile(path, filesystem=file_system, coerce_int96_timestamp_unit="us") as file:
             stored = [name for name in schema.names if name in file.schema_arrow.names]
             for group in range(piece.first, file.num_row_groups, piece.step):
-                wanted = _within(file.read_row_group(group, POSITION, use_threads=False), piece.ranges)
+                if not _may_hold(file.metadata.row_group(group), piece.ranges):
+                    continue
+                places = file.iter_batches(_POSITIONS_PER_ARROW_BATCH, [group], POSITION, use_threads=False)
+                marks = [_within(_completed(some, _POSITIONS, constants), piece.ranges) for some in places]
+                wanted = np.concatenate(marks)
                 batches = file.iter_batches(_ROWS_PER_ARROW_BATCH, [group], stored, use_threads=False)
                 while wanted.any():
                     batch = next(batches)
                     messages, wanted = batch.filter(wanted[: len(batch)]), wanted[len(batch) :]
                     if len(messages):
-                        yield _completed(messages, schema, {LOW_WATERMARK: piece.low_watermark})
+                        yield _completed(messages, schema, constants)
 
     def _is_unread(self, partition: str, end_offset: int, positions: Offsets) -> bool:
         is_subscribed = not self.topics or topic_and_number(partition)[0] in self.topics
@@ -180,9 +190,23 @@ class _LogReader(DataSourceStreamReader):
         return self._last_loaded
 
 
-def _within(positions: pa.Table, ranges: dict[str, tuple[int, int]]) -> np.ndarray:
+def _may_hold(group: pq.RowGroupMetaData, ranges: dict[str, tuple[int, int]]) -> bool:
+    """Whether a row group's statistics leave room for one of the ranges. A column without any rules out nothing."""
+    recorded = {column.path_in_schema: column.statistics for column in map(group.column, range(group.num_columns))}
+
+    def overlaps(name: str, least: int | bytes, greatest: int | bytes) -> bool:
+        known = recorded.get(name)
+        return known is None or not known.has_min_max or (known.min_raw <= greatest and least <= known.max_raw)
+
+    def has_room(topic: str, number: int, start: int, stop: int) -> bool:
+        return all(map(overlaps, POSITION, (topic.encode(), number, start), (topic.encode(), number, stop - 1)))
+
+    return group.num_rows > 0 and any(has_room(*topic_and_number(name), *offsets) for name, offsets in ranges.items())
+
+
+def _within(positions: pa.RecordBatch, ranges: dict[str, tuple[int, int]]) -> np.ndarray:
     """Whether each row lies in the range of its partition. Ranges are looked up once per partition, not per row."""
-    topics = positions["topic"].combine_chunks().dictionary_encode()
+    topics = positions["topic"].dictionary_encode()
     names, offsets = topics.dictionary.to_pylist(), positions["msg_offset"].to_numpy()
     codes = topics.indices.to_numpy().astype(np.int64) << 32 | positions["partition_no"].to_numpy()
     present, of_row = np.unique(codes, return_inverse=True)

@@ -33,8 +33,10 @@ _MOST_CUTS = 200_000
 class LogTable:
     """The ``topics`` of a stored table, or all of them. No message is copied; indexes are kept in ``home``.
 
-    A batch opens the files that hold some of its offsets. In a table that was written as the messages came, those are
-    few. If every file holds offsets from all over the log, every batch scans the table.
+    A batch reads the row groups that hold some of its offsets. In a table that was written as the messages came, those
+    are few. If every one holds offsets from all over the log, every batch scans the table.
+
+    The table may be divided into folders by topic, by partition, or by columns that are no part of a message.
     """
 
     def __init__(self, table: Folder, home: Folder, topics: Sequence[str] | None = None):

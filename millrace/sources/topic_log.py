@@ -1,6 +1,6 @@
 """A partitioned message log kept in Parquet files, for producers to publish to and streams to follow."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from millrace.sources.log_index import (
     LogIndex,
     Span,
     cuts_at_file_ends,
+    cuts_past_removed,
     messages_per_file,
     newest_index,
     saved_index,
@@ -32,6 +33,7 @@ from millrace.sources.storage import Folder, materialize, scratch_scope
 from millrace.sources.tables import of_topics
 
 _TOPICS = struct_of(topic=STRING, partition_count=INT)
+_SMALL_FILE_BYTES = 8 << 20
 
 
 class Reclaimed(NamedTuple):
@@ -146,16 +148,39 @@ class TopicLog:
         Files are deleted only if this run wrote them, be it for this cleanup or one that failed. Those that an earlier
         run wrote are reported as ``leftovers`` by every cleanup, until whoever looks after the storage removes them.
         """
+        return self._reorganize(lambda spans, newest: self._thin_out(spans, survivors, newest))
+
+    def merge_small_files(self, below_bytes: int = _SMALL_FILE_BYTES) -> Reclaimed:
+        """Sorts the messages of all small files into few large ones, as a log with frequent appends needs now and then.
+
+        Every message keeps its position, so readers go on where they are. Files are replaced as by :meth:`keep_only`.
+        """
+
+        def merge(spans: list[Span], newest: LogIndex) -> LogIndex:
+            sizes = Counter()
+            for span in spans:
+                sizes[span.file] += span.size
+            small = {file for file, size in sizes.items() if size < below_bytes}
+            # The files of one write are sorted already, and would come out of a merge as they went in.
+            if len({file.partition("/")[0] for file in small}) < 2:
+                return newest
+            merged = _in_position_order(self._scan(sorted(small)))
+            return self._write(merged, newest, untouched=[span for span in spans if span.file not in small])
+
+        return self._reorganize(merge)
+
+    def _reorganize(self, rewrite: Callable[[list[Span], LogIndex], LogIndex]) -> Reclaimed:
+        """``rewrite`` gets all spans and the newest index, and returns the index that is the newest after it."""
         newest, bytes_before = self._newest(), self._writes.folder.size()
         indexes = (saved_index(self._writes, number) for number in range(newest.since, newest.number + 1))
         spans = [span for index in indexes for span in index.spans]
         if spans:
             with scratch_scope():
-                newest = self._rewrite(spans, survivors, newest)
+                newest = rewrite(spans, newest)
         leftovers = self._remove_superseded(newest)
         return Reclaimed(bytes_before, self._writes.folder.size(), leftovers)
 
-    def _rewrite(self, spans: list[Span], survivors: Callable[[DataFrame], DataFrame], newest: LogIndex) -> LogIndex:
+    def _thin_out(self, spans: list[Span], survivors: Callable[[DataFrame], DataFrame], newest: LogIndex) -> LogIndex:
         before, file = messages_per_file(spans), F.substring_index("_metadata.file_path", "/", -2)
         kept = materialize(survivors(self._scan(before).withColumn("file", file)).select("file", *POSITION))
         after = dict(kept.groupBy("file").count().collect())
@@ -182,7 +207,8 @@ class TopicLog:
             ends[span.partition] = max(span.end_offset, ends.get(span.partition, 0))
         since = newest.since if untouched is None else number
         note = newest.note if batch_id is None else {"batch_id": batch_id, "written_as": number}
-        index = LogIndex(number, since, ends, spans, cuts_at_file_ends(spans), note)
+        cuts = cuts_at_file_ends(spans) + (cuts_past_removed(spans, ends) if since == number else [])
+        index = LogIndex(number, since, ends, spans, cuts, note)
         staged.write_text(INDEX_FILE, index.to_json())
         staged.publish_as(self._writes.batch_folder(number))
         return index

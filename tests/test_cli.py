@@ -43,6 +43,7 @@ def test_files_are_relayed_to_a_log_that_is_then_cleaned(spark, tmp_path, capsys
     assert main(["create-topic", log, "lines", "1"]) == 0
     assert main(["relay-order-files", files, log, "lines", f"{tmp_path}/relay"]) == 0
     assert "byte-offset" in capsys.readouterr().out
+    assert main(["merge-files", log]) == 0 and TopicLog(Folder(spark, log)).read().count() == 1
     assert main(["clean-up", log, configs, "--now", "2999-01-01"]) == 0
     assert TopicLog(Folder(spark, log)).read().count() == 0
 

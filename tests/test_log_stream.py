@@ -1,9 +1,11 @@
 """Reading a log from offsets: subscriptions, consumer groups on stored tables, and cleanup under running readers."""
 
+import json
 import os
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -73,6 +75,28 @@ class TestSubscriptions:
         reader.catch_up()
         assert reader.batches == [[(7,), (8,), (9,)]]
 
+    def test_a_reader_seeks_to_its_row_group_within_a_file(self, folder):
+        file = Path((folder / "table").create().path, "messages.parquet")
+        pq.write_table(hourly(30).toArrow(), file, row_group_size=10, use_dictionary=False)
+        unread = LogTable(folder / "table", folder / "index").subscribe({"t:0": 20}, ["msg_offset"])
+        # The damage is made up for the test: a reader that touched the first two row groups would fail.
+        last_group = pq.read_metadata(file).row_group(2).column(0).data_page_offset
+        file.write_bytes(bytes(last_group) + file.read_bytes()[last_group:])
+        reader = BatchRecorder(unread, folder / "reader")
+        reader.catch_up()
+        assert reader.in_batch_order() == [(offset,) for offset in range(20, 30)]
+
+    @pytest.mark.parametrize("folders", [("topic", "day"), ("day", "partition_no", "topic")])
+    def test_a_table_may_keep_positions_in_the_names_of_its_folders(self, folder, folders):
+        rows = hourly(30, topic="a:b c").union(hourly(3, topic="007"))
+        rows = rows.withColumn("partition_no", (F.col("msg_offset") % 2).cast("int"))
+        rows.withColumn("day", F.to_date("created_at")).write.partitionBy(*folders).parquet((folder / "table").path)
+        unread = LogTable(folder / "table", folder / "index").subscribe({"a:b c:1": 9})
+        reader = BatchRecorder(unread, folder / "reader")
+        reader.catch_up()
+        expected = rows.where("topic = '007' OR partition_no = 0 OR msg_offset >= 9")
+        assert_same_rows(expected, reader.in_batch_order())
+
     def test_a_table_in_any_row_order_streams_in_offset_order(self, folder, session_settings):
         rows = hourly(50).withColumn("msg_offset", F.col("msg_offset") ** 9).to(hourly(0).schema)
         table = scrambled_table(folder / "a table", rows.union(hourly(5, topic="other")))
@@ -207,3 +231,33 @@ class TestCleanup:
         leftovers = log.clean_up(keeping_hours(5), now=hour(11)).leftovers
         assert [Path(path).name for path in leftovers] == ["batch=0", "batch=1"]
         assert before < parquet_files(log.folder) and log.read().count() == 6
+
+    def test_a_reader_does_not_stay_behind_an_end_whose_messages_are_gone(self, log):
+        ends = {f"{row.topic}:{row.partition_no}": row.end_offset for row in log.end_offsets().collect()}
+        log.keep_only(lambda stored: stored.where("msg_offset < 0"))
+        reader = BatchRecorder(log.subscribe("t", columns=["msg_offset"]), log.groups / "late")
+        reader.catch_up()
+        saved = Path(reader.home.path, "checkpoint", "offsets", "0").read_text().splitlines()[-1]
+        assert reader.batches == [] and json.loads(saved) == ends
+
+
+def test_merging_small_files_moves_no_message_and_no_reader(folder, session_settings):
+    log = TopicLog.create(folder / "log", {"t": 1})
+    session_settings({TRIGGER_BYTES.setting: 1})
+    reader = BatchRecorder(log.subscribe("t", columns=["msg_offset"]), folder / "reader")
+    log.publish(sends(2))
+    reader.catch_up()
+    for count in (2, 3000, 2):
+        log.publish(sends(count))
+    before, large = rows_of(log.read()), max(parquet_files(log.folder), key=lambda file: file.stat().st_size)
+
+    assert log.merge_small_files(below_bytes=10_000).leftovers == []
+    files = parquet_files(log.folder)
+    assert len(files) == 2 and large in files
+    assert_same_rows(log.read(), before)
+    log.merge_small_files(below_bytes=10_000)
+    assert parquet_files(log.folder) == files
+
+    log.publish(sends(1))
+    reader.catch_up()
+    assert reader.in_batch_order() == [(offset,) for offset in range(3007)]
