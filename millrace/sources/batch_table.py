@@ -54,6 +54,15 @@ class BatchFolder:
         staged.publish_as(self.batch_folder(batch_id))
         return batch_id
 
+    def forget(self, batch_ids: Iterable[int]) -> None:
+        """Frees batches that will not be read again, as far as this run wrote them."""
+        for batch_id in batch_ids:
+            self.batch_folder(batch_id).remove_if_own()
+
+    def keep_newest(self, count: int) -> None:
+        """Forgets all others, for batches that each replace the one before. A job that may repeat a batch keeps two."""
+        self.forget(self.batch_ids()[:-count])
+
 
 class Journal(BatchFolder):
     """One small JSON object per batch, such as how far a job has come. Writing it takes no Spark job."""
@@ -111,6 +120,11 @@ class BatchTable(BatchFolder):
             folders += [batch / name for name in sorted(wanted & self._listed[batch_id])]
         return self._scan(folders)
 
+    def forget(self, batch_ids: Iterable[int]) -> None:
+        for batch_id in batch_ids:
+            self._listed.pop(batch_id, None)
+            super().forget([batch_id])
+
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest batch alone, for tables in which each batch replaces the one before."""
         return self.read(self.batch_ids(before)[-1:])

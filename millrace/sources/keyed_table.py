@@ -39,6 +39,9 @@ class KeyedTable:
     so a table of n batches has about log n snapshots and writes a row about as often. Rows for which ``expired``
     holds are then left out. A table that is ``looked_up`` with :meth:`read_for` also takes a snapshot as soon as
     its changes outgrow one bucket.
+
+    What a snapshot supersedes is freed when the next one is taken. Until then a batch can be repeated, and a reader
+    that began before the snapshot can finish.
     """
 
     def __init__(
@@ -68,9 +71,10 @@ class KeyedTable:
         later = self._changes_after(snapshots, batch_id + 1)
         if len(later) >= self._snapshot_every or (self._looked_up and self._size_of(later) > self._bucket_bytes()):
             self._take_snapshot(snapshots, later)
+            self.forget_history(before=batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before batch ``before``."""
+        """The table as it is now, or as it was ``before`` a batch whose history has not been freed yet."""
         snapshots = self._chain(before)
         return self._combined(snapshots, self._changes_after(snapshots, before))
 
@@ -87,12 +91,9 @@ class KeyedTable:
     def forget_history(self, before: int) -> None:
         """Frees what only reads from before an earlier batch would need, as far as this run wrote it."""
         needed = {snapshot.batch_id for snapshot in self._chain(before)}
-        if not needed:
-            return
-        for batch_id in self.changes.batch_ids(max(needed) + 1):
-            self.changes.batch_folder(batch_id).remove_if_own()
-        for batch_id in set(self._snapshots.batch_ids(max(needed))) - needed:
-            self._snapshots.batch_folder(batch_id).remove_if_own()
+        if needed:
+            self.changes.forget(self.changes.batch_ids(max(needed) + 1))
+            self._snapshots.forget(set(self._snapshots.batch_ids(max(needed))) - needed)
 
     def _chain(self, before: int | None = None) -> list[_Snapshot]:
         """The snapshots that make up the table, oldest first. The newest names them all."""

@@ -62,6 +62,7 @@ class AvroTopicTables(BatchwiseJob):
         grown = {topic: list(dict.fromkeys(before.get(topic, []) + sorted(ids))) for topic, ids in named.items()}
         # A repeated batch keeps to the schemas of its first attempt, even if the registry has grown since.
         self._schema_ids.write(before | grown, batch_id)
+        self._schema_ids.keep_newest(2)
 
         for topic in named:
             layout = self._layout(topic)

@@ -35,7 +35,7 @@ from millrace.schemas import (
 from millrace.sources.batch_table import BatchFolder, BatchTable
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.registry import SchemaRegistry
-from millrace.sources.storage import Folder
+from millrace.sources.storage import Folder, materialize
 from millrace.sources.tables import of_topics
 from millrace.streaming.job import AppendJob, BatchwiseJob, cached
 
@@ -115,8 +115,8 @@ class UserConsumer(BatchwiseJob):
         return self._positions.read().withColumn("halted_at", F.when(is_halted, F.col("halted_at"))).drop("started_at")
 
     def with_committed(self, rows: DataFrame) -> DataFrame:
-        """Adds the ``committed`` position of each row's partition, null if it is unset."""
-        return lookup(rows, self.positions().drop("halted_at"), PARTITION, "left")
+        """Adds each partition's ``committed`` position as it is now, null if unset. The result outlasts later runs."""
+        return lookup(rows, materialize(self.positions().drop("halted_at")), PARTITION, "left")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         step, offset = batch_id * _STEPS_PER_BATCH, F.col("msg_offset")

@@ -130,6 +130,8 @@ class SnapshotJob(BatchwiseJob):
     """Stores the whole of a small streaming aggregate after every batch."""
 
     output_mode = "complete"
+    # A reader has this many batches to finish with the snapshot that it began on.
+    snapshots_kept = 20
 
     def __init__(self, aggregate: DataFrame, home: Folder):
         super().__init__(aggregate, home)
@@ -140,6 +142,7 @@ class SnapshotJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._snapshots.write(batch, batch_id)
+        self._snapshots.keep_newest(self.snapshots_kept)
 
 
 def catch_up_together(*jobs: StreamJob) -> None:

@@ -44,10 +44,10 @@ class SequenceMerge:
         if highest > passed:
             self._held.write(batch.where(seq > passed), batch_id)
         self._progress.write({"passed": passed, "holding": [held for held in holding if held[1] > passed]}, batch_id)
+        self._progress.keep_newest(2)
 
         waiting = [held_id for held_id, _ in before["holding"]]
-        for released_id in set(self._held.batch_ids(before=batch_id)).difference(waiting):
-            self._held.batch_folder(released_id).remove_if_own()
+        self._held.forget(set(self._held.batch_ids(before=batch_id)).difference(waiting))
         if waiting:
             batch = batch.unionByName(self._held.read(waiting).where(seq > before["passed"]))
         return batch.where(seq <= passed)

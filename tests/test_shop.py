@@ -50,6 +50,7 @@ def test_rows_are_held_until_the_watermark_has_passed_them(folder):
         released(4, [5, 6], watermark=None)
     assert released(4, [6], watermark=None) == [6, 8, 9]
     assert released(5, [10], watermark=None) == [10] and not list(Path(folder.path).rglob("*.parquet"))
+    assert len(list(Path(folder.path).glob("*/batch=*"))) == 2
 
 
 def test_an_order_that_arrives_after_later_ones_fails_the_job(folder):

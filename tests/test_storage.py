@@ -16,6 +16,7 @@ from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog, read_lines
 from millrace.sources.storage import Folder, frees_its_scratch, materialize, scratch_scope, work_folder
 from millrace.sources.topic_log import TopicLog
+from millrace.streaming.job import SnapshotJob
 from millrace.streaming.order_files import LineRelay, OrderFileFollower
 from tests.support.builders import BatchRecorder, frame_of, messages, web_orders
 from tests.support.compare import assert_same_rows, rows_of
@@ -107,6 +108,25 @@ def test_small_changes_do_not_rewrite_a_large_table_and_are_found_in_coarser_buc
     assert sum("batch=0" in path for path in table.read_for(few).inputFiles()) <= 2
 
 
+def test_a_keyed_table_frees_its_history_but_lets_a_reader_and_a_repeated_batch_finish(folder):
+    table = KeyedTable(folder, COUNTS, ["key"], {"n": F.sum}, snapshot_every=2)
+    for batch_id in range(6):
+        begun = table.read()
+        table.merge(frame_of(COUNTS, [("key", 1)]), batch_id)
+    table.merge(frame_of(COUNTS, [("key", 1)]), 5)
+    kept = {path.relative_to(folder.path).as_posix() for path in Path(folder.path).glob("*/batch=*")}
+    assert kept == {"snapshots/batch=3", "snapshots/batch=5", "changes/batch=4", "changes/batch=5"}
+    assert rows_of(begun) == rows_of(table.read(before=5)) == [("key", 5)] and rows_of(table.read()) == [("key", 6)]
+
+
+def test_a_job_keeps_only_its_newest_snapshots(folder):
+    job = SnapshotJob(frame_of(COUNTS, []), folder)
+    job.snapshots_kept = 2
+    for batch_id in [0, 1, 2, 3, 3]:
+        job.process(frame_of(COUNTS, [("key", batch_id)]), batch_id)
+    assert rows_of(job.read()) == [("key", 3)] and len(list(Path(folder.path).glob("*/batch=*"))) == 2
+
+
 def test_only_folders_of_this_run_are_ever_removed(spark, folder):
     assert not (folder / "given").create().remove_if_own() and (folder / "given").exists()
 
