@@ -14,7 +14,8 @@ The index is divided among tasks by term. No task emits a pair of postings, only
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ _GROUP = ("lang", "source")
 _PAIR_VALUES = "lang string, source string, item string, value long"
 _HELD_BYTES = 48 << 20
 _CELLS_PER_SCATTER = 1 << 20
+_CELLS_PER_BATCH = 1 << 16
+
+_Part = TypeVar("_Part")
 
 
 @frees_its_scratch
@@ -89,11 +93,7 @@ def _kept_counts(texts: DataFrame, min_documents: int) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_document = (table for batch in batches for table in _terms_per_document(batch))
-        for first in per_document:
-            held, size = [first], first.nbytes
-            while size < _HELD_BYTES and (table := next(per_document, None)) is not None:
-                held.append(table)
-                size += table.nbytes
+        for held in _in_lots(per_document, lambda table: table.nbytes, _HELD_BYTES):
             yield from _by_term(pa.concat_tables(held)).to_batches(max_chunksize=1 << 16)
 
     fields = "lang string, term string, documents long, count long, sources array<string>, counts array<long>"
@@ -174,16 +174,30 @@ def _against_baselines(postings: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _accumulated(shard: pa.Table) -> pa.Table:
-    """Part 3, over the terms of one shard. It is symmetric, so a group visits only the postings after its own."""
+def _accumulated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Part 3, over the terms of one shard. Finished rows are handed on, so no task holds the square of the sources."""
+    shard = pa.Table.from_batches(batches)
     sources, terms = (shard[name].combine_chunks().dictionary_encode() for name in ("source", "term"))
     term_major = np.lexsort((sources.indices.to_numpy(), terms.indices.to_numpy()))
     columns = (sources.indices, terms.indices, shard["share"], shard["baseline"])
-    group_of, term_of, shares, baselines = (column.to_numpy()[term_major] for column in columns)
+    rows = _product_rows(*(column.to_numpy()[term_major] for column in columns))
+    for held in _in_lots(rows, lambda row: row.shape[1], _CELLS_PER_BATCH):
+        owners, peers, values = np.hstack(held)
+        names = [pa.repeat(shard["lang"][0], len(values)), *map(sources.dictionary.take, (owners, peers))]
+        yield pa.record_batch([*names, values], [*_GROUP, "item", "value"])
+
+
+def _product_rows(
+    group_of: np.ndarray, term_of: np.ndarray, shares: np.ndarray, baselines: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Per group, a matrix with the group, the peer and the value of each cell that is not 0, from term-major postings.
+
+    The product is symmetric, so a group visits only the postings after its own.
+    """
     followers = np.searchsorted(term_of, term_of, "right") - np.arange(len(term_of)) - 1
     rows = Ragged(np.argsort(group_of, kind="stable"), offsets_of(np.bincount(group_of)))
 
-    accumulator, peers, values = np.zeros(len(rows), np.int64), [], []
+    accumulator = np.zeros(len(rows), np.int64)
     for group in range(len(rows)):
         postings = rows.slice(group, group + 1).values
         visits = np.cumsum(followers[postings])
@@ -191,14 +205,19 @@ def _accumulated(shard: pa.Table) -> pa.Table:
             mine, theirs = np.repeat(own, followers[own]), ranges(own + 1, followers[own])
             correction = _both_present(shares[mine], baselines[own[0]], shares[theirs], baselines[theirs])
             np.add.at(accumulator, group_of[theirs], correction)
-        peers.append(np.flatnonzero(accumulator))
-        values.append(accumulator[peers[-1]])
-        accumulator[peers[-1]] = 0
-
-    owners = np.repeat(np.arange(len(rows)), list(map(len, peers)))
-    names = [sources.dictionary.take(numbers) for numbers in (owners, np.concatenate(peers))]
-    cells = [pa.repeat(shard["lang"][0], len(owners)), *names, np.concatenate(values)]
-    return pa.table(cells, [*_GROUP, "item", "value"])
+        peers = np.flatnonzero(accumulator)
+        yield np.stack([np.full(len(peers), group), peers, accumulator[peers]])
+        accumulator[peers] = 0
+
+
+def _in_lots(parts: Iterator[_Part], size_of: Callable[[_Part], int], size: int) -> Iterator[list[_Part]]:
+    """Consecutive parts, in lists that end as soon as they reach ``size``."""
+    for first in parts:
+        held, reached = [first], size_of(first)
+        while reached < size and (part := next(parts, None)) is not None:
+            held.append(part)
+            reached += size_of(part)
+        yield held
 
 
 def _both_present(p: np.ndarray, p_baseline: int, q: np.ndarray, q_baselines: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,7 @@ def plain_divergence(rows: list[tuple], min_documents: int):
 
 def test_many_uneven_sources_equal_comparing_every_two(spark, monkeypatch):
     monkeypatch.setattr(divergence, "_CELLS_PER_SCATTER", 50)
+    monkeypatch.setattr(divergence, "_CELLS_PER_BATCH", 30)
     monkeypatch.setattr(divergence, "_HELD_BYTES", 1)
     chance = random.Random(0)
     sources = [chance.choice(["hot", f"s{n % 40}", f"s{n % 3}"]) for n in range(500)]
@@ -67,6 +69,12 @@ def test_odd_rows_ties_and_groups_without_terms(spark, tiny_limits):
     assert_same_rows(audit, plain_divergence(rows, min_documents=2))
 
 
+def test_a_task_holds_few_of_the_cells_of_a_term_that_many_sources_share():
+    postings = [{"lang": "x", "source": f"s{n}", "term": "t", "share": 1000, "baseline": 1} for n in range(1500)]
+    sizes = [len(cells) for cells in divergence._accumulated(iter([pa.RecordBatch.from_pylist(postings)]))]
+    assert sum(sizes) == 1500 * 1499 // 2 and max(sizes) < divergence._CELLS_PER_BATCH + 1500
+
+
 def test_shares_are_exact_for_counts_of_a_very_large_corpus(spark):
     count, mass = 10**13 + 1, 3 * 10**13 + 7
     shares = frame_of("count long, mass long", [(count, mass)]).select(divergence._share(F.col("count"), "mass", 2))
