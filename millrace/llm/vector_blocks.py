@@ -7,15 +7,20 @@ form a *shelf*, which is one Parquet file.
 A search puts its queries into *panels*. First each panel meets the zone maps alone, and names the blocks whose bounds
 reach into one of its windows. Then only those blocks are read and brought to it, a shelf per task. No task holds more
 than a panel and a shelf. Apart from the curve's sample, only the numbers of panels and shelves are collected.
+
+Many shelves are searched in *waves*, each spread along the curve and three times as large as all before it. A full
+window starts the next wave with its worst hit as its floor. So the hits that tasks send on grow with the logarithm of
+the number of shelves, ties aside, and the narrower windows rule out more blocks.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.common import among
@@ -34,6 +39,7 @@ _BLOCKS = """
 """
 _HITS = "query long, window int, id long, score long"
 _QUERIES_PER_PRODUCT = 1024
+_WAVE_GROWTH = 4
 # Bounds are summed in doubles, and widened by far more than that can be off.
 _ROUNDING = 1e-9
 
@@ -46,6 +52,7 @@ class BlockSettings:
     shelf_bytes: int = 32 << 20
     panel_queries: int = 8192
     sample_vectors: int = 4096
+    first_wave_shelves: int = 16
 
 
 @dataclass(frozen=True)
@@ -108,15 +115,31 @@ class VectorBlocks:
         and ``ceilings``, both included. It finds only vectors of its label other than itself, or only those of other
         labels. A result row has ``query``, the ``window`` from 0, ``id``, ``score`` and ``rank`` from 1.
         """
-        reads = materialize(self.blocks_to_read(panels))
+        first, *later = self.waves()
+        best = _ranked(self.hits(panels, count, same_label, first), count)
+        for wave in later:
+            best = materialize(best)
+            hits = self.hits(materialize(_with_raised_floors(panels, best, count)), count, same_label, wave)
+            best = _ranked(hits.unionByName(best.drop("rank")), count)
+        return best
+
+    def waves(self) -> list[Column]:
+        """Conditions on ``shelf``, of which each shelf meets one. The first takes ``first_wave_shelves`` or more."""
+        strides = [1]
+        while self.shelves >= strides[-1] * _WAVE_GROWTH * max(1, self.settings.first_wave_shelves):
+            strides.append(strides[-1] * _WAVE_GROWTH)
+        covered = [F.col("shelf") % stride == 0 for stride in reversed(strides)]
+        return [covered[0], *(now & ~before for before, now in pairwise(covered))]
+
+    def hits(self, panels: DataFrame, count: int, same_label: bool, wave: Column) -> DataFrame:
+        """What :meth:`search` finds in each shelf of one wave on its own, without ranks."""
+        reads = materialize(self.blocks_to_read(panels, wave))
         needed = reads.select("shelf").distinct().toArrow()[0].to_pylist()
         blocks = self.blocks.where(among("shelf", needed)).join(reads, ["shelf", "block"])
         visits = panels.join(reads.select("panel", "shelf").distinct(), "panel")
-        hits = _per_tile(visits, blocks, lambda panel, shelf: _best_of_shelf(panel, shelf, count, same_label), _HITS)
-        best_first = Window.partitionBy("query", "window").orderBy(F.desc("score"), "id")
-        return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
+        return _per_tile(visits, blocks, lambda panel, shelf: _best_of_shelf(panel, shelf, count, same_label), _HITS)
 
-    def blocks_to_read(self, panels: DataFrame) -> DataFrame:
+    def blocks_to_read(self, panels: DataFrame, wave: Column | bool = True) -> DataFrame:
         """Each ``panel`` of queries, and the ``shelf`` and ``block`` of each zone map that it cannot rule out."""
 
         def reachable(panel: pa.Table, zones: pa.Table) -> pa.Table:
@@ -127,8 +150,8 @@ class VectorBlocks:
         panel_numbers = panels.agg(F.collect_set("panel")).scalar()
         zones = self.blocks.select("shelf", "block", "lows", "highs", panel_numbers.alias("panel"))
         visits = panels.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(self.shelves - 1))))
-        fields = "panel int, shelf int, block long"
-        return _per_tile(visits, zones.withColumn("panel", F.explode("panel")), reachable, fields)
+        sides = [side.where(F.lit(wave)) for side in (visits, zones.withColumn("panel", F.explode("panel")))]
+        return _per_tile(*sides, reachable, "panel int, shelf int, block long")
 
 
 def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -194,6 +217,19 @@ class _Search(_Windows):
         self.floors[windows] = np.maximum(self.floors[windows], self._scores[windows][:, -1])
 
 
+def _ranked(hits: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("query", "window").orderBy(F.desc("score"), "id")
+    return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
+
+
+def _with_raised_floors(panels: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """The worst score of a full window stays within it, because a vector that ties with it may have a smaller id."""
+    by_window = F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("worst")
+    full = best.where(F.col("rank") == count).groupBy("query").agg(by_window)
+    floors = F.transform("floors", lambda floor, window: F.greatest(floor, F.try_element_at("worst", window)))
+    return panels.join(full, "query", "left").withColumn("floors", floors).drop("worst")
+
+
 def _per_tile(
     visits: DataFrame, blocks: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], fields: str
 ) -> DataFrame:

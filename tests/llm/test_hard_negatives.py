@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -15,6 +16,8 @@ from tests.support.compare import assert_same_rows, rows_of
 
 VECTORS = "vec_id long, embedding array<double>, kind int"
 SMALL_BLOCKS = BlockSettings(block_vectors=16, shelf_bytes=6000, panel_queries=9, sample_vectors=50)
+QUERIES = "query long, label long, key long, vector array<int>, floors array<long>, ceilings array<long>"
+STORED = "id long, label long, vector array<int>, is_marked boolean"
 
 
 def plain_triples(rows: list[tuple], every: int):
@@ -65,10 +68,11 @@ def test_triples_equal_scoring_all_rows_although_a_third_are_copies(spark, dimen
     assert_mined_exactly(list(rows), every=25, settings=settings)
 
 
-def test_coarse_vectors_tie_with_each_other_and_with_the_ends_of_windows(spark):
+@pytest.mark.parametrize("settings", [SMALL_BLOCKS, replace(SMALL_BLOCKS, shelf_bytes=1000, first_wave_shelves=1)])
+def test_coarse_vectors_tie_with_each_other_and_with_the_ends_of_windows(spark, settings):
     chance = np.random.default_rng(1)
     rows = [(n, (chance.integers(-2, 6, 2) / 256).tolist(), n % 40) for n in range(200)]
-    assert_mined_exactly(rows, every=1)
+    assert_mined_exactly(rows, every=1, settings=settings)
 
 
 def test_odd_rows(spark):
@@ -87,16 +91,38 @@ def test_a_vector_whose_scores_could_overflow_takes_no_part_and_labels_may_be_te
 def test_zone_maps_rule_out_most_blocks_in_few_dimensions(spark):
     points = np.random.default_rng(2).integers(-500, 500, (4000, 2))
     rows = [(n, 0, point, False) for n, point in enumerate(points.tolist())]
-    stored = frame_of("id long, label long, vector array<int>, is_marked boolean", rows)
+    stored = frame_of(STORED, rows)
     index = VectorBlocks.build(stored, BlockSettings(block_vectors=40, shelf_bytes=12_000))
-    fields = "query long, label long, key long, vector array<int>, floors array<long>, ceilings array<long>"
-    panels = index.in_panels(frame_of(fields, [(-1, 1, 0, [3, -1], [1500], [1600])]))
+    panels = index.in_panels(frame_of(QUERIES, [(-1, 1, 0, [3, -1], [1500], [1600])]))
     assert 0 < index.blocks_to_read(panels).count() <= 0.15 * index.blocks.count()
 
     hits, scores = index.search(panels, 1000, same_label=False), (points @ [3, -1]).tolist()
     assert dict(rows_of(hits.select("id", "score"))) == {n: s for n, s in enumerate(scores) if 1500 <= s <= 1600}
 
 
+def test_waves_find_the_same_vectors_from_a_fraction_of_the_hits(spark, monkeypatch):
+    points, queries = (np.random.default_rng(count).integers(-500, 500, (count, 24)) for count in (3200, 12))
+    stored = frame_of(STORED, [(n, 0, point, False) for n, point in enumerate(points.tolist())])
+    index = VectorBlocks.build(stored, BlockSettings(block_vectors=50, shelf_bytes=11_200, first_wave_shelves=2))
+    windows = [(0, 10**9), (10**5, 4 * 10**5)]
+    asked = [(n, 1, n, query, *map(list, zip(*windows, strict=True))) for n, query in enumerate(queries.tolist())]
+    panels, hits, sent = index.in_panels(frame_of(QUERIES, asked)), VectorBlocks.hits, []
+    in_one_wave = index.hits(panels, 3, False, F.lit(True)).count()
+
+    def counted(*arguments):
+        found = hits(*arguments)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(VectorBlocks, "hits", counted)
+    expected = []
+    for (query, scores), (window, (low, high)) in product(enumerate((queries @ points.T).tolist()), enumerate(windows)):
+        fitting = sorted((-score, n) for n, score in enumerate(scores) if low <= score <= high)
+        expected += [(query, window, n, scores[n], rank) for rank, (_, n) in enumerate(fitting[:3], 1)]
+    assert_same_rows(index.search(panels, 3, same_label=False), expected)
+    assert len(sent) == 3 and sum(sent) < 0.4 * in_one_wave
+
+
 def test_no_rows_no_anchors_and_bad_settings(spark):
     for rows in ([], [(1, [1.0], 0)]):
         assert mine_hard_negatives(frame_of(VECTORS, rows), F.col("vec_id") == 0, label="kind").collect() == []
