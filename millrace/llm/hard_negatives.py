@@ -2,7 +2,8 @@
 
 Both the positives and the negatives are exact. They come from searches within windows of scores over
 :class:`~millrace.llm.vector_blocks.VectorBlocks`, whose zone maps rule out blocks. That works well where the vectors
-form clusters or vary in few directions. Where they fill their space evenly, every anchor reads every block.
+form clusters or vary in few directions. Where they fill their space evenly, an anchor's negatives take a product with
+every row, and its positives one with the rows of its label.
 """
 
 from collections.abc import Iterator

@@ -1,7 +1,8 @@
 """Integer vectors in Parquet blocks with zone maps, and exact searches for inner products within windows.
 
 The vectors are sorted along a Hilbert curve and cut into *blocks*. A block's *zone map* has the least and greatest
-value of each dimension, so interval arithmetic bounds a query's products with all its vectors. Neighbouring blocks
+value of each dimension, so interval arithmetic bounds a query's products with all its vectors. It also lists the
+block's labels, so that a search within a rare label reads few blocks however loose the bounds are. Neighbouring blocks
 form a *shelf*, which is one Parquet file.
 
 A search puts its queries into *panels*. First each panel meets the zone maps alone, and names the blocks whose bounds
@@ -35,7 +36,7 @@ LOWEST, HIGHEST = -MAX_SQUARED_LENGTH, MAX_SQUARED_LENGTH
 
 _BLOCKS = """
     block long, key long, vectors binary, ids array<long>, labels array<long>, marked array<long>,
-    lows array<int>, highs array<int>
+    lows array<int>, highs array<int>, label_set array<long>
 """
 _HITS = "query long, window int, id long, score long"
 _QUERIES_PER_PRODUCT = 1024
@@ -69,6 +70,10 @@ class Block:
         packed, width = row["vectors"][0].as_buffer(), len(row["lows"][0])
         return cls(ids, labels, np.frombuffer(packed, f"<i{packed.size // (len(ids) * width)}").reshape(-1, width))
 
+    def with_labels(self, labels: np.ndarray) -> "Block":
+        is_wanted = np.isin(self.labels, labels)
+        return Block(self.ids[is_wanted], self.labels[is_wanted], self.vectors[is_wanted])
+
 
 @dataclass(frozen=True)
 class VectorBlocks:
@@ -133,22 +138,22 @@ class VectorBlocks:
 
     def hits(self, panels: DataFrame, count: int, same_label: bool, wave: Column) -> DataFrame:
         """What :meth:`search` finds in each shelf of one wave on its own, without ranks."""
-        reads = materialize(self.blocks_to_read(panels, wave))
+        reads = materialize(self.blocks_to_read(panels, same_label, wave))
         needed = reads.select("shelf").distinct().toArrow()[0].to_pylist()
         blocks = self.blocks.where(among("shelf", needed)).join(reads, ["shelf", "block"])
         visits = panels.join(reads.select("panel", "shelf").distinct(), "panel")
         return _per_tile(visits, blocks, lambda panel, shelf: _best_of_shelf(panel, shelf, count, same_label), _HITS)
 
-    def blocks_to_read(self, panels: DataFrame, wave: Column | bool = True) -> DataFrame:
+    def blocks_to_read(self, panels: DataFrame, same_label: bool, wave: Column | bool = True) -> DataFrame:
         """Each ``panel`` of queries, and the ``shelf`` and ``block`` of each zone map that it cannot rule out."""
 
         def reachable(panel: pa.Table, zones: pa.Table) -> pa.Table:
-            windows = _Windows(panel)
+            windows = _Windows(panel, same_label)
             is_needed = [windows.reach(zones.slice(place, 1)).any() for place in range(len(zones))]
             return zones.select(["panel", "shelf", "block"]).filter(pa.array(is_needed, pa.bool_()))
 
         panel_numbers = panels.agg(F.collect_set("panel")).scalar()
-        zones = self.blocks.select("shelf", "block", "lows", "highs", panel_numbers.alias("panel"))
+        zones = self.blocks.select("shelf", "block", "lows", "highs", "label_set", panel_numbers.alias("panel"))
         visits = panels.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(self.shelves - 1))))
         sides = [side.where(F.lit(wave)) for side in (visits, zones.withColumn("panel", F.explode("panel")))]
         return _per_tile(*sides, reachable, "panel int, shelf int, block long")
@@ -166,7 +171,8 @@ def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class _Windows:
     """The queries of a panel, with their windows as matrices. A query with fewer windows gets empty ones."""
 
-    def __init__(self, panel: pa.Table):
+    def __init__(self, panel: pa.Table, same_label: bool):
+        self.labels, self.same_label = panel["label"].to_numpy(), same_label
         self.vectors = Ragged.from_arrow(panel["vector"]).to_matrix()
         self.floors = Ragged.from_arrow(panel["floors"]).to_matrix(fill=HIGHEST)
         self.ceilings = Ragged.from_arrow(panel["ceilings"]).to_matrix(fill=LOWEST)
@@ -174,30 +180,33 @@ class _Windows:
         self._falling = np.minimum(self.vectors, 0.0)
 
     def reach(self, zone: pa.Table) -> np.ndarray:
-        """Whether each window can hold a product with a vector inside one zone map."""
+        """Whether each window can hold a product with a vector inside one zone map, and of a label that it wants."""
         width = self.vectors.shape[1]
         box = np.vstack([Ragged.from_arrow(zone[name]).to_matrix(width) for name in ("lows", "highs")]).T.astype(float)
         extents = np.abs(box).max(axis=1, keepdims=True)
         box += _ROUNDING * extents * [-1, 1]
         least, most = (self._rising @ box + self._falling @ box[:, ::-1]).T[:, :, None]
-        return (self.floors <= most) & (self.ceilings >= least) & (self.floors <= self.ceilings)
+        label_set = Ragged.from_arrow(zone["label_set"]).values
+        has_own = np.isin(self.labels, label_set)[:, None]
+        has_wanted = has_own if self.same_label else ~has_own | (len(label_set) > 1)
+        return has_wanted & (self.floors <= most) & (self.ceilings >= least) & (self.floors <= self.ceilings)
 
 
 class _Search(_Windows):
     """The best hits of each window so far. A full window raises its floor to its worst, which rules out more blocks."""
 
     def __init__(self, panel: pa.Table, count: int, same_label: bool):
-        super().__init__(panel)
-        self._queries, self._labels = panel["query"].to_numpy(), panel["label"].to_numpy()
-        self._count, self._same_label = count, same_label
+        super().__init__(panel, same_label)
+        self._queries, self._count = panel["query"].to_numpy(), count
         self._scores = np.full((*self.floors.shape, count), LOWEST)
         self._ids = np.zeros_like(self._scores)
 
     def visit(self, block: Block, queries: np.ndarray) -> None:
         """Scores a block against the queries in the given places of the panel."""
+        block = block.with_labels(self.labels[queries]) if self.same_label else block
         scores = exact_products(self.vectors[queries], block.vectors)
-        is_alike = self._labels[queries, None] == block.labels
-        eligible = is_alike & (self._queries[queries, None] != block.ids) if self._same_label else ~is_alike
+        is_alike = self.labels[queries, None] == block.labels
+        eligible = is_alike & (self._queries[queries, None] != block.ids) if self.same_label else ~is_alike
         sides, limit = np.array([self.floors[queries], self.ceilings[queries]]), np.iinfo(scores.dtype).max
         floors, ceilings = sides.clip(-limit, limit).astype(scores.dtype)
         for window in range(floors.shape[1]):
@@ -239,7 +248,8 @@ def _per_tile(
 
 
 def _best_of_shelf(panel: pa.Table, shelf: pa.Table, count: int, same_label: bool) -> pa.Table:
-    search = _Search(panel, count, same_label)
+    """Queries are scored in the order of their labels, so that those of one product want few of a block's labels."""
+    search = _Search(panel.sort_by("label"), count, same_label)
     for row in (shelf.slice(place, 1) for place in range(len(shelf))):
         in_reach = np.flatnonzero(search.reach(row).any(axis=1))
         for start in range(0, len(in_reach), _QUERIES_PER_PRODUCT):
@@ -279,7 +289,8 @@ def _packed(rows: pa.Table) -> pa.RecordBatch:
     vectors = Ragged.from_arrow(rows["vector"]).to_matrix()
     lows, highs = vectors.min(axis=0), vectors.max(axis=0)
     kind = np.min_scalar_type(min(-1, lows.min(), ~highs.max())).newbyteorder("<")
-    ids, marked = rows["id"].to_numpy(), np.flatnonzero(rows["is_marked"].to_numpy())
+    ids, labels, marked = rows["id"].to_numpy(), rows["label"].to_numpy(), np.flatnonzero(rows["is_marked"].to_numpy())
     columns = {"block": ids[:1], "key": [rows["key"].to_numpy().min()], "vectors": [vectors.astype(kind).tobytes()]}
-    lists = {"ids": ids, "labels": rows["label"].to_numpy(), "marked": marked, "lows": lows, "highs": highs}
+    zone_map = {"lows": lows, "highs": highs, "label_set": np.unique(labels)}
+    lists = {"ids": ids, "labels": labels, "marked": marked} | zone_map
     return pa.record_batch(columns | {name: Ragged.from_matrix(row[None]).to_lists() for name, row in lists.items()})

@@ -94,12 +94,24 @@ def test_zone_maps_rule_out_most_blocks_in_few_dimensions(spark):
     stored = frame_of(STORED, rows)
     index = VectorBlocks.build(stored, BlockSettings(block_vectors=40, shelf_bytes=12_000))
     panels = index.in_panels(frame_of(QUERIES, [(-1, 1, 0, [3, -1], [1500], [1600])]))
-    assert 0 < index.blocks_to_read(panels).count() <= 0.15 * index.blocks.count()
+    assert 0 < index.blocks_to_read(panels, same_label=False).count() <= 0.15 * index.blocks.count()
 
     hits, scores = index.search(panels, 1000, same_label=False), (points @ [3, -1]).tolist()
     assert dict(rows_of(hits.select("id", "score"))) == {n: s for n, s in enumerate(scores) if 1500 <= s <= 1600}
 
 
+def test_a_rare_label_is_found_in_its_own_blocks_although_no_bound_helps(spark):
+    points = np.random.default_rng(3).integers(-500, 500, (3000, 24))
+    stored = frame_of(STORED, [(n, int(n % 1000 == 7), point, False) for n, point in enumerate(points.tolist())])
+    index = VectorBlocks.build(stored, BlockSettings(block_vectors=30))
+    for label, same_label in [(1, True), (0, False)]:
+        panels = index.in_panels(frame_of(QUERIES, [(-1, label, 0, [1] * 24, [-(10**9)], [10**9])]))
+        assert index.blocks_to_read(panels, same_label).count() <= 3
+        hits = index.search(panels, 5, same_label).select("id", "score")
+        assert_same_rows(hits, [(n, int(points[n].sum())) for n in (7, 1007, 2007)])
+    assert index.blocks_to_read(panels, same_label=True).count() >= 100
+
+
 def test_waves_find_the_same_vectors_from_a_fraction_of_the_hits(spark, monkeypatch):
     points, queries = (np.random.default_rng(count).integers(-500, 500, (count, 24)) for count in (3200, 12))
     stored = frame_of(STORED, [(n, 0, point, False) for n, point in enumerate(points.tolist())])
