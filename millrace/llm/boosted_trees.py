@@ -5,8 +5,9 @@ binned features. A split on a constrained feature must order its two values as t
 midpoint then bounds all values below them. So every tree, and with them the sum, is monotonic in that feature.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -30,6 +31,7 @@ class Forest:
     """All trees' nodes. A row moves to ``lower[node]``, or to the node after it if its feature exceeds the threshold.
 
     A leaf has an infinite threshold and leads to itself, so all rows can take ``depth`` steps in all trees at once.
+    An inner node has the value that it would have had as a leaf.
     """
 
     features: np.ndarray
@@ -43,18 +45,35 @@ class Forest:
     def margins(self, rows: np.ndarray) -> np.ndarray:
         """The log odds of class 1 for each row of features."""
         margins = np.full(len(rows), self.bias)
-        step = _CELLS_PER_STEP // max(len(self.roots), 1)
-        for start in range(0, len(rows), step):
-            some = rows[start : start + step]
-            nodes = np.tile(self.roots, (len(some), 1))
-            for _ in range(self.depth):
-                nodes = self.lower[nodes] + (np.take_along_axis(some, self.features[nodes], 1) > self.thresholds[nodes])
-            margins[start : start + step] += self.values[nodes].sum(axis=1)
+        for some in self._slices(len(rows)):
+            *_, leaves = self._paths(rows[some])
+            margins[some] += self.values[leaves].sum(axis=1)
         return margins
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         return _logistic(self.margins(rows))
 
+    def contributions(self, rows: np.ndarray) -> np.ndarray:
+        """By how much the splits on each feature moved each row's log odds, from the bias and the roots' values."""
+        contributions = np.zeros(rows.shape)
+        for some in self._slices(len(rows)):
+            for parents, children in pairwise(self._paths(rows[some])):
+                cells = np.arange(len(parents))[:, None], self.features[parents]
+                np.add.at(contributions[some], cells, self.values[children] - self.values[parents])
+        return contributions
+
+    def _slices(self, row_count: int) -> Iterator[slice]:
+        step = _CELLS_PER_STEP // max(len(self.roots), 1)
+        return (slice(start, start + step) for start in range(0, row_count, step))
+
+    def _paths(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Each row's node in each tree, from the roots down to the leaves."""
+        nodes = np.tile(self.roots, (len(rows), 1))
+        yield nodes
+        for _ in range(self.depth):
+            nodes = self.lower[nodes] + (np.take_along_axis(rows, self.features[nodes], 1) > self.thresholds[nodes])
+            yield nodes
+
 
 def fit_forest(rows: np.ndarray, is_one: np.ndarray, directions: Sequence[int], settings: BoostingSettings) -> Forest:
     """``directions`` has 1 per feature with which the odds may only rise, -1 where they may only fall, and else 0."""
@@ -83,8 +102,8 @@ class _Grower:
             node, members, depth, bounds = open_nodes.pop()
             weights = slopes[members], curvatures[members]
             split = self._best_split(members, weights, bounds) if depth < self._settings.depth else None
+            value = self._settings.shrinkage * self._step(weights[0].sum(), weights[1].sum(), bounds)[0]
             if split is None:
-                value = self._settings.shrinkage * self._step(weights[0].sum(), weights[1].sum(), bounds)[0]
                 self.nodes[node] = 0, np.inf, node, value
                 self._margins[members] += value
                 continue
@@ -93,7 +112,7 @@ class _Grower:
             sides, lower = (members[is_lower], members[~is_lower]), len(self.nodes)
             # The threshold lies midway in the gap between the two sides, where it suits unseen rows best.
             threshold = (self._rows[sides[0], feature].max() + self._rows[sides[1], feature].min()) / 2
-            self.nodes[node] = feature, threshold, lower, 0.0
+            self.nodes[node] = feature, threshold, lower, value
             self.nodes += [None, None]
             direction = self._directions[feature]
             limits = [(bounds[0], middle), (middle, bounds[1])][::direction] if direction else [bounds, bounds]

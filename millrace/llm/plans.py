@@ -106,13 +106,13 @@ def negatives_for_every_hundredth(embeddings: DataFrame) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's statistics and whether the learned rules keep it. The labels of a fifth are held out."""
+    """Each document's statistics, and the learned rules' verdict and reason. The labels of a fifth are held out."""
     measured = materialize(with_statistics(read_documents(spark, sf_dir).select("doc_id", "text")).drop("text"))
     held_out = _in_fold(0, of=5)
     rules = train_quality_rules(measured, read_table(spark, sf_dir, "labels").where(~held_out))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = apply_quality_rules(measured, rules)
-    return judged.select("doc_id", *counts, "base_failed", "kept", "score", held_out.alias("held_out"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "score", "reason", held_out.alias("held_out"))
 
 
 def source_divergences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from millrace.llm.boosted_trees import BoostingSettings, Forest, fit_forest
 from millrace.llm.frames import bounded_sample, with_computed
 from millrace.llm.ragged import Ragged
 from millrace.llm.text_statistics import STATISTICS
-from millrace.sources.storage import materialize, scratch_scope
+from millrace.sources.batch_table import Journal
+from millrace.sources.storage import Folder, materialize, scratch_scope
 
 # Each feature is one of the statistics divided by another.
 FEATURES = {
@@ -39,6 +40,9 @@ NEVER_BETTER = MappingProxyType(
     dict.fromkeys(["symbol_share", "dup_line_share", "repeat_word_share", "top_word_share", "doubled_word_share"], -1)
 )
 
+# The reasons for dropping a document, besides the names of the features.
+TOO_SHORT, TOO_REPETITIVE, NO_FEATURE = "too_short", "too_repetitive", "no_feature"
+
 
 def train_quality_rules(
     measured: DataFrame,
@@ -73,18 +77,44 @@ def train_quality_rules(
 def apply_quality_rules(
     measured: DataFrame, rules: Forest, min_words: int = 50, max_repeat_percent: int = 50, min_score: float = 0.5
 ) -> DataFrame:
-    """Adds the trees' ``score`` from 0 to 1, ``base_failed`` and ``kept`` to rows with statistics. Nothing is shuffled.
+    """Adds a ``score`` from 0 to 1, ``reason``, ``base_failed`` and ``kept`` to rows with statistics, with no shuffle.
 
     A document fails the base limits with fewer than ``min_words``, or with more than ``max_repeat_percent`` of them in
     repeated windows. It is kept if it does not, and its score is at least ``min_score``; so ties pass. A null or empty
     text has no words and fails. Only the statistics count, so repeated rows stay or go together.
+
+    The ``reason`` is null for a document that is kept. Otherwise it names the first base limit that failed, or else
+    the feature that lowered the score most, the first of ties, or "no_feature" if the labels alone made it so low.
     """
-    scored = with_computed(
-        measured, F.array(*STATISTICS), "score double", lambda counts: [rules.probabilities(_features(counts))]
-    )
+    names = np.array(list(FEATURES))
+
+    def judged(counts: Ragged) -> list[np.ndarray]:
+        rows = _features(counts)
+        scores, reasons = rules.probabilities(rows), np.full(len(rows), None)
+        effects = rules.contributions(rows[scores < min_score])
+        reasons[scores < min_score] = np.where(effects.min(axis=1) < 0, names[effects.argmin(axis=1)], NO_FEATURE)
+        return [scores, reasons]
+
+    scored = with_computed(measured, F.array(*STATISTICS), "score double, reason string", judged)
     words = F.col("n_words")
-    fails = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    return scored.withColumns({"base_failed": fails, "kept": ~fails & (F.col("score") >= min_score)})
+    is_short, is_repetitive = words < min_words, 100 * F.col("n_repeat_words") > max_repeat_percent * words
+    reason = F.when(is_short, TOO_SHORT).when(is_repetitive, TOO_REPETITIVE).otherwise(F.col("reason"))
+    return scored.withColumns({"reason": reason, "base_failed": is_short | is_repetitive, "kept": reason.isNull()})
+
+
+def save_quality_rules(rules: Forest, folder: Folder) -> None:
+    """Stores the rules as the folder's next version, so that later crawls can be judged alike and without labels."""
+    forest = {name: np.asarray(part).tolist() for name, part in vars(rules).items()}
+    Journal(folder).write({"features": list(FEATURES), "forest": forest})
+
+
+def load_quality_rules(folder: Folder) -> Forest:
+    """The version that was saved last."""
+    saved = Journal(folder).latest()
+    if saved is None or saved["features"] != list(FEATURES):
+        raise SettingsError(f"{folder.path} holds no quality rules over the features {', '.join(FEATURES)}")
+    parts = saved["forest"].items()
+    return Forest(**{name: np.array(part) if isinstance(part, list) else part for name, part in parts})
 
 
 def _features(counts: Ragged) -> np.ndarray:

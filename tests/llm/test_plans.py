@@ -113,7 +113,7 @@ def test_hard_negatives(spark, folder):
 
 def test_quality_rule_verdicts(spark, folder):
     verdicts, known = plans.quality_rule_verdicts(spark, folder), column_by_id(folder, "labels", "quality")
-    assert_same_rows(verdicts.drop("kept", "score", "held_out"), by_sql(folder, BASE_STATISTICS))
+    assert_same_rows(verdicts.drop("kept", "score", "reason", "held_out"), by_sql(folder, BASE_STATISTICS))
     unseen = [row for row in verdicts.collect() if row.held_out and row.doc_id in known]
     assert np.mean([row.kept == (known[row.doc_id] and not row.base_failed) for row in unseen]) > 0.97
 

@@ -2,6 +2,7 @@ import random
 import re
 import string
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from millrace.errors import SettingsError
 from millrace.llm.boosted_trees import BoostingSettings, Forest, fit_forest
-from millrace.llm.quality_rules import apply_quality_rules, train_quality_rules
+from millrace.llm.quality_rules import apply_quality_rules, load_quality_rules, save_quality_rules, train_quality_rules
 from millrace.llm.text_statistics import STATISTICS, with_statistics
 from tests.llm.corpus import ODD_TEXTS, docs_of, in_id_order, keeps_own_columns, prose, with_clashes
 from tests.llm.test_quality import LABELS, junk
@@ -48,6 +49,16 @@ def plain_margin(forest: Forest, row: np.ndarray) -> float:
     return forest.bias + sum(map(leaf_value, forest.roots))
 
 
+def plain_contributions(forest: Forest, row: np.ndarray) -> list[float]:
+    moved = [0.0] * len(row)
+    for node in forest.roots:
+        while forest.lower[node] != node:
+            child = forest.lower[node] + int(row[forest.features[node]] > forest.thresholds[node])
+            moved[forest.features[node]] += forest.values[child] - forest.values[node]
+            node = child
+    return moved
+
+
 def wavy_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The odds rise with the first feature and fall with the second, both in waves, and peak in the third."""
     chance = np.random.default_rng(seed)
@@ -78,6 +89,15 @@ def test_the_node_arrays_score_like_walking_each_tree():
     assert forest.margins(probes) == pytest.approx([plain_margin(forest, row) for row in probes])
 
 
+def test_contributions_follow_each_path_and_add_up_to_the_margin(monkeypatch):
+    monkeypatch.setattr("millrace.llm.boosted_trees._CELLS_PER_STEP", 500)
+    rows, is_one = wavy_examples(200, seed=4)
+    forest = fit_forest(rows, is_one, [1, -1, 0], BoostingSettings(trees=15))
+    contributions, start = forest.contributions(rows), forest.bias + forest.values[forest.roots].sum()
+    assert np.allclose(contributions, [plain_contributions(forest, row) for row in rows])
+    assert np.allclose(start + contributions.sum(axis=1), forest.margins(rows))
+
+
 def test_a_stump_takes_the_best_of_all_splits():
     rows, is_one = wavy_examples(200, seed=1)
     stump = fit_forest(rows, is_one, [0, 0, 0], BoostingSettings(trees=1, depth=1, shrinkage=1, min_leaf_examples=1))
@@ -118,15 +138,36 @@ def test_the_base_limits_pass_ties_and_fail_odd_texts(rules):
     texts = [prose(1, 50), half_repeated(30), prose(2, 200_000), prose(1, 49), half_repeated(29), *ODD_TEXTS]
     judged = apply_quality_rules(with_statistics(with_clashes(docs_of(texts))), rules, min_score=0)
     assert in_id_order(judged, "base_failed", "kept") == [(False, True)] * 3 + [(True, False)] * (len(texts) - 3)
+    assert in_id_order(judged, "reason")[:6] == [None, None, None, "too_short", "too_repetitive", "too_short"]
     assert all(0 <= score <= 1 for score in in_id_order(judged, "score")) and keeps_own_columns(judged, "score")
     assert apply_quality_rules(with_statistics(docs_of([])), rules).collect() == []
 
 
+def test_the_reason_names_the_flaw_of_an_unseen_document(spark):
+    # The flaws are made up for the test: shouted texts, and texts with digits in place of their vowels.
+    flaws = {None: str, "capital_share": str.upper, "digit_share": lambda text: re.sub("[aeiou]", "7", text)}
+    reasons = list(flaws) * 60
+    measured = with_statistics(docs_of([flaws[reason](prose(n, 60 + n % 7)) for n, reason in enumerate(reasons)]))
+    labels = frame_of(LABELS, [(n, int(reason is None)) for n, reason in enumerate(reasons[:120])])
+    assert in_id_order(apply_quality_rules(measured, train_quality_rules(measured, labels)), "reason") == reasons
+
+
+def test_the_rules_saved_last_judge_alike_when_loaded(rules, folder):
+    with pytest.raises(SettingsError, match="no quality rules"):
+        load_quality_rules(folder)
+    save_quality_rules(replace(rules, bias=-50.0), folder)
+    save_quality_rules(rules, folder)
+    measured = with_statistics(docs_of(TEXTS))
+    before, after = (apply_quality_rules(measured, forest) for forest in (rules, load_quality_rules(folder)))
+    assert in_id_order(after, "score", "reason") == in_id_order(before, "score", "reason")
+
+
 @pytest.mark.parametrize(("labels", "side"), [([(0, None), (None, 1), (1, 7), (2, 0), (2, 1)], 0), ([(1, 0)] * 2, -1)])
 def test_without_two_classes_all_texts_score_alike(spark, labels, side):
     measured = with_statistics(docs_of([None, *TEXTS[:5]]))
     judged = apply_quality_rules(measured, train_quality_rules(measured, frame_of(LABELS, labels)))
     assert {np.sign(score - 0.5) for score in in_id_order(judged, "score")} == {side}
+    assert in_id_order(judged, "reason")[2] == ("no_feature" if side else None)
 
 
 def test_the_sample_is_bounded_and_ignores_repeats_and_partitions(spark):
