@@ -33,6 +33,10 @@ TRIGGER_BYTES = Limit("spark.millrace.triggerBytes", 64 << 30)
 # A keyed table is divided by the hash of its keys into buckets of about this size.
 BUCKET_BYTES = Limit("spark.millrace.bucketBytes", 32 << 20)
 
+# After this many batches, a job's append-only table gathers those below this size into large files.
+ROLL_BATCHES = Limit("spark.millrace.rollBatches", 20)
+ROLL_BYTES = Limit("spark.millrace.rollBytes", 1 << 30)
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks that a shuffle is spread over."""

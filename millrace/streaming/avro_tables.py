@@ -10,8 +10,9 @@ from millrace.functions.common import among
 from millrace.functions.framing import frame_schema_id
 from millrace.operators.decoding import PASSED, QUARANTINED, apply_error_policy, decode_as_written
 from millrace.schemas import LONG, MESSAGE, POSITION, QUARANTINED_MESSAGE, STRING, struct_of
-from millrace.sources.batch_table import BATCH, BatchTable, Journal
+from millrace.sources.batch_table import BATCH, Journal
 from millrace.sources.registry import SchemaRegistry
+from millrace.sources.rolling_table import RollingTable
 from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder
 from millrace.sources.tables import of_topics
@@ -25,7 +26,7 @@ class AvroTopicTables(BatchwiseJob):
     """Keeps a table per topic with a row per message, decoded under its writer's schema alone.
 
     A table gains columns when a message first names a schema, by the rules of :class:`ColumnLayout`. Earlier files
-    are never rewritten, and read as null there. Bad values are quarantined, and delete markers give no row.
+    need no rewriting, and read as null there. Bad values are quarantined, and delete markers give no row.
     A run knows the schemas of the ``registry`` that it was made with.
     """
 
@@ -80,9 +81,9 @@ class AvroTopicTables(BatchwiseJob):
             layout.add(schema_id, self._registry.schemas[schema_id])
         return layout
 
-    def _table(self, topic: str, layout: ColumnLayout) -> BatchTable:
+    def _table(self, topic: str, layout: ColumnLayout) -> RollingTable:
         folder = (self.home / "tables").named(topic)
-        return BatchTable(folder, struct_of(_ENVELOPE, column_type(layout.record)), ["outcome"])
+        return RollingTable(folder, struct_of(_ENVELOPE, column_type(layout.record)), ["outcome"], sort_by=POSITION)
 
     def _stored(self, topic: str, outcome: str) -> DataFrame:
         return self._table(topic, self._layout(topic)).read().where(F.col("outcome") == outcome).drop("outcome")

@@ -35,6 +35,7 @@ from millrace.schemas import (
 from millrace.sources.batch_table import BatchFolder, BatchTable
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.registry import SchemaRegistry
+from millrace.sources.rolling_table import RollingTable
 from millrace.sources.storage import Folder, materialize
 from millrace.sources.tables import of_topics
 from millrace.streaming.job import AppendJob, BatchwiseJob, cached
@@ -92,7 +93,7 @@ class UserConsumer(BatchwiseJob):
         self._bad_status = SKIPPED if skip_bad else FATAL
         self._runs = BatchFolder(self.home / "runs")
         self.run_no = max(self._runs.batch_ids(), default=0) + 1
-        self._steps = BatchTable(self.home / "users", _STEP_ROWS, ["waiting"])
+        self._steps = RollingTable(self.home / "users", _STEP_ROWS, ["waiting"], sort_by=POSITION)
         combine = dict.fromkeys(_POSITIONS.names[len(PARTITION) :], F.max)
         self._positions = KeyedTable(self.home / "positions", _POSITIONS, PARTITION, combine)
         if start_at is not None:
@@ -120,6 +121,9 @@ class UserConsumer(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         step, offset = batch_id * _STEPS_PER_BATCH, F.col("msg_offset")
+        if step < max(self._steps.batches.batch_ids(), default=step):
+            # The batch is a repeat, and a retry has since committed its step and built on it.
+            return
         is_behind = offset < F.greatest("committed", "halted_at")
         out_of_order = F.raise_error(F.concat(position_label(), F.lit(" arrived after later offsets")))
         is_wanted = F.when(offset < F.col("started_at"), False).when(is_behind, out_of_order).otherwise(True)
@@ -127,7 +131,7 @@ class UserConsumer(BatchwiseJob):
         self._take_step(wanted, step, are_stored=False)
 
     def _retry_waiting(self) -> None:
-        if not (steps := self._steps.batch_ids()):
+        if not (steps := self._steps.batches.batch_ids()):
             return
         # The last run may have died between a step's output and its commit.
         self._commit(steps[-1])
@@ -163,7 +167,7 @@ class UserConsumer(BatchwiseJob):
             "halted_at": F.when(is_fatal, offset),
             "started_at": F.lit(None).cast("long"),
         }
-        self._positions.merge(self._steps.read([step]).where("NOT waiting").withColumns(progress), step)
+        self._positions.merge(self._steps.batches.read([step]).where("NOT waiting").withColumns(progress), step)
 
 
 class ParkingUserConsumer(AppendJob):

@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 from millrace.functions.envelope import message_id
 from millrace.functions.times import is_older
 from millrace.operators.ordered import first_per_key
-from millrace.schemas import LOW_WATERMARK, STRING, TIMESTAMP, struct_of
-from millrace.sources.batch_table import BatchTable
+from millrace.schemas import LOW_WATERMARK, POSITION, STRING, TIMESTAMP, struct_of
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.rolling_table import RollingTable
 from millrace.sources.storage import Folder
 from millrace.streaming.job import BatchwiseJob, cached
 from millrace.streaming.sequence import SequenceMerge
@@ -91,7 +91,7 @@ class ResendFilter(BatchwiseJob):
 
     def __init__(self, messages: DataFrame, home: Folder, remember: timedelta | None = None):
         super().__init__(messages.withColumn("id", dedup_id()), home)
-        self._passed = BatchTable(home / "output", messages.schema)
+        self._passed = RollingTable(home / "output", messages.schema, sort_by=POSITION)
         self.seen = SeenIds(home / "ids", struct_of(topic=STRING, id=STRING), remember)
 
     def read(self) -> DataFrame:

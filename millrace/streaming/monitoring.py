@@ -11,8 +11,8 @@ from millrace.functions.times import HOUR, micros, micros_between, millis_betwee
 from millrace.operators.joins import lookup, narrowed
 from millrace.operators.ordered import highest, running
 from millrace.schemas import GROUP_PARTITION, INT, LONG, PARTITION, POSITION, STRING, TIMESTAMP, struct_of
-from millrace.sources.batch_table import BatchTable
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.rolling_table import RollingTable
 from millrace.sources.storage import Folder
 from millrace.streaming.job import BatchwiseJob, UpsertJob
 
@@ -66,7 +66,7 @@ class LateMessages(BatchwiseJob):
     def __init__(self, messages: DataFrame, home: Folder, tolerance: timedelta):
         super().__init__(messages.select(*POSITION, "created_at"), home)
         self._tolerance = tolerance
-        self._late = BatchTable(home / "late", _LATE)
+        self._late = RollingTable(home / "late", _LATE)
         self._clocks = KeyedTable(home / "clocks", _CLOCKS, PARTITION, {"clock": F.max})
 
     def read(self) -> DataFrame:

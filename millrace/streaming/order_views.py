@@ -29,8 +29,9 @@ from millrace.schemas import (
     TOPIC_ORDER,
     struct_of,
 )
-from millrace.sources.batch_table import BATCH, BatchTable
+from millrace.sources.batch_table import BatchTable
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.rolling_table import RollingTable
 from millrace.sources.storage import Folder, materialize, scratch_folder
 from millrace.streaming.job import BatchwiseJob
 
@@ -63,7 +64,7 @@ class OrderStore(BatchwiseJob):
             *common, stage_no(F.col("record.status")).alias("stage")
         )
         super().__init__(orders.unionByName(events, allowMissingColumns=True), home)
-        self.skipped = BatchTable(home / "skipped", _SKIPPED)
+        self.skipped = RollingTable(home / "skipped", _SKIPPED)
         combine = {"version": F.max, "messages": F.sum, "stage": F.max}
         self._table = KeyedTable(home / "orders", _ORDERS, ["order_id"], combine)
 
@@ -132,7 +133,7 @@ class OrderTimeouts(BatchwiseJob):
         both = placements.unionByName(answers, allowMissingColumns=True)
         super().__init__(both.withColumn("hour", period_no("created_at", HOUR)), home)
         self._patience = patience
-        self._seen = BatchTable(home / "seen", struct_of(self.stream.schema, day=LONG), ["day"])
+        self._seen = RollingTable(home / "seen", struct_of(self.stream.schema, day=LONG), ["day"], sort_by=["hour"])
         self._outcomes = KeyedTable(home / "outcomes", _ANSWERS, _PLACEMENT.names, {"first_answer": F.min})
 
     def read(self) -> DataFrame:
@@ -150,7 +151,7 @@ class OrderTimeouts(BatchwiseJob):
         # Rebalancing puts an ordinary day into one file, and divides a crowded one among tasks.
         by_day = batch.withColumn("day", period_no("created_at", DAY)).hint("rebalance", "day")
         self._seen.write(by_day.sortWithinPartitions("day", "hour"), batch_id)
-        is_first = not self._seen.batch_ids(before=batch_id)
+        is_first = not self._seen.has_batches(before=batch_id)
         rows = batch if is_first else batch.unionByName(materialize(self.related(batch, batch_id)))
         is_answer = F.col("answer").isNotNull()
         matched = as_of(
@@ -165,15 +166,15 @@ class OrderTimeouts(BatchwiseJob):
 
     def related(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The earlier rows that could match the batch. One that spans years of hours reads all of them."""
-        reach, earlier = math.ceil(self._patience / HOUR), self._seen.batch_ids(before=batch_id)
+        reach = math.ceil(self._patience / HOUR)
         touched = batch.select("hour").distinct().take(_MOST_LISTED_HOURS + 1)
         if len(touched) > _MOST_LISTED_HOURS:
-            nearby = self._seen.read(earlier)
+            nearby = self._seen.read(before=batch_id)
         else:
             hours = {row.hour + step for row in touched for step in range(-reach, reach + 1)}
             days = {hour // (DAY // HOUR) for hour in hours}
-            nearby = self._seen.read_parts(dict.fromkeys(earlier, days)).where(among("hour", hours))
-        return salted_join(nearby.drop("day", BATCH), batch.select("order_id").distinct(), ["order_id"], "semi")
+            nearby = self._seen.read_parts(days, before=batch_id).where(among("hour", hours))
+        return salted_join(nearby.drop("day"), batch.select("order_id").distinct(), ["order_id"], "semi")
 
 
 class DailyEventCounts(BatchwiseJob):

@@ -11,8 +11,8 @@ from millrace.functions.common import is_filled
 from millrace.functions.times import interval
 from millrace.operators.stock import CLAIM_UNITS, order_claims, selling_out
 from millrace.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
-from millrace.sources.batch_table import BatchTable
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.rolling_table import RollingTable
 from millrace.sources.storage import Folder
 from millrace.streaming.dedup import NewOrderJob
 from millrace.streaming.job import cached
@@ -76,7 +76,7 @@ class SoldOutAlerts(NewOrderJob):
     def __init__(self, web_orders: DataFrame, stock: DataFrame, home: Folder):
         super().__init__(web_orders.select("order_id", "order_seq", "placed_at", "order_items"), home)
         self._ledger = ClaimLedger(home / "claimed", stock)
-        self._alerts = BatchTable(home / "alerts", _ALERTS)
+        self._alerts = RollingTable(home / "alerts", _ALERTS)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -15,8 +15,8 @@ from millrace.operators.orders import COMPLETED, ORDERED, STATUS_FIELDS, valid_e
 from millrace.operators.stock import CONFIRMED, check_orders
 from millrace.producers import produce_orders
 from millrace.schemas import LONG, LOW_WATERMARK, ORDER, POSITION, STRING, TIMESTAMP, struct_of
-from millrace.sources.batch_table import BatchTable
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.rolling_table import RollingTable
 from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
 from millrace.streaming.dedup import NewOrderJob
@@ -65,7 +65,7 @@ class OrderDesk(NewOrderJob):
         super().__init__(arrivals, home)
         self._outgoing = outgoing
         self._ledger = ClaimLedger(home / "claimed", stock)
-        self._orders = BatchTable(home / "orders", _STORED_ORDERS)
+        self._orders = RollingTable(home / "orders", _STORED_ORDERS)
 
     def read(self) -> DataFrame:
         return self._orders.read()

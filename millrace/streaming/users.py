@@ -8,9 +8,9 @@ from millrace.operators.decoding import decode_framed_avro
 from millrace.operators.ordered import last_per_key
 from millrace.operators.users import profile_changes
 from millrace.schemas import BINARY, INT, LONG, QUARANTINED_MESSAGE, TIMESTAMP, USER, struct_of
-from millrace.sources.batch_table import BatchTable
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.registry import SchemaRegistry
+from millrace.sources.rolling_table import RollingTable
 from millrace.sources.storage import Folder
 from millrace.streaming.job import BatchwiseJob
 
@@ -27,7 +27,7 @@ class UserTable(BatchwiseJob):
 
     def __init__(self, messages: DataFrame, home: Folder, registry: SchemaRegistry):
         super().__init__(decode_framed_avro(messages, registry, avro.USER), home)
-        self.quarantine = BatchTable(home / "quarantine", QUARANTINED_MESSAGE)
+        self.quarantine = RollingTable(home / "quarantine", QUARANTINED_MESSAGE)
         self._table = KeyedTable(home / "profiles", _NEWEST_CHANGES, ["msg_key", "partition_no"], {"change": F.max})
 
     def read(self) -> DataFrame:

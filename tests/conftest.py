@@ -58,7 +58,7 @@ def session_settings(spark) -> Iterator[Callable[[dict], None]]:
 def tiny_limits(session_settings) -> None:
     """Makes small inputs take the plans meant for large ones: sliced scans, salted joins, buckets, several passes."""
     tiny = {limits.SPLIT_ROWS: 20, limits.BROADCAST_ROWS: 3, limits.BROADCAST_BYTES: 500, limits.SERIAL_CLAIMS: 6}
-    tiny[limits.BUCKET_BYTES] = 1000
+    tiny |= {limits.BUCKET_BYTES: 1000, limits.ROLL_BATCHES: 2}
     session_settings({limit.setting: value for limit, value in tiny.items()})
 
 
