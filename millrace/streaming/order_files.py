@@ -8,10 +8,10 @@ from millrace.functions.json_decode import is_blank
 from millrace.operators.delivery import envelopes
 from millrace.operators.order_lines import FATAL, decode_lines, until_fatal
 from millrace.schemas import BOOLEAN, INT, LONG, ORDER, STRING, struct_of
-from millrace.sources.batch_table import BatchTable
 from millrace.sources.growing_files import PIECE_BYTES, file_lengths, lines_from
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog
+from millrace.sources.rolling_table import RollingTable
 from millrace.sources.storage import Folder
 from millrace.sources.topic_log import TopicLog
 from millrace.streaming.job import BatchwiseJob, StreamJob
@@ -73,7 +73,7 @@ class OrderFileFollower:
 
     def __init__(self, files: Folder, home: Folder, piece_bytes: int = PIECE_BYTES):
         self._files, self._piece_bytes = files, piece_bytes
-        self._output = BatchTable(home / "orders", _READ_LINES)
+        self._output = RollingTable(home / "orders", _READ_LINES)
         combine = {"position": F.max, "has_ended": F.bool_or}
         self.positions = KeyedTable(home / "positions", _POSITIONS, ["file_name"], combine)
 
@@ -82,7 +82,7 @@ class OrderFileFollower:
         return self._output.read()
 
     def catch_up(self) -> None:
-        if last_run := max(self._output.batch_ids(), default=0):
+        if last_run := max(self._output.batches.batch_ids(), default=0):
             # The last run may have died between its output and saving its positions.
             self._save_positions(last_run)
         files = file_lengths(self._files).join(self.positions.read(), "file_name", "left")
@@ -95,5 +95,5 @@ class OrderFileFollower:
     def _save_positions(self, run_no: int) -> None:
         is_fatal = F.col("status") == FATAL
         position = F.col("byte_offset") + F.when(is_fatal, 0).otherwise(F.col("line_bytes"))
-        reached = self._output.read([run_no]).withColumns({"position": position, "has_ended": is_fatal})
+        reached = self._output.batches.read([run_no]).withColumns({"position": position, "has_ended": is_fatal})
         self.positions.merge(reached, run_no)
