@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from millrace.errors import SequenceError
 from millrace.limits import TRIGGER_BYTES, shuffle_width
 from millrace.schemas import BINARY, LONG, STRING, struct_of
-from millrace.sources.python_sources import locate, open_stream, settings_of
+from millrace.sources.python_sources import entries_of, locate, open_stream, settings_of
 from millrace.sources.settings_tables import literal_table
 from millrace.sources.storage import Folder
 
@@ -123,7 +122,7 @@ class _LinesReader(DataSourceStreamReader):
 
     def _lengths(self) -> Iterator[tuple[str, int]]:
         file_system, root = locate(self.root)
-        for entry in file_system.get_file_info(FileSelector(root, allow_not_found=True, recursive=True)):
+        for entry in entries_of(file_system, root, recursive=True):
             name = entry.path.removeprefix(root).lstrip("/")
             if entry.is_file and not any(part.startswith((".", "_")) for part in name.split("/")):
                 yield name, entry.size

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,7 +29,7 @@ from millrace.limits import TRIGGER_BYTES
 from millrace.schemas import LONG, LOW_WATERMARK, PARTITION, POSITION, STORED_MESSAGE, struct_of
 from millrace.sources.batch_table import BATCH, BatchFolder
 from millrace.sources.log_index import INDEX_FILE, LogIndex
-from millrace.sources.python_sources import locate, open_stream, settings_of
+from millrace.sources.python_sources import entries_of, locate, open_stream, settings_of
 
 _COLUMNS = struct_of(STORED_MESSAGE, **{LOW_WATERMARK: LONG})
 _POSITIONS = to_arrow_schema(StructType([_COLUMNS[name] for name in POSITION]))
@@ -175,8 +174,7 @@ class _LogReader(DataSourceStreamReader):
         def has_unread(number: int) -> bool:
             return any(self._is_unread(*end, positions) for end in self._index(number).ends.items())
 
-        file_system, path = locate(self.root)
-        names = [entry.base_name for entry in file_system.get_file_info(FileSelector(path, allow_not_found=True))]
+        names = [entry.base_name for entry in entries_of(*locate(self.root))]
         newest = max((int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}=")), default=None)
         if newest is not None and has_unread(newest):
             numbers = range(self._index(newest).since, newest + 1)

@@ -4,7 +4,7 @@ import json
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource
 from pyspark.sql.types import StructType
@@ -34,3 +34,10 @@ def has_python_source(stream: DataFrame) -> bool:
 def locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a URI as Hadoop spells it, which leaves letters beyond ASCII unescaped."""
     return FileSystem.from_uri(quote(uri, safe="%/:@"))
+
+
+def entries_of(file_system: FileSystem, path: str, recursive: bool = False) -> list[FileInfo]:
+    """Nothing until a writer has made the folder. Arrow's ``allow_not_found`` fails if that happens while it lists."""
+    if file_system.get_file_info(path).type == FileType.NotFound:
+        return []
+    return file_system.get_file_info(FileSelector(path, allow_not_found=True, recursive=recursive))

@@ -1,7 +1,9 @@
 import re
 from pathlib import Path
+from threading import Timer
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from millrace.sources.batch_table import BatchTable
 from millrace.sources.growing_files import stream_lines
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.order_files import OrderFileLog, read_lines
+from millrace.sources.python_sources import entries_of
 from millrace.sources.storage import Folder, frees_its_scratch, materialize, scratch_scope, work_folder
 from millrace.sources.topic_log import TopicLog
 from millrace.streaming.job import SnapshotJob
@@ -44,6 +47,14 @@ def test_outside_names_stay_inside_their_folder(folder):
     assert {path.resolve().parent for path in paths} == {Path(folder.path).resolve()}
 
 
+def test_a_folder_can_be_polled_while_its_writer_makes_it(tmp_path):
+    for log in (tmp_path / str(n) for n in range(300)):
+        Timer(0.001, (log / "first").mkdir, kwargs={"parents": True}).start()
+        while not (entries := entries_of(LocalFileSystem(), str(log))):
+            pass
+        assert [entry.base_name for entry in entries] == ["first"]
+
+
 def test_a_repeated_batch_is_stored_once(folder):
     table = BatchTable(folder, COUNTS)
     assert table.read().count() == 0
