@@ -4,7 +4,7 @@ Only a line feed ends a line, and a line belongs to the stretch of bytes in whic
 cut anywhere, among tasks or among batches, and a line that is still being written is in none of them yet.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,6 +27,8 @@ PIECE_BYTES = 16 << 20
 _FILES = struct_of(file_name=STRING, length=LONG)
 _LINES = struct_of(file_name=STRING, byte_offset=LONG, line_text=BINARY)
 _READ_BACK_BYTES = 1 << 16
+# Opening a file takes time however little is read of it.
+_PIECES_PER_TASK = 256
 
 
 def stream_lines(folder: Folder, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -36,6 +38,8 @@ def stream_lines(folder: Folder, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     without the line feed. A running query picks up new files and appended lines, each file in order, and its checkpoint
     holds a byte position per file. Names that begin with a dot or an underscore are passed over. A file may be removed
     once it has been read, but one that shrinks fails the query.
+
+    A task takes up to ``piece_bytes`` of what is new, be it part of one file or the ends of many.
     """
     limits = {"piece_bytes": piece_bytes, "max_bytes": TRIGGER_BYTES.of(folder.spark)}
     return _as_text(open_stream(folder.spark, _LinesSource, _LINES, root=folder.uri(), **limits))
@@ -75,12 +79,19 @@ class _LinesSource(DataSource):
 
 
 @dataclass
-class _Piece(InputPartition):
+class _Piece:
     file_name: str
     start: int
     stop: int
 
 
+@dataclass
+class _Bundle(InputPartition):
+    """The pieces that one task reads."""
+
+    pieces: list[_Piece]
+
+
 @dataclass
 class _LinesReader(DataSourceStreamReader):
     """Planning a batch takes one listing of the folder. Only tasks open files."""
@@ -104,21 +115,23 @@ class _LinesReader(DataSourceStreamReader):
         self.positions = reached
         return reached
 
-    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_Piece]:
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_Bundle]:
         # A restarted query first asks for its last batch, which is how a new reader learns where it stands.
         self.positions = end
-        return [
+        pieces = (
             _Piece(name, first, min(first + self.piece_bytes, stop))
             for name, stop in end.items()
             for first in range(start.get(name, 0), stop, self.piece_bytes)
-        ]
+        )
+        return _bundled(pieces, self.piece_bytes)
 
-    def read(self, piece: _Piece) -> Iterator[pa.RecordBatch]:
+    def read(self, bundle: _Bundle) -> Iterator[pa.RecordBatch]:
         file_system, root = locate(self.root)
-        with file_system.open_input_file(f"{root}/{piece.file_name}") as file:
-            lines = _lines_ending_in(file, piece.file_name, piece.start, piece.stop)
-        if len(lines):
-            yield lines.set_column(2, "line_text", pc.binary_slice(lines["line_text"], 0, -1))
+        for piece in bundle.pieces:
+            with file_system.open_input_file(f"{root}/{piece.file_name}") as file:
+                lines = _lines_ending_in(file, piece.file_name, piece.start, piece.stop)
+            if len(lines):
+                yield lines.set_column(2, "line_text", pc.binary_slice(lines["line_text"], 0, -1))
 
     def _lengths(self) -> Iterator[tuple[str, int]]:
         file_system, root = locate(self.root)
@@ -128,6 +141,19 @@ class _LinesReader(DataSourceStreamReader):
                 yield name, entry.size
 
 
+def _bundled(pieces: Iterable[_Piece], max_bytes: int) -> list[_Bundle]:
+    """Lets small pieces share a task, as every task is scheduled and reports its metrics in each pass over a batch."""
+    bundles, room = [], 0
+    for piece in pieces:
+        size = piece.stop - piece.start
+        if size > room or len(bundles[-1].pieces) == _PIECES_PER_TASK:
+            bundles.append(_Bundle([]))
+            room = max_bytes
+        bundles[-1].pieces.append(piece)
+        room -= size
+    return bundles
+
+
 def _lines_ending_in(file: pa.NativeFile, file_name: str, start: int, stop: int) -> pa.RecordBatch:
     """Reads backwards from ``start`` only as far as the first of those lines reaches."""
     parts = [file.read_at(stop - start, start)]

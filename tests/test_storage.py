@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from pathlib import Path
 from threading import Timer
 
@@ -242,6 +243,26 @@ class TestOrderFiles:
         with pytest.raises(StreamingQueryException, match="has shrunk"):
             reader.catch_up()
 
+    @pytest.mark.parametrize(
+        ("line_counts", "piece_bytes", "lines_per_task"),
+        [([2] * 12, 100, [10, 10, 4]), ([25, 0, 2, 2], 100, [10, 10, 9]), ([1] * 260, 1 << 20, [256, 4])],
+    )
+    def test_small_files_share_tasks_of_bounded_size(self, folder, line_counts, piece_bytes, lines_per_task):
+        files, read = folder / "files", []
+        lines = [(f"{k:03}", 10 * n, f"{k:03}-{n:05}") for k, count in enumerate(line_counts) for n in range(count)]
+        append_to(files, {f"{k:03}": b"" for k in range(len(line_counts))})
+        for name, _, text in lines:
+            append_to(files, {name: f"{text}\n".encode()})
+        stream = stream_lines(files, piece_bytes).withColumn("task", F.spark_partition_id())
+        writer = stream.writeStream.foreachBatch(lambda batch, _: read.extend(batch.collect()))
+        query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert sorted(row[:3] for row in read) == lines
+        assert Counter(row.task for row in read) == dict(enumerate(lines_per_task))
+
     def test_a_relay_publishes_no_line_twice(self, folder, crashes):
         files, log = folder / "files", TopicLog.create(folder / "log", {"lines": 1})
         relay = LineRelay(stream_lines(files), log, "lines", folder / "relay")
